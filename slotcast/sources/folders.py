@@ -55,12 +55,25 @@ class Location:
         if self.exists() or not self._files.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(f"{self.path} was written by another job")
 
-    def new_scratch_folder(self) -> Location:
-        """Create a new folder inside this one, which goes away when the application ends."""
-        scratch = self / unique_name("scratch")
-        self._files.mkdirs(scratch._hadoop_path)
-        self._files.deleteOnExit(scratch._hadoop_path)
-        return scratch
+
+class Scratch(Location):
+    """A new, private folder in the shared folder, removed when closed or when the application ends."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        super().__init__(spark, f"{shared_folder(spark)}/{unique_name('scratch')}")
+        self._files.mkdirs(self._hadoop_path)
+        self._files.deleteOnExit(self._hadoop_path)
+
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute rows into this folder and return them as read from there."""
+        target = f"{self.path}/{unique_name('rows')}"
+        rows.write.parquet(target)
+        return self._spark.read.schema(rows.schema).parquet(target)
+
+    def close(self) -> None:
+        """Remove the folder. Rows that it held can no longer be read."""
+        self._files.delete(self._hadoop_path, True)
+        self._files.cancelDeleteOnExit(self._hadoop_path)
 
 
 def unique_name(prefix: str) -> str:
@@ -96,7 +109,4 @@ def materialize(rows: DataFrame) -> DataFrame:
     Later passes then read only the columns they need, survive the loss of any executor, and are
     planned from the rows' real size.
     """
-    spark = rows.sparkSession
-    scratch = Location(spark, shared_folder(spark)).new_scratch_folder()
-    rows.write.mode("append").parquet(scratch.path)
-    return spark.read.schema(rows.schema).parquet(scratch.path)
+    return Scratch(rows.sparkSession).hold(rows)

@@ -67,8 +67,9 @@ def stream_daily_outcome_counts(
     def store(changed: DataFrame, label: str) -> None:
         previous = contributions.matching(changed.select("appointmentid"))
         taken_back = previous.withColumns({name: -F.col(name) for name in _COUNTS})
+        corrections = _add_up(changed.unionByName(taken_back))
         # The counts go first: a repeated batch needs the old contributions until they are stored.
-        counts.merge(changed.unionByName(taken_back), _add_up, label, F.col("appointments") == 0)
+        counts.merge(corrections, _add_up, label, remove=F.col("appointments") == 0)
         contributions.upsert(changed, label)
 
     contribution = F.struct(*_contribution(~is_deletion()))

@@ -1,12 +1,13 @@
 """Running a stream into stored tables exactly once, and dropping repeated deliveries."""
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from slotcast.sources.folders import Scratch
 from slotcast.sources.warehouse import Warehouse
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -42,12 +43,9 @@ class Pace:
         """
 
         def store_batch(rows: DataFrame, number: int) -> None:
-            # Counting computes the batch once, and commits its state even if nothing is stored.
-            try:
-                rows.persist().count()
-                store(rows, f"batch-{number}")
-            finally:
-                rows.unpersist()
+            # The batch is computed once, however many tables then read it.
+            with closing(Scratch(stream.sparkSession)) as scratch:
+                store(scratch.hold(rows), f"batch-{number}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
