@@ -76,13 +76,8 @@ class Levels:
         return F.array(*positions)
 
     def positions(self) -> Column:
-        """The ascending positions of the row's values. An unseen value has none."""
-        return F.array_compact(self.positions_of(map(self.index, self.values)))
-
-    def indicators(self, positions: Column) -> Column:
-        """An array with 1.0 at the given positions and 0.0 at all others."""
-        every = F.sequence(F.lit(0), F.lit(len(self.pairs) - 1))
-        return F.transform(every, lambda at: F.array_contains(positions, at).cast("double"))
+        """The ascending positions of the row's values, one per feature; null for an unseen value."""
+        return self.positions_of(map(self.index, self.values))
 
     def term(self, position: Column) -> Column:
         """The name ``<feature>_<value>`` of a position."""

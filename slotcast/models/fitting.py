@@ -1,38 +1,24 @@
-"""Fitting sparse (L1) logistic models with MLlib.
+"""Fitting sparse logistic models of categorical features.
 
 Categorical features allow only so many different rows. Equal rows are therefore counted first and
-fitted as one weighted row, so the optimiser's passes do not grow with the table.
+fitted as one weighted row, so the solver's passes do not grow with the table.
 """
 
-from collections import defaultdict
+from __future__ import annotations
+
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from slotcast.models.encoding import LEVEL_KEY, MAX_LEVELS, Levels
+from slotcast.models.encoding import LEVEL_KEY, MAX_LEVELS, Levels, constant
+from slotcast.models.newton import DEFAULT_SOLVER, Solver
 from slotcast.models.weights import INTERCEPT, INTERCEPT_LEVEL, ModelWeights, Weight
 from slotcast.operators.rates import stack_segments
-from slotcast.session import run_together
 from slotcast.sources.small import collect_small
 
 
-@dataclass(frozen=True)
-class Solver:
-    """The objective is the sum of absolute coefficients plus ``c`` times the summed log loss."""
-
-    c: float = 1.0
-    tolerance: float = 1e-6
-    max_iterations: int = 300
-
-
-DEFAULT_SOLVER = Solver()
-
-
 @dataclass(frozen=True)
 class ClassCounts:
     """How many rows have the label 1 and how many the label 0."""
@@ -41,38 +27,34 @@ class ClassCounts:
     negatives: int
 
     @classmethod
-    def of(cls, rows: DataFrame, label: str) -> "ClassCounts":
+    def of(cls, rows: DataFrame, label: str) -> ClassCounts:
         """Count the classes in one pass."""
         return cls(*rows.agg(*(F.count_if(F.col(label) == value) for value in (1, 0))).first())
 
-    @property
-    def rows(self) -> int:
-        """All rows."""
-        return self.positives + self.negatives
-
     @property
     def has_both(self) -> bool:
         """Whether there is anything to learn from."""
         return self.positives > 0 and self.negatives > 0
 
-    def balanced_weight(self, label: str) -> Column:
-        """A row weight under which each class makes up half of the total."""
-        own_class = F.when(F.col(label) == 1, self.positives).otherwise(self.negatives)
-        return F.try_divide(F.lit(self.rows / 2), own_class)
+    @property
+    def balanced_weights(self) -> list[float]:
+        """Row weights for the labels 0 and 1, under which each class makes up half of the total."""
+        half = (self.positives + self.negatives) / 2
+        return [half / max(count, 1) for count in (self.negatives, self.positives)]
 
 
 def count_patterns(
     rows: DataFrame, features: Sequence[str], label: str, by: Sequence[str] = ("modelname",)
 ) -> DataFrame:
     """One row per combination of features and label (``actual``), with its number of ``cases``."""
-    return rows.groupBy(*by, *features, F.col(label).alias("actual")).agg(
-        F.count("*").alias("cases")
-    )
+    pattern = [*by, *features, F.col(label).alias("actual")]
+    return rows.groupBy(pattern).agg(F.count("*").alias("cases"))
 
 
-def count_levels(patterns: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per model and feature level, the ``cases`` that have it and the ``positives`` among them."""
-    stacked = stack_segments(patterns, features, ["modelname", "actual", "cases"], LEVEL_KEY)
+def count_terms(patterns: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Per model, the ``cases`` and ``positives`` of each feature level and of the intercept."""
+    terms = {INTERCEPT: F.lit(INTERCEPT_LEVEL), **{name: F.col(name) for name in features}}
+    stacked = stack_segments(patterns, terms, ["modelname", "actual", "cases"], LEVEL_KEY)
     return stacked.groupBy("modelname", *LEVEL_KEY).agg(
         F.sum("cases").alias("cases"), F.sum(F.col("cases") * F.col("actual")).alias("positives")
     )
@@ -81,57 +63,45 @@ def count_levels(patterns: DataFrame, features: Sequence[str]) -> DataFrame:
 def fit_balanced(
     patterns: DataFrame, features: Sequence[str], solver: Solver = DEFAULT_SOLVER
 ) -> ModelWeights:
-    """Fit a class-weighted model per ``modelname``, side by side, on counted complete patterns.
+    """Fit a class-weighted model per ``modelname`` on counted, complete patterns.
 
     A name whose patterns hold only one class gets no model.
     """
-    levels_by_model = defaultdict(list)
-    for level in collect_small(count_levels(patterns, features), MAX_LEVELS, "feature levels"):
-        levels_by_model[level.modelname].append(level)
-    fits = (
-        partial(_fit_one_balanced, patterns, name, counted, features, solver)
-        for name, counted in levels_by_model.items()
+    terms = collect_small(count_terms(patterns, features), MAX_LEVELS, "feature levels")
+    classes = {term.modelname: _classes(term) for term in terms if term.feature == INTERCEPT}
+    names = sorted(name for name, counts in classes.items() if counts.has_both)
+    if not names:
+        return ModelWeights([], features)
+
+    pairs = ((term.feature, term.featurelevel) for term in terms if term.feature != INTERCEPT)
+    levels = Levels.of(pairs, features)
+    number = F.array_position(constant(names, "array<string>"), F.col("modelname")).cast("int") - 1
+    balance = constant([classes[name].balanced_weights for name in names], "array<array<double>>")
+    design = patterns.where(F.col("modelname").isin(names)).select(
+        number.alias("model"),
+        levels.positions().alias("positions"),
+        F.array_repeat(F.lit(1.0), len(features)).alias("values"),
+        "actual",
+        (F.col("cases") * F.get(F.get(balance, number), "actual")).alias("weight"),
     )
-    fitted = run_together(patterns.sparkSession, fits)
-    return ModelWeights([weight for weights in fitted for weight in weights], features)
+    seen = {(term.modelname, term.feature, term.featurelevel) for term in terms}
+    fitted = fit_design(design, names, levels, solver)
+    return ModelWeights([weight for weight in fitted.weights if weight[:3] in seen], features)
 
 
 def fit_design(
-    design: DataFrame, name: str, levels: Levels, total_weight: float, solver: Solver
-) -> list[Weight]:
-    """Fit one model to rows of ``inputs`` (one number per level), ``actual`` and ``weight``."""
-    # MLlib averages the loss over the total weight, so the penalty is scaled down to match.
-    estimator = LogisticRegression(
-        featuresCol="inputs",
-        labelCol="actual",
-        weightCol="weight",
-        family="binomial",
-        elasticNetParam=1.0,
-        regParam=1 / (solver.c * total_weight),
-        standardization=False,
-        tol=solver.tolerance,
-        maxIter=solver.max_iterations,
-    )
-    model = estimator.fit(design.withColumn("inputs", array_to_vector(F.col("inputs"))))
-    coefficients = model.coefficients.toArray().tolist()
-    weights = [Weight(name, *pair, value) for pair, value in zip(levels.pairs, coefficients)]
-    return [Weight(name, INTERCEPT, INTERCEPT_LEVEL, model.intercept), *weights]
-
-
-def _fit_one_balanced(
-    patterns: DataFrame, name: str, counted: list[Row], features: Sequence[str], solver: Solver
-) -> list[Weight]:
-    # Every case has exactly one level of the first feature.
-    first = [level for level in counted if level.feature == features[0]]
-    positives = sum(level.positives for level in first)
-    classes = ClassCounts(positives, sum(level.cases for level in first) - positives)
-    if not classes.has_both:
-        return []
-    levels = Levels.of(((level.feature, level.featurelevel) for level in counted), features)
-    placed = patterns.where(F.col("modelname") == name).withColumn("at", levels.positions())
-    design = placed.select(
-        levels.indicators(F.col("at")).alias("inputs"),
-        "actual",
-        (F.col("cases") * classes.balanced_weight("actual")).alias("weight"),
-    )
-    return fit_design(design, name, levels, classes.rows, solver)
+    design: DataFrame, names: Sequence[str], levels: Levels, solver: Solver
+) -> ModelWeights:
+    """Fit the named models to encoded rows, in the form that ``Solver.minimise`` takes."""
+    terms = [*levels.pairs, (INTERCEPT, INTERCEPT_LEVEL)]
+    solutions = solver.minimise(design, len(names), len(levels.pairs))
+    weights = [
+        Weight(name, *term, coefficient)
+        for name, solution in zip(names, solutions)
+        for term, coefficient in zip(terms, solution.tolist())
+    ]
+    return ModelWeights(weights, list(levels.values))
+
+
+def _classes(term: Row) -> ClassCounts:
+    return ClassCounts(term.positives, term.cases - term.positives)

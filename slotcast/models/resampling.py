@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.numbers import uniform
 from slotcast.models.encoding import Levels
-from slotcast.models.fitting import ClassCounts
+from slotcast.models.fitting import ClassCounts, count_patterns
 from slotcast.models.neighbours import NEIGHBOURS, PatternCode, with_neighbours
 from slotcast.operators.joins import lookup
 from slotcast.operators.ranking import number_rows
@@ -89,13 +89,16 @@ def oversample(
     )
 
 
-def blended_terms(levels: Levels) -> Column:
-    """A synthetic row's non-zero inputs, as a map from ``<feature>_<value>`` to its share."""
-    source, neighbour, gap = F.col("source"), F.col("neighbour"), F.col("gap")
-    positions = F.array_union(source, neighbour)
-    shares = F.transform(positions, lambda at: _share(at, source, neighbour, gap))
-    terms = F.map_from_arrays(F.transform(positions, levels.term), shares)
-    return F.map_filter(terms, lambda _, share: share > 0)
+def with_blended_inputs(samples: DataFrame) -> DataFrame:
+    """Add the ``positions`` and ``values`` of the point that each synthetic row stands for."""
+
+    def value(position: Column) -> Column:
+        ends = ("source", "neighbour")
+        start, end = (F.array_contains(name, position).cast("double") for name in ends)
+        return start + F.col("gap") * (end - start)
+
+    placed = samples.withColumn("positions", F.array_union("source", "neighbour"))
+    return placed.withColumn("values", F.transform("positions", value))
 
 
 def sample_exactly(rows: DataFrame, count: int, seed: int, key: str = "appointmentid") -> DataFrame:
@@ -119,35 +122,23 @@ def sample_exactly(rows: DataFrame, count: int, seed: int, key: str = "appointme
 def rebalanced_design(
     rows: DataFrame, label: str, classes: ClassCounts, levels: Levels, plan: Rebalancing
 ) -> DataFrame:
-    """All positives, synthetic ones and the kept negatives, as ``inputs``, ``actual`` and ``weight``.
+    """All positives, synthetic ones and the kept negatives, encoded for the solver.
 
     Equal rows are merged into one weighted row.
     """
     positives, negatives = (rows.where(F.col(label) == value) for value in (1, 0))
-    real = positives.unionByName(sample_exactly(negatives, plan.kept_negatives(classes), plan.seed))
-    patterns = real.groupBy(*levels.values, label).agg(F.count("*").alias("weight"))
-    real_points = patterns.withColumn("source", levels.positions()).select(
-        "source",
-        F.col("source").alias("neighbour"),
-        F.lit(0.0).alias("gap"),
-        F.col(label).alias("actual"),
-        "weight",
+    kept = sample_exactly(negatives, plan.kept_negatives(classes), plan.seed)
+    real = count_patterns(positives.unionByName(kept), list(levels.values), label, by=()).select(
+        levels.positions().alias("positions"),
+        F.array_repeat(F.lit(1.0), len(levels.values)).alias("values"),
+        "actual",
+        F.col("cases").alias("weight"),
     )
-    source, neighbour, gap = F.col("source"), F.col("neighbour"), F.col("gap")
-    effective_gap = F.when(source == neighbour, 0.0).otherwise(gap)
-    synthetic_points = (
+    effective_gap = F.when(F.col("source") == F.col("neighbour"), 0.0).otherwise(F.col("gap"))
+    synthetic = (
         oversample(positives, classes, levels, plan)
-        .groupBy(source, neighbour, effective_gap.alias("gap"), F.lit(1).alias("actual"))
-        .agg(F.count("*").alias("weight"))
-    )
-    every = F.sequence(F.lit(0), F.lit(len(levels.pairs) - 1))
-    inputs = F.transform(every, lambda at: _share(at, source, neighbour, gap))
-    return real_points.unionByName(synthetic_points).select(
-        inputs.alias("inputs"), "actual", "weight"
+        .groupBy("source", "neighbour", effective_gap.alias("gap"))
+        .agg(F.lit(1).alias("actual"), F.count("*").alias("weight"))
     )
-
-
-def _share(position: Column, source: Column, neighbour: Column, gap: Column) -> Column:
-    """The value of one indicator on the line from the source to the neighbour."""
-    start, end = (F.array_contains(row, position).cast("double") for row in (source, neighbour))
-    return start + gap * (end - start)
+    design = real.unionByName(with_blended_inputs(synthetic).select(real.columns))
+    return design.withColumn("model", F.lit(0))

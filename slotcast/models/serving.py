@@ -51,23 +51,21 @@ class Scorer:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction``, leaving out rows with a missing or unknown level."""
-        model = F.col("modelname")
-        threshold = tuned_threshold(model) if self.threshold is None else F.lit(self.threshold)
-        scored = self._per_model(rows).withColumns(
-            {"threshold": threshold, "probability": self.weights.probability(model)}
-        )
-        known = scored.where(F.isnotnull("probability"))
-        return known.withColumn("prediction", prediction(F.col("threshold")))
+        tuned = tuned_threshold(F.col("modelname"))
+        threshold = tuned if self.threshold is None else F.lit(self.threshold)
+        scored = self._with_probability(rows).where(F.isnotnull("probability"))
+        return scored.withColumns({"threshold": threshold, "prediction": prediction(threshold)})
 
     def unscorable(self, rows: DataFrame) -> DataFrame:
         """The complete rows that ``score`` leaves out, with the ``unknown_levels`` at fault."""
-        model = F.col("modelname")
-        complete = self._per_model(rows.where(is_complete(self.weights.features)))
-        left_out = complete.where(self.weights.probability(model).isNull())
-        return left_out.withColumn("unknown_levels", self.weights.unknown_levels(model))
+        complete = self._with_probability(rows.where(is_complete(self.weights.features)))
+        left_out = complete.where(F.isnull("probability")).drop("probability")
+        return left_out.withColumn("unknown_levels", self.weights.unknown_levels(F.col("modelname")))
 
-    def _per_model(self, rows: DataFrame) -> DataFrame:
+    def _with_probability(self, rows: DataFrame) -> DataFrame:
         names = self.weights.names
         # A constant name lets the optimiser pick the model's weights once, not for every row.
         each = F.lit(names[0]) if len(names) == 1 else F.explode(F.lit(names).cast("array<string>"))
-        return rows.withColumn("modelname", each)
+        # As a generated column, the score is not computed again inside filters that test it.
+        probability = F.explode(F.array(self.weights.probability(F.col("modelname"))))
+        return rows.withColumn("modelname", each).withColumn("probability", probability)

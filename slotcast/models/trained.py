@@ -11,8 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.models.curves import exact_areas
-from slotcast.models.fitting import Solver, count_patterns, fit_balanced
+from slotcast.models.fitting import count_patterns, fit_balanced
 from slotcast.models.metrics import confusion_counts, summary_measures, sweep_thresholds
+from slotcast.models.newton import Solver
 from slotcast.models.weights import ModelWeights
 from slotcast.periods import in_test, in_training
 from slotcast.session import run_together

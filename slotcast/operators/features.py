@@ -1,5 +1,7 @@
 """From appointment rows to one row of features per slot."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +20,20 @@ from slotcast.settings import STANDARD_FEATURES, ClinicRules, FeatureRules
 from slotcast.sources.folders import materialize
 from slotcast.sources.warehouse import Warehouse
 
+SITE_COLUMNS = ("departmentname", "department_longitude", "department_latitude")
+
+_FEATURE_INPUTS = (
+    "appointmentid",
+    "appointmentdate",
+    "appointmentstarttime",
+    "appointmentcreateddatetime",
+    "appointmentstatus",
+    "appointment_status_cat",
+    "slot_noshow",
+    "patientid",
+    "specialty",
+)
+
 
 def working_slots(
     warehouse: Warehouse, period: Period, clinic: ClinicRules, reason_first: bool = False
@@ -31,14 +47,12 @@ def working_slots(
         *HISTORY_COLUMNS,
         "patientid",
         "specialty",
-        "departmentname",
-        "department_longitude",
-        "department_latitude",
+        *SITE_COLUMNS,
         outcome(reason_first=reason_first).alias("appointment_status_cat"),
     )
-    return resolve_slots(narrow).withColumns(
-        {"slot_noshow": noshow_label(F.col("appointment_status_cat")), "slot_open": unfilled_label()}
-    )
+    is_noshow = noshow_label(F.col("appointment_status_cat"))
+    labels = {"slot_noshow": is_noshow, "slot_open": unfilled_label()}
+    return resolve_slots(narrow).withColumns(labels)
 
 
 def time_features() -> dict[str, Column]:
@@ -82,16 +96,18 @@ def featured_slots(
     rules: FeatureRules = STANDARD_FEATURES,
     keep: Column | None = None,
     history_period: Period | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The period's working slots that meet ``keep``, with all features.
 
     No-show history is counted over all the slots, kept or not, or over those in
-    ``history_period``. Patient columns join last, so the rows shuffled until then are narrow.
+    ``history_period``. The slots are stored once for both uses, as narrow rows: patient columns join
+    last, and columns of ``working_slots`` that no feature needs stay only if ``carry`` names them.
     """
     keep = F.lit(True) if keep is None else keep
     is_noshow = (F.col("appointment_status_cat") == NO_SHOW) & (history_period or period).covers()
     slots = working_slots(warehouse, period, clinic, rules.reason_first)
-    slots = materialize(slots.where(keep | is_noshow))
+    slots = materialize(slots.where(keep | is_noshow).select(*_FEATURE_INPUTS, *carry))
     charts = feature_charts(warehouse["patient"])
     if rules.history == "all":
         rows = with_patient(slots.where(keep), with_noshow_count(charts, slots.where(is_noshow)))

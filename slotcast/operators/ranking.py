@@ -48,32 +48,30 @@ def running_sums(
 
 def number_rows(rows: DataFrame, key: str) -> DataFrame:
     """Add ``position``, from 1 without gaps, in an arbitrary order fixed by the unique key."""
-    blocks = 4 * shuffle_partitions(rows.sparkSession)
-    counted = rows.withColumns({_BLOCK: F.pmod(F.xxhash64(key), F.lit(blocks)), _ROWS: F.lit(1)})
+    block = F.pmod(F.hash(key), F.lit(shuffle_partitions(rows.sparkSession)))
+    counted = rows.withColumns({_BLOCK: block, _ROWS: F.lit(1)})
     numbered = _sum_through_blocks(counted, [], [key], [_ROWS])
     return numbered.select(*rows.columns, F.col(f"cum_{_ROWS}").alias("position"))
 
 
-def number_with_previous(
-    rows: DataFrame, group: Sequence[str], order: Order, column: str
+def number_from_greatest(
+    rows: DataFrame, group: Sequence[str], by: Sequence[str], column: str
 ) -> DataFrame:
     """Add each row's ``position`` in its group and, as ``previous``, the row before's ``column``.
 
-    ``order`` must tell the rows of a group apart.
+    Rows go by falling values of ``by``, nulls last, which must tell a group's rows apart.
     """
+    order = [F.desc_nulls_last(name) for name in by]
     blocks = _in_blocks(rows, group, order).withColumn(_ROWS, F.lit(1))
 
-    # Only a block's first or last group can span blocks: two hashes per block are broadcast.
-    group_hash, group_key = F.xxhash64(*group), F.struct(*group)
-    ends = F.array(F.min_by(group_hash, group_key), F.max_by(group_hash, group_key))
-    edges = blocks.groupBy(_BLOCK).agg(ends.alias("ends")).select(F.explode("ends").alias("_edge"))
-    spanning = blocks.join(F.broadcast(edges), group_hash == F.col("_edge"), "left_semi")
-
-    in_block = Window.partitionBy(*group, _BLOCK).orderBy(*order)
+    # Only a block's last group can run on into the next, so one hash per block is broadcast.
+    group_hash = F.xxhash64(*group)
+    last_groups = blocks.groupBy(_BLOCK).agg(F.max(F.struct(*group)).alias("last")).select("last.*")
+    edges = F.broadcast(last_groups.select(group_hash.alias("_edge")))
     pieces = (
-        spanning.withColumn(_ROWS, F.row_number().over(in_block))
+        blocks.join(edges, group_hash == F.col("_edge"), "left_semi")
         .groupBy(*group, _BLOCK)
-        .agg(F.max(_ROWS).alias(_ROWS), F.max_by(column, _ROWS).alias(column))
+        .agg(F.count("*").alias(_ROWS), F.min_by(column, F.struct(*by)).alias(column))
     )
     by_block = Window.partitionBy(*group).orderBy(_BLOCK)
     carried = pieces.select(
@@ -130,4 +128,6 @@ def _after_carry(
     stacked = blocks.withColumn(_CARRY, F.lit(False)).unionByName(
         carried.withColumn(_CARRY, F.lit(True)), allowMissingColumns=True
     )
-    return stacked, Window.partitionBy(*group, _BLOCK).orderBy(F.desc(_CARRY), *order)
+    # Blocks go to tasks by number. Hashing them would give some tasks several and others none.
+    dealt = stacked.repartitionById(shuffle_partitions(blocks.sparkSession), _BLOCK)
+    return dealt, Window.partitionBy(*group, _BLOCK).orderBy(F.desc(_CARRY), *order)

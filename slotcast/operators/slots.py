@@ -14,22 +14,24 @@ from slotcast.functions.outcomes import CANCELLED, CHARGED, OPEN, has_status, is
 from slotcast.functions.predicates import is_complete
 from slotcast.operators.eligibility import with_provider
 from slotcast.operators.joins import lookup
-from slotcast.operators.ranking import number_with_previous, top_rows
+from slotcast.operators.ranking import number_from_greatest, top_rows
 
 SLOT = ("appointmentdate", "schedulingname", "appointmentstarttime")
 
 # What a row must have for its slot to be resolved.
 HISTORY_COLUMNS = (*SLOT, "appointmentid", "appointmentcreateddatetime", "appointmentstatus")
 
+_RECENCY = ("appointmentcreateddatetime", "appointmentid")
+
 
 def recency() -> Column:
     """A value that is greatest for a slot's newest row: creation time (null first), then id."""
-    return F.struct("appointmentcreateddatetime", "appointmentid")
+    return F.struct(*_RECENCY)
 
 
 def newest_first() -> list[Column]:
     """The sort order from a slot's newest row to its oldest."""
-    return [F.desc_nulls_last("appointmentcreateddatetime"), F.desc("appointmentid")]
+    return [F.desc_nulls_last(name) for name in _RECENCY]
 
 
 def in_slots(appointments: DataFrame, providers: DataFrame, *provider_columns: str) -> DataFrame:
@@ -86,7 +88,7 @@ def number_versions(rows: DataFrame) -> DataFrame:
 
     The newest row shows its own status.
     """
-    numbered = number_with_previous(rows, SLOT, newest_first(), "appointmentstatus")
+    numbered = number_from_greatest(rows, SLOT, _RECENCY, "appointmentstatus")
     is_newest = F.col("position") == 1
     next_status = F.when(is_newest, F.col("appointmentstatus")).otherwise(F.col("previous"))
     return numbered.select(

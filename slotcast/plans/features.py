@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.functions.outcomes import FINISHED_STATUSES
 from slotcast.functions.predicates import in_cohort
 from slotcast.operators.distance import with_travel_distance
-from slotcast.operators.features import featured_slots
+from slotcast.operators.features import SITE_COLUMNS, featured_slots
 from slotcast.periods import DateLike, Period, year_start
 from slotcast.settings import (
     CLINIC,
@@ -95,7 +95,8 @@ def slot_features(
     Working slots are those on weekdays from 07:00 to 17:00 at a physical site, in the last three
     calendar years and this one.
     """
-    slots = featured_slots(Warehouse(spark, source), Period.lookback(run_date), clinic, rules)
+    period = Period.lookback(run_date)
+    slots = featured_slots(Warehouse(spark, source), period, clinic, rules, carry=SITE_COLUMNS)
     return slots.select(*SLOT_FEATURE_COLUMNS)
 
 
@@ -112,7 +113,7 @@ def slot_distance_snapshot(
     The table ``slot_distances`` leaves out the postal code. A rerun replaces it.
     """
     warehouse = Warehouse(spark, source)
-    slots = featured_slots(warehouse, Period.lookback(run_date), clinic)
+    slots = featured_slots(warehouse, Period.lookback(run_date), clinic, carry=SITE_COLUMNS)
     measured = with_travel_distance(slots, warehouse["zip_centroid"])
     snapshot = measured.select(*SLOT_FEATURE_COLUMNS, *DISTANCE_COLUMNS).drop("patient_zip")
     folder = output_folder(spark, output, "slot_distance_snapshot")

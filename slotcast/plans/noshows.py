@@ -9,7 +9,7 @@ from slotcast.functions.outcomes import CANCELLED, has_noshow_reason, has_status
 from slotcast.functions.predicates import in_cohort
 from slotcast.operators.distance import with_travel_distance
 from slotcast.operators.eligibility import with_provider
-from slotcast.operators.features import featured_slots, working_slots
+from slotcast.operators.features import SITE_COLUMNS, featured_slots, working_slots
 from slotcast.operators.history import labelled_bookings
 from slotcast.operators.joins import lookup
 from slotcast.operators.rates import (
@@ -101,7 +101,7 @@ def noshow_rate_by_distance_band(
 ) -> DataFrame:
     """The model cohort's no-show rate last year, by how far the patient lives from the clinic."""
     warehouse, miles = Warehouse(spark, source), F.col("distance_miles")
-    slots = featured_slots(warehouse, Period.lookback(run_date), clinic)
+    slots = featured_slots(warehouse, Period.lookback(run_date), clinic, carry=SITE_COLUMNS)
     nearby = with_travel_distance(slots, warehouse["zip_centroid"]).where(
         in_cohort() & Period.complete_years(run_date).covers() & (miles <= DISTANCE_BANDS.edges[-1])
     )

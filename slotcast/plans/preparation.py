@@ -12,9 +12,9 @@ from slotcast.models.neighbours import NEIGHBOURS, PatternCode, with_neighbours
 from slotcast.models.resampling import (
     DEFAULT_REBALANCING,
     Rebalancing,
-    blended_terms,
     oversample,
     sample_exactly,
+    with_blended_inputs,
 )
 from slotcast.periods import DateLike, in_test, in_training
 from slotcast.settings import CLINIC, RUN_DATE, SEED, ClinicRules
@@ -34,8 +34,8 @@ def temporal_split_weights(
     """Model rows split by date, with weights that make the training classes count equally."""
     rows = experiment.rows(Warehouse(spark, source), run_date, clinic)
     rows = materialize(rows.select("appointmentid", "appointmentdate", "split", "slot_noshow"))
-    weight = ClassCounts.of(rows.where(in_training()), "slot_noshow").balanced_weight("slot_noshow")
-    return rows.withColumn("class_weight", F.when(in_training(), weight))
+    weights = F.lit(ClassCounts.of(rows.where(in_training()), "slot_noshow").balanced_weights)
+    return rows.withColumn("class_weight", F.when(in_training(), F.get(weights, "slot_noshow")))
 
 
 def one_hot_features(
@@ -55,7 +55,7 @@ def one_hot_features(
         "appointmentid",
         "split",
         F.lit(len(levels.pairs)).alias("vector_size"),
-        levels.positions().alias("active_positions"),
+        F.array_compact(levels.positions()).alias("active_positions"),
     )
     unseen = len(experiment.features) - F.size("active_positions")
     return encoded.withColumn("unseen_levels", unseen)
@@ -100,8 +100,10 @@ def smote_oversample(
     noshows = training.where(F.col("slot_noshow") == 1)
     levels = Levels.learn(noshows, experiment.features)
     samples = oversample(noshows, ClassCounts.of(training, "slot_noshow"), levels, rebalancing)
-    return samples.select(
-        "sample_id", "source_id", "neighbour_id", "gap", blended_terms(levels).alias("features")
+    terms = F.map_from_arrays(F.transform("positions", levels.term), "values")
+    features = F.map_filter(terms, lambda _, value: value > 0).alias("features")
+    return with_blended_inputs(samples).select(
+        "sample_id", "source_id", "neighbour_id", "gap", features
     )
 
 

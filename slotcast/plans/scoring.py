@@ -66,7 +66,9 @@ def score_upcoming_bookings(
     """
     warehouse, past = Warehouse(spark, source), Period.lookback(run_date)
     upcoming = in_cohort(statuses=[FILLED]) & Period.since(run_date).covers()
-    slots = featured_slots(warehouse, Period(past.start), clinic, model.rules, upcoming, past)
+    slots = featured_slots(
+        warehouse, Period(past.start), clinic, model.rules, upcoming, past, carry=["schedulingname"]
+    )
     bookings = slots.select(*dict.fromkeys((*_BOOKING_COLUMNS, *model.features)))
     folder = output_folder(spark, output, "score_upcoming_bookings")
     scored = _score_or_set_aside(bookings, model.load(spark, source), folder)

@@ -14,19 +14,11 @@ from slotcast.functions.dates import calendar_parts
 from slotcast.functions.predicates import is_complete
 from slotcast.models.encoding import LEVEL_KEY, Levels
 from slotcast.models.experiment import DEFAULT_EXPERIMENT, Experiment
-from slotcast.models.fitting import (
-    DEFAULT_SOLVER,
-    ClassCounts,
-    Solver,
-    count_levels,
-    fit_balanced,
-    fit_design,
-)
+from slotcast.models.fitting import ClassCounts, count_terms, fit_balanced, fit_design
+from slotcast.models.newton import DEFAULT_SOLVER, Solver
 from slotcast.models.resampling import DEFAULT_REBALANCING, Rebalancing, rebalanced_design
 from slotcast.models.trained import TrainedModels, split_patterns
 from slotcast.models.weights import (
-    INTERCEPT,
-    INTERCEPT_LEVEL,
     RESAMPLED,
     RESAMPLED_THRESHOLD,
     WEIGHTED,
@@ -105,18 +97,15 @@ def train_resampled_model(
     training = rows.where(in_training())
     before = ClassCounts.of(training, label)
     after = rebalancing.result(before)
-    weights = []
+    fitted = ModelWeights([], features)
     if before.has_both:
         levels = Levels.learn(training, features)
-        design = materialize(rebalanced_design(training, label, before, levels, rebalancing))
-        weights = fit_design(design, RESAMPLED, levels, after.rows, solver)
+        design = rebalanced_design(training, label, before, levels, rebalancing)
+        fitted = fit_design(design, [RESAMPLED], levels, solver)
 
-    model = TrainedModels.store(
-        ModelWeights(weights, features),
-        split_patterns(rows, features, label),
-        prediction(threshold),
-        output_folder(spark, output, "train_resampled_model"),
-    )
+    patterns = split_patterns(rows, features, label)
+    folder = output_folder(spark, output, "train_resampled_model")
+    model = TrainedModels.store(fitted, patterns, prediction(threshold), folder)
     counts = [(1, before.positives, after.positives), (0, before.negatives, after.negatives)]
     schema = f"{label} int, training_rows long, resampled_rows long"
     model.store_reports(
@@ -249,8 +238,7 @@ def model_coefficients(
     training = rows.where(in_training()).withColumn("modelname", F.lit(WEIGHTED))
     patterns = split_patterns(training, experiment.features, "slot_noshow")
     weights = fit_balanced(patterns, experiment.features, solver).to_table(spark)
-    with_intercept = patterns.withColumn(INTERCEPT, F.lit(INTERCEPT_LEVEL))
-    terms = count_levels(with_intercept, [INTERCEPT, *experiment.features])
+    terms = count_terms(patterns, experiment.features)
     return terms.join(weights, ["modelname", *LEVEL_KEY], "left").select(
         term_name().alias("term"),
         F.col("cases").alias("train_rows"),
