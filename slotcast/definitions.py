@@ -11,6 +11,11 @@ _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 
+def defined_names() -> set[str]:
+    """The names of all definitions: jobs, and the steps that several of them share."""
+    return set(_FILES)
+
+
 def sql_definition(name: str) -> str:
     """The named definition as one statement over the input tables."""
     steps = ",\n".join(f"{step} AS (\n{_text(step)})" for step in _steps(name))

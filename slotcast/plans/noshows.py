@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.bins import AGE_BANDS, DISTANCE_BANDS
+from slotcast.functions.clock import hour_of_day
 from slotcast.functions.dates import MONTH_NAMES, age_years, lead_days, month_start, notice_days
 from slotcast.functions.outcomes import CANCELLED, has_noshow_reason, has_status
 from slotcast.functions.predicates import in_cohort
@@ -131,6 +132,19 @@ def same_day_noshow_undercount(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def noshow_hour_curve(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_date: DateLike = RUN_DATE,
+    clinic: ClinicRules = CLINIC,
+) -> DataFrame:
+    """The model cohort's smoothed no-show rate against the hour at which a slot starts."""
+    slots = working_slots(Warehouse(spark, source), Period.lookback(run_date), clinic)
+    hour = hour_of_day(F.col("appointmentstarttime")).alias("hour")
+    return smooth_trend(SLOT_NOSHOW_RATE.by(slots.where(in_cohort()), hour), "hour", "noshow_rate")
+
+
 def noshow_lead_time_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The smoothed no-show rate against the days between a booking's creation and its date."""
     bookings = labelled_bookings(Warehouse(spark, source)["appointment"])

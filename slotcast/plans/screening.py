@@ -44,6 +44,26 @@ def supervised_bins(
     return bins.withColumnsRenamed({"rows": "slots", "events": "noshows"})
 
 
+def supervised_bin_evidence(
+    spark: SparkSession,
+    source: Source,
+    *,
+    variables: Sequence[str] = NUMERIC_VARIABLES,
+    min_share: float = MIN_BIN_SHARE,
+    run_date: DateLike = RUN_DATE,
+    clinic: ClinicRules = CLINIC,
+    rules: FeatureRules = STANDARD_FEATURES,
+) -> DataFrame:
+    """The weight of evidence and information value of the bins that ``supervised_bins`` finds."""
+    cohort = _last_years_cohort(Warehouse(spark, source), run_date, clinic, rules)
+    bins = find_bins(cohort.where(is_complete(variables)), variables, "slot_noshow", min_share)
+    named = bins.withColumns(
+        {"position": F.col("bin"), "bin": F.concat_ws(" to ", "min_value", "max_value")}
+    )
+    table = evidence_table(named, ["variable"])
+    return table.withColumnsRenamed({"rows": "slots", "cum_rows": "cum_slots", **_NOSHOW_NAMES})
+
+
 def woe_iv_table(spark: SparkSession, source: Source) -> DataFrame:
     """Counts, odds, weight of evidence and information value of the model's lead-time bins."""
     bookings = labelled_bookings(Warehouse(spark, source)["appointment"])

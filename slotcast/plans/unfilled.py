@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.clock import military_time
+from slotcast.functions.dates import month_start
 from slotcast.operators.features import working_slots
 from slotcast.operators.rates import UNFILLED_RATE, number_segments, stack_segments
 from slotcast.operators.smoothing import smooth_trend
@@ -59,3 +60,16 @@ def unfilled_trend_curve(
     slots = working_slots(Warehouse(spark, source), Period.lookback(run_date), clinic)
     days = UNFILLED_RATE.by(slots, "appointmentdate")
     return smooth_trend(days, F.unix_date("appointmentdate"), "open_percentage")
+
+
+def unfilled_seasonal_curve(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_date: DateLike = RUN_DATE,
+    clinic: ClinicRules = CLINIC,
+) -> DataFrame:
+    """The smoothed unfilled share by month of the year. Each month of each year is one point."""
+    slots = working_slots(Warehouse(spark, source), Period.lookback(run_date), clinic)
+    months = UNFILLED_RATE.by(slots, month_start().alias("month_start"))
+    return smooth_trend(months, F.month("month_start"), "open_percentage")

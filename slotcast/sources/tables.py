@@ -25,8 +25,11 @@ _REMOVED = "_removed"
 
 @dataclass(frozen=True)
 class _Version:
+    """What a version file says. With a ``key``, the folders after the first hold changes."""
+
     number: int = 0
     label: str | None = None
+    key: Sequence[str] = ()
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
 
@@ -39,6 +42,8 @@ class StoredTable:
     its first write.
     """
 
+    key: Sequence[str] = ()
+
     def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
         self.spark = spark
         self.path = str(path)
@@ -82,7 +87,12 @@ class StoredTable:
             self._publish(rows.schema, self._current.folders + self._write(rows), label)
 
     def _rows(self, version: _Version) -> DataFrame:
-        return self._scan(StructType.fromJson(version.schema), version.folders)
+        schema = StructType.fromJson(version.schema)
+        if not version.key or len(version.folders) == 1:
+            return self._scan(schema, version.folders)
+        marked = StructType([*schema]).add(_COMMIT, "integer").add(_REMOVED, "boolean")
+        changes = self._scan(marked, version.folders[1:])
+        return _overlay(self._scan(schema, version.folders[:1]), changes, version.key)
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
         return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
@@ -100,7 +110,7 @@ class StoredTable:
         return [f"{folder}/{name}" for name in names]
 
     def _publish(self, schema: StructType, folders: list[str], label: str | None) -> None:
-        version = _Version(self._current.number + 1, label, schema.jsonValue(), folders)
+        version = _Version(self._current.number + 1, label, self.key, schema.jsonValue(), folders)
         self._version_file(version.number).publish_text(json.dumps(asdict(version)))
         self._current = version
 
@@ -167,18 +177,6 @@ class KeyedTable(StoredTable):
         rows = self.read().repartitionByRange(*self.key).sortWithinPartitions(*self.key)
         self._publish(rows.schema, self._write(rows), self._current.label)
 
-    def _rows(self, version: _Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        full_copy = self._scan(schema, version.folders[:1])
-        if len(version.folders) == 1:
-            return full_copy
-        marked = StructType.fromJson(version.schema).add(_COMMIT, "integer").add(_REMOVED, "boolean")
-        changes = self._scan(marked, version.folders[1:])
-        latest = changes.groupBy(self.key).agg(F.max_by(F.struct("*"), _COMMIT).alias("row"))
-        changed = latest.select("row.*").where(~F.col(_REMOVED)).select(schema.names)
-        untouched = _filter_by_keys(full_copy, changes.select(self.key), "left_anti")
-        return untouched.unionByName(changed)
-
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as the table at a path, replacing what it held, and return them as stored."""
@@ -198,6 +196,12 @@ def within_range_of(rows: DataFrame, column: str) -> Column:
     return F.col(column).between(low, high) | F.isnull(column)
 
 
+def _overlay(full_copy: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    latest = changes.groupBy(*key).agg(F.max_by(F.struct("*"), _COMMIT).alias("row"))
+    changed = latest.select("row.*").where(~F.col(_REMOVED)).select(full_copy.columns)
+    return _filter_by_keys(full_copy, changes.select(*key), "left_anti").unionByName(changed)
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = keys.distinct().toDF(*(f"_key_{name}" for name in keys.columns))
     same_key = [F.col(name).eqNullSafe(F.col(f"_key_{name}")) for name in keys.columns]

@@ -14,6 +14,8 @@ from slotcast.sources.tables import StoredTable
 
 Source = str | PathLike | Mapping[str, str | PathLike | DataFrame]
 
+_STATEMENT_END = re.compile(r";\s*(--[^\n'\"]*\s*)?\Z")
+
 
 class Warehouse:
     """The input tables by name, each checked against its schema when it is first used.
@@ -37,6 +39,13 @@ class Warehouse:
             self._tables[table] = conform(self._read(self._locate(table)), table)
         return self._tables[table]
 
+    def __contains__(self, table: str) -> bool:
+        try:
+            place = self._locate(table)
+        except FileNotFoundError:
+            return False
+        return not isinstance(place, str) or self.spark.catalog.tableExists(place)
+
     def query(self, sql: str, values: Mapping[str, object] | None = None) -> DataFrame:
         """Run a query that names these tables, with its ``:name`` markers bound to values.
 
@@ -44,8 +53,8 @@ class Warehouse:
         left alone and a statement that is not a query is refused.
         """
         words = set(re.findall(r"\w+", sql.lower()))
-        tables = {name: self[name] for name in SCHEMAS if name in words}
-        body = f"(\n{sql.strip().removesuffix(';')}\n)"
+        tables = {name: self[name] for name in SCHEMAS if name in words and name in self}
+        body = f"(\n{_STATEMENT_END.sub('', sql)}\n)"
         if tables:
             named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
             body = f"WITH {named} " + body.replace("{", "{{").replace("}", "}}")
@@ -71,7 +80,7 @@ class Warehouse:
         source = self._source
         if isinstance(source, Mapping):
             if table not in source:
-                raise KeyError(f"the source names no table {table}")
+                raise FileNotFoundError(f"the source names no table {table}")
             place = source[table]
             return Location(self.spark, str(place)) if _is_path(place) else place
         if not _is_path(source):
