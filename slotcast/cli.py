@@ -53,7 +53,8 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
     hints = get_type_hints(job)
     for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
         kinds = get_args(hints[name]) if isinstance(hints[name], UnionType) else (hints[name],)
-        add = partial(command.add_argument, f"--{name.replace('_', '-')}", default=argparse.SUPPRESS)
+        option = "--" + name.replace("_", "-")
+        add = partial(command.add_argument, option, default=argparse.SUPPRESS)
         default = f"default: {parameter.default}".replace("%", "%%")
         if bool in kinds:
             add(action="store_true")

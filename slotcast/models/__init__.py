@@ -1 +1 @@
-"""Encoding, rebalancing, fitting, scoring and evaluating logistic models of categorical features."""
+"""Logistic models of categorical features: encoding, rebalancing, fitting, scoring, evaluation."""

@@ -23,6 +23,16 @@ def constant(value: Mapping | Sequence, kind: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), kind)
 
 
+def look_up_levels(tables: Column, features: Iterable[str]) -> Column:
+    """The entry for the row's value of each feature, given an array with one map per feature.
+
+    A loop over arrays keeps the generated code small. One expression per feature would grow into a
+    method that the JVM is slow to compile, or does not compile at all.
+    """
+    values = F.array(*(F.col(name).cast("string") for name in features))
+    return F.zip_with(tables, values, F.try_element_at)
+
+
 @dataclass(frozen=True)
 class Levels:
     """The values that each feature took in training. None is dropped.
@@ -62,22 +72,12 @@ class Levels:
         """Every ``(feature, value)``, in order of position."""
         return [(feature, value) for feature, values in self.values.items() for value in values]
 
-    def index(self, feature: str) -> Column:
-        """Where the row's value stands among one feature's levels, from 0; null if unseen."""
-        indexes = {value: index for index, value in enumerate(self.values[feature])}
-        return F.try_element_at(constant(indexes, "map<string,int>"), F.col(feature).cast("string"))
-
-    def positions_of(self, indexes: Iterable[Column]) -> Column:
-        """The array of positions for one index per feature."""
-        positions, start = [], 0
-        for index, values in zip(indexes, self.values.values(), strict=True):
-            positions.append(index + start)
-            start += len(values)
-        return F.array(*positions)
-
     def positions(self) -> Column:
-        """The ascending positions of the row's values, one per feature; null for an unseen value."""
-        return self.positions_of(map(self.index, self.values))
+        """The positions of the row's values, one per feature, with null for an unseen value."""
+        tables: dict[str, dict[str, int]] = {feature: {} for feature in self.values}
+        for position, (feature, value) in enumerate(self.pairs):
+            tables[feature][value] = position
+        return look_up_levels(constant([*tables.values()], "array<map<string,int>>"), tables)
 
     def term(self, position: Column) -> Column:
         """The name ``<feature>_<value>`` of a position."""

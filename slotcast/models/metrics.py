@@ -89,8 +89,8 @@ def sweep_thresholds(cases: DataFrame, by: Sequence[str], steps: int = SWEEP_STE
     """
     probability = F.col("probability")
     nearest = F.floor(probability * steps + 0.5)
-    reached = nearest - flag(probability < nearest / steps)
-    bands = cases.groupBy(*by, reached.alias("reached"), "actual").agg(F.sum("cases").alias("cases"))
+    reached = (nearest - flag(probability < nearest / steps)).alias("reached")
+    bands = cases.groupBy(*by, reached, "actual").agg(F.sum("cases").alias("cases"))
     tried = bands.withColumn("grid_index", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
     tried = tried.withColumn("prediction", flag(F.col("reached") >= F.col("grid_index")))
 

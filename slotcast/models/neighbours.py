@@ -9,7 +9,8 @@ still short of neighbours, and equal rows are searched for once.
 
 import math
 from functools import reduce
-from itertools import accumulate, combinations
+from itertools import combinations
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,10 +25,18 @@ NEIGHBOURS = 5
 
 # A pass takes on several radii at once while it stays under this many blanked rows, counted for
 # the patterns being searched for and for the candidates. They affect speed only.
-_SEARCHES_PER_PASS = 200_000
+_SEARCHES_PER_PASS = 400_000
 _CANDIDATES_PER_PASS = 20_000_000
 
 
+class _Field(NamedTuple):
+    """One feature's bits: where they start, their greatest value, and the position coded as 0."""
+
+    shift: int
+    ones: int
+    first_position: int
+
+
 class PatternCode:
     """Packs a row's levels into one integer, with a bit field for each feature.
 
@@ -36,12 +45,13 @@ class PatternCode:
 
     def __init__(self, levels: Levels) -> None:
         self.levels = levels
-        widths = [len(values).bit_length() for values in levels.values.values()]
-        if sum(widths) > 63:
+        self._fields, shift, position = [], 0, 0
+        for count in map(len, levels.values.values()):
+            self._fields.append(_Field(shift, (1 << count.bit_length()) - 1, position))
+            shift, position = shift + count.bit_length(), position + count
+        if shift > 63:
             raise ValueError("the features have too many levels to pack into 63 bits")
-        shifts = accumulate(widths, initial=0)
-        self._fields = [(shift, (1 << width) - 1) for shift, width in zip(shifts, widths)]
-        self._blanks = [ones << shift for shift, ones in self._fields if ones > 1]
+        self._blanks = [field.ones << field.shift for field in self._fields if field.ones > 1]
 
     @property
     def max_distance(self) -> int:
@@ -50,17 +60,24 @@ class PatternCode:
 
     def pack(self) -> Column:
         """The code of the row's features."""
-        fields = zip(self.levels.values, self._fields)
-        parts = (F.shiftleft(self.levels.index(f).cast("long"), at) for f, (at, _) in fields)
-        return reduce(Column.bitwiseOR, parts)
+        by_position = [
+            index << field.shift
+            for field, values in zip(self._fields, self.levels.values.values())
+            for index in range(len(values))
+        ]
+        bits, zero = constant(by_position, "array<long>"), F.lit(0).cast("long")
+        return F.aggregate(self.levels.positions(), zero, lambda code, at: code + F.get(bits, at))
 
     def positions(self, code: Column) -> Column:
         """The encoded positions of a code's levels, one per feature."""
-        fields = (F.shiftright(code, at).bitwiseAND(ones) for at, ones in self._fields)
-        return self.levels.positions_of(field.cast("int") for field in fields)
+        parts = [
+            F.shiftright(code, field.shift).bitwiseAND(field.ones) + field.first_position
+            for field in self._fields
+        ]
+        return F.array(parts).cast("array<int>")
 
     def masks(self, radius: int) -> Column:
-        """Every way to blank up to ``radius`` features, as an array of ``mask`` and ``distance``."""
+        """Every way to blank up to ``radius`` features, as ``mask`` and ``distance``."""
         ways = [
             {"mask": sum(blanked), "distance": count}
             for count in range(radius + 1)

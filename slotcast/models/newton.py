@@ -80,7 +80,8 @@ class _Fit:
         self.best, self._objective = self.trial, objective
         self.trial = _penalised_step(self.best, gradient, curvature, self._penalty)
         step = self.trial - self.best
-        expected = loss + (gradient + curvature @ step / 2) @ step + self._penalty @ np.abs(self.trial)
+        expected_loss = loss + (gradient + curvature @ step / 2) @ step
+        expected = expected_loss + self._penalty @ np.abs(self.trial)
         self.done = objective - expected <= self._tolerance * objective
 
 
@@ -114,8 +115,8 @@ def _measure(
         sums = {}
         for batch in batches:
             positions, models = batch["positions"], batch["model"].to_numpy()
-            matrix = np.zeros((len(batch), size))
-            matrix[positions.value_parent_indices(), positions.flatten()] = batch["values"].flatten()
+            matrix, row_numbers = np.zeros((len(batch), size)), positions.value_parent_indices()
+            matrix[row_numbers, positions.flatten()] = batch["values"].flatten()
             matrix[:, -1] = 1
             for model in points.keys() & np.unique(models).tolist():
                 own = models == model

@@ -8,16 +8,22 @@ from slotcast.models.weights import prediction, tuned_threshold
 from slotcast.operators.history import labelled_bookings
 from slotcast.sources.warehouse import Warehouse
 
+LOGGED_WEIGHTED = "legacy_weighted"
+
 
 def is_valid_score() -> Column:
     """Whether ``probability`` is a number from 0 to 1."""
     return F.isnotnull("probability") & F.col("probability").between(0, 1)
 
 
+def logged_prediction() -> Column:
+    """Whether a logged score reaches its model's threshold, as 0 or 1."""
+    return prediction(tuned_threshold(LOGGED_WEIGHTED))
+
+
 def logged_cases(warehouse: Warehouse) -> DataFrame:
     """Each valid logged score of a finished booking, once, with the booking and its outcome."""
     valid = warehouse["risk_score"].where(is_valid_score())
     scores = valid.select("appointmentid", "modelname", "probability").distinct()
     cases = scores.join(labelled_bookings(warehouse["appointment"]), "appointmentid")
-    flagged = prediction(tuned_threshold(F.col("modelname")))
-    return as_cases(cases, "slot_noshow").withColumn("prediction", flagged)
+    return as_cases(cases, "slot_noshow").withColumn("prediction", logged_prediction())

@@ -50,9 +50,8 @@ class Scorer:
     threshold: float | None = None
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add ``probability`` and ``prediction``, leaving out rows with a missing or unknown level."""
-        tuned = tuned_threshold(F.col("modelname"))
-        threshold = tuned if self.threshold is None else F.lit(self.threshold)
+        """The rows with no missing or unknown level, with ``probability`` and ``prediction``."""
+        threshold = tuned_threshold() if self.threshold is None else F.lit(self.threshold)
         scored = self._with_probability(rows).where(F.isnotnull("probability"))
         return scored.withColumns({"threshold": threshold, "prediction": prediction(threshold)})
 
@@ -60,12 +59,12 @@ class Scorer:
         """The complete rows that ``score`` leaves out, with the ``unknown_levels`` at fault."""
         complete = self._with_probability(rows.where(is_complete(self.weights.features)))
         left_out = complete.where(F.isnull("probability")).drop("probability")
-        return left_out.withColumn("unknown_levels", self.weights.unknown_levels(F.col("modelname")))
+        return left_out.withColumn("unknown_levels", self.weights.unknown_levels())
 
     def _with_probability(self, rows: DataFrame) -> DataFrame:
         names = self.weights.names
         # A constant name lets the optimiser pick the model's weights once, not for every row.
         each = F.lit(names[0]) if len(names) == 1 else F.explode(F.lit(names).cast("array<string>"))
         # As a generated column, the score is not computed again inside filters that test it.
-        probability = F.explode(F.array(self.weights.probability(F.col("modelname"))))
+        probability = F.explode(F.array(self.weights.probability()))
         return rows.withColumn("modelname", each).withColumn("probability", probability)

@@ -67,7 +67,7 @@ class TrainedModels:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction``; both are null where no model could be fitted."""
-        probability = self.weights.probability(F.col("modelname"), ignore_unseen=True)
+        probability = self.weights.probability(ignore_unseen=True)
         return rows.withColumn("probability", probability).withColumn("prediction", self.decision)
 
     def holdout_metrics(self) -> DataFrame:

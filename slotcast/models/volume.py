@@ -24,7 +24,7 @@ def backtest_days(run_date: DateLike, months: int = BACKTEST_MONTHS) -> Period:
 
 
 def default_cutoff(run_date: DateLike) -> DateLike:
-    """The middle of the month before last, which leaves about a month of settled days to forecast."""
+    """The middle of the month before last, which leaves a month of settled days to forecast."""
     return add_months(run_date, -2).replace(day=15)
 
 
@@ -37,7 +37,7 @@ def daily_counts(cases: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def noshow_days(daily: DataFrame) -> DataFrame:
-    """Only the days with a no-show, and with ``number_predicted`` null where nothing was flagged."""
+    """The days with a no-show, with ``number_predicted`` null where nothing was flagged."""
     missed = daily.where(F.col("total_noshows") > 0)
     return missed.withColumn("number_predicted", F.nullifzero("number_predicted"))
 

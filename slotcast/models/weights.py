@@ -6,14 +6,15 @@ levels too, can be read by any tool, and scoring is a column expression that nee
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.models.encoding import MAX_LEVELS, constant
+from slotcast.functions.numbers import or_zero
+from slotcast.models.encoding import MAX_LEVELS, constant, look_up_levels
 from slotcast.sources.schemas import SCHEMAS, conform
 from slotcast.sources.small import collect_small, small_table
 
@@ -24,13 +25,12 @@ WEIGHTED, RESAMPLED = "weighted", "resampled"
 # The probability from which each kind of model flags a no-show.
 WEIGHTED_THRESHOLD = 0.2
 RESAMPLED_THRESHOLD = 0.3
-THRESHOLDS = {WEIGHTED: WEIGHTED_THRESHOLD, "legacy_weighted": WEIGHTED_THRESHOLD}
 
 
-def tuned_threshold(model: Column, thresholds: Mapping[str, float] = THRESHOLDS) -> Column:
-    """The named model's threshold. A model that is not listed is taken to be a resampled one."""
-    listed = F.try_element_at(constant(dict(thresholds), "map<string,double>"), model)
-    return F.coalesce(listed, F.lit(RESAMPLED_THRESHOLD))
+def tuned_threshold(weighted_name: str = WEIGHTED) -> Column:
+    """The threshold for the row's ``modelname``. All but the weighted model count as resampled."""
+    is_weighted = F.col("modelname") == weighted_name
+    return F.when(is_weighted, WEIGHTED_THRESHOLD).otherwise(RESAMPLED_THRESHOLD)
 
 
 def prediction(threshold: Column | float) -> Column:
@@ -80,34 +80,37 @@ class ModelWeights:
         """The models' names, sorted."""
         return sorted({weight.modelname for weight in self.weights})
 
-    def probability(self, model: Column, ignore_unseen: bool = False) -> Column:
-        """The probability under the model that the column names; null if there is no such model.
+    def probability(self, ignore_unseen: bool = False) -> Column:
+        """The probability under the model that ``modelname`` names; null if there is none.
 
         It is also null for a value that the model has no weight for, unless that is ignored.
         """
-        terms = [self._coefficient(model, feature, F.col(feature)) for feature in self.features]
-        if ignore_unseen:
-            terms = [F.coalesce(term, F.lit(0.0)) for term in terms]
-        log_odds = sum(terms, self._coefficient(model, INTERCEPT, F.lit(INTERCEPT_LEVEL)))
+        intercepts = dict.fromkeys(self.names, 0.0) | {
+            weight.modelname: weight.coefficient
+            for weight in self.weights
+            if (weight.feature, weight.featurelevel) == (INTERCEPT, INTERCEPT_LEVEL)
+        }
+
+        def add(total: Column, term: Column) -> Column:
+            return total + (or_zero(term) if ignore_unseen else term)
+
+        log_odds = F.aggregate(self._coefficients(), _of_own_model(intercepts, "double"), add)
         return 1 / (1 + F.exp(-log_odds))
 
-    def unknown_levels(self, model: Column) -> Column:
-        """The row's values that the named model has no weight for, as ``<feature>_<value>``."""
-        faults = (
-            F.when(
-                self._coefficient(model, feature, F.col(feature)).isNull(),
-                F.concat(F.lit(f"{feature}_"), feature),
-            )
-            for feature in self.features
-        )
-        return F.array_compact(F.array(*faults))
-
-    def _coefficient(self, model: Column, feature: str, value: Column) -> Column:
-        by_model = {
-            name: {INTERCEPT_LEVEL: 0.0} if feature == INTERCEPT else {} for name in self.names
-        }
-        for weight in self.weights:
-            if weight.feature == feature:
-                by_model[weight.modelname][weight.featurelevel] = weight.coefficient
-        levels = F.try_element_at(constant(by_model, "map<string,map<string,double>>"), model)
-        return F.try_element_at(levels, value.cast("string"))
+    def unknown_levels(self) -> Column:
+        """The row's values that its model has no weight for, as ``<feature>_<value>``."""
+        terms = F.array(*(F.concat(F.lit(f"{name}_"), name) for name in self.features))
+        unknown = F.zip_with(terms, self._coefficients(), lambda term, c: F.when(c.isNull(), term))
+        return F.array_compact(unknown)
+
+    def _coefficients(self) -> Column:
+        tables = {name: {feature: {} for feature in self.features} for name in self.names}
+        for name, feature, level, coefficient in self.weights:
+            if feature in self.features:
+                tables[name][feature][level] = coefficient
+        listed = {name: [*table.values()] for name, table in tables.items()}
+        return look_up_levels(_of_own_model(listed, "array<map<string,double>>"), self.features)
+
+
+def _of_own_model(by_name: dict[str, object], kind: str) -> Column:
+    return F.try_element_at(constant(by_name, f"map<string,{kind}>"), "modelname")

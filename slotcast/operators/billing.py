@@ -23,10 +23,8 @@ def visit_level() -> Column:
 
 def codes_per_claim(lines: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per claim and listed code billed on it, with the code's columns."""
-    billed = lines.where(F.isnotnull("claimid"))
-    listed = lookup(billed, codes, ["procedurecode"], "left_semi", spread_by="claimid")
-    pairs = listed.select("claimid", "procedurecode").distinct()
-    described = lookup(pairs, codes, ["procedurecode"], "inner", like=billed, spread_by="claimid")
+    pairs = lines.where(F.isnotnull("claimid")).select("claimid", "procedurecode").distinct()
+    described = lookup(pairs, codes, ["procedurecode"], "inner", spread_by="claimid")
     return described.select("claimid", *codes.columns)
 
 

@@ -31,6 +31,7 @@ class _Bin(NamedTuple):
     bin_rows: int
     bin_events: int
     anchor: float
+    min_rows: int
 
     def split(self, cut: Row) -> tuple["_Bin", "_Bin"]:
         """The bins up to and beyond a cut."""
@@ -46,7 +47,7 @@ class _Bin(NamedTuple):
 
 _BIN_SCHEMA = (
     "variable string, rows_before long, events_before long, bin_rows long, bin_events long,"
-    " anchor double"
+    " anchor double, min_rows long"
 )
 
 
@@ -62,13 +63,15 @@ def find_bins(
     if not 0 < min_share <= 0.5:
         raise ValueError("min_share must lie in (0, 0.5]")
     values = _running_counts(rows, variables, label)
-    totals = values.groupBy("variable").agg(F.sum("rows"), F.sum("events"), F.min("value")).collect()
-    pending = [_Bin(name, 0, 0, n, events, float(low)) for name, n, events, low in totals]
-    min_rows = {whole.variable: math.ceil(Fraction(str(min_share)) * whole.bin_rows) for whole in pending}
+    totals = values.groupBy("variable").agg(F.sum("rows"), F.sum("events"), F.min("value"))
+    pending = [
+        _Bin(name, 0, 0, n, events, float(low), math.ceil(Fraction(str(min_share)) * n))
+        for name, n, events, low in totals.collect()
+    ]
 
     final = []
     while pending:
-        examined, pending = _examine(values, pending, min_rows), []
+        examined, pending = _examine(values, pending), []
         for found in examined:
             current = _Bin(*(found[name] for name in _Bin._fields))
             if found.cut and found.is_significant:
@@ -94,18 +97,18 @@ def _running_counts(rows: DataFrame, variables: Sequence[str], label: str) -> Da
     return materialize(running_sums(counts, ["variable"], ["value"], ["rows", "events"]))
 
 
-def _examine(values: DataFrame, bins: list[_Bin], min_rows: dict[str, int]) -> list[Row]:
+def _examine(values: DataFrame, bins: list[_Bin]) -> list[Row]:
     """For each bin: its extremes, its best allowed cut, and whether splitting is justified."""
-    described = [(*found, min_rows[found.variable]) for found in bins]
-    table = small_table(values.sparkSession, described, f"{_BIN_SCHEMA}, min_rows long")
+    table = F.broadcast(small_table(values.sparkSession, bins, _BIN_SCHEMA))
     left_rows = F.col("cum_rows") - F.col("rows_before")
     left_events = F.col("cum_events") - F.col("events_before")
-    inside = values.join(F.broadcast(table), "variable").where(left_rows.between(1, F.col("bin_rows")))
+    inside = values.join(table, "variable").where(left_rows.between(1, F.col("bin_rows")))
 
     n, events = F.col("bin_rows").cast("double"), F.col("bin_events").cast("double")
     value = F.col("value").cast("double")
     # Chi-square, up to a factor that is the same for every cut of a bin.
-    strength = F.try_divide(F.pow(n * left_events - events * left_rows, 2), (n - left_rows) * left_rows)
+    surplus = n * left_events - events * left_rows
+    strength = F.try_divide(surplus * surplus, (n - left_rows) * left_rows)
     is_allowed = F.least(left_rows, F.col("bin_rows") - left_rows) >= F.col("min_rows")
     cut = F.struct(value.alias("value"), left_rows.alias("rows"), left_events.alias("events"))
 

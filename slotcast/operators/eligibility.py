@@ -7,6 +7,7 @@ from slotcast.functions.names import physician_name, site_name
 from slotcast.functions.predicates import is_own_site, is_real_provider, is_valid_patient
 from slotcast.operators.joins import lookup
 from slotcast.settings import ClinicRules
+from slotcast.sources.schemas import SCHEDULING_TABLES
 from slotcast.sources.warehouse import Warehouse
 
 
@@ -53,6 +54,7 @@ def eligible_rows(
     patient_columns: tuple[str, ...] = (),
 ) -> DataFrame:
     """Eligible appointments with their site, provider, type (if known) and patient columns."""
+    warehouse.check(*SCHEDULING_TABLES)
     appointments = warehouse["appointment"].where(where)
     charts = warehouse["patient"].select(
         "patientid", *patient_columns, (~is_valid_patient()).alias("_closed")
@@ -67,6 +69,7 @@ def bookable_rows(warehouse: Warehouse, clinic: ClinicRules, where: Column) -> D
 
     Only the few invalid charts take part in the join, which keeps it small and the rows narrow.
     """
+    warehouse.check(*SCHEDULING_TABLES)
     appointments = warehouse["appointment"].where(where)
     invalid = warehouse["patient"].where(~is_valid_patient()).select("patientid")
     rows = _with_dimensions(appointments, warehouse, clinic, type_join="inner")

@@ -14,7 +14,7 @@ MISSING, TOTAL = "Missing", "Total"
 
 
 def count_in_bins(rows: DataFrame, value: Column, label: str, bins: Bins) -> DataFrame:
-    """``rows`` and ``events`` for every ``bin`` in ``position`` order, empty or missing ones too."""
+    """``rows`` and ``events`` for every ``bin``, even if empty, and for missing values."""
     names = [*filter(None, bins.labels), MISSING]
     counts = rows.groupBy(F.coalesce(bins.label(value), F.lit(MISSING)).alias("bin")).agg(
         F.count("*").alias("rows"), F.sum(label).alias("events")

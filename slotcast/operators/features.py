@@ -101,8 +101,8 @@ def featured_slots(
     """The period's working slots that meet ``keep``, with all features.
 
     No-show history is counted over all the slots, kept or not, or over those in
-    ``history_period``. The slots are stored once for both uses, as narrow rows: patient columns join
-    last, and columns of ``working_slots`` that no feature needs stay only if ``carry`` names them.
+    ``history_period``. The slots are stored once for both uses, as narrow rows: patient columns
+    join last, and other columns of ``working_slots`` stay only if ``carry`` names them.
     """
     keep = F.lit(True) if keep is None else keep
     is_noshow = (F.col("appointment_status_cat") == NO_SHOW) & (history_period or period).covers()

@@ -51,7 +51,7 @@ class FillRule:
 
     @classmethod
     def by_status(cls, booked_statuses: Sequence[str] = (CHARGED,)) -> FillRule:
-        """Judge by status. A booking cancelled on its day or later was still held the night before."""
+        """Judge by status. A booking cancelled on its day or later still stood on its eve."""
         booked = has_status(*booked_statuses) | (has_status(CANCELLED) & (notice_days() <= 0))
         return cls(booked, has_status(CHARGED), has_status(CHARGED) & (lead_days() == 0))
 
@@ -61,22 +61,34 @@ def slot_fill(rows: DataFrame, rule: FillRule, describe: Sequence[str] = ()) ->
 
     ``filled_before`` is null for a slot first created on its day, and ``filled_dayof`` is 1 or
     null. Rows without a start time are in no slot; they leave one row per date, null otherwise.
-    It is a single aggregation that combines inside each task, and also runs on a stream.
     """
+    return fill_flags(merge_fill_states(fill_states(rows, rule, describe)))
+
+
+def fill_states(rows: DataFrame, rule: FillRule, describe: Sequence[str] = ()) -> DataFrame:
+    """What each row says about its slot, as values of which the greatest is the one that holds."""
+    before = F.struct(recency().alias("recency"), flag(rule.booked).alias("filled_before"))
+    final = F.struct(recency().alias("recency"), flag(rule.used).alias("filled_after"), *describe)
     is_timed = F.isnotnull("appointmentstarttime")
-    final = F.struct(flag(rule.used).alias("filled_after"), *describe)
-    slots = (
-        rows.withColumn("schedulingname", F.when(is_timed, F.col("schedulingname")))
-        .groupBy(*SLOT)
-        .agg(
-            F.max_by(flag(rule.booked), F.when(lead_days() > 0, recency())).alias("filled_before"),
-            F.max_by(final, recency()).alias("final"),
-            F.max(F.when(rule.booked_on_day, 1)).alias("filled_dayof"),
-        )
-        .select("*", "final.*")
+    return rows.select(
+        "appointmentdate",
+        F.when(is_timed, F.col("schedulingname")).alias("schedulingname"),
+        "appointmentstarttime",
+        F.when(is_timed & (lead_days() > 0), before).alias("before"),
+        F.when(is_timed, final).alias("final"),
+        F.when(is_timed & rule.booked_on_day, 1).alias("filled_dayof"),
     )
-    facts = ("filled_before", "filled_after", "filled_dayof", *describe)
-    return slots.select(*SLOT, *(F.when(is_timed, F.col(name)).alias(name) for name in facts))
+
+
+def merge_fill_states(states: DataFrame) -> DataFrame:
+    """Reduce states to one per slot. Each task merges its own first, and results merge again."""
+    parts = ("before", "final", "filled_dayof")
+    return states.groupBy(*SLOT).agg(*(F.max(name).alias(name) for name in parts))
+
+
+def fill_flags(states: DataFrame) -> DataFrame:
+    """The plain columns of merged states."""
+    return states.select(*SLOT, "before.filled_before", "filled_dayof", "final.*").drop("recency")
 
 
 def was_unbooked() -> Column:

@@ -51,12 +51,15 @@ def cohort_funnel(warehouse: Warehouse, period: Period, clinic: ClinicRules) ->
     def left_after(position: int, count: str) -> Column:
         return or_zero(F.sum(F.when(F.col("position") == position, F.col(count))))
 
+    def removed_by(position: int) -> Column:
+        return left_after(max(position - 1, 1), "rows") - left_after(position, "rows")
+
     stages = (
         F.struct(
             F.lit(position).alias("position"),
             F.lit(stage).alias("stage"),
             left_after(position, "rows").alias("rows_left"),
-            (left_after(max(position - 1, 1), "rows") - left_after(position, "rows")).alias("rows_removed"),
+            removed_by(position).alias("rows_removed"),
             left_after(position, "noshows").alias("noshows_left"),
         )
         for position, stage in enumerate([*row_rules, *slot_rules], 1)
@@ -89,6 +92,8 @@ def _rules_passed(rules: dict[str, Column]) -> Column:
 
 def _tally(rows: DataFrame, passed: str, earlier_stages: int) -> DataFrame:
     """Counts by number of rules passed, repeated for the position of each of those rules."""
-    counts = rows.groupBy(passed).agg(F.count("*").alias("rows"), F.sum("slot_noshow").alias("noshows"))
+    counts = rows.groupBy(passed).agg(
+        F.count("*").alias("rows"), F.sum("slot_noshow").alias("noshows")
+    )
     positions = F.sequence(F.lit(earlier_stages + 1), F.col(passed) + earlier_stages)
     return counts.select(F.explode(positions).alias("position"), "rows", "noshows")

@@ -16,10 +16,11 @@ def labelled_bookings(appointments: DataFrame) -> DataFrame:
 
 def booking_totals() -> list[Column]:
     """Aggregates of labelled bookings: their number, the no-shows and the latest one's date."""
+    missed_on = F.when(F.col("slot_noshow") == 1, F.col("appointmentdate"))
     return [
         F.count("*").alias("bookings"),
         F.sum("slot_noshow").alias("noshows"),
-        F.max(F.when(F.col("slot_noshow") == 1, F.col("appointmentdate"))).alias("last_noshow_date"),
+        F.max(missed_on).alias("last_noshow_date"),
     ]
 
 
@@ -30,14 +31,15 @@ def with_noshow_count(charts: DataFrame, noshows: DataFrame) -> DataFrame:
 
 
 def with_dated_history(rows: DataFrame, history: DataFrame, is_noshow: Column) -> DataFrame:
-    """Add the patient's no-shows over all dates (``all_noshows``) and earlier ones (``prior_noshows``).
+    """Add the patient's ``all_noshows``, of any date, and ``prior_noshows``, of earlier dates.
 
     No-shows are counted in ``history``, which must contain ``rows``. The running count goes over
     one row per patient and day, so the calendar bounds its length. Undated rows neither have nor
     give earlier no-shows, and both counts are 0 without a patient.
     """
     key = ["patientid", "appointmentdate"]
-    days = history.where(F.isnotnull("patientid")).groupBy(key).agg(F.count_if(is_noshow).alias("n"))
+    charted = history.where(F.isnotnull("patientid"))
+    days = charted.groupBy(key).agg(F.count_if(is_noshow).alias("n"))
     by_date = Window.partitionBy("patientid").orderBy(F.asc_nulls_last("appointmentdate"))
     whole = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     earlier = by_date.rowsBetween(Window.unboundedPreceding, -1)
@@ -46,5 +48,6 @@ def with_dated_history(rows: DataFrame, history: DataFrame, is_noshow: Column) -
         F.sum("n").over(whole).alias("all_noshows"),
         F.when(F.isnotnull("appointmentdate"), F.sum("n").over(earlier)).alias("prior_noshows"),
     )
-    found = lookup(rows, counts.where(F.col("all_noshows") > 0), key, nulls_match=True, like=history)
+    absentees = counts.where(F.col("all_noshows") > 0)
+    found = lookup(rows, absentees, key, nulls_match=True, like=history)
     return found.withColumns({name: or_zero(name) for name in ("all_noshows", "prior_noshows")})

@@ -1,7 +1,6 @@
 """Checks for rows and links that would silently distort the reports."""
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,32 +8,29 @@ from pyspark.sql import functions as F
 from slotcast.functions.clock import is_readable
 from slotcast.functions.numbers import or_zero
 from slotcast.functions.outcomes import CANCELLED, CHARGED, KNOWN_STATUSES, has_status
+from slotcast.functions.predicates import any_of
 from slotcast.operators.joins import lookup
+from slotcast.sources.folders import materialize
 from slotcast.sources.small import small_table
 
 _ID_COLUMNS = ("appointmentid", "parentappointmentid")
 
 
 def repeated_entries(appointments: DataFrame) -> DataFrame:
-    """The ids of appointments that equal one with a lower id in everything but their ids.
+    """The appointments that equal one with a lower id in everything but their ids.
 
-    Rows are first compared by a 64-bit hash. Only those that share a hash are shuffled in full and
-    compared column by column.
+    Rows are first counted by a 64-bit hash. Only the few that share one are then compared in full.
     """
-    columns = [name for name in appointments.columns if name not in _ID_COLUMNS]
-    rows = appointments.select(
-        "appointmentid", F.xxhash64(*columns).alias("digest"), F.struct(*columns).alias("content")
-    )
-    shared = rows.groupBy("digest").count().where(F.col("count") > 1).select("digest")
-    suspects = lookup(rows, shared, ["digest"], "left_semi")
-    originals = suspects.groupBy("digest", "content").agg(F.min("appointmentid").alias("original"))
-    firsts = originals.select(F.col("original").alias("appointmentid"))
-    return suspects.select("appointmentid").join(firsts, "appointmentid", "left_anti")
+    content = [name for name in appointments.columns if name not in _ID_COLUMNS]
+    hashed = appointments.withColumn("digest", F.xxhash64(*content))
+    shared = materialize(hashed.groupBy("digest").count().where(F.col("count") > 1).drop("count"))
+    suspects = materialize(lookup(hashed, shared, ["digest"], "left_semi").drop("digest"))
+    originals = suspects.groupBy(content).agg(F.min("appointmentid").alias("appointmentid"))
+    return suspects.join(originals.select("appointmentid"), "appointmentid", "left_anti")
 
 
-def with_broken_rules(appointments: DataFrame) -> DataFrame:
-    """Add ``broken_rules``, the names of the rules that each appointment breaks."""
-    repeats = repeated_entries(appointments).withColumn("_repeated", F.lit(True))
+def rule_breakers(appointments: DataFrame) -> DataFrame:
+    """The appointments that break a rule, once each, with the names of their ``broken_rules``."""
     has_cancel_time = F.isnotnull("appointmentcancelleddatetime")
     rules = {
         "missing_date": F.isnull("appointmentdate"),
@@ -43,11 +39,13 @@ def with_broken_rules(appointments: DataFrame) -> DataFrame:
         "unknown_status": F.isnull("appointmentstatus") | ~has_status(*KNOWN_STATUSES),
         "cancelled_without_time": has_status(CANCELLED) & ~has_cancel_time,
         "charged_but_cancelled": has_status(CHARGED) & has_cancel_time,
-        "duplicate_entry": F.col("_repeated"),
     }
     broken = F.array_compact(F.array(*(F.when(breaks, name) for name, breaks in rules.items())))
-    marked = appointments.join(repeats, "appointmentid", "left")
-    return marked.select(*appointments.columns, broken.alias("broken_rules"))
+    repeats = repeated_entries(appointments)
+    others = appointments.where(any_of(rules.values())).join(repeats, "appointmentid", "left_anti")
+    return others.withColumn("broken_rules", broken).unionByName(
+        repeats.withColumn("broken_rules", F.array_append(broken, "duplicate_entry"))
+    )
 
 
 def audit_links(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
@@ -57,44 +55,51 @@ def audit_links(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
     value neither multiplies rows nor crowds a task.
     """
     sides = [
-        side.select(
-            F.lit(name).alias("relation"),
-            side[0].cast("string").alias("value"),
-            F.lit(is_target).alias("is_target"),
-        )
-        for name, pair in links.items()
+        _link_values(side, number, is_target)
+        for number, pair in enumerate(links.values())
         for side, is_target in zip(pair, (False, True))
     ]
     # A null target for every link keeps the links of empty tables in the result.
-    listed = [(name, None, True) for name in links]
-    sides.append(small_table(sides[0].sparkSession, listed, "relation string, value string, is_target boolean"))
-    values = (
-        reduce(DataFrame.unionByName, sides)
-        .groupBy("relation", "value")
-        .agg(F.count_if(~F.col("is_target")).alias("rows"), F.bool_or("is_target").alias("found"))
+    placeholders = [(number, True) for number in range(len(links))]
+    stacked = small_table(sides[0].sparkSession, placeholders, "link int, is_target boolean")
+    for side in sides:
+        stacked = stacked.unionByName(side, allowMissingColumns=True)
+
+    value = [name for name in stacked.columns if name not in ("link", "is_target")]
+    counts = stacked.groupBy("link", *value).agg(
+        F.count_if(~F.col("is_target")).alias("rows"), F.bool_or("is_target").alias("found")
     )
-    rows, is_orphan = F.col("rows"), F.isnotnull("value") & ~F.col("found")
-    return values.groupBy("relation").agg(
+    rows, has_value = F.col("rows"), any_of(map(F.isnotnull, value))
+    is_orphan = has_value & ~F.col("found")
+    return counts.groupBy(F.get(F.lit(list(links)), "link").alias("relation")).agg(
         F.sum(rows).alias("total_rows"),
-        or_zero(F.sum(F.when(F.isnull("value"), rows))).alias("null_rows"),
+        or_zero(F.sum(F.when(~has_value, rows))).alias("null_rows"),
         or_zero(F.sum(F.when(is_orphan, rows))).alias("orphan_rows"),
         F.count_if(is_orphan).alias("orphan_values"),
     )
 
 
-def profile(rows: DataFrame, *by: Column) -> DataFrame:
+def profile(rows: DataFrame, by: Mapping[str, Column]) -> DataFrame:
     """Per group: ``row_count``, ``distinct_rows`` and ``null_cells``.
 
     Rows that agree in their first column are told apart by a hash, so whole rows are not shuffled.
     """
     missing = [F.isnull(name) for name in rows.columns]
-    identity = [F.col(rows.columns[0]).alias("_first"), F.xxhash64(*rows.columns, *missing).alias("_digest")]
-    nulls = sum(cell.cast("int") for cell in missing)
-    distinct = rows.groupBy(*by, *identity).agg(
-        F.count("*").alias("copies"), F.sum(nulls).alias("nulls")
+    digests = rows.select(
+        *(value.alias(name) for name, value in by.items()),
+        rows[0].alias("key"),
+        F.xxhash64(*rows.columns, *missing).alias("digest"),
+        sum(cell.cast("int") for cell in missing).alias("nulls"),
     )
-    return distinct.groupBy(distinct.columns[: len(by)]).agg(
+    distinct = digests.groupBy(digests.columns).agg(F.count("*").alias("copies"))
+    return distinct.groupBy(*by).agg(
         F.sum("copies").alias("row_count"),
         F.count("*").alias("distinct_rows"),
-        F.sum("nulls").alias("null_cells"),
+        F.sum(F.col("nulls") * F.col("copies")).alias("null_cells"),
     )
+
+
+def _link_values(side: DataFrame, link: int, is_target: bool) -> DataFrame:
+    """A side's one column, named after its type so that ids are not turned into text."""
+    name = f"{side.schema[0].dataType.typeName()}_value"
+    return side.toDF(name).withColumns({"link": F.lit(link), "is_target": F.lit(is_target)})

@@ -1,4 +1,4 @@
-"""Row-level views of appointments and patients: the building blocks of the reports, on their own."""
+"""Row-level views of appointments and patients: the reports' building blocks on their own."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

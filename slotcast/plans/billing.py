@@ -23,16 +23,18 @@ def claim_visit_codes(spark: SparkSession, source: Source) -> DataFrame:
 def provider_visit_level(spark: SparkSession, source: Source) -> DataFrame:
     """Each provider's average billed visit level per month, beside the specialty's average."""
     warehouse = Warehouse(spark, source)
-    codes = visit_codes(warehouse["procedurecode"]).select("procedurecode", visit_level().alias("level"))
+    codes = visit_codes(warehouse["procedurecode"])
+    levelled = codes.select("procedurecode", visit_level().alias("level")).dropna()
     claims = (
-        codes_per_claim(warehouse["claim_transaction"], codes.dropna())
+        codes_per_claim(warehouse["claim_transaction"], levelled)
         .groupBy("claimid")
         .agg(F.count("*").alias("codes"), F.sum("level").alias("levels"))
     )
     visits = warehouse["appointment"].where(is_completed() & F.isnotnull("appointmentdate"))
     months = (
         lookup(visits, claims, ["claimid"], "inner")
-        .groupBy(F.col("schedulingproviderid").alias("providerid"), month_start().alias("month_start"))
+        .withColumnRenamed("schedulingproviderid", "providerid")
+        .groupBy("providerid", month_start().alias("month_start"))
         .agg(
             F.count("*").alias("visits"),
             F.sum("codes").alias("coded_pairs"),

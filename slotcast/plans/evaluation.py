@@ -37,7 +37,8 @@ def classification_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """Each logged model's confusion counts and measures, at its tuned and the default threshold."""
     decisions = {"tuned": F.col("prediction"), "default": likelier_class()}
     cases = logged_cases(Warehouse(spark, source)).withColumns(decisions)
-    decided = cases.unpivot(["modelname", "actual", "cases"], [*decisions], "decision", "prediction")
+    kept = ["modelname", "actual", "cases"]
+    decided = cases.unpivot(kept, list(decisions), "decision", "prediction")
     return confusion_counts(decided, ["modelname", "decision"]).withColumns(summary_measures())
 
 
@@ -48,7 +49,7 @@ def roc_curve(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def precision_recall_curve(spark: SparkSession, source: Source) -> DataFrame:
-    """Each logged model's precision-recall curve at every distinct score, with the no-skill line."""
+    """Each logged model's precision-recall curve at every score, with the no-skill line."""
     points = curve_points(logged_cases(Warehouse(spark, source)), ["modelname"])
     recall = F.col("tpr").alias("recall")
     return points.select("modelname", "threshold", "flagged", "precision", recall, "no_skill")
@@ -61,14 +62,14 @@ def curve_areas(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_monthly_roc_area(spark: SparkSession, source: Source) -> DataFrame:
-    """Each logged model's ROC area month by month, to within 0.005, to track its ranking quality."""
+    """Each logged model's ROC area per month, to within 0.005, to track its ranking quality."""
     cases = logged_cases(Warehouse(spark, source)).withColumn("month_start", month_start())
     areas = estimated_roc_areas(cases.dropna(subset="month_start"), ["modelname", "month_start"])
     return areas.withColumnRenamed("positives", "noshows")
 
 
 def threshold_sweep(spark: SparkSession, source: Source) -> DataFrame:
-    """Twenty thresholds for each logged model, marking the best by F1 and by hard-label ROC area."""
+    """Twenty thresholds per logged model, marking the best by F1 and by hard-label ROC area."""
     return sweep_thresholds(logged_cases(Warehouse(spark, source)), ["modelname"])
 
 

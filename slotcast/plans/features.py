@@ -113,8 +113,9 @@ def slot_distance_snapshot(
     The table ``slot_distances`` leaves out the postal code. A rerun replaces it.
     """
     warehouse = Warehouse(spark, source)
+    centroids = warehouse["zip_centroid"]
     slots = featured_slots(warehouse, Period.lookback(run_date), clinic, carry=SITE_COLUMNS)
-    measured = with_travel_distance(slots, warehouse["zip_centroid"])
+    measured = with_travel_distance(slots, centroids)
     snapshot = measured.select(*SLOT_FEATURE_COLUMNS, *DISTANCE_COLUMNS).drop("patient_zip")
     folder = output_folder(spark, output, "slot_distance_snapshot")
     stored = save(snapshot, f"{folder}/slot_distances")

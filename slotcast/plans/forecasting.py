@@ -38,7 +38,7 @@ def daily_accuracy(
 def daily_accuracy_trend_curves(
     spark: SparkSession, source: Source, *, run_date: DateLike = RUN_DATE
 ) -> DataFrame:
-    """The smoothed trend of each logged model's daily accuracy, which shows whether it is ageing."""
+    """The smoothed trend of each logged model's daily accuracy, to show whether it is ageing."""
     days = daily_accuracy(spark, source, run_date=run_date)
     return smooth_trend(days, F.unix_date("appointmentdate"), "correct_perc", ["modelname"])
 
@@ -80,7 +80,7 @@ def forecast_error(
     run_date: DateLike = RUN_DATE,
     cutoff: DateLike | None = None,
 ) -> DataFrame:
-    """Calibrate each logged model on the four months before a cutoff, and measure its error after."""
+    """Calibrate each logged model on four months before a cutoff, and measure its error after."""
     cutoff = cutoff or default_cutoff(run_date)
     days = daily_counts(logged_cases(Warehouse(spark, source)), ["modelname"])
     forecast_days = Period.since(cutoff).within(Period.settled(run_date))

@@ -50,16 +50,15 @@ def load_warehouse_tables(
     warehouse = Warehouse(spark, source)
     folder = output_folder(spark, output, "load_warehouse_tables")
     if month is None:
-        checked = {name: warehouse[name] for name in WAREHOUSE_TABLES}
-        run_together(
-            spark, (partial(_store, rows, name, folder, load_id) for name, rows in checked.items())
-        )
+        warehouse.check(*WAREHOUSE_TABLES)
+        loads = (partial(_store, warehouse, name, folder, load_id) for name in WAREHOUSE_TABLES)
+        run_together(spark, loads)
     else:
         _replace_month(warehouse["appointment"], folder, Period.month_of(month))
 
     copies = Warehouse(spark, {name: f"{folder}/{name}" for name in WAREHOUSE_TABLES})
     profiles = (
-        profile(copies[name], F.lit(name).alias("table_name"), _load_month(name).alias("load_month"))
+        profile(copies[name], {"table_name": F.lit(name), "load_month": _load_month(name)})
         for name in WAREHOUSE_TABLES
     )
     return reduce(DataFrame.unionByName, profiles)
@@ -91,10 +90,10 @@ def _load_month(table: str) -> Column:
     return month_start() if table == "appointment" else F.lit(None).cast("date")
 
 
-def _store(rows: DataFrame, table: str, folder: str, load_id: str | None) -> None:
+def _store(warehouse: Warehouse, table: str, folder: str, load_id: str | None) -> None:
     by_month = F.coalesce(month_start().cast("string"), F.lit("undated"))
-    copy = StoredTable(rows.sparkSession, f"{folder}/{table}")
-    copy.replace(rows, load_id, partition=by_month if table == "appointment" else None)
+    copy = StoredTable(warehouse.spark, f"{folder}/{table}")
+    copy.replace(warehouse[table], load_id, partition=by_month if table == "appointment" else None)
 
 
 def _replace_month(appointments: DataFrame, folder: str, month: Period) -> None:

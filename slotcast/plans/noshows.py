@@ -114,12 +114,13 @@ def noshow_rate_by_age_band(spark: SparkSession, source: Source) -> DataFrame:
     warehouse = Warehouse(spark, source)
     bookings = labelled_bookings(warehouse["appointment"])
     rows = with_provider(bookings, warehouse["provider"], "specialty")
-    rows = lookup(rows, warehouse["patient"].select("patientid", "dob"), ["patientid"], like=bookings)
+    births = warehouse["patient"].select("patientid", "dob")
+    rows = lookup(rows, births, ["patientid"], like=bookings)
     return BOOKING_NOSHOW_RATE.by(rows, "specialty", AGE_BANDS.label(age_years()).alias("age_band"))
 
 
 def same_day_noshow_undercount(spark: SparkSession, source: Source) -> DataFrame:
-    """Per department and month, the no-shows that the label misses for being recorded on the day."""
+    """The no-shows that the label misses for being recorded on the day, per site and month."""
     bookings = labelled_bookings(Warehouse(spark, source)["appointment"])
     recorded_on_day = has_status(CANCELLED) & (notice_days() == 0) & has_noshow_reason()
     total, noshows, missed = F.count("*"), F.sum("slot_noshow"), F.count_if(recorded_on_day)

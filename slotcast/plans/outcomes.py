@@ -14,6 +14,7 @@ from slotcast.operators.joins import lookup
 from slotcast.operators.slots import keep_flag, resolve_keeping_completed
 from slotcast.periods import DateLike, Period, as_date, year_start
 from slotcast.settings import CLINIC, RUN_DATE, ClinicRules
+from slotcast.sources.schemas import WAREHOUSE_TABLES
 from slotcast.sources.warehouse import Source, Warehouse
 
 REPORT_YEARS = 2
@@ -117,6 +118,7 @@ def completed_visits_for_month(
 
 
 def _report_rows(warehouse: Warehouse, clinic: ClinicRules, where: Column) -> DataFrame:
+    warehouse.check(*WAREHOUSE_TABLES)
     return eligible_rows(warehouse, clinic, where, ("enterpriseid", "dob", "sex", "zip"))
 
 

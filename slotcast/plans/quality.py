@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.names import zip_before_hyphen
 from slotcast.operators.funnel import cohort_funnel
-from slotcast.operators.quality import audit_links, with_broken_rules
+from slotcast.operators.quality import audit_links, rule_breakers
 from slotcast.operators.ranking import first_rows
 from slotcast.periods import DateLike, Period
 from slotcast.settings import CLINIC, RUN_DATE, ClinicRules
@@ -36,8 +36,7 @@ def validate_appointments(
     """
     appointments = Warehouse(spark, source)["appointment"]
     folder = output_folder(spark, output, "validate_appointments")
-    offenders = with_broken_rules(appointments).where(F.size("broken_rules") > 0)
-    quarantine = save(offenders, f"{folder}/quarantine")
+    quarantine = save(rule_breakers(appointments), f"{folder}/quarantine")
     save(appointments.join(quarantine, "appointmentid", "left_anti"), f"{folder}/accepted")
     return quarantine.select("appointmentid", F.explode("broken_rules").alias("rule_name"))
 

@@ -27,7 +27,13 @@ from slotcast.sources.warehouse import Source, Warehouse
 
 _log = logging.getLogger(__name__)
 
-_BOOKING_COLUMNS = ("appointmentid", "appointmentdate", "schedulingname", "patientid", "previous_noshow")
+_BOOKING_COLUMNS = (
+    "appointmentid",
+    "appointmentdate",
+    "schedulingname",
+    "patientid",
+    "previous_noshow",
+)
 
 
 def score_noshow_slots(
@@ -45,10 +51,11 @@ def score_noshow_slots(
     Rows with a missing feature are left out. So are rows with a level that the model lacks, which
     are stored as ``set_aside``.
     """
+    scorer = model.load(spark, source)
     if rows is None:
         rows = noshow_dataset(spark, source, run_date=run_date, clinic=clinic, rules=model.rules)
     folder = output_folder(spark, output, "score_noshow_slots")
-    return _score_or_set_aside(rows, model.load(spark, source), folder)
+    return _score_or_set_aside(rows, scorer, folder)
 
 
 def score_upcoming_bookings(
@@ -64,6 +71,7 @@ def score_upcoming_bookings(
 
     Bookings with a level that the model lacks are stored as ``set_aside``.
     """
+    scorer = model.load(spark, source)
     warehouse, past = Warehouse(spark, source), Period.lookback(run_date)
     upcoming = in_cohort(statuses=[FILLED]) & Period.since(run_date).covers()
     slots = featured_slots(
@@ -71,11 +79,12 @@ def score_upcoming_bookings(
     )
     bookings = slots.select(*dict.fromkeys((*_BOOKING_COLUMNS, *model.features)))
     folder = output_folder(spark, output, "score_upcoming_bookings")
-    scored = _score_or_set_aside(bookings, model.load(spark, source), folder)
+    scored = _score_or_set_aside(bookings, scorer, folder)
     # A provider-day holds at most one booking per start time.
     provider_day = Window.partitionBy("schedulingname", "appointmentdate")
-    rank = F.row_number().over(provider_day.orderBy(F.round("probability", 9).desc(), "appointmentid"))
-    return scored.select(*_BOOKING_COLUMNS, "probability", "prediction", rank.alias("call_rank"))
+    riskiest_first = provider_day.orderBy(F.round("probability", 9).desc(), "appointmentid")
+    rank = F.row_number().over(riskiest_first).alias("call_rank")
+    return scored.select(*_BOOKING_COLUMNS, "probability", "prediction", rank)
 
 
 def scored_month_confusion_report(
@@ -89,11 +98,12 @@ def scored_month_confusion_report(
     clinic: ClinicRules = CLINIC,
 ) -> DataFrame:
     """Extract and score a date range, by default last month, and give the full confusion report."""
+    scorer = model.load(spark, source)
     rows = noshow_extract_for_dates(
         spark, source, start, end, run_date=run_date, clinic=clinic, rules=model.rules
     )
-    scored = model.load(spark, source).score(rows)
-    return confusion_counts(as_cases(scored, "slot_noshow")).withColumns(report_measures())
+    cases = as_cases(scorer.score(rows), "slot_noshow")
+    return confusion_counts(cases).withColumns(report_measures())
 
 
 def stored_model_holdout_metrics(
@@ -132,11 +142,12 @@ def stored_model_volume_backtest(
     Only days with a no-show count. They are stored as ``daily_forecast``, and the mean errors from
     the cutoff on as ``forecast_error``.
     """
+    scorer = model.load(spark, source)
     cutoff = cutoff or default_cutoff(run_date)
     period, tested = Period.lookback(run_date), in_cohort() & backtest_days(run_date).covers()
     rows = featured_slots(Warehouse(spark, source), period, clinic, model.rules, tested)
-    scored = model.load(spark, source).score(rows)
-    days = daily_counts(as_cases(scored, "slot_noshow")).where(F.col("total_noshows") > 0)
+    cases = as_cases(scorer.score(rows), "slot_noshow")
+    days = daily_counts(cases).where(F.col("total_noshows") > 0)
     folder = output_folder(spark, output, "stored_model_volume_backtest")
     forecast = save(calibrate_at(days, cutoff), f"{folder}/daily_forecast")
     save(forecast_errors(forecast, Period.since(cutoff)), f"{folder}/forecast_error")

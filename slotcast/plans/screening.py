@@ -25,8 +25,6 @@ from slotcast.sources.warehouse import Source, Warehouse
 
 NUMERIC_VARIABLES = ("age", "date_diff", "noshow_count", "appointmentstarttime_hour")
 
-_NOSHOW_NAMES = {"events": "noshows", "cum_events": "cum_noshows", "event_rate": "noshow_rate"}
-
 
 def supervised_bins(
     spark: SparkSession,
@@ -38,10 +36,10 @@ def supervised_bins(
     clinic: ClinicRules = CLINIC,
     rules: FeatureRules = STANDARD_FEATURES,
 ) -> DataFrame:
-    """The bins of age, lead time, no-show count and hour that best separated last year's no-shows."""
+    """Bins of age, lead time, no-show count and hour that best separate last year's no-shows."""
     cohort = _last_years_cohort(Warehouse(spark, source), run_date, clinic, rules)
     bins = find_bins(cohort.where(is_complete(variables)), variables, "slot_noshow", min_share)
-    return bins.withColumnsRenamed({"rows": "slots", "events": "noshows"})
+    return _in_noshow_terms(bins, "slots")
 
 
 def supervised_bin_evidence(
@@ -60,15 +58,14 @@ def supervised_bin_evidence(
     named = bins.withColumns(
         {"position": F.col("bin"), "bin": F.concat_ws(" to ", "min_value", "max_value")}
     )
-    table = evidence_table(named, ["variable"])
-    return table.withColumnsRenamed({"rows": "slots", "cum_rows": "cum_slots", **_NOSHOW_NAMES})
+    return _in_noshow_terms(evidence_table(named, ["variable"]), "slots")
 
 
 def woe_iv_table(spark: SparkSession, source: Source) -> DataFrame:
     """Counts, odds, weight of evidence and information value of the model's lead-time bins."""
     bookings = labelled_bookings(Warehouse(spark, source)["appointment"])
     table = evidence_table(count_in_bins(bookings, lead_days(), "slot_noshow", LEAD_TIME))
-    return table.withColumnsRenamed({"rows": "bookings", "cum_rows": "cum_bookings", **_NOSHOW_NAMES})
+    return _in_noshow_terms(table, "bookings")
 
 
 def feature_information_value(
@@ -87,6 +84,11 @@ def feature_information_value(
     return values.withColumn("position", F.row_number().over(strongest_first))
 
 
+def _in_noshow_terms(table: DataFrame, rows: str) -> DataFrame:
+    events = {"events": "noshows", "cum_events": "cum_noshows", "event_rate": "noshow_rate"}
+    return table.withColumnsRenamed({"rows": rows, "cum_rows": f"cum_{rows}", **events})
+
+
 def _last_years_cohort(
     warehouse: Warehouse, run_date: DateLike, clinic: ClinicRules, rules: FeatureRules
 ) -> DataFrame:

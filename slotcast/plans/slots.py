@@ -128,7 +128,8 @@ def next_open_slots(
     warehouse, start = Warehouse(spark, source), F.col("appointmentstarttime")
     upcoming = Period.since(run_date).covers() & is_unfrozen() & is_readable(start)
     rows = in_slots(warehouse["appointment"].where(upcoming), warehouse["provider"], "specialty")
-    free = newest_rows(rows).where(has_status(OPEN)).withColumn("time_military", military_time(start))
+    newest = newest_rows(rows).withColumn("time_military", military_time(start))
+    free = newest.where(has_status(OPEN))
     soonest_first = ["appointmentdate", "time_military", "appointmentid"]
     return top_rows(free, ["specialty", "departmentid"], soonest_first, openings).select(
         "specialty",
@@ -154,9 +155,13 @@ def unfilled_causes_by_type(
         "other_slots": F.count("*") - F.count_if(has_status(*fates.values())),
     }
     winners = resolve_slots(_past_slot_rows(warehouse, run_date))
-    by_type = winners.groupBy("appointmenttypeid").agg(*(n.alias(name) for name, n in counts.items()))
-    named = by_type.join(warehouse["appointmenttype"], "appointmenttypeid", "left")
-    by_name = named.groupBy("appointmenttypename").agg(*(F.sum(name).alias(name) for name in counts))
+    by_name = (
+        winners.groupBy("appointmenttypeid")
+        .agg(*(count.alias(name) for name, count in counts.items()))
+        .join(warehouse["appointmenttype"], "appointmenttypeid", "left")
+        .groupBy("appointmenttypename")
+        .agg(*(F.sum(name).alias(name) for name in counts))
+    )
     return by_name.withColumns(
         {
             "open_share": F.col("open_slots") / F.col("total_slots"),

@@ -153,7 +153,7 @@ def train_specialty_models(
 ) -> DataFrame:
     """Train a class-weighted no-show model for every specialty, stored under its name."""
     rows = replace(experiment, specialty=None).rows(Warehouse(spark, source), run_date, clinic)
-    rows = materialize(rows.where(F.isnotnull("specialty"))).withColumn("modelname", F.col("specialty"))
+    rows = materialize(rows.dropna(subset="specialty")).withColumn("modelname", F.col("specialty"))
     folder = output_folder(spark, output, "train_specialty_models")
     models = TrainedModels.fit_balanced(
         rows, experiment.features, "slot_noshow", prediction(threshold), folder, solver
@@ -172,7 +172,7 @@ def rolling_retrain_backtest(
     experiment: Experiment = DEFAULT_EXPERIMENT,
     solver: Solver = DEFAULT_SOLVER,
 ) -> DataFrame:
-    """Retrain before each test month on the twelve before it, to see how a refreshed model holds up.
+    """Retrain for each test month on the twelve before it, to see how a refreshed model holds up.
 
     History is what was known before each visit. Each fold's model and its row of ``test_metrics``
     are named after the first day that it scores.
@@ -210,8 +210,9 @@ def train_unfilled_slot_model(
     """Train a model of whether a slot goes unfilled, from only when and where it is offered."""
     split = TemporalSplit.rolling(run_date)
     period = split.span.within(Period.lookback(run_date))
+    hour = hour_of_day(F.col("appointmentstarttime"))
     slots = working_slots(Warehouse(spark, source), period, clinic).withColumns(
-        {**calendar_parts(), "appointmentstarttime_hour": hour_of_day(F.col("appointmentstarttime"))}
+        {**calendar_parts(), "appointmentstarttime_hour": hour}
     )
     rows = slots.where(is_complete(UNFILLED_FEATURES)).select(
         "appointmentid", *UNFILLED_FEATURES, "slot_open", split.side().alias("split")

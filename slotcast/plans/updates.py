@@ -1,4 +1,4 @@
-"""Keeping stored tables current from the change feed, at a cost that follows the feed's size.
+"""Keeping stored tables current from the change feed, writing only the rows that it affects.
 
 The first run in an output folder stores the starting state. Later runs on that folder only merge
 the feed, and may be given the same changes again.
@@ -50,7 +50,8 @@ def refresh_resolved_slots(
     if not table.exists():
         table.replace(_winners(in_slots(appointments, providers)))
 
-    replaced = appointments.join(feed.select("appointmentid").distinct(), "appointmentid", "left_semi")
+    changed_ids = feed.select("appointmentid").distinct()
+    replaced = appointments.join(changed_ids, "appointmentid", "left_semi")
     every_version = replaced.unionByName(feed.select(appointments.columns))
     touched = materialize(in_slots(every_version, providers).select(*SLOT).distinct())
     current = in_slots(apply_changes(appointments, feed), providers)

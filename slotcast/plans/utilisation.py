@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.names import slot_label
+from slotcast.functions.numbers import flag
 from slotcast.functions.predicates import in_segment, is_unfrozen
 from slotcast.operators.eligibility import bookable_rows
 from slotcast.operators.fill import (
@@ -63,11 +64,11 @@ def half_day_capacity_report(
 ) -> DataFrame:
     """Per provider-day: capacity, free morning and afternoon slots, and the same-day fill rate."""
     slots = _available_slots(Warehouse(spark, source), run_date, clinic)
-    halves = ("am", "pm")
+    halves, is_free = ("am", "pm"), flag(was_unbooked())
     days = provider_days(
         slots,
         *(F.sum(half).alias(f"total_{half}") for half in halves),
-        *(F.count_if((F.col(half) == 1) & was_unbooked()).alias(f"unfilled_{half}") for half in halves),
+        *(F.sum(F.col(half) * is_free).alias(f"unfilled_{half}") for half in halves),
         first_opening().alias("first_open"),
     )
     free_at_dawn = F.col("total_slots") - F.col("pre_booked")

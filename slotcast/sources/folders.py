@@ -31,6 +31,10 @@ class Location:
         """Whether this is a single file rather than a folder."""
         return self._files.isFile(self._hadoop_path)
 
+    def size(self) -> int:
+        """The bytes stored here, in all subfolders."""
+        return self._files.getContentSummary(self._hadoop_path).getLength()
+
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
         matches = self._files.globStatus((self / pattern)._hadoop_path) or []
@@ -57,7 +61,7 @@ class Location:
 
 
 class Scratch(Location):
-    """A new, private folder in the shared folder, removed when closed or when the application ends."""
+    """A new folder in the shared folder, removed when closed or when the application ends."""
 
     def __init__(self, spark: SparkSession) -> None:
         super().__init__(spark, f"{shared_folder(spark)}/{unique_name('scratch')}")

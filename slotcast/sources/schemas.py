@@ -101,16 +101,9 @@ SCHEMAS = {
     ),
 }
 
-# The tables that come from the scheduling and billing system.
-WAREHOUSE_TABLES = (
-    "appointment",
-    "appointmenttype",
-    "department",
-    "provider",
-    "patient",
-    "claim_transaction",
-    "procedurecode",
-)
+SCHEDULING_TABLES = ("appointment", "appointmenttype", "department", "provider", "patient")
+BILLING_TABLES = ("claim_transaction", "procedurecode")
+WAREHOUSE_TABLES = SCHEDULING_TABLES + BILLING_TABLES
 
 _NARROWER_TYPES = {
     _ID: (ByteType(), ShortType(), _INT),

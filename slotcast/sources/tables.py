@@ -18,9 +18,10 @@ from pyspark.sql.types import StructType
 from slotcast.sources.folders import Location, unique_name
 from slotcast.sources.small import small_table
 
-_PARTITION = "part"
-_COMMIT = "_commit"
-_REMOVED = "_removed"
+# A table that gathers more folders than this through small writes is compacted.
+MAX_FOLDERS = 64
+
+_PARTITION, _COMMIT, _REMOVED = "part", "_commit", "_removed"
 
 
 @dataclass(frozen=True)
@@ -48,8 +49,8 @@ class StoredTable:
         self.spark = spark
         self.path = str(path)
         self._schema = schema
-        self._versions = Location(spark, f"{self.path}/versions")
-        names = self._versions.names("*.json")
+        self._root = Location(spark, self.path)
+        names = (self._root / "versions").names("*.json")
         self._current = self._load(int(names[-1].removesuffix(".json"))) if names else _Version()
 
     def exists(self) -> bool:
@@ -84,30 +85,55 @@ class StoredTable:
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows to those already stored."""
         if not self.holds(label):
-            self._publish(rows.schema, self._current.folders + self._write(rows), label)
+            self._extend(rows.schema, rows, label)
+
+    def _rows(self, version: _Version, key_filter: Column | None = None) -> DataFrame:
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if key_filter is None else rows.where(key_filter)
 
-    def _rows(self, version: _Version) -> DataFrame:
         schema = StructType.fromJson(version.schema)
         if not version.key or len(version.folders) == 1:
-            return self._scan(schema, version.folders)
-        marked = StructType([*schema]).add(_COMMIT, "integer").add(_REMOVED, "boolean")
-        changes = self._scan(marked, version.folders[1:])
-        return _overlay(self._scan(schema, version.folders[:1]), changes, version.key)
+            return wanted(self._scan(schema, version.folders))
+        full_copy = self._scan(schema, version.folders[:1])
+        return _overlay(wanted(full_copy), wanted(self._later_rows(version)), version.key)
+
+    def _later_rows(self, version: _Version) -> DataFrame:
+        schema = StructType.fromJson(version.schema)
+        if version.key:
+            schema.add(_COMMIT, "integer").add(_REMOVED, "boolean")
+        return self._scan(schema, version.folders[1:])
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{f}" for f in folders))
+        paths = (f"{self.path}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, partition: Column | None = None) -> list[str]:
         folder = unique_name("rows")
-        target = f"{self.path}/{folder}"
+        target = self._root / folder
         if partition is None:
-            rows.write.parquet(target)
+            rows.write.parquet(target.path)
             return [folder]
         # Rebalancing gathers small partitions into few files and splits large ones over tasks.
         balanced = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        balanced.write.partitionBy(_PARTITION).parquet(target)
-        names = Location(self.spark, target).names(f"{_PARTITION}=*")
-        return [f"{folder}/{name}" for name in names]
+        balanced.write.partitionBy(_PARTITION).parquet(target.path)
+        return [f"{folder}/{name}" for name in target.names(f"{_PARTITION}=*")]
+
+    def _extend(self, schema: StructType, rows: DataFrame, label: str | None) -> None:
+        self._publish(schema, self._current.folders + self._write(rows), label)
+        if len(self._current.folders) > MAX_FOLDERS:
+            self._compact()
+
+    def _compact(self) -> None:
+        """Merge the table's folders. The first is left alone while it is larger than the rest."""
+        version, whole = self._current, self.read()
+        first_size, *later_sizes = ((self._root / folder).size() for folder in version.folders)
+        if first_size > sum(later_sizes):
+            kept, rows = version.folders[:1], self._later_rows(version)
+        else:
+            kept, rows = [], whole
+        order = self.key or whole.columns[:1]
+        merged = self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order))
+        self._publish(whole.schema, kept + merged, version.label)
 
     def _publish(self, schema: StructType, folders: list[str], label: str | None) -> None:
         version = _Version(self._current.number + 1, label, self.key, schema.jsonValue(), folders)
@@ -118,42 +144,31 @@ class StoredTable:
         return _Version(**json.loads(self._version_file(number).read_text()))
 
     def _version_file(self, number: int) -> Location:
-        return self._versions / f"{number:010d}.json"
+        return self._root / f"versions/{number:010d}.json"
 
 
 class KeyedTable(StoredTable):
     """A table with one row per key, where an update writes only the rows that changed.
 
-    Its first folder is a full copy and the later ones hold changes, which reading lays over it.
-    After ``max_changes`` updates they are folded into a new full copy, sorted by key.
+    Its first folder is a full copy, and the later ones hold changes that reading lays over it.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        key: Sequence[str],
-        schema: StructType | None = None,
-        max_changes: int = 64,
+        self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None
     ) -> None:
         super().__init__(spark, path, schema)
         self.key = list(key)
-        self._max_changes = max_changes
 
     def upsert(
         self, rows: DataFrame, label: str | None = None, remove: Column | None = None
     ) -> None:
         """Store each row under its key; where ``remove`` holds, take the key out instead."""
-        if self.holds(label):
-            return
         removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
         if not self.exists():
             self.replace(rows.where(~removed), label)
-            return
-        changes = rows.withColumns({_COMMIT: F.lit(self._current.number), _REMOVED: removed})
-        self._publish(rows.schema, self._current.folders + self._write(changes), label)
-        if len(self._current.folders) > self._max_changes:
-            self.compact()
+        elif not self.holds(label):
+            marks = {_COMMIT: F.lit(self._current.number), _REMOVED: removed}
+            self._extend(rows.schema, rows.withColumns(marks), label)
 
     def merge(
         self,
@@ -169,14 +184,9 @@ class KeyedTable(StoredTable):
 
     def matching(self, keys: DataFrame) -> DataFrame:
         """The stored rows that agree with a row of ``keys`` in all of its columns."""
-        nearby = self.read().where(within_range_of(keys, keys.columns[0]))
+        nearby = self._rows(self._current, within_range_of(keys, keys.columns[0]))
         return _filter_by_keys(nearby, keys, "left_semi")
 
-    def compact(self) -> None:
-        """Fold the changes into a new full copy."""
-        rows = self.read().repartitionByRange(*self.key).sortWithinPartitions(*self.key)
-        self._publish(rows.schema, self._write(rows), self._current.label)
-
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as the table at a path, replacing what it held, and return them as stored."""
@@ -186,7 +196,7 @@ def save(rows: DataFrame, path: str) -> DataFrame:
 
 
 def load(spark: SparkSession, path: str) -> DataFrame:
-    """The rows that were last saved at a path."""
+    """The rows of the table stored at a path."""
     return StoredTable(spark, path).read()
 
 

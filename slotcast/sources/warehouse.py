@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
 
+from slotcast.session import run_together
 from slotcast.sources.folders import Location
 from slotcast.sources.schemas import SCHEMAS, conform
 from slotcast.sources.tables import StoredTable
@@ -46,6 +48,11 @@ class Warehouse:
             return False
         return not isinstance(place, str) or self.spark.catalog.tableExists(place)
 
+    def check(self, *tables: str) -> None:
+        """Open and check tables now, side by side, so that a fault shows before any work starts."""
+        unopened = [table for table in tables if table not in self._tables]
+        run_together(self.spark, (partial(self.__getitem__, table) for table in unopened))
+
     def query(self, sql: str, values: Mapping[str, object] | None = None) -> DataFrame:
         """Run a query that names these tables, with its ``:name`` markers bound to values.
 

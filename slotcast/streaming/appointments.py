@@ -5,7 +5,13 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.bins import NOSHOW_HISTORY
 from slotcast.functions.predicates import is_unfrozen
-from slotcast.operators.fill import FillRule, fill_totals, slot_fill
+from slotcast.operators.fill import (
+    FillRule,
+    fill_flags,
+    fill_states,
+    fill_totals,
+    merge_fill_states,
+)
 from slotcast.operators.history import booking_totals, labelled_bookings
 from slotcast.operators.slots import SLOT, in_slots, mark_winners
 from slotcast.sources.folders import output_folder
@@ -13,6 +19,7 @@ from slotcast.sources.tables import KeyedTable
 from slotcast.sources.warehouse import Source, Warehouse
 from slotcast.streaming.runner import CATCH_UP, Pace
 
+_PLACE = ("appointmentdate", "appointmentstarttime", "schedulingproviderid")
 _ROW = ("appointmentid", "appointmentcreateddatetime", "appointmentstatus")
 _CALENDAR_DAY = ("appointmentdate", "schedulingname")
 
@@ -26,17 +33,20 @@ def stream_resolved_slots(
     and forgets the rest.
     """
     warehouse = Warehouse(spark, source)
-    appointments, providers = pace.read(warehouse, "appointment"), warehouse["provider"]
+    arrivals = pace.read(warehouse, "appointment").select(*_PLACE, *_ROW)
 
     def as_states(rows: DataFrame) -> DataFrame:
         no_runner_up = F.when(F.lit(False), F.struct(*_ROW)).alias("runner_up")
         one = F.lit(1).cast("long").alias("slot_rows")
-        return in_slots(rows, providers).select(*SLOT, *_ROW, no_runner_up, one)
+        return in_slots(rows, warehouse["provider"]).select(*SLOT, *_ROW, no_runner_up, one)
 
     folder = output_folder(spark, output, "stream_resolved_slots")
-    table = KeyedTable(spark, f"{folder}/resolved_slots", SLOT, as_states(appointments).schema)
-    narrow = appointments.select("appointmentdate", "appointmentstarttime", "schedulingproviderid", *_ROW)
-    pace.run(narrow, folder, lambda rows, label: table.merge(as_states(rows), _merge_slots, label))
+    table = KeyedTable(spark, f"{folder}/resolved_slots", SLOT, as_states(arrivals).schema)
+
+    def store(rows: DataFrame, label: str) -> None:
+        table.merge(as_states(rows), _merge_slots, label)
+
+    pace.run(arrivals, folder, store)
     return table.read().select(*SLOT, "appointmentid", "appointmentstatus", "slot_rows")
 
 
@@ -45,22 +55,27 @@ def stream_provider_day_fill(
 ) -> DataFrame:
     """Keep ``provider_days``: slots in all, booked ahead, booked on the day and attended.
 
-    The stream's state holds each slot's flags. Slots that change go to the table ``slot_fill``,
-    from which their provider-days are counted again.
+    Arriving rows are merged into one state per slot in the table ``slot_states``, from which the
+    provider-days that they touch are counted again.
     """
-    warehouse = Warehouse(spark, source)
+    warehouse, rule = Warehouse(spark, source), FillRule.by_scheduling()
     unfrozen = pace.read(warehouse, "appointment").where(is_unfrozen())
-    slots = slot_fill(in_slots(unfrozen, warehouse["provider"]), FillRule.by_scheduling())
+    arrivals = unfrozen.select(*_PLACE, *_ROW, "appointmentscheduleddatetime")
+
+    def as_states(rows: DataFrame) -> DataFrame:
+        return fill_states(in_slots(rows, warehouse["provider"]), rule)
 
     folder = output_folder(spark, output, "stream_provider_day_fill")
-    flags = KeyedTable(spark, f"{folder}/slot_fill", SLOT)
-    days = KeyedTable(spark, f"{folder}/provider_days", _CALENDAR_DAY, _count_days(slots).schema)
+    slots = KeyedTable(spark, f"{folder}/slot_states", SLOT)
+    schema = _count_days(as_states(arrivals)).schema
+    days = KeyedTable(spark, f"{folder}/provider_days", _CALENDAR_DAY, schema)
 
-    def store(changed: DataFrame, label: str) -> None:
-        flags.upsert(changed, label)
-        days.upsert(_count_days(flags.matching(changed.select(*_CALENDAR_DAY))), label)
+    def store(rows: DataFrame, label: str) -> None:
+        states = as_states(rows)
+        slots.merge(states, merge_fill_states, label)
+        days.upsert(_count_days(slots.matching(states.select(*_CALENDAR_DAY))), label)
 
-    pace.run(slots, folder, store)
+    pace.run(arrivals, folder, store)
     return days.read()
 
 
@@ -96,5 +111,6 @@ def _merge_slots(states: DataFrame) -> DataFrame:
     return pairs.join(sizes, list(SLOT)).select(*SLOT, "winner.*", "runner_up", "slot_rows")
 
 
-def _count_days(slots: DataFrame) -> DataFrame:
+def _count_days(states: DataFrame) -> DataFrame:
+    slots = fill_flags(states)
     return slots.groupBy("schedulingname", "appointmentdate").agg(*fill_totals()).fillna(0)

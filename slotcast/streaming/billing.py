@@ -13,7 +13,13 @@ from slotcast.streaming.runner import CATCH_UP, Pace, first_deliveries
 
 _VISIT = ("claimid", "appointmentid", "appointmentdate")
 _CODE = ("claimid", "procedurecode", "procedurecodedescription")
-_MATCH = ("appointmentid", "procedurecode", "claimid", "appointmentdate", "procedurecodedescription")
+_MATCH = (
+    "appointmentid",
+    "procedurecode",
+    "claimid",
+    "appointmentdate",
+    "procedurecodedescription",
+)
 
 
 def stream_visit_code_match(

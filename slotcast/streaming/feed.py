@@ -30,8 +30,9 @@ def stream_feed_upsert(
 ) -> DataFrame:
     """Keep ``current_changes``: each changed appointment's last change and number of changes."""
     feed = pace.read(Warehouse(spark, source), "appointment_feed")
-    narrow = feed.withColumn("deleted", flag(is_deletion())).select("appointmentid", *_CHANGE_COLUMNS)
-    changes = first_deliveries(narrow).withColumn("change_count", F.lit(1).cast("long"))
+    marked = feed.withColumn("deleted", flag(is_deletion()))
+    distinct = first_deliveries(marked.select("appointmentid", *_CHANGE_COLUMNS))
+    changes = distinct.withColumn("change_count", F.lit(1).cast("long"))
 
     def combine(rows: DataFrame) -> DataFrame:
         merged = rows.groupBy("appointmentid").agg(

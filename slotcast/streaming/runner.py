@@ -48,9 +48,9 @@ class Pace:
                 store(scratch.hold(rows), f"batch-{number}")
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
-        writer = stream.writeStream.outputMode("update").foreachBatch(store_batch).trigger(**trigger)
+        writer = stream.writeStream.outputMode("update").foreachBatch(store_batch)
         with _state_on_disk(stream.sparkSession):
-            query = writer.start(checkpointLocation=f"{folder}/checkpoint")
+            query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
         try:
             query.awaitTermination()
         finally:
@@ -73,7 +73,7 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Start streams with RocksDB unless a store was chosen: state that never expires outgrows memory."""
+    """Use RocksDB unless a state store was chosen: state that never expires outgrows memory."""
     if spark.conf.get(_STATE_STORE, None):
         yield
         return

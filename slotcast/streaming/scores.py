@@ -7,9 +7,8 @@ from pyspark.sql.types import StructType
 from slotcast.functions.numbers import flag
 from slotcast.functions.outcomes import FILLED, NO_SHOW, has_status, outcome
 from slotcast.functions.predicates import in_segment
-from slotcast.models.score_log import is_valid_score
+from slotcast.models.score_log import is_valid_score, logged_prediction
 from slotcast.models.serving import SERVED_MODEL, StoredModel
-from slotcast.models.weights import prediction, tuned_threshold
 from slotcast.operators.changes import is_deletion
 from slotcast.operators.eligibility import with_patient, with_provider
 from slotcast.operators.features import derive_features, feature_charts
@@ -56,12 +55,13 @@ def stream_score_bookings(
     providers = warehouse["provider"]
 
     folder = output_folder(spark, output, "stream_score_bookings")
-    scores = StoredTable(spark, f"{folder}/booking_scores", StructType.fromDDL(_SCORE_SCHEMA))
+    schema = StructType.fromDDL(_SCORE_SCHEMA)
+    scores = StoredTable(spark, f"{folder}/booking_scores", schema)
 
     def store(bookings: DataFrame, label: str) -> None:
-        rows = with_provider(bookings, providers, "specialty").where(in_segment(specialty=specialty))
-        rows = derive_features(with_patient(rows, charts, like=bookings), model.rules)
-        scores.append(scorer.score(rows).select(scores.read().columns), label)
+        rows = with_provider(bookings, providers, "specialty")
+        rows = with_patient(rows.where(in_segment(specialty=specialty)), charts, like=bookings)
+        scores.append(scorer.score(derive_features(rows, model.rules)).select(schema.names), label)
 
     changes = pace.read(warehouse, "appointment_feed").where(has_status(FILLED) & ~is_deletion())
     pace.run(first_deliveries(changes.select(*_BOOKING_COLUMNS)), folder, store)
@@ -76,7 +76,7 @@ def stream_score_monitor(
     output: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep ``score_spans``: each model's volume, faults, mean score and flag rate per sliding week."""
+    """Keep ``score_spans``: each model's volume, faults and flag rate over sliding weeks."""
     scores = first_deliveries(pace.read(Warehouse(spark, source), "risk_score"))
     folder = output_folder(spark, output, "stream_score_monitor")
     schema = _total_spans(_days_in_spans(scores, span_days)).schema
@@ -92,7 +92,7 @@ def stream_score_monitor(
 def _days_in_spans(scores: DataFrame, span_days: int) -> DataFrame:
     """Sums per model and day, repeated for each span that the day belongs to."""
     is_valid = is_valid_score()
-    is_flagged = is_valid & (prediction(tuned_threshold(F.col("modelname"))) == 1)
+    is_flagged = is_valid & (logged_prediction() == 1)
     days = scores.groupBy("modelname", F.to_date("scoreddatetime").alias("day")).agg(
         F.count("*").alias("scores"),
         F.sum(flag(~is_valid)).alias("bad_scores"),

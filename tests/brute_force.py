@@ -70,7 +70,7 @@ def roc_area(scores, labels):
 
 def indicator_matrix(rows, terms):
     """One 0/1 column per (feature, level), then a column of ones."""
-    return np.array([[str(row[name]) == level for name, level in terms] + [1] for row in rows], float)
+    return np.array([[str(row[name]) == level for name, level in terms] + [1.0] for row in rows])
 
 
 def balanced_weights(labels):

@@ -12,7 +12,7 @@ from slotcast.functions.outcomes import CANCELLED, CHARGED, FILLED, KNOWN_STATUS
 
 HOUSE_PATIENT = 1
 SHARED_CLAIM = 1
-APPOINTMENTS = 3000
+APPOINTMENTS = 5000
 
 _NAN = float("nan")
 _DAYS = [
@@ -24,11 +24,16 @@ _DAYS = [
     2022-06-17 2022-06-20 2022-06-30 2022-07-01 2022-07-05
     """.split()
 ]
-_TIMES = ["07:00 AM", "09:15 AM", "12:30 PM", "01:59 PM", "02:00 PM", "04:59 PM"]
+_TIMES = [
+    f"{hour:02}:{minute:02} {half}"
+    for hour, half in ((7, "AM"), (9, "AM"), (12, "PM"), (1, "PM"), (2, "PM"), (4, "PM"))
+    for minute in (0, 15, 59)
+]
 _ODD_TIMES = ["9:15 AM", "09:15 am", "12:00 AM", "06:59 AM", "05:00 PM", "13:75 PM", "00:15 AM"]
 _UNREADABLE_TIMES = ["TBD", "", " 09:15 AM", "09:15 AM\n", "09:15AM", "٠٩:١٥ AM", None]
 _ODD_STATUSES = ["3 - Checked In", "4 - Charge Held", "X - CANCELLED", f"{OPEN} ", "", None]
 _REASONS = ["PATIENT NO SHOW", "No Show No Call", "patient no show ", "", "予約 'x'\n" * 400, None]
+_ODD_ZIPS = [" 01001", "010011234", "-", "", None]
 _SITES = [
     "Acme Care - North",
     "Acme Care - South",
@@ -101,7 +106,7 @@ def _appointment(dice, number):
     provider = dice.mostly(range(1, 9), [9, 10, 11, 12, 99, None])
     if dice.random() < 0.3:
         day, start, provider = date(2021, 4, 14), "09:15 AM", 1
-    usual_statuses = [CHARGED] * 8 + [CANCELLED] * 3 + [OPEN, FILLED, *KNOWN_STATUSES]
+    usual_statuses = [CHARGED] * 8 + [CANCELLED] * 6 + [OPEN, FILLED, *KNOWN_STATUSES]
     status = dice.mostly(usual_statuses, _ODD_STATUSES)
 
     def moment(days_ahead):
@@ -110,6 +115,7 @@ def _appointment(dice, number):
         return dice.mostly([known], [None], 0.05)
 
     is_cancelled = status == CANCELLED or dice.random() < 0.05
+    notices = [-2, -1, -1, -1, 0, 0, 1, 7, 8, 31]
     return {
         "appointmentid": number,
         "parentappointmentid": dice.mostly([number], [-5, None]),
@@ -123,7 +129,7 @@ def _appointment(dice, number):
         "appointmentstatus": status,
         "appointmentcreateddatetime": moment([-1, 0, 1, 3, 4, 7, 30, 130, 131, 364, 649, 650]),
         "appointmentscheduleddatetime": None if status == OPEN else moment([0, 1, 14, 90, 91]),
-        "appointmentcancelleddatetime": moment([-2, -1, 0, 0, 1, 7, 8, 31]) if is_cancelled else None,
+        "appointmentcancelleddatetime": moment(notices) if is_cancelled else None,
         "appointmentcancelreason": dice.choice(_REASONS) if is_cancelled else None,
         "frozenyn": dice.mostly(["N", None], ["Y", "n"], 0.05),
         "appointmentfrozenreason": dice.mostly([None], ["", "Held"]),
@@ -144,8 +150,9 @@ def _change(dice, number):
 
 
 def _department(dice, number, name):
-    usual = [(-100 + number / 20, 40.0)]
-    place = usual[0] if number < 3 else dice.choice([*usual, (0.0, 0.0), (None, 40.0), (_NAN, 40.0)])
+    place = (-100 + number / 20, 40.0)
+    if number > 2:
+        place = dice.choice([place, (0.0, 0.0), (None, 40.0), (_NAN, 40.0)])
     return dict(departmentid=number, departmentname=name, longitude=place[0], latitude=place[1])
 
 
@@ -187,7 +194,7 @@ def _patient(dice, number):
         "enterpriseid": number,
         "dob": dice.mostly([born], [date(1900, 1, 1), date(2090, 1, 1), None], 0.05),
         "sex": dice.mostly(["F", "M"], ["U", "", None], 0.06),
-        "zip": dice.mostly([f"0100{number % 9}", "01000-1234"], [" 01001", "010011234", "-", "", None]),
+        "zip": dice.mostly([f"0100{number % 9}", "01000-1234"], _ODD_ZIPS),
         "language": dice.choice(["English", "English", "english", "中文", None]),
         "ethnicity": dice.choice([*demographics.ETHNICITIES, "Hispanic or Latino", None]),
         "cdcracecode": dice.choice([*demographics.RACE_CODES, "2131-1", None, None]),
@@ -204,7 +211,7 @@ def _patient(dice, number):
 def _billing_line(dice):
     return {
         "claimid": dice.mostly(range(2, 550), [SHARED_CLAIM, SHARED_CLAIM, None], 0.3),
-        "procedurecode": dice.mostly([f"C{number}" for number in range(7)], ["c0", "C99", "", None]),
+        "procedurecode": dice.mostly([f"C{n}" for n in range(7)], ["c0", "C99", "", None]),
     }
 
 

@@ -16,7 +16,8 @@ def assert_is_part_of(rows, folder, definition, keep):
     """The rows are those of a SQL definition that pass a test, in the columns that they have."""
     chosen = [row for row in defined_records(folder, definition) if keep(row)]
     assert chosen
-    assert_same_records(records(rows), [{name: row[name] for name in rows.columns} for row in chosen])
+    expected = [{name: row[name] for name in rows.columns} for row in chosen]
+    assert_same_records(records(rows), expected)
 
 
 def test_visits_of_one_calendar_in_a_range(spark, messy):
@@ -25,7 +26,8 @@ def test_visits_of_one_calendar_in_a_range(spark, messy):
     )
 
     def keep(row):
-        return (row["appointmentdate"].year, row["schedulingname"], row["keep"]) == (2021, "Shared", "1")
+        in_range = row["appointmentdate"].year == 2021
+        return in_range and row["schedulingname"] == "Shared" and row["keep"]
 
     assert_is_part_of(rows, messy, "slot_outcome_report", keep)
 
@@ -38,7 +40,9 @@ def test_other_statuses_are_reduced_to_one_row_per_slot(spark, messy):
 
 
 def test_fill_of_matching_calendars_from_a_date(spark, messy):
-    rows = utilisation.before_after_fill_report(spark, messy, provider_pattern="%ar%", start="2022-01-01")
+    rows = utilisation.before_after_fill_report(
+        spark, messy, provider_pattern="%ar%", start="2022-01-01"
+    )
 
     def keep(row):
         return row["schedulingname"] in ("Shared", "Cedar") and row["appointmentdate"].year == 2022
@@ -109,7 +113,8 @@ def test_any_rows_can_be_scored_at_any_threshold(spark, messy):
 def test_complete_days_have_zeros_and_no_gaps(spark, sample):
     days = records(forecasting.daily_actual_vs_predicted(spark, sample, complete_days=True))
     assert len(days) == len(defined_records(sample, "daily_accuracy"))
-    assert min(day["total_noshows"] for day in days) == min(d["number_predicted"] for d in days) == 0
+    assert min(day["total_noshows"] for day in days) == 0
+    assert min(day["number_predicted"] for day in days) == 0
 
 
 def test_command_line_reads_plain_and_json_options(spark, messy, tmp_path):

@@ -46,7 +46,10 @@ def random_patterns(count):
 
 def assert_search_is_exact(rows):
     found = with_neighbours(rows, PatternCode(Levels.learn(rows, list(LETTERS)))).collect()
-    lists = {row[0]: [(near.appointmentid, near.distance) for near in row.neighbours] for row in found}
+    lists = {
+        row.appointmentid: [(near.appointmentid, near.distance) for near in row.neighbours]
+        for row in found
+    }
     assert_nearest(lists, records(rows), LETTERS)
 
 
@@ -120,7 +123,8 @@ def test_synthetic_rows_depend_on_the_seed_but_not_on_the_partitioning(spark):
 
 @pytest.mark.parametrize("count", [0, 1, 777, 2999, 3000, 5000])
 def test_samples_have_exactly_the_size_asked_for_on_any_partitioning(spark, count):
-    chosen = [values(sample_exactly(spark.range(0, 3000, 1, n), count, 1, "id"), "id") for n in (1, 7)]
+    layouts = [spark.range(3000, numPartitions=partitions) for partitions in (1, 7)]
+    chosen = [values(sample_exactly(rows, count, seed=1, key="id"), "id") for rows in layouts]
     assert len(set(chosen[0])) == len(chosen[0]) == min(count, 3000)
     assert sorted(chosen[0]) == sorted(chosen[1])
 
@@ -153,4 +157,4 @@ def test_stored_levels_encode_later_rows_the_same_way(spark, messy, tmp_path):
     rows = {row["appointmentid"]: row for row in defined_records(messy, "model_rows")}
     for row in encoded:
         own = rows[row.appointmentid]
-        assert row.active_positions == [i for i, (name, level) in enumerate(pairs) if own[name] == level]
+        assert row.active_positions == [at for at, pair in enumerate(pairs) if pair in own.items()]

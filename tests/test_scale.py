@@ -1,4 +1,4 @@
-"""A crowded key neither changes results nor lands in one task, and scans read only what they need."""
+"""A crowded key neither changes results nor lands in one task, and scans stay narrow."""
 
 import pytest
 from pyspark.sql import Window

@@ -8,6 +8,7 @@ from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import functions as F
 
 from slotcast import KeyedTable, StoredTable, Warehouse
+from slotcast.sources import tables
 from slotcast.sources.folders import materialize, shared_folder
 from slotcast.sources.schemas import SCHEMAS, SchemaError, conform
 from slotcast.sources.small import collect_small, small_table
@@ -114,19 +115,24 @@ def test_the_slower_of_two_writers_is_told(spark, tmp_path):
     assert load(spark, tmp_path).collect() == [(1, "faster")]
 
 
-@pytest.mark.parametrize("max_changes", [2, 64])
-def test_updates_apply_in_order_with_or_without_compaction(spark, tmp_path, max_changes):
+@pytest.mark.parametrize(("max_folders", "idle_rows"), [(64, 0), (2, 0), (2, 5000)])
+def test_updates_apply_in_order_with_no_full_or_partial_compaction(
+    spark, tmp_path, monkeypatch, max_folders, idle_rows
+):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", max_folders)
+    idle = [(10 + number, str(number)) for number in range(idle_rows)]
     updates = [
-        [(1, "a"), (2, "b"), (None, "c"), (5, "gone")],
+        [(1, "a"), (2, "b"), (None, "c"), (5, "gone"), *idle],
         [(1, "gone"), (None, "d"), (3, None)],
         [(1, "back"), (2, "gone")],
         [(4, "e")],
     ]
     for update in updates:
-        table = KeyedTable(spark, tmp_path, ["key"], max_changes=max_changes)
+        table = KeyedTable(spark, tmp_path, ["key"])
         table.upsert(pairs(spark, *update), remove=F.col("value") == "gone")
-    expected = [(None, "d"), (1, "back"), (3, None), (4, "e")]
-    assert table.read().orderBy("key").collect() == expected
+    stored = load(spark, tmp_path)
+    assert stored.orderBy("key").collect() == [(None, "d"), (1, "back"), (3, None), (4, "e"), *idle]
+    assert len({Path(file).parent for file in stored.inputFiles()}) <= max_folders
     wanted = pairs(spark, (None, ""), (3, ""), (3, ""), (2, "")).select("key")
     assert table.matching(wanted).orderBy("key").collect() == [(None, "d"), (3, None)]
 

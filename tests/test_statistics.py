@@ -45,7 +45,8 @@ def epoch_day(day):
 
 def rate_points(rows, x, label):
     """One (x, mean label) point per value of x."""
-    return [(key[0], np.mean([row[label] for row in same])) for key, same in grouped(rows, x).items()]
+    groups = grouped(rows, x).items()
+    return [(value, np.mean([row[label] for row in same])) for (value,), same in groups]
 
 
 def daily_curves(rows, y, *by):
@@ -67,7 +68,8 @@ def assert_same_curves(rows, expected):
 @given(st.lists(st.lists(st.tuples(st.integers(0, 12), st.floats(0, 1)), min_size=1), min_size=12))
 def test_smoothing_matches_separate_fits_even_with_few_or_repeated_points(spark, series):
     rows = [(number, *point) for number, points in enumerate(series) for point in points]
-    points = small_table(spark, [*rows, (0, None, 1.0), (0, 99, None)], "curve int, x int, y double")
+    incomplete = [(0, None, 1.0), (0, 99, None)]
+    points = small_table(spark, rows + incomplete, "curve int, x int, y double")
     expected = [
         point
         for number, own in enumerate(series)
@@ -77,17 +79,21 @@ def test_smoothing_matches_separate_fits_even_with_few_or_repeated_points(spark,
 
 
 def test_unfilled_curves(spark, sample):
-    rates = grouped(defined_records(sample, "unfilled_rate_over_time"), "grain")
-    days = [(epoch_day(date.fromisoformat(r["period"])), r["open_percentage"]) for r in rates["day",]]
-    months = [(int(r["period"][-2:]), r["open_percentage"]) for r in rates["month",]]
-    assert_same_curves(unfilled.unfilled_trend_curve(spark, sample), brute_force.local_quadratic(days))
+    days, months = [], []
+    for row in defined_records(sample, "unfilled_rate_over_time"):
+        if row["grain"] == "day":
+            days.append((epoch_day(date.fromisoformat(row["period"])), row["open_percentage"]))
+        elif row["grain"] == "month":
+            months.append((int(row["period"][-2:]), row["open_percentage"]))
+    trend = unfilled.unfilled_trend_curve(spark, sample)
+    assert_same_curves(trend, brute_force.local_quadratic(days))
     seasonal = unfilled.unfilled_seasonal_curve(spark, sample)
     assert_same_curves(seasonal, brute_force.local_quadratic(months))
 
 
 def test_noshow_curves(spark, sample):
-    bookings = [row for row in defined_records(sample, "bookings") if row["lead_days"] in range(365)]
-    by_lead = brute_force.local_quadratic(rate_points(bookings, "lead_days", "noshow"))
+    charted = [row for row in defined_records(sample, "bookings") if row["lead_days"] in range(365)]
+    by_lead = brute_force.local_quadratic(rate_points(charted, "lead_days", "noshow"))
     assert_same_curves(noshows.noshow_lead_time_curve(spark, sample), by_lead)
     cohort = [row for row in defined_records(sample, "past_slots") if row["in_cohort"]]
     hours = rate_points(cohort, "appointmentstarttime_hour", "slot_noshow")
@@ -122,7 +128,8 @@ def test_bins_of_continuous_tied_constant_and_missing_values(at_scale):
         label = int(draw.random() < number / 400)
         gappy = None if number % 7 == 0 else float(number // 100)
         rows.append((number + draw.normal(0, 20), 1e9 + number // 20, 1.0, gappy, label))
-    table = small_table(at_scale, rows, "smooth double, far double, flat double, gappy double, y int")
+    schema = "smooth double, far double, flat double, gappy double, y int"
+    table = small_table(at_scale, rows, schema)
     variables = table.columns[:-1]
     found = find_bins(table, variables, "y").collect()
     assert sorted(map(tuple, found)) == expected_bins(records(table), variables, "y")
@@ -183,7 +190,8 @@ def test_lead_time_percentiles_are_near_their_rank(spark, sample):
     leads = defaultdict(list)
     for row in defined_records(sample, "bookings"):
         if row["lead_days"] is not None:
-            leads[specialty.get(row["schedulingproviderid"]), row["noshow"]].append(row["lead_days"])
+            group = specialty.get(row["schedulingproviderid"]), row["noshow"]
+            leads[group].append(row["lead_days"])
     found = noshows.approx_lead_time_quantiles(spark, sample).collect()
     assert len(found) == len(leads)
     for row in found:
@@ -192,7 +200,8 @@ def test_lead_time_percentiles_are_near_their_rank(spark, sample):
         for percent in noshows.LEAD_TIME_PERCENTILES:
             estimate = row[f"p{percent}"]
             assert estimate in days
-            assert (days < estimate).mean() - 0.01 <= percent / 100 <= (days <= estimate).mean() + 0.01
+            assert (days < estimate).mean() <= (percent + 1) / 100
+            assert (days <= estimate).mean() >= (percent - 1) / 100
 
 
 def test_monthly_roc_areas_keep_their_tolerance_even_for_crowded_scores(at_scale, messy):

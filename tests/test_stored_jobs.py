@@ -22,7 +22,7 @@ def tables(spark, messy):
 
 @pytest.fixture
 def stop_before(monkeypatch):
-    """Stop the job once, just before a write whose version file has this in its path takes effect."""
+    """Stop the job once, just before a write to the table with this in its path takes effect."""
     publish, doomed = Location.publish_text, []
 
     def publish_unless_doomed(location, text):
@@ -131,7 +131,8 @@ def test_volume_backtest_reports_its_mean_error(spark, messy, tmp_path):
     days = scoring.stored_model_volume_backtest(spark, messy, cutoff="2022-06-01", output=tmp_path)
     assert days.where("suggested IS NOT NULL").agg(F.min("appointmentdate")).first()[0].month == 6
     (expected,) = values(days, F.avg(F.abs(F.col("suggested") - F.col("total_noshows"))))
-    assert load(spark, tmp_path / "forecast_error").first().mean_abs_error == pytest.approx(expected)
+    report = load(spark, tmp_path / "forecast_error").first()
+    assert report.mean_abs_error == pytest.approx(expected)
 
 
 def test_an_analysts_result_can_be_the_input_of_a_job(spark, messy, tables, tmp_path):

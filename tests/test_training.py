@@ -110,20 +110,21 @@ def test_the_solver_agrees_with_mllib(spark, planted):
 
 @pytest.mark.parametrize("scale", [1e3, 1e11])
 def test_the_solver_copes_with_collinear_inputs_a_separating_level_and_any_size(spark, scale):
-    x = np.array([[1, 0, 0, 1, 1], [0, 1, 0, 1, 1], [0, 1, 0, 1, 1], [0, 0, 1, 1, 1], [0, 0, 1, 1, 1]])
+    x = np.column_stack([np.eye(3)[[0, 1, 1, 2, 2]], np.ones((5, 2))])
     labels, weights = np.array([0, 0, 1, 0, 1]), scale * np.array([9.0, 3, 1, 1, 4])
-    chances = 1 / (1 + np.exp(-x @ solve(spark, x.astype(float), labels, weights, Solver())))
+    chances = 1 / (1 + np.exp(-x @ solve(spark, x, labels, weights, Solver())))
     assert chances == pytest.approx([0, 0.25, 0.25, 0.8, 0.8], abs=1e-3)
 
 
 def test_each_model_knows_only_its_own_levels_and_one_class_gives_no_model(spark):
-    counted = [("a", "F", 1, 30), ("a", "M", 0, 90), ("b", "F", 0, 5), ("b", "", 1, 5), ("c", "F", 0, 9)]
+    counted = [("a", "F", 1, 30), ("a", "M", 0, 90), ("b", "F", 0, 5), ("b", "", 1, 5)]
+    counted.append(("c", "F", 0, 9))
     patterns = small_table(spark, counted, "modelname string, sex string, actual int, cases long")
     fitted = fit_balanced(patterns, ["sex"])
     levels = {(weight.modelname, weight.featurelevel) for weight in fitted.weights}
     assert levels == {("a", "F"), ("a", "M"), ("a", "1"), ("b", "F"), ("b", ""), ("b", "1")}
     rows = small_table(spark, [("a", "F"), ("a", "U"), ("c", "F")], "modelname string, sex string")
-    known, unseen, no_model = values(rows, fitted.probability(F.col("modelname"), ignore_unseen=True))
+    known, unseen, no_model = values(rows, fitted.probability(ignore_unseen=True))
     assert known > 0.9 and 0 < unseen < 1 and no_model is None
 
 
@@ -194,7 +195,8 @@ def test_unfilled_slot_model(at_scale, messy):
 def test_specialty_models(spark, sample, tmp_path):
     found = records(training.train_specialty_models(spark, sample, output=tmp_path))
     finished = ("4 - Charge Entered", "x - Cancelled")
-    rows = [row for row in since_2021(sample, MODEL_FEATURES) if row["appointmentstatus"] in finished]
+    slots = since_2021(sample, MODEL_FEATURES)
+    rows = [row for row in slots if row["appointmentstatus"] in finished]
     assert len(found) == len(rows)
     for specialty, own in by_value(rows, "specialty").items():
         assert_optimal(by_value(found, "specialty")[specialty], own)
