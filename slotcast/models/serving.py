@@ -1,5 +1,8 @@
 """Choosing a stored model and applying it to model-input rows."""
 
+from __future__ import annotations
+
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +13,8 @@ from slotcast.models.weights import RESAMPLED, ModelWeights, prediction, tuned_t
 from slotcast.settings import MODEL_FEATURES, STANDARD_FEATURES, FeatureRules
 from slotcast.sources.warehouse import Source, Warehouse
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StoredModel:
@@ -30,12 +35,15 @@ class StoredModel:
     rules: FeatureRules = STANDARD_FEATURES
     threshold: float | None = None
 
-    def load(self, spark: SparkSession, default_source: Source) -> "Scorer":
+    def load(self, spark: SparkSession, default_source: Source) -> Scorer:
         """Read the weights. Nothing is refitted."""
         table = Warehouse(spark, self.source or default_source)["model_weight"]
         if self.name is not None:
             table = table.where(F.col("modelname") == self.name)
-        return Scorer(ModelWeights.from_table(table, self.features), self.threshold)
+        weights = ModelWeights.from_table(table, self.features)
+        if not weights.names:
+            _log.warning("found no stored model %s, so no row is scored", self.name or "at all")
+        return Scorer(weights, self.threshold)
 
 
 SERVED_MODEL = StoredModel()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.clock import hour_of_day
 from slotcast.functions.dates import calendar_parts
+from slotcast.functions.numbers import or_zero
 from slotcast.functions.predicates import is_complete
 from slotcast.models.encoding import LEVEL_KEY, Levels
 from slotcast.models.experiment import DEFAULT_EXPERIMENT, Experiment
@@ -19,6 +20,8 @@ from slotcast.models.newton import DEFAULT_SOLVER, Solver
 from slotcast.models.resampling import DEFAULT_REBALANCING, Rebalancing, rebalanced_design
 from slotcast.models.trained import TrainedModels, split_patterns
 from slotcast.models.weights import (
+    INTERCEPT,
+    INTERCEPT_LEVEL,
     RESAMPLED,
     RESAMPLED_THRESHOLD,
     WEIGHTED,
@@ -32,6 +35,7 @@ from slotcast.operators.features import working_slots
 from slotcast.periods import DateLike, Period, TemporalSplit, in_training
 from slotcast.settings import CLINIC, RUN_DATE, ClinicRules
 from slotcast.sources.folders import materialize, output_folder
+from slotcast.sources.schemas import SCHEMAS
 from slotcast.sources.small import small_table
 from slotcast.sources.warehouse import Source, Warehouse
 
@@ -44,6 +48,7 @@ UNFILLED_FEATURES = (
 )
 
 _SCORES = ("probability", "prediction")
+_UNFITTED_INTERCEPT = (WEIGHTED, INTERCEPT, INTERCEPT_LEVEL, None)
 
 
 def train_weighted_model(
@@ -238,11 +243,12 @@ def model_coefficients(
     rows = experiment.rows(Warehouse(spark, source), run_date, clinic)
     training = rows.where(in_training()).withColumn("modelname", F.lit(WEIGHTED))
     patterns = split_patterns(training, experiment.features, "slot_noshow")
-    weights = fit_balanced(patterns, experiment.features, solver).to_table(spark)
+    fitted = fit_balanced(patterns, experiment.features, solver).weights
+    weights = small_table(spark, fitted or [_UNFITTED_INTERCEPT], SCHEMAS["model_weight"])
     terms = count_terms(patterns, experiment.features)
-    return terms.join(weights, ["modelname", *LEVEL_KEY], "left").select(
+    return terms.join(weights, ["modelname", *LEVEL_KEY], "full").select(
         term_name().alias("term"),
-        F.col("cases").alias("train_rows"),
-        F.col("positives").alias("train_noshows"),
+        or_zero("cases").alias("train_rows"),
+        or_zero("positives").alias("train_noshows"),
         "coefficient",
     )

@@ -14,6 +14,9 @@ from tests.support import (
 
 JOBS = jobs()
 DEFINED = sorted(JOBS.keys() & defined_names())
+FROM_NOTHING = {
+    "model_coefficients": [dict(term="intercept", train_rows=0, train_noshows=0, coefficient=None)]
+}
 
 
 @pytest.fixture(scope="module")
@@ -60,5 +63,5 @@ def test_sample_clinic(job, on_sample_tables, sample):
 
 @pytest.mark.parametrize("job", sorted(JOBS))
 def test_empty_tables(job, on_empty_tables, empty):
-    expected = defined_records(empty, job) if job in DEFINED else []
+    expected = defined_records(empty, job) if job in DEFINED else FROM_NOTHING.get(job, [])
     assert_same_records(on_empty_tables[job].result(), expected)
