@@ -1,16 +1,33 @@
-"""Appointment-slot analytics and no-show prediction on Spark."""
+"""Appointment-slot analytics and no-show prediction on Spark.
 
-from slotcast.periods import Period, TemporalSplit
+The jobs are in ``slotcast.plans`` and ``slotcast.streaming``. The names here configure them and
+read what they store.
+"""
+
+from slotcast.models.experiment import Experiment
+from slotcast.models.newton import Solver
+from slotcast.models.resampling import Rebalancing
+from slotcast.models.serving import StoredModel
+from slotcast.session import start_session
 from slotcast.settings import ClinicRules, FeatureRules
-from slotcast.sources.tables import KeyedTable, StoredTable
+from slotcast.sources.schemas import SchemaError
+from slotcast.sources.tables import KeyedTable, StoredTable, load, save
 from slotcast.sources.warehouse import Warehouse
+from slotcast.streaming.runner import Pace
 
 __all__ = [
     "ClinicRules",
+    "Experiment",
     "FeatureRules",
     "KeyedTable",
-    "Period",
+    "Pace",
+    "Rebalancing",
+    "SchemaError",
+    "Solver",
+    "StoredModel",
     "StoredTable",
-    "TemporalSplit",
     "Warehouse",
+    "load",
+    "save",
+    "start_session",
 ]

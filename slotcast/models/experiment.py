@@ -7,6 +7,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 
 from slotcast.functions.predicates import in_cohort, is_complete
+from slotcast.models.weights import ModelSpec
 from slotcast.operators.features import featured_slots
 from slotcast.periods import DateLike, Period, TemporalSplit
 from slotcast.settings import (
@@ -43,6 +44,10 @@ class Experiment:
         """The same, but counting only the no-shows known before each visit."""
         return replace(self, rules=replace(self.rules, history="prior"))
 
+    def model_spec(self, threshold: float) -> ModelSpec:
+        """What to record about a model of this experiment that flags from the given probability."""
+        return ModelSpec(self.features, self.rules, threshold)
+
     def split(self, run_date: DateLike) -> TemporalSplit:
         """The training and test days for a run."""
         if self.train_year is not None:

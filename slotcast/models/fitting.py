@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from slotcast.models.encoding import LEVEL_KEY, MAX_LEVELS, Levels, constant
 from slotcast.models.newton import DEFAULT_SOLVER, Solver
-from slotcast.models.weights import INTERCEPT, INTERCEPT_LEVEL, ModelWeights, Weight
+from slotcast.models.weights import INTERCEPT, INTERCEPT_LEVEL, Weight
 from slotcast.operators.rates import stack_segments
 from slotcast.sources.small import collect_small
 
@@ -62,7 +62,7 @@ def count_terms(patterns: DataFrame, features: Sequence[str]) -> DataFrame:
 
 def fit_balanced(
     patterns: DataFrame, features: Sequence[str], solver: Solver = DEFAULT_SOLVER
-) -> ModelWeights:
+) -> list[Weight]:
     """Fit a class-weighted model per ``modelname`` on counted, complete patterns.
 
     A name whose patterns hold only one class gets no model.
@@ -71,7 +71,7 @@ def fit_balanced(
     classes = {term.modelname: _classes(term) for term in terms if term.feature == INTERCEPT}
     names = sorted(name for name, counts in classes.items() if counts.has_both)
     if not names:
-        return ModelWeights([], features)
+        return []
 
     pairs = ((term.feature, term.featurelevel) for term in terms if term.feature != INTERCEPT)
     levels = Levels.of(pairs, features)
@@ -85,22 +85,20 @@ def fit_balanced(
         (F.col("cases") * F.get(F.get(balance, number), "actual")).alias("weight"),
     )
     seen = {(term.modelname, term.feature, term.featurelevel) for term in terms}
-    fitted = fit_design(design, names, levels, solver)
-    return ModelWeights([weight for weight in fitted.weights if weight[:3] in seen], features)
+    return [weight for weight in fit_design(design, names, levels, solver) if weight[:3] in seen]
 
 
 def fit_design(
     design: DataFrame, names: Sequence[str], levels: Levels, solver: Solver
-) -> ModelWeights:
+) -> list[Weight]:
     """Fit the named models to encoded rows, in the form that ``Solver.minimise`` takes."""
     terms = [*levels.pairs, (INTERCEPT, INTERCEPT_LEVEL)]
     solutions = solver.minimise(design, len(names), len(levels.pairs))
-    weights = [
+    return [
         Weight(name, *term, coefficient)
         for name, solution in zip(names, solutions)
         for term, coefficient in zip(terms, solution.tolist())
     ]
-    return ModelWeights(weights, list(levels.values))
 
 
 def _classes(term: Row) -> ClassCounts:

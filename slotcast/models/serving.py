@@ -1,16 +1,13 @@
 """Choosing a stored model and applying it to model-input rows."""
 
-from __future__ import annotations
-
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.predicates import is_complete
-from slotcast.models.weights import RESAMPLED, ModelWeights, prediction, tuned_threshold
-from slotcast.settings import MODEL_FEATURES, STANDARD_FEATURES, FeatureRules
+from slotcast.models.weights import RESAMPLED, ModelWeights, prediction
 from slotcast.sources.warehouse import Source, Warehouse
 
 _log = logging.getLogger(__name__)
@@ -18,61 +15,57 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class StoredModel:
-    """Which model to apply, and how its input is built.
+    """Which stored model to apply.
 
     Attributes:
         name: The ``modelname`` in the table of weights, or ``None`` for every model in it.
         source: Where to find the table ``model_weight``, such as a training job's output folder.
             By default it is among the job's other tables.
-        features: The columns that the model was trained on.
-        rules: The rules by which those columns were built.
-        threshold: The probability from which to flag, in place of the model's tuned one.
+        threshold: The probability from which to flag, in place of the model's own.
     """
 
     name: str | None = RESAMPLED
     source: Source | None = None
-    features: tuple[str, ...] = MODEL_FEATURES
-    rules: FeatureRules = STANDARD_FEATURES
     threshold: float | None = None
 
-    def load(self, spark: SparkSession, default_source: Source) -> Scorer:
+    def load(self, spark: SparkSession, default_source: Source) -> ModelWeights:
         """Read the weights. Nothing is refitted."""
         table = Warehouse(spark, self.source or default_source)["model_weight"]
         if self.name is not None:
             table = table.where(F.col("modelname") == self.name)
-        weights = ModelWeights.from_table(table, self.features)
-        if not weights.names:
+        models = ModelWeights.from_table(table)
+        if not models.names:
             _log.warning("found no stored model %s, so no row is scored", self.name or "at all")
-        return Scorer(weights, self.threshold)
+        if self.threshold is None:
+            return models
+        return replace(models, spec=replace(models.spec, threshold=self.threshold))
 
 
 SERVED_MODEL = StoredModel()
 EVERY_MODEL = StoredModel(name=None)
 
 
-@dataclass(frozen=True)
-class Scorer:
-    """Loaded models. Each row is paired with each of them, under its ``modelname``."""
+def score(rows: DataFrame, models: ModelWeights) -> DataFrame:
+    """Each row once per ``modelname``, with ``probability``, ``threshold`` and ``prediction``.
+
+    Rows with a missing feature, or with a level that the model lacks, are left out.
+    """
+    threshold = models.spec.flags_from()
+    scored = _with_probability(rows, models).where(F.isnotnull("probability"))
+    return scored.withColumns({"threshold": threshold, "prediction": prediction(threshold)})
+
+
+def unscorable(rows: DataFrame, models: ModelWeights) -> DataFrame:
+    """The complete rows that ``score`` leaves out, with the ``unknown_levels`` at fault."""
+    complete = _with_probability(rows.where(is_complete(models.spec.features)), models)
+    left_out = complete.where(F.isnull("probability")).drop("probability")
+    return left_out.withColumn("unknown_levels", models.unknown_levels())
 
-    weights: ModelWeights
-    threshold: float | None = None
 
-    def score(self, rows: DataFrame) -> DataFrame:
-        """The rows with no missing or unknown level, with ``probability`` and ``prediction``."""
-        threshold = tuned_threshold() if self.threshold is None else F.lit(self.threshold)
-        scored = self._with_probability(rows).where(F.isnotnull("probability"))
-        return scored.withColumns({"threshold": threshold, "prediction": prediction(threshold)})
-
-    def unscorable(self, rows: DataFrame) -> DataFrame:
-        """The complete rows that ``score`` leaves out, with the ``unknown_levels`` at fault."""
-        complete = self._with_probability(rows.where(is_complete(self.weights.features)))
-        left_out = complete.where(F.isnull("probability")).drop("probability")
-        return left_out.withColumn("unknown_levels", self.weights.unknown_levels())
-
-    def _with_probability(self, rows: DataFrame) -> DataFrame:
-        names = self.weights.names
-        # A constant name lets the optimiser pick the model's weights once, not for every row.
-        each = F.lit(names[0]) if len(names) == 1 else F.explode(F.lit(names).cast("array<string>"))
-        # As a generated column, the score is not computed again inside filters that test it.
-        probability = F.explode(F.array(self.weights.probability()))
-        return rows.withColumn("modelname", each).withColumn("probability", probability)
+def _with_probability(rows: DataFrame, models: ModelWeights) -> DataFrame:
+    names = models.names
+    # A constant name lets the optimiser pick the model's weights once, not for every row.
+    each = F.lit(names[0]) if len(names) == 1 else F.explode(F.lit(names).cast("array<string>"))
+    # As a generated column, the score is not computed again inside filters that test it.
+    probability = F.explode(F.array(models.probability()))
+    return rows.withColumn("modelname", each).withColumn("probability", probability)

@@ -14,7 +14,7 @@ from slotcast.models.curves import exact_areas
 from slotcast.models.fitting import count_patterns, fit_balanced
 from slotcast.models.metrics import confusion_counts, summary_measures, sweep_thresholds
 from slotcast.models.newton import Solver
-from slotcast.models.weights import ModelWeights
+from slotcast.models.weights import ModelSpec, ModelWeights, prediction
 from slotcast.periods import in_test, in_training
 from slotcast.session import run_together
 from slotcast.sources.folders import materialize
@@ -30,45 +30,32 @@ def split_patterns(rows: DataFrame, features: Sequence[str], label: str) -> Data
 
 @dataclass(frozen=True)
 class TrainedModels:
-    """Stored models, with the counted rows that they were fitted and are tested on.
-
-    Attributes:
-        decision: The 0/1 prediction, as an expression of ``probability``.
-    """
+    """Stored models, with the counted rows that they were fitted and are tested on."""
 
     folder: str
     weights: ModelWeights
     patterns: DataFrame
-    decision: Column
 
     @classmethod
     def fit_balanced(
-        cls,
-        rows: DataFrame,
-        features: Sequence[str],
-        label: str,
-        decision: Column,
-        folder: str,
-        solver: Solver,
+        cls, rows: DataFrame, label: str, spec: ModelSpec, folder: str, solver: Solver
     ) -> TrainedModels:
         """Fit and store a class-weighted model per ``modelname`` on that name's training rows."""
-        patterns = split_patterns(rows, features, label)
-        fitted = fit_balanced(patterns.where(in_training()), features, solver)
-        return cls.store(fitted, patterns, decision, folder)
+        patterns = split_patterns(rows, spec.features, label)
+        fitted = fit_balanced(patterns.where(in_training()), spec.features, solver)
+        return cls.store(ModelWeights(fitted, spec), patterns, folder)
 
     @classmethod
-    def store(
-        cls, fitted: ModelWeights, patterns: DataFrame, decision: Column, folder: str
-    ) -> TrainedModels:
+    def store(cls, fitted: ModelWeights, patterns: DataFrame, folder: str) -> TrainedModels:
         """Store the table ``model_weight`` and go on with it as reloaded, as later jobs will."""
         table = save(fitted.to_table(patterns.sparkSession), f"{folder}/model_weight")
         _log.info("stored the models %s in %s", fitted.names, folder)
-        return cls(folder, ModelWeights.from_table(table, fitted.features), patterns, decision)
+        return cls(folder, ModelWeights.from_table(table), patterns)
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``probability`` and ``prediction``; both are null where no model could be fitted."""
-        probability = self.weights.probability(ignore_unseen=True)
-        return rows.withColumn("probability", probability).withColumn("prediction", self.decision)
+        scored = rows.withColumn("probability", self.weights.probability(ignore_unseen=True))
+        return scored.withColumn("prediction", prediction(self.weights.spec.flags_from()))
 
     def holdout_metrics(self) -> DataFrame:
         """Each model's confusion counts, headline measures and curve areas on its test rows."""

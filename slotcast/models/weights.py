@@ -6,8 +6,9 @@ levels too, can be read by any tool, and scoring is a column expression that nee
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.numbers import or_zero
 from slotcast.models.encoding import MAX_LEVELS, constant, look_up_levels
+from slotcast.settings import MODEL_FEATURES, STANDARD_FEATURES, FeatureRules
 from slotcast.sources.schemas import SCHEMAS, conform
 from slotcast.sources.small import collect_small, small_table
 
@@ -26,6 +28,8 @@ WEIGHTED, RESAMPLED = "weighted", "resampled"
 WEIGHTED_THRESHOLD = 0.2
 RESAMPLED_THRESHOLD = 0.3
 
+_SPEC_METADATA = "model_spec"
+
 
 def tuned_threshold(weighted_name: str = WEIGHTED) -> Column:
     """The threshold for the row's ``modelname``. All but the weighted model count as resampled."""
@@ -58,22 +62,54 @@ class Weight(NamedTuple):
     coefficient: float
 
 
+@dataclass(frozen=True)
+class ModelSpec:
+    """What is needed besides the weights to use a model as it was trained.
+
+    Attributes:
+        features: The columns that it reads.
+        rules: How those columns are built.
+        threshold: The probability from which it flags, or ``None`` for the one its name implies.
+    """
+
+    features: tuple[str, ...] = MODEL_FEATURES
+    rules: FeatureRules = STANDARD_FEATURES
+    threshold: float | None = None
+
+    @classmethod
+    def from_json(cls, text: str) -> ModelSpec:
+        """Read what ``to_json`` wrote."""
+        stored = json.loads(text)
+        return cls(tuple(stored["features"]), FeatureRules(**stored["rules"]), stored["threshold"])
+
+    def to_json(self) -> str:
+        """These settings as text."""
+        return json.dumps(asdict(self))
+
+    def flags_from(self) -> Column:
+        """The threshold for the row's ``modelname``."""
+        return tuned_threshold() if self.threshold is None else F.lit(self.threshold)
+
+
 @dataclass(frozen=True)
 class ModelWeights:
-    """The weights of one or more named models over the same features."""
+    """The weights of one or more named models that share a specification."""
 
     weights: Sequence[Weight]
-    features: Sequence[str]
+    spec: ModelSpec
 
     @classmethod
-    def from_table(cls, table: DataFrame, features: Sequence[str]) -> ModelWeights:
-        """The models in a table of weights."""
-        rows = collect_small(conform(table, "model_weight"), MAX_LEVELS, "model weights")
-        return cls([Weight(*row) for row in rows], features)
+    def from_table(cls, table: DataFrame) -> ModelWeights:
+        """The models in a table of weights. One that records no specification gets the default."""
+        table = conform(table, "model_weight")
+        recorded = table.schema["coefficient"].metadata.get(_SPEC_METADATA)
+        weights = [Weight(*row) for row in collect_small(table, MAX_LEVELS, "model weights")]
+        return cls(weights, ModelSpec.from_json(recorded) if recorded else ModelSpec())
 
     def to_table(self, spark: SparkSession) -> DataFrame:
-        """One row per weight, in the form that ``from_table`` reads."""
-        return small_table(spark, self.weights, SCHEMAS["model_weight"]).coalesce(1)
+        """One row per weight. The specification is column metadata, so the two cannot part."""
+        table = small_table(spark, self.weights, SCHEMAS["model_weight"]).coalesce(1)
+        return table.withMetadata("coefficient", {_SPEC_METADATA: self.spec.to_json()})
 
     @property
     def names(self) -> list[str]:
@@ -99,17 +135,18 @@ class ModelWeights:
 
     def unknown_levels(self) -> Column:
         """The row's values that its model has no weight for, as ``<feature>_<value>``."""
-        terms = F.array(*(F.concat(F.lit(f"{name}_"), name) for name in self.features))
+        terms = F.array(*(F.concat(F.lit(f"{name}_"), name) for name in self.spec.features))
         unknown = F.zip_with(terms, self._coefficients(), lambda term, c: F.when(c.isNull(), term))
         return F.array_compact(unknown)
 
     def _coefficients(self) -> Column:
-        tables = {name: {feature: {} for feature in self.features} for name in self.names}
+        tables = {name: {feature: {} for feature in self.spec.features} for name in self.names}
         for name, feature, level, coefficient in self.weights:
-            if feature in self.features:
+            if feature in self.spec.features:
                 tables[name][feature][level] = coefficient
         listed = {name: [*table.values()] for name, table in tables.items()}
-        return look_up_levels(_of_own_model(listed, "array<map<string,double>>"), self.features)
+        own_tables = _of_own_model(listed, "array<map<string,double>>")
+        return look_up_levels(own_tables, self.spec.features)
 
 
 def _of_own_model(by_name: dict[str, object], kind: str) -> Column:

@@ -1,4 +1,7 @@
-"""Jobs that apply stored models. None of them refits one."""
+"""Jobs that apply stored models.
+
+None of them refits one, and each builds its input by the rules that the model was trained with.
+"""
 
 import logging
 
@@ -8,7 +11,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.outcomes import FILLED
 from slotcast.functions.predicates import in_cohort
 from slotcast.models.metrics import as_cases, confusion_counts, report_measures, summary_measures
-from slotcast.models.serving import EVERY_MODEL, SERVED_MODEL, Scorer, StoredModel
+from slotcast.models.serving import EVERY_MODEL, SERVED_MODEL, StoredModel, score, unscorable
 from slotcast.models.volume import (
     backtest_days,
     calibrate_at,
@@ -16,11 +19,11 @@ from slotcast.models.volume import (
     default_cutoff,
     forecast_errors,
 )
-from slotcast.models.weights import term_name
+from slotcast.models.weights import ModelWeights, term_name
 from slotcast.operators.features import featured_slots
 from slotcast.periods import DateLike, Period, TemporalSplit
 from slotcast.plans.features import noshow_dataset, noshow_extract_for_dates
-from slotcast.settings import CLINIC, RUN_DATE, ClinicRules
+from slotcast.settings import CLINIC, MODEL_SPECIALTY, RUN_DATE, ClinicRules
 from slotcast.sources.folders import output_folder
 from slotcast.sources.tables import save
 from slotcast.sources.warehouse import Source, Warehouse
@@ -51,11 +54,11 @@ def score_noshow_slots(
     Rows with a missing feature are left out. So are rows with a level that the model lacks, which
     are stored as ``set_aside``.
     """
-    scorer = model.load(spark, source)
+    weights = model.load(spark, source)
     if rows is None:
-        rows = noshow_dataset(spark, source, run_date=run_date, clinic=clinic, rules=model.rules)
-    folder = output_folder(spark, output, "score_noshow_slots")
-    return _score_or_set_aside(rows, scorer, folder)
+        rules = weights.spec.rules
+        rows = noshow_dataset(spark, source, run_date=run_date, clinic=clinic, rules=rules)
+    return _score_or_set_aside(rows, weights, output_folder(spark, output, "score_noshow_slots"))
 
 
 def score_upcoming_bookings(
@@ -64,6 +67,7 @@ def score_upcoming_bookings(
     *,
     run_date: DateLike = RUN_DATE,
     model: StoredModel = SERVED_MODEL,
+    specialty: str | None = MODEL_SPECIALTY,
     output: str | None = None,
     clinic: ClinicRules = CLINIC,
 ) -> DataFrame:
@@ -71,15 +75,19 @@ def score_upcoming_bookings(
 
     Bookings with a level that the model lacks are stored as ``set_aside``.
     """
-    scorer = model.load(spark, source)
-    warehouse, past = Warehouse(spark, source), Period.lookback(run_date)
-    upcoming = in_cohort(statuses=[FILLED]) & Period.since(run_date).covers()
+    weights, past = model.load(spark, source), Period.lookback(run_date)
     slots = featured_slots(
-        warehouse, Period(past.start), clinic, model.rules, upcoming, past, carry=["schedulingname"]
+        Warehouse(spark, source),
+        Period.since(past.start),
+        clinic,
+        weights.spec.rules,
+        keep=in_cohort(specialty, [FILLED]) & Period.since(run_date).covers(),
+        history_period=past,
+        carry=["schedulingname"],
     )
-    bookings = slots.select(*dict.fromkeys((*_BOOKING_COLUMNS, *model.features)))
+    bookings = slots.select(*dict.fromkeys((*_BOOKING_COLUMNS, *weights.spec.features)))
     folder = output_folder(spark, output, "score_upcoming_bookings")
-    scored = _score_or_set_aside(bookings, scorer, folder)
+    scored = _score_or_set_aside(bookings, weights, folder)
     # A provider-day holds at most one booking per start time.
     provider_day = Window.partitionBy("schedulingname", "appointmentdate")
     riskiest_first = provider_day.orderBy(F.round("probability", 9).desc(), "appointmentid")
@@ -98,11 +106,11 @@ def scored_month_confusion_report(
     clinic: ClinicRules = CLINIC,
 ) -> DataFrame:
     """Extract and score a date range, by default last month, and give the full confusion report."""
-    scorer = model.load(spark, source)
+    weights = model.load(spark, source)
     rows = noshow_extract_for_dates(
-        spark, source, start, end, run_date=run_date, clinic=clinic, rules=model.rules
+        spark, source, start, end, run_date=run_date, clinic=clinic, rules=weights.spec.rules
     )
-    cases = as_cases(scorer.score(rows), "slot_noshow")
+    cases = as_cases(score(rows, weights), "slot_noshow")
     return confusion_counts(cases).withColumns(report_measures())
 
 
@@ -116,14 +124,12 @@ def stored_model_holdout_metrics(
     clinic: ClinicRules = CLINIC,
 ) -> DataFrame:
     """Compare all stored models on the last six months. Also stores their ``coefficients``."""
-    scorer = model.load(spark, source)
+    weights = model.load(spark, source)
     folder = output_folder(spark, output, "stored_model_holdout_metrics")
-    save(scorer.weights.to_table(spark).withColumn("term", term_name()), f"{folder}/coefficients")
+    save(weights.to_table(spark).withColumn("term", term_name()), f"{folder}/coefficients")
 
-    holdout = in_cohort() & TemporalSplit.rolling(run_date).test.covers()
-    period = Period.lookback(run_date)
-    rows = featured_slots(Warehouse(spark, source), period, clinic, model.rules, holdout)
-    cases = as_cases(scorer.score(rows), "slot_noshow")
+    holdout = TemporalSplit.rolling(run_date).test
+    cases = _scored_cohort(Warehouse(spark, source), weights, holdout, run_date, clinic)
     return confusion_counts(cases, ["modelname", "threshold"]).withColumns(summary_measures())
 
 
@@ -142,11 +148,9 @@ def stored_model_volume_backtest(
     Only days with a no-show count. They are stored as ``daily_forecast``, and the mean errors from
     the cutoff on as ``forecast_error``.
     """
-    scorer = model.load(spark, source)
-    cutoff = cutoff or default_cutoff(run_date)
-    period, tested = Period.lookback(run_date), in_cohort() & backtest_days(run_date).covers()
-    rows = featured_slots(Warehouse(spark, source), period, clinic, model.rules, tested)
-    cases = as_cases(scorer.score(rows), "slot_noshow")
+    weights, cutoff = model.load(spark, source), cutoff or default_cutoff(run_date)
+    tested = backtest_days(run_date)
+    cases = _scored_cohort(Warehouse(spark, source), weights, tested, run_date, clinic)
     days = daily_counts(cases).where(F.col("total_noshows") > 0)
     folder = output_folder(spark, output, "stored_model_volume_backtest")
     forecast = save(calibrate_at(days, cutoff), f"{folder}/daily_forecast")
@@ -154,8 +158,20 @@ def stored_model_volume_backtest(
     return forecast
 
 
-def _score_or_set_aside(rows: DataFrame, scorer: Scorer, folder: str) -> DataFrame:
-    set_aside = save(scorer.unscorable(rows), f"{folder}/set_aside").count()
+def _scored_cohort(
+    warehouse: Warehouse,
+    weights: ModelWeights,
+    days: Period,
+    run_date: DateLike,
+    clinic: ClinicRules,
+) -> DataFrame:
+    cohort = in_cohort() & days.covers()
+    rows = featured_slots(warehouse, Period.lookback(run_date), clinic, weights.spec.rules, cohort)
+    return as_cases(score(rows, weights), "slot_noshow")
+
+
+def _score_or_set_aside(rows: DataFrame, weights: ModelWeights, folder: str) -> DataFrame:
+    set_aside = save(unscorable(rows, weights), f"{folder}/set_aside").count()
     if set_aside:
         _log.warning("%d rows have a level that the model lacks: %s/set_aside", set_aside, folder)
-    return scorer.score(rows).select(*rows.columns, "probability", "prediction")
+    return score(rows, weights).select(*rows.columns, "probability", "prediction")

@@ -4,6 +4,7 @@ Each stores its models as the table ``model_weight`` in its output folder, with
 and returns its training and test rows as scored by the stored models.
 """
 
+import math
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,9 +27,8 @@ from slotcast.models.weights import (
     RESAMPLED_THRESHOLD,
     WEIGHTED,
     WEIGHTED_THRESHOLD,
+    ModelSpec,
     ModelWeights,
-    likelier_class,
-    prediction,
     term_name,
 )
 from slotcast.operators.features import working_slots
@@ -39,12 +39,10 @@ from slotcast.sources.schemas import SCHEMAS
 from slotcast.sources.small import small_table
 from slotcast.sources.warehouse import Source, Warehouse
 
-UNFILLED_FEATURES = (
-    "month",
-    "dayofweek",
-    "appointmentstarttime_hour",
-    "specialty",
-    "departmentname",
+# It flags a slot that is more likely than not to go unfilled.
+UNFILLED_MODEL = ModelSpec(
+    features=("month", "dayofweek", "appointmentstarttime_hour", "specialty", "departmentname"),
+    threshold=math.nextafter(0.5, 1),
 )
 
 _SCORES = ("probability", "prediction")
@@ -70,7 +68,7 @@ def train_weighted_model(
     rows = materialize(rows).withColumn("modelname", F.lit(WEIGHTED))
     folder = output_folder(spark, output, "train_weighted_model")
     model = TrainedModels.fit_balanced(
-        rows, experiment.features, "slot_noshow", prediction(threshold), folder, solver
+        rows, "slot_noshow", experiment.model_spec(threshold), folder, solver
     )
     model.store_reports(
         training_rows=lambda: rows.where(in_training()).drop("modelname", "split"),
@@ -102,15 +100,15 @@ def train_resampled_model(
     training = rows.where(in_training())
     before = ClassCounts.of(training, label)
     after = rebalancing.result(before)
-    fitted = ModelWeights([], features)
+    weights = []
     if before.has_both:
         levels = Levels.learn(training, features)
         design = rebalanced_design(training, label, before, levels, rebalancing)
-        fitted = fit_design(design, [RESAMPLED], levels, solver)
+        weights = fit_design(design, [RESAMPLED], levels, solver)
 
-    patterns = split_patterns(rows, features, label)
+    fitted = ModelWeights(weights, experiment.model_spec(threshold))
     folder = output_folder(spark, output, "train_resampled_model")
-    model = TrainedModels.store(fitted, patterns, prediction(threshold), folder)
+    model = TrainedModels.store(fitted, split_patterns(rows, features, label), folder)
     counts = [(1, before.positives, after.positives), (0, before.negatives, after.negatives)]
     schema = f"{label} int, training_rows long, resampled_rows long"
     model.store_reports(
@@ -138,7 +136,7 @@ def train_prior_history_model(
     rows = materialize(rows).withColumn("modelname", F.lit(WEIGHTED))
     folder = output_folder(spark, output, "train_prior_history_model")
     model = TrainedModels.fit_balanced(
-        rows, experiment.features, "slot_noshow", prediction(threshold), folder, solver
+        rows, "slot_noshow", experiment.model_spec(threshold), folder, solver
     )
     model.store_reports(test_metrics=model.holdout_metrics)
     scored = model.score(rows)
@@ -161,7 +159,7 @@ def train_specialty_models(
     rows = materialize(rows.dropna(subset="specialty")).withColumn("modelname", F.col("specialty"))
     folder = output_folder(spark, output, "train_specialty_models")
     models = TrainedModels.fit_balanced(
-        rows, experiment.features, "slot_noshow", prediction(threshold), folder, solver
+        rows, "slot_noshow", experiment.model_spec(threshold), folder, solver
     )
     return models.score(rows).select("appointmentid", "specialty", "split", "slot_noshow", *_SCORES)
 
@@ -196,7 +194,7 @@ def rolling_retrain_backtest(
     )
     folder = output_folder(spark, output, "rolling_retrain_backtest")
     models = TrainedModels.fit_balanced(
-        rows, experiment.features, "slot_noshow", prediction(threshold), folder, solver
+        rows, "slot_noshow", experiment.model_spec(threshold), folder, solver
     )
     models.store_reports(test_metrics=models.holdout_metrics)
     scored = models.score(rows)
@@ -219,14 +217,12 @@ def train_unfilled_slot_model(
     slots = working_slots(Warehouse(spark, source), period, clinic).withColumns(
         {**calendar_parts(), "appointmentstarttime_hour": hour}
     )
-    rows = slots.where(is_complete(UNFILLED_FEATURES)).select(
-        "appointmentid", *UNFILLED_FEATURES, "slot_open", split.side().alias("split")
+    rows = slots.where(is_complete(UNFILLED_MODEL.features)).select(
+        "appointmentid", *UNFILLED_MODEL.features, "slot_open", split.side().alias("split")
     )
     rows = materialize(rows).withColumn("modelname", F.lit("unfilled"))
     folder = output_folder(spark, output, "train_unfilled_slot_model")
-    model = TrainedModels.fit_balanced(
-        rows, UNFILLED_FEATURES, "slot_open", likelier_class(), folder, solver
-    )
+    model = TrainedModels.fit_balanced(rows, "slot_open", UNFILLED_MODEL, folder, solver)
     return model.score(rows).select("appointmentid", "split", "slot_open", *_SCORES)
 
 
@@ -243,7 +239,7 @@ def model_coefficients(
     rows = experiment.rows(Warehouse(spark, source), run_date, clinic)
     training = rows.where(in_training()).withColumn("modelname", F.lit(WEIGHTED))
     patterns = split_patterns(training, experiment.features, "slot_noshow")
-    fitted = fit_balanced(patterns, experiment.features, solver).weights
+    fitted = fit_balanced(patterns, experiment.features, solver)
     weights = small_table(spark, fitted or [_UNFITTED_INTERCEPT], SCHEMAS["model_weight"])
     terms = count_terms(patterns, experiment.features)
     return terms.join(weights, ["modelname", *LEVEL_KEY], "full").select(

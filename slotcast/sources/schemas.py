@@ -1,6 +1,6 @@
 """The declared shape of every input table, and the check that enforces it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -128,10 +128,13 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     problems = list(filter(None, (_problem(field, found) for field in declared)))
     if problems:
         raise SchemaError(f"table {table} does not fit its schema: {'; '.join(problems)}")
-    spelling = {name.lower(): name for name in found.names}
-    return rows.select(
-        [rows[spelling[field.name]].cast(field.dataType).alias(field.name) for field in declared]
-    )
+    stored = {field.name.lower(): field for field in found}
+
+    def as_declared(field: StructField) -> Column:
+        own = stored[field.name]
+        return rows[own.name].cast(field.dataType).alias(field.name, metadata=own.metadata)
+
+    return rows.select(*map(as_declared, declared))
 
 
 def _problem(declared: StructField, found: StructType) -> str | None:

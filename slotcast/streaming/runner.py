@@ -1,8 +1,9 @@
 """Running a stream into stored tables exactly once, and dropping repeated deliveries."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +11,17 @@ from pyspark.sql import functions as F
 from slotcast.sources.folders import Scratch
 from slotcast.sources.warehouse import Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that never expires outgrows memory, so it goes to RocksDB, which then uploads only changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# A stream copies the session's settings as it starts, so streams start one at a time.
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -49,7 +59,7 @@ class Pace:
 
         trigger = {"processingTime": self.every} if self.every else {"availableNow": True}
         writer = stream.writeStream.outputMode("update").foreachBatch(store_batch)
-        with _state_on_disk(stream.sparkSession):
+        with _STARTING, _defaults(stream.sparkSession, _STATE_SETTINGS):
             query = writer.trigger(**trigger).start(checkpointLocation=f"{folder}/checkpoint")
         try:
             query.awaitTermination()
@@ -72,13 +82,13 @@ def first_deliveries(stream: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Use RocksDB unless a state store was chosen: state that never expires outgrows memory."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, for a while, those of the settings that the session does not make itself."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for name in unset:
+            spark.conf.unset(name)

@@ -8,7 +8,7 @@ from slotcast.functions.numbers import flag
 from slotcast.functions.outcomes import FILLED, NO_SHOW, has_status, outcome
 from slotcast.functions.predicates import in_segment
 from slotcast.models.score_log import is_valid_score, logged_prediction
-from slotcast.models.serving import SERVED_MODEL, StoredModel
+from slotcast.models.serving import SERVED_MODEL, StoredModel, score
 from slotcast.operators.changes import is_deletion
 from slotcast.operators.eligibility import with_patient, with_provider
 from slotcast.operators.features import derive_features, feature_charts
@@ -48,9 +48,9 @@ def stream_score_bookings(
 
     Patients' details and no-show counts are as they stood when the call began.
     """
-    warehouse, scorer = Warehouse(spark, source), model.load(spark, source)
-    is_noshow = outcome(reason_first=model.rules.reason_first) == NO_SHOW
-    noshows = warehouse["appointment"].where(is_noshow)
+    warehouse, weights = Warehouse(spark, source), model.load(spark, source)
+    rules = weights.spec.rules
+    noshows = warehouse["appointment"].where(outcome(reason_first=rules.reason_first) == NO_SHOW)
     charts = materialize(with_noshow_count(feature_charts(warehouse["patient"]), noshows))
     providers = warehouse["provider"]
 
@@ -61,7 +61,7 @@ def stream_score_bookings(
     def store(bookings: DataFrame, label: str) -> None:
         rows = with_provider(bookings, providers, "specialty")
         rows = with_patient(rows.where(in_segment(specialty=specialty)), charts, like=bookings)
-        scores.append(scorer.score(derive_features(rows, model.rules)).select(schema.names), label)
+        scores.append(score(derive_features(rows, rules), weights).select(schema.names), label)
 
     changes = pace.read(warehouse, "appointment_feed").where(has_status(FILLED) & ~is_deletion())
     pace.run(first_deliveries(changes.select(*_BOOKING_COLUMNS)), folder, store)

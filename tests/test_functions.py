@@ -5,14 +5,14 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from slotcast import ClinicRules, Period, TemporalSplit
+from slotcast import ClinicRules
 from slotcast.functions import bins, clock, dates, names
 from slotcast.functions.demographics import patient_codes
 from slotcast.functions.geo import geodesic_metres
 from slotcast.functions.numbers import uniform
 from slotcast.functions.outcomes import CANCELLED, CHARGED, FILLED, noshow_label, outcome
 from slotcast.functions.predicates import in_business_hours, is_own_site, is_physical_site
-from slotcast.periods import add_months, as_date
+from slotcast.periods import Period, TemporalSplit, add_months, as_date
 from slotcast.sources.small import small_table
 from tests.brute_force import travel
 from tests.support import frame, values

@@ -4,10 +4,9 @@ from datetime import date
 
 import pytest
 
-from slotcast import FeatureRules
+from slotcast import FeatureRules, StoredModel
 from slotcast.catalog import jobs
 from slotcast.cli import main
-from slotcast.models.serving import StoredModel
 from slotcast.plans import features, forecasting, outcomes, scoring, unfilled, utilisation
 from tests.support import assert_same_records, defined_records, records, values
 

@@ -9,16 +9,15 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from slotcast.models.experiment import Experiment
+from slotcast import Experiment, FeatureRules, Solver, StoredModel
 from slotcast.models.fitting import fit_balanced
-from slotcast.models.newton import Solver
-from slotcast.models.serving import StoredModel
+from slotcast.models.weights import ModelSpec, ModelWeights
 from slotcast.plans import preparation, scoring, training
 from slotcast.settings import MODEL_FEATURES
 from slotcast.sources.small import small_table
 from slotcast.sources.tables import load
 from tests import brute_force
-from tests.support import defined_records, records, values
+from tests.support import assert_same_records, defined_records, records, values
 
 DESIGN = "model int, positions array<int>, values array<double>, actual int, weight double"
 
@@ -120,7 +119,7 @@ def test_each_model_knows_only_its_own_levels_and_one_class_gives_no_model(spark
     counted = [("a", "F", 1, 30), ("a", "M", 0, 90), ("b", "F", 0, 5), ("b", "", 1, 5)]
     counted.append(("c", "F", 0, 9))
     patterns = small_table(spark, counted, "modelname string, sex string, actual int, cases long")
-    fitted = fit_balanced(patterns, ["sex"])
+    fitted = ModelWeights(fit_balanced(patterns, ["sex"]), ModelSpec(("sex",)))
     levels = {(weight.modelname, weight.featurelevel) for weight in fitted.weights}
     assert levels == {("a", "F"), ("a", "M"), ("a", "1"), ("b", "F"), ("b", ""), ("b", "1")}
     rows = small_table(spark, [("a", "F"), ("a", "U"), ("c", "F")], "modelname string, sex string")
@@ -186,9 +185,25 @@ def test_prior_history_model(at_scale, messy, tmp_path):
     assert_reports_test_rows(load(at_scale, tmp_path / "test_metrics").first(), found)
 
 
+def test_a_model_is_served_with_the_features_rules_and_threshold_it_was_trained_with(
+    spark, messy, tmp_path
+):
+    rules = FeatureRules("prior", reason_first=True, ends_of_day=True, unknown_ethnicity="None")
+    experiment = Experiment(("previous_noshow", "time_category", "ethnicity"), rules=rules)
+    trained = training.train_weighted_model(
+        spark, messy, output=tmp_path, threshold=0.5, experiment=experiment
+    ).drop("split")
+    model = StoredModel("weighted", tmp_path)
+    served = scoring.score_noshow_slots(spark, messy, model=model, output=tmp_path)
+    since_training = served.where("appointmentdate >= '2021-01-01'").select(trained.columns)
+    of_known_levels = trained.join(load(spark, tmp_path / "set_aside"), "appointmentid", "anti")
+    assert_same_records(records(since_training), records(of_known_levels))
+    assert set(values(since_training, "prediction")) == {0, 1}
+
+
 def test_unfilled_slot_model(at_scale, messy):
     found = records(training.train_unfilled_slot_model(at_scale, messy))
-    features = training.UNFILLED_FEATURES
+    features = training.UNFILLED_MODEL.features
     assert_optimal(found, since_2021(messy, features), features, "slot_open", threshold=0.5)
 
 
