@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
             formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         command.set_defaults(job=job)
-        command.add_argument("source", help="folder or catalog namespace of the input tables")
+        command.add_argument("source", nargs="+", help="folders or namespaces of the input tables")
         command.add_argument("--result", help="new folder to write the result to")
         command.add_argument("--format", default="parquet", help="its format (default: parquet)")
         _add_job_options(command, job)

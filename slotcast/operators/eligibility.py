@@ -59,29 +59,32 @@ def eligible_rows(
     charts = warehouse["patient"].select(
         "patientid", *patient_columns, (~is_valid_patient()).alias("_closed")
     )
-    rows = _with_dimensions(appointments, warehouse, clinic, type_join="left")
-    rows = with_patient(rows, charts, like=appointments)
-    return rows.where(~F.col("_closed").eqNullSafe(True)).drop("_closed")
+    valid = with_patient(appointments, charts).where(~F.col("_closed").eqNullSafe(True))
+    return _with_dimensions(valid.drop("_closed"), warehouse, clinic, "left", like=appointments)
 
 
-def bookable_rows(warehouse: Warehouse, clinic: ClinicRules, where: Column) -> DataFrame:
+def bookable_rows(
+    warehouse: Warehouse, clinic: ClinicRules, where: Column, **derived: Column
+) -> DataFrame:
     """Eligible appointments of a known type, with nothing about the patient but the stored id.
 
     Only the few invalid charts take part in the join, which keeps it small and the rows narrow.
+    ``derived`` columns are added before any join, so that their inputs are not shuffled.
     """
     warehouse.check(*SCHEDULING_TABLES)
-    appointments = warehouse["appointment"].where(where)
+    appointments = warehouse["appointment"].where(where).withColumns(derived)
     invalid = warehouse["patient"].where(~is_valid_patient()).select("patientid")
-    rows = _with_dimensions(appointments, warehouse, clinic, type_join="inner")
-    return lookup(rows, invalid, ["patientid"], "left_anti", like=appointments)
+    valid = lookup(appointments, invalid, ["patientid"], "left_anti")
+    return _with_dimensions(valid, warehouse, clinic, "inner", like=appointments)
 
 
 def _with_dimensions(
-    appointments: DataFrame, warehouse: Warehouse, clinic: ClinicRules, type_join: str
+    rows: DataFrame, warehouse: Warehouse, clinic: ClinicRules, type_join: str, like: DataFrame
 ) -> DataFrame:
+    """Providers may need a shuffle, so they join before sites and types widen the rows."""
+    people = real_calendars(warehouse["provider"])
     sites = own_sites(warehouse["department"], clinic)
     types = warehouse["appointmenttype"].withColumn("type_known", F.lit(1))
-    people = real_calendars(warehouse["provider"])
-    rows = lookup(appointments, sites, ["departmentid"], "inner")
-    rows = lookup(rows, types, ["appointmenttypeid"], type_join, like=appointments)
-    return lookup(rows, people, ["schedulingproviderid"], "inner", like=appointments)
+    rows = lookup(rows, people, ["schedulingproviderid"], "inner", like=like)
+    rows = lookup(rows, sites, ["departmentid"], "inner", like=like)
+    return lookup(rows, types, ["appointmenttypeid"], type_join, like=like)

@@ -1,4 +1,4 @@
-"""From appointment rows to one row of features per slot."""
+"""The features of a slot: its time, its patient and that patient's no-show history."""
 
 from collections.abc import Sequence
 
@@ -10,18 +10,15 @@ from slotcast.functions.clock import hour_of_day, military_time, time_category
 from slotcast.functions.dates import age_years, calendar_parts, lead_days
 from slotcast.functions.demographics import DEMOGRAPHIC_COLUMNS, patient_codes
 from slotcast.functions.numbers import or_zero
-from slotcast.functions.outcomes import NO_SHOW, noshow_label, outcome, unfilled_label
-from slotcast.functions.predicates import in_working_time, is_physical_site, is_unfrozen
-from slotcast.operators.eligibility import bookable_rows, with_patient
+from slotcast.functions.outcomes import NO_SHOW
+from slotcast.operators.eligibility import with_patient
 from slotcast.operators.history import with_dated_history, with_noshow_count
-from slotcast.operators.slots import HISTORY_COLUMNS, resolve_slots
+from slotcast.operators.working import working_slots
 from slotcast.periods import Period
 from slotcast.settings import STANDARD_FEATURES, ClinicRules, FeatureRules
 from slotcast.sources.folders import materialize
 from slotcast.sources.warehouse import Warehouse
 
-SITE_COLUMNS = ("departmentname", "department_longitude", "department_latitude")
-
 _FEATURE_INPUTS = (
     "appointmentid",
     "appointmentdate",
@@ -35,26 +32,6 @@ _FEATURE_INPUTS = (
 )
 
 
-def working_slots(
-    warehouse: Warehouse, period: Period, clinic: ClinicRules, reason_first: bool = False
-) -> DataFrame:
-    """The winning row of each slot in working time at a physical site, with outcome and labels.
-
-    Rows are filtered first, so a frozen row or an inactive patient's row never wins its slot.
-    """
-    rows = bookable_rows(warehouse, clinic, in_working_time(period) & is_unfrozen())
-    narrow = rows.where(is_physical_site(F.col("departmentname"), clinic)).select(
-        *HISTORY_COLUMNS,
-        "patientid",
-        "specialty",
-        *SITE_COLUMNS,
-        outcome(reason_first=reason_first).alias("appointment_status_cat"),
-    )
-    is_noshow = noshow_label(F.col("appointment_status_cat"))
-    labels = {"slot_noshow": is_noshow, "slot_open": unfilled_label()}
-    return resolve_slots(narrow).withColumns(labels)
-
-
 def time_features() -> dict[str, Column]:
     """Clock, calendar, age and lead-time features of a row that has the patient's ``dob``."""
     start, age, lead = F.col("appointmentstarttime"), age_years(), lead_days()

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from slotcast.functions.outcomes import FINISHED_STATUSES
 from slotcast.functions.predicates import in_cohort
 from slotcast.operators.distance import with_travel_distance
-from slotcast.operators.features import SITE_COLUMNS, featured_slots
+from slotcast.operators.features import featured_slots
+from slotcast.operators.working import SITE_COLUMNS, storable_working_slots
 from slotcast.periods import DateLike, Period, year_start
 from slotcast.settings import (
     CLINIC,
@@ -82,6 +83,25 @@ DATASET_COLUMNS = (
 )
 
 
+def store_working_slots(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    run_date: DateLike = RUN_DATE,
+    clinic: ClinicRules = CLINIC,
+    reason_first: bool = False,
+) -> DataFrame:
+    """Resolve the past and future working slots once, and store them as ``working_slot``.
+
+    A feature, rate or model job whose source is ``[output, source]`` then starts from this table
+    and does not read the appointments. Store it again whenever they have changed.
+    """
+    since = year_start(run_date, LOOKBACK_YEARS)
+    slots = storable_working_slots(Warehouse(spark, source), since, clinic, reason_first)
+    return save(slots, f"{output_folder(spark, output, 'store_working_slots')}/working_slot")
+
+
 def slot_features(
     spark: SparkSession,
     source: Source,

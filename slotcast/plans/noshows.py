@@ -10,7 +10,7 @@ from slotcast.functions.outcomes import CANCELLED, has_noshow_reason, has_status
 from slotcast.functions.predicates import in_cohort
 from slotcast.operators.distance import with_travel_distance
 from slotcast.operators.eligibility import with_provider
-from slotcast.operators.features import SITE_COLUMNS, featured_slots, working_slots
+from slotcast.operators.features import featured_slots
 from slotcast.operators.history import labelled_bookings
 from slotcast.operators.joins import lookup
 from slotcast.operators.rates import (
@@ -20,6 +20,7 @@ from slotcast.operators.rates import (
     stack_segments,
 )
 from slotcast.operators.smoothing import smooth_trend
+from slotcast.operators.working import SITE_COLUMNS, working_slots
 from slotcast.periods import DateLike, Period
 from slotcast.settings import CLINIC, RUN_DATE, STANDARD_FEATURES, ClinicRules, FeatureRules
 from slotcast.sources.warehouse import Source, Warehouse

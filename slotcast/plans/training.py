@@ -31,7 +31,7 @@ from slotcast.models.weights import (
     ModelWeights,
     term_name,
 )
-from slotcast.operators.features import working_slots
+from slotcast.operators.working import working_slots
 from slotcast.periods import DateLike, Period, TemporalSplit, in_training
 from slotcast.settings import CLINIC, RUN_DATE, ClinicRules
 from slotcast.sources.folders import materialize, output_folder

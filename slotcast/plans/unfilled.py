@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.clock import military_time
 from slotcast.functions.dates import month_start
-from slotcast.operators.features import working_slots
 from slotcast.operators.rates import UNFILLED_RATE, number_segments, stack_segments
 from slotcast.operators.smoothing import smooth_trend
+from slotcast.operators.working import working_slots
 from slotcast.periods import DateLike, Period
 from slotcast.settings import CLINIC, RUN_DATE, ClinicRules
 from slotcast.sources.warehouse import Source, Warehouse

@@ -99,6 +99,22 @@ SCHEMAS = {
     "model_weight": _columns(
         modelname=_TEXT, feature=_TEXT, featurelevel=_TEXT, coefficient=_DOUBLE
     ),
+    "working_slot": _columns(
+        appointmentid=_ID,
+        appointmentdate=_DATE,
+        schedulingname=_TEXT,
+        appointmentstarttime=_TEXT,
+        appointmentcreateddatetime=_MOMENT,
+        appointmentstatus=_TEXT,
+        appointment_status_cat=_TEXT,
+        slot_noshow=_INT,
+        slot_open=_INT,
+        patientid=_ID,
+        specialty=_TEXT,
+        departmentname=_TEXT,
+        department_longitude=_DOUBLE,
+        department_latitude=_DOUBLE,
+    ),
 }
 
 SCHEDULING_TABLES = ("appointment", "appointmenttype", "department", "provider", "patient")

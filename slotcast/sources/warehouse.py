@@ -14,7 +14,8 @@ from slotcast.sources.folders import Location
 from slotcast.sources.schemas import SCHEMAS, conform
 from slotcast.sources.tables import StoredTable
 
-Source = str | PathLike | Mapping[str, str | PathLike | DataFrame]
+OneSource = str | PathLike | Mapping[str, str | PathLike | DataFrame]
+Source = OneSource | list[OneSource]
 
 _STATEMENT_END = re.compile(r";\s*(--[^\n'\"]*\s*)?\Z")
 
@@ -26,14 +27,15 @@ class Warehouse:
 
     * a folder that holds ``<table>.parquet`` or ``<table>``, as Parquet or as a stored table;
     * a catalog namespace such as ``clinic`` or ``lake.clinic``, or ``""`` for the current one;
-    * a mapping from table to its own path, qualified name, bare name or DataFrame.
+    * a mapping from table to its own path, qualified name, bare name or DataFrame;
+    * a list of the above, searched in order.
 
     Text is a path if it contains a slash, so write a relative folder as ``./extract``.
     """
 
     def __init__(self, spark: SparkSession, source: Source) -> None:
         self.spark = spark
-        self._source = source
+        self._sources = source if isinstance(source, list) else [source]
         self._tables: dict[str, DataFrame] = {}
 
     def __getitem__(self, table: str) -> DataFrame:
@@ -42,11 +44,7 @@ class Warehouse:
         return self._tables[table]
 
     def __contains__(self, table: str) -> bool:
-        try:
-            place = self._locate(table)
-        except FileNotFoundError:
-            return False
-        return not isinstance(place, str) or self.spark.catalog.tableExists(place)
+        return any(self._find(source, table) is not None for source in self._sources)
 
     def check(self, *tables: str) -> None:
         """Open and check tables now, side by side, so that a fault shows before any work starts."""
@@ -84,19 +82,20 @@ class Warehouse:
         return conform(reader.schema(found).parquet(_stream_path(place)), table)
 
     def _locate(self, table: str) -> DataFrame | Location | str:
-        source = self._source
+        for source in self._sources:
+            if (place := self._find(source, table)) is not None:
+                return place
+        raise FileNotFoundError(f"there is no table {table} in {self._sources}")
+
+    def _find(self, source: OneSource, table: str) -> DataFrame | Location | str | None:
         if isinstance(source, Mapping):
-            if table not in source:
-                raise FileNotFoundError(f"the source names no table {table}")
-            place = source[table]
+            place = source.get(table)
             return Location(self.spark, str(place)) if _is_path(place) else place
         if not _is_path(source):
-            return f"{source}.{table}" if source else table
-        for name in (f"{table}.parquet", table):
-            place = Location(self.spark, f"{source}/{name}")
-            if place.exists():
-                return place
-        raise FileNotFoundError(f"{source} holds no table {table}")
+            name = f"{source}.{table}" if source else table
+            return name if self.spark.catalog.tableExists(name) else None
+        places = (Location(self.spark, f"{source}/{table}{ending}") for ending in (".parquet", ""))
+        return next(filter(Location.exists, places), None)
 
     def _read(self, place: DataFrame | Location | str) -> DataFrame:
         if isinstance(place, DataFrame):

@@ -72,7 +72,7 @@ class _Dice(random.Random):
 
 
 def messy_warehouse(seed=1):
-    """Records for every declared table."""
+    """Records for every input table."""
     dice = _Dice(seed)
     appointments = [_appointment(dice, number) for number in range(1, APPOINTMENTS + 1)]
     for copy in dice.sample(appointments, 60):

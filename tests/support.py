@@ -13,6 +13,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from slotcast.definitions import sql_definition
 from slotcast.sources.schemas import SCHEMAS
 
+INPUT_TABLES = [name for name in SCHEMAS if name != "working_slot"]
+
 
 def arrow_table(name, records):
     """Records as a declared table. Columns that a record leaves out are null."""
@@ -24,15 +26,16 @@ def frame(spark, name, records):
 
 
 def add_file(folder, name, records):
-    """Add one Parquet file to a table's folder."""
+    """Add one Parquet file to a table's folder. A running stream never sees it half written."""
     table = Path(folder) / name
     table.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, records), table / f"{len(list(table.iterdir()))}.parquet")
+    pq.write_table(arrow_table(name, records), table / "_draft")
+    (table / "_draft").rename(table / f"{len(list(table.iterdir()))}.parquet")
 
 
 def write_tables(folder, tables):
-    """Write every declared table, empty unless it is given, and return the folder."""
-    for name in SCHEMAS:
+    """Write every input table, empty unless it is given, and return the folder."""
+    for name in INPUT_TABLES:
         add_file(folder, name, tables.get(name, []))
     return str(folder)
 
@@ -49,7 +52,7 @@ def values(rows, column):
 def duck_records(folder, sql):
     """The result of SQL over a folder's tables, on DuckDB."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in INPUT_TABLES:
             single = Path(folder) / f"{name}.parquet"
             files = single if single.is_file() else Path(folder) / name / "*.parquet"
             connection.read_parquet(str(files)).create_view(name)

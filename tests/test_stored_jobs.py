@@ -5,9 +5,10 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from slotcast import StoredTable, Warehouse
+from slotcast import ClinicRules, StoredTable, Warehouse
+from slotcast.catalog import jobs
 from slotcast.definitions import sql_definition
-from slotcast.plans import loading, quality, scoring, slots, updates
+from slotcast.plans import features, loading, quality, scoring, slots, updates
 from slotcast.sources.folders import Location
 from slotcast.sources.schemas import WAREHOUSE_TABLES, SchemaError
 from slotcast.sources.tables import load
@@ -141,3 +142,27 @@ def test_an_analysts_result_can_be_the_input_of_a_job(spark, messy, tables, tmp_
     found = slots.resolved_slots(spark, {**tables, "appointment": tmp_path / "result"})
     expected = f"{sql_definition('resolved_slots')} WHERE appointmentdate = DATE '2022-06-30'"
     assert_same_records(records(found), duck_records(messy, expected))
+
+
+@pytest.fixture(scope="module")
+def stored_slots(spark, messy, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("slots")
+    features.store_working_slots(spark, messy, output=folder)
+    return folder
+
+
+@pytest.mark.parametrize(
+    "job", ["slot_features", "unfilled_rate_by_segment", "score_upcoming_bookings"]
+)
+def test_stored_working_slots_stand_in_for_the_appointments(spark, messy, stored_slots, job):
+    without_appointments = {name: f"{messy}/{name}" for name in ("patient", "model_weight")}
+    found = jobs()[job](spark, [stored_slots, without_appointments])
+    assert_same_records(records(found), defined_records(messy, job))
+
+
+@pytest.mark.parametrize(
+    "options", [{"run_date": "2021-07-01"}, {"clinic": ClinicRules(virtual_sites=())}]
+)
+def test_stored_working_slots_that_do_not_fit_are_passed_over(spark, messy, stored_slots, options):
+    found = features.slot_features(spark, [stored_slots, messy], **options)
+    assert_same_records(records(found), records(features.slot_features(spark, messy, **options)))

@@ -1,6 +1,8 @@
 """Streams reach the batch result however their input arrives and wherever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -98,3 +100,22 @@ def test_late_shuffled_files_and_a_stop_after_every_write(job, interrupted, mess
     assert bool(before_any_file) == (job == "stream_daily_outcome_counts")
     assert stops >= DELIVERIES - 1
     assert_same_records(final, defined_records(messy, job))
+
+
+def test_a_stream_can_keep_running_until_it_is_stopped(spark, messy, tmp_path):
+    job, session = "stream_patient_noshow_counts", spark.newSession()
+    arrivals = Arrivals(tmp_path, STREAMED_TABLES[job])
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(jobs()[job], session, tmp_path, pace=Pace(every="100 milliseconds"))
+        while not (session.streams.active or running.done()):
+            time.sleep(0.1)
+        (query,) = session.streams.active
+        try:
+            for _ in range(DELIVERIES):
+                arrivals.deliver()
+                # The first call may answer a look for files that began before the delivery.
+                query.processAllAvailable()
+                query.processAllAvailable()
+        finally:
+            query.stop()
+        assert_same_records(records(running.result()), defined_records(messy, job))
