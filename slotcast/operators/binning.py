@@ -5,6 +5,8 @@ the highest chi-square. This follows the conditional inference trees of Hothorn,
 Zeileis (2006).
 """
 
+from __future__ import annotations
+
 import math
 from collections.abc import Sequence
 from fractions import Fraction
@@ -33,7 +35,7 @@ class _Bin(NamedTuple):
     anchor: float
     min_rows: int
 
-    def split(self, cut: Row) -> tuple["_Bin", "_Bin"]:
+    def split(self, cut: Row) -> tuple[_Bin, _Bin]:
         """The bins up to and beyond a cut."""
         left = self._replace(bin_rows=cut.rows, bin_events=cut.events, anchor=cut.value)
         right = left._replace(

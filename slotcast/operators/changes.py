@@ -20,10 +20,3 @@ def last_changes(changes: DataFrame) -> DataFrame:
     """Each appointment's last change. A row that no change has touched counts as the oldest."""
     latest_first = [F.desc_nulls_last("changeddatetime"), F.desc_nulls_last("changeid")]
     return top_rows(changes, ["appointmentid"], latest_first, 1, "_rank").drop("_rank")
-
-
-def apply_changes(appointments: DataFrame, changes: DataFrame) -> DataFrame:
-    """The appointments as they stand once each one's last change has replaced or removed it."""
-    last = last_changes(changes)
-    untouched = appointments.join(last.select("appointmentid"), "appointmentid", "left_anti")
-    return untouched.unionByName(last.where(~is_deletion()).select(appointments.columns))

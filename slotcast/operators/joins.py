@@ -50,7 +50,9 @@ def lookup(
         return _join(rows, table, keys, how, nulls_match)
 
     total_lanes = max(_LANES_PER_TASK * shuffle_partitions(rows.sparkSession), _MIN_LANES)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(_BUCKETS_PER_LANE * total_lanes))
+    # Equal keys hash alike only if they are of the same type.
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    bucket = F.pmod(digest, F.lit(_BUCKETS_PER_LANE * total_lanes))
     crowded = _crowded_buckets(counted, bucket, total_lanes)
     if not crowded:
         return _join(rows, table, keys, how, nulls_match)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from slotcast.functions.numbers import or_zero
+from slotcast.functions.numbers import or_zero, uniform
 from slotcast.session import shuffle_partitions
 from slotcast.sources.folders import materialize
 
@@ -24,7 +24,7 @@ def top_rows(
     """The first ``n`` rows of each group, numbered from 1 in the column ``rank``.
 
     Spark applies a limit of this form inside every task before it shuffles, so even the largest
-    group sends on only ``n`` rows per task.
+    group sends on only ``n`` rows per task. By default it does so for ``n`` up to 1,000.
     """
     window = Window.partitionBy(*group).orderBy(*order)
     return rows.withColumn(rank, F.row_number().over(window)).where(F.col(rank) <= n)
@@ -47,10 +47,11 @@ def running_sums(
 
 
 def number_rows(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``position``, from 1 without gaps, in an arbitrary order fixed by the unique key."""
-    block = F.pmod(F.hash(key), F.lit(shuffle_partitions(rows.sparkSession)))
+    """Add ``position``, from 1 without gaps, in a shuffled order that only the unique key fixes."""
+    draw = uniform(key, 0, "position")
+    block = F.floor(draw * shuffle_partitions(rows.sparkSession)).cast("int")
     counted = rows.withColumns({_BLOCK: block, _ROWS: F.lit(1)})
-    numbered = _sum_through_blocks(counted, [], [key], [_ROWS])
+    numbered = _sum_through_blocks(counted, [], [draw, key], [_ROWS])
     return numbered.select(*rows.columns, F.col(f"cum_{_ROWS}").alias("position"))
 
 

@@ -90,7 +90,7 @@ def slot_outcome_report(
     warehouse = Warehouse(spark, source)
     period = Period(year_start(run_date, REPORT_YEARS), as_date(run_date))
     rows = resolve_keeping_completed(_report_rows(warehouse, clinic, period.covers()))
-    return _describe(rows, warehouse).select(*REPORT_COLUMNS)
+    return _describe(rows, warehouse, period).select(*REPORT_COLUMNS)
 
 
 def completed_visits_for_month(
@@ -114,7 +114,7 @@ def completed_visits_for_month(
     rows = _report_rows(warehouse, clinic, wanted).where(in_segment(schedulingname=provider))
     if not status_prefix.startswith(COMPLETED_PREFIX):
         rows = resolve_keeping_completed(rows)
-    return _describe(rows, warehouse).select(*VISIT_COLUMNS)
+    return _describe(rows, warehouse, period).select(*VISIT_COLUMNS)
 
 
 def _report_rows(warehouse: Warehouse, clinic: ClinicRules, where: Column) -> DataFrame:
@@ -122,12 +122,13 @@ def _report_rows(warehouse: Warehouse, clinic: ClinicRules, where: Column) -> Da
     return eligible_rows(warehouse, clinic, where, ("enterpriseid", "dob", "sex", "zip"))
 
 
-def _describe(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+def _describe(rows: DataFrame, warehouse: Warehouse, period: Period) -> DataFrame:
     """Add the report's derived columns, and repeat each row for its claim's visit codes."""
     codes = codes_per_claim(warehouse["claim_transaction"], visit_codes(warehouse["procedurecode"]))
     start = F.col("appointmentstarttime")
     hour = hour_of_day(start)
-    return lookup(rows, codes, ["claimid"], like=warehouse["appointment"]).withColumns(
+    in_period = warehouse["appointment"].where(period.covers())
+    return lookup(rows, codes, ["claimid"], like=in_period).withColumns(
         {
             "departmentname": F.coalesce("departmentname", "raw_departmentname"),
             "age": age_years(),

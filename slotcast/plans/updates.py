@@ -7,7 +7,7 @@ the feed, and may be given the same changes again.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.operators.changes import apply_changes, is_deletion, last_changes
+from slotcast.operators.changes import is_deletion, last_changes
 from slotcast.operators.joins import lookup
 from slotcast.operators.slots import SLOT, in_slots, resolve_slots
 from slotcast.sources.folders import materialize, output_folder
@@ -54,8 +54,11 @@ def refresh_resolved_slots(
     replaced = appointments.join(changed_ids, "appointmentid", "left_semi")
     every_version = replaced.unionByName(feed.select(appointments.columns))
     touched = materialize(in_slots(every_version, providers).select(*SLOT).distinct())
-    current = in_slots(apply_changes(appointments, feed), providers)
-    winners = _winners(lookup(current, touched, SLOT, "left_semi"))
+
+    old_rows = lookup(in_slots(appointments, providers), touched, SLOT, "left_semi")
+    staying = old_rows.join(changed_ids, "appointmentid", "left_anti")
+    arriving = in_slots(last_changes(feed).where(~is_deletion()), providers)
+    winners = _winners(staying.unionByName(arriving.select(staying.columns)))
     refreshed = materialize(touched.join(winners, list(SLOT), "left"))
     table.upsert(refreshed, remove=F.isnull("appointmentid"))
     return _differences(table.read(version=1), refreshed)

@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from functools import partial
 from os import PathLike
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from slotcast.session import run_together
@@ -17,6 +18,7 @@ from slotcast.sources.tables import StoredTable
 OneSource = str | PathLike | Mapping[str, str | PathLike | DataFrame]
 Source = OneSource | list[OneSource]
 
+_NO_FILES_YET = "UNABLE_TO_INFER_SCHEMA"
 _STATEMENT_END = re.compile(r";\s*(--[^\n'\"]*\s*)?\Z")
 
 
@@ -75,10 +77,13 @@ class Warehouse:
             return conform(reader.table(place), table)
         if StoredTable(self.spark, place.path).exists():
             raise ValueError(f"{place.path} is a stored table; stream the files that feed it")
-        if not place.is_file() and not place.names("[^_.]*"):
-            return reader.schema(SCHEMAS[table]).parquet(place.path)
         # The files' own columns are checked: imposing the schema would read missing ones as null.
-        found = self.spark.read.parquet(place.path).schema
+        try:
+            found = self.spark.read.parquet(place.path).schema
+        except AnalysisException as error:
+            if error.getCondition() != _NO_FILES_YET:
+                raise
+            found = SCHEMAS[table]
         return conform(reader.schema(found).parquet(_stream_path(place)), table)
 
     def _locate(self, table: str) -> DataFrame | Location | str:

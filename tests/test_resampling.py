@@ -109,12 +109,12 @@ def test_synthetic_rows_lie_between_a_noshow_and_a_near_neighbour(spark, sample,
 
 
 def test_synthetic_rows_depend_on_the_seed_but_not_on_the_partitioning(spark):
-    rows = lettered(spark, random_patterns(20))
-    levels = Levels.learn(rows, list(LETTERS))
-
     def samples(partitions, seed):
-        spread = rows.repartition(partitions)
-        return records(oversample(spread, ClassCounts(20, 200), levels, Rebalancing(seed=seed)))
+        session = spark.newSession()
+        session.conf.set("spark.sql.shuffle.partitions", partitions)
+        rows = lettered(session, random_patterns(20)).repartition(partitions)
+        levels = Levels.learn(rows, list(LETTERS))
+        return records(oversample(rows, ClassCounts(20, 200), levels, Rebalancing(seed=seed)))
 
     first = samples(1, seed=1)
     assert_same_records(samples(5, seed=1), first)

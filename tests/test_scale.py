@@ -48,6 +48,11 @@ def test_lookup_spreads_a_crowded_key(crowded, table):
     assert largest_task_share(lookup(crowded, table, ["key"])) < 0.25
 
 
+def test_lookup_finds_a_crowded_key_stored_as_another_type(crowded, table):
+    narrower = table.withColumn("key", F.col("key").cast("int"))
+    assert lookup(crowded, narrower, ["key"], "inner").count() == crowded.join(table, "key").count()
+
+
 def test_lookup_refuses_joins_that_would_repeat_the_tables_rows(crowded, table):
     with pytest.raises(ValueError, match="full"):
         lookup(crowded, table, ["key"], "full")
