@@ -72,10 +72,12 @@ class TrainedModels:
         )
 
     def store_reports(self, **reports: Callable[[], DataFrame]) -> None:
-        """Compute reports side by side and store each under its name, next to the models."""
+        """Compute short reports side by side; store each by name next to the models, and log it."""
 
         def store(name: str) -> None:
-            save(reports[name](), f"{self.folder}/{name}")
+            stored = save(reports[name](), f"{self.folder}/{name}")
+            if _log.isEnabledFor(logging.INFO):
+                _log.info("%s: %s", name, [row.asDict() for row in stored.collect()])
 
         run_together(self.patterns.sparkSession, (partial(store, name) for name in reports))
 

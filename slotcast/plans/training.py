@@ -37,6 +37,7 @@ from slotcast.settings import CLINIC, RUN_DATE, ClinicRules
 from slotcast.sources.folders import materialize, output_folder
 from slotcast.sources.schemas import SCHEMAS
 from slotcast.sources.small import small_table
+from slotcast.sources.tables import save
 from slotcast.sources.warehouse import Source, Warehouse
 
 # It flags a slot that is more likely than not to go unfilled.
@@ -70,11 +71,8 @@ def train_weighted_model(
     model = TrainedModels.fit_balanced(
         rows, "slot_noshow", experiment.model_spec(threshold), folder, solver
     )
-    model.store_reports(
-        training_rows=lambda: rows.where(in_training()).drop("modelname", "split"),
-        test_metrics=model.holdout_metrics,
-        best_threshold=model.best_threshold,
-    )
+    save(rows.where(in_training()).drop("modelname", "split"), f"{folder}/training_rows")
+    model.store_reports(test_metrics=model.holdout_metrics, best_threshold=model.best_threshold)
     return model.score(rows).select("appointmentid", "split", "slot_noshow", *_SCORES)
 
 

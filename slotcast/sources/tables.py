@@ -18,7 +18,7 @@ from pyspark.sql.types import StructType
 from slotcast.sources.folders import Location, unique_name
 from slotcast.sources.small import small_table
 
-# A table that gathers more folders than this through small writes is compacted.
+# A table that has gathered this many folders through small writes is compacted before the next.
 MAX_FOLDERS = 64
 
 _PARTITION, _COMMIT, _REMOVED = "part", "_commit", "_removed"
@@ -82,10 +82,29 @@ class StoredTable:
         kept = [folder for folder in self._current.folders if not folder.endswith(f"/{name}")]
         self._publish(rows.schema, kept + self._write(rows, F.lit(value)), None)
 
-    def append(self, rows: DataFrame, label: str | None = None) -> None:
-        """Add rows to those already stored."""
+    def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add rows to those already stored, and return the added ones as stored."""
         if not self.holds(label):
             self._extend(rows.schema, rows, label)
+        return self._scan(rows.schema, self._current.folders[-1:])
+
+    def append_new(
+        self, rows: DataFrame, key: Sequence[str], label: str | None = None
+    ) -> DataFrame:
+        """Add, once each, the rows whose key is not stored yet, and return those.
+
+        Rows with the same key are taken to be copies. The more closely the key's first column
+        follows the order of arrival, the less of the table is read.
+        """
+        new = rows.distinct()
+        if self.exists():
+            new = _filter_by_keys(new, self.matching(rows.select(*key)).select(*key), "left_anti")
+        return self.append(new, label)
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of ``keys`` in all of its columns."""
+        nearby = self._rows(self._current, within_range_of(keys, keys.columns[0]))
+        return _filter_by_keys(nearby, keys, "left_semi")
 
     def _rows(self, version: _Version, key_filter: Column | None = None) -> DataFrame:
         def wanted(rows: DataFrame) -> DataFrame:
@@ -119,9 +138,9 @@ class StoredTable:
         return [f"{folder}/{name}" for name in target.names(f"{_PARTITION}=*")]
 
     def _extend(self, schema: StructType, rows: DataFrame, label: str | None) -> None:
-        self._publish(schema, self._current.folders + self._write(rows), label)
-        if len(self._current.folders) > MAX_FOLDERS:
+        if len(self._current.folders) >= MAX_FOLDERS:
             self._compact()
+        self._publish(schema, self._current.folders + self._write(rows), label)
 
     def _compact(self) -> None:
         """Merge the table's folders. The first is left alone while it is larger than the rest."""
@@ -182,11 +201,6 @@ class KeyedTable(StoredTable):
             rows = rows.unionByName(self.matching(rows.select(self.key)))
         self.upsert(combine(rows), label, remove)
 
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of ``keys`` in all of its columns."""
-        nearby = self._rows(self._current, within_range_of(keys, keys.columns[0]))
-        return _filter_by_keys(nearby, keys, "left_semi")
-
 
 def save(rows: DataFrame, path: str) -> DataFrame:
     """Store rows as the table at a path, replacing what it held, and return them as stored."""
@@ -202,7 +216,9 @@ def load(spark: SparkSession, path: str) -> DataFrame:
 
 def within_range_of(rows: DataFrame, column: str) -> Column:
     """A filter on the span of values in these rows, with which a scan can skip whole files."""
-    low, high = rows.agg(F.min(column), F.max(column)).first()
+    # The ends travel as text: as Python values, local timestamps would come back shifted.
+    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
+    low, high = (F.lit(end).cast(rows.schema[column].dataType) for end in ends)
     return F.col(column).between(low, high) | F.isnull(column)
 
 

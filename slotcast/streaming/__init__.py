@@ -2,4 +2,8 @@
 
 A call processes everything that has arrived since the last call on the same output folder, then
 returns the table. No job sets a watermark: a record counts however late it comes.
+
+Nothing can be forgotten for that reason. Spark's state store holds what is kept per patient or per
+changed appointment. What is kept per record, such as which ones were already delivered, grows
+without limit and lives in stored tables.
 """

@@ -9,7 +9,7 @@ from slotcast.operators.joins import lookup
 from slotcast.sources.folders import output_folder
 from slotcast.sources.tables import StoredTable, within_range_of
 from slotcast.sources.warehouse import Source, Warehouse
-from slotcast.streaming.runner import CATCH_UP, Pace, first_deliveries
+from slotcast.streaming.runner import CATCH_UP, Pace
 
 _VISIT = ("claimid", "appointmentid", "appointmentdate")
 _CODE = ("claimid", "procedurecode", "procedurecodedescription")
@@ -34,8 +34,7 @@ def stream_visit_code_match(
     warehouse, has_claim = Warehouse(spark, source), F.isnotnull("claimid")
     visits = pace.read(warehouse, "appointment").where(is_completed() & has_claim).select(*_VISIT)
     lines = pace.read(warehouse, "claim_transaction").where(has_claim)
-    visit_lines = lines.join(visit_codes(warehouse["procedurecode"]), "procedurecode")
-    codes = first_deliveries(visit_lines.select(*_CODE))
+    codes = lines.join(visit_codes(warehouse["procedurecode"]), "procedurecode").select(*_CODE)
     arrivals = visits.unionByName(codes, allowMissingColumns=True)
 
     folder = output_folder(spark, output, "stream_visit_code_match")
@@ -45,10 +44,10 @@ def stream_visit_code_match(
 
     def store(rows: DataFrame, label: str) -> None:
         new_visits = rows.where(F.isnotnull("appointmentid")).select(*_VISIT)
-        new_codes = rows.where(F.isnotnull("procedurecode")).select(*_CODE)
+        billed = rows.where(F.isnotnull("procedurecode")).select(*_CODE)
         nearby = within_range_of(rows, "claimid")
         # In this order, each write finds the other tables the same when a batch is repeated.
-        all_codes.append(new_codes, label)
+        new_codes = all_codes.append_new(billed, ["claimid", "procedurecode"], label)
         of_new_visits = _match(new_visits, all_codes.read().where(nearby))
         of_earlier_visits = _match(earlier_visits.read().where(nearby), new_codes)
         matches.append(of_new_visits.unionByName(of_earlier_visits), label)

@@ -7,9 +7,9 @@ from slotcast.functions.numbers import flag
 from slotcast.functions.outcomes import CANCELLED, CHARGED, OPEN, has_status, noshow_label, outcome
 from slotcast.operators.changes import change_order, is_deletion
 from slotcast.sources.folders import output_folder
-from slotcast.sources.tables import KeyedTable
+from slotcast.sources.tables import KeyedTable, StoredTable
 from slotcast.sources.warehouse import Source, Warehouse
-from slotcast.streaming.runner import CATCH_UP, Pace, first_deliveries
+from slotcast.streaming.runner import CATCH_UP, Pace
 
 _CHANGE_COLUMNS = (
     "changeid",
@@ -28,23 +28,24 @@ _COUNTS = ("appointments", "open_rows", "attended", "cancelled", "noshows")
 def stream_feed_upsert(
     spark: SparkSession, source: Source, *, output: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep ``current_changes``: each changed appointment's last change and number of changes."""
+    """Keep ``current_changes``: each changed appointment's last change and number of changes.
+
+    The table ``change_log`` holds every change once, which is how a repeated delivery is known.
+    """
     feed = pace.read(Warehouse(spark, source), "appointment_feed")
     marked = feed.withColumn("deleted", flag(is_deletion()))
-    distinct = first_deliveries(marked.select("appointmentid", *_CHANGE_COLUMNS))
-    changes = distinct.withColumn("change_count", F.lit(1).cast("long"))
-
-    def combine(rows: DataFrame) -> DataFrame:
-        merged = rows.groupBy("appointmentid").agg(
-            F.max_by(F.struct(*_CHANGE_COLUMNS), change_order()).alias("last"),
-            F.sum("change_count").alias("change_count"),
-        )
-        return merged.select("appointmentid", "last.*", "change_count")
+    one = F.lit(1).cast("long").alias("change_count")
+    changes = marked.select("appointmentid", *_CHANGE_COLUMNS, one)
 
     folder = output_folder(spark, output, "stream_feed_upsert")
-    table = KeyedTable(spark, f"{folder}/current_changes", ["appointmentid"], changes.schema)
-    pace.run(changes, folder, lambda rows, label: table.merge(rows, combine, label))
-    return table.read()
+    log = StoredTable(spark, f"{folder}/change_log")
+    current = KeyedTable(spark, f"{folder}/current_changes", ["appointmentid"], changes.schema)
+
+    def store(rows: DataFrame, label: str) -> None:
+        current.merge(log.append_new(rows, ["changeid"], label), _merge_changes, label)
+
+    pace.run(changes, folder, store)
+    return current.read()
 
 
 def stream_daily_outcome_counts(
@@ -83,6 +84,14 @@ def stream_daily_outcome_counts(
     return counts.read()
 
 
+def _merge_changes(changes: DataFrame) -> DataFrame:
+    merged = changes.groupBy("appointmentid").agg(
+        F.max_by(F.struct(*_CHANGE_COLUMNS), change_order()).alias("last"),
+        F.sum("change_count").alias("change_count"),
+    )
+    return merged.select("appointmentid", "last.*", "change_count")
+
+
 def _contribution(exists: Column) -> list[Column]:
     """The day in which a row counts, and what it adds to each of that day's counts."""
     kinds = (

@@ -1,4 +1,4 @@
-"""Running a stream into stored tables exactly once, and dropping repeated deliveries."""
+"""Running a stream into stored tables exactly once."""
 
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import closing, contextmanager
@@ -6,7 +6,6 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from slotcast.sources.folders import Scratch
 from slotcast.sources.warehouse import Warehouse
@@ -70,17 +69,6 @@ class Pace:
 CATCH_UP = Pace()
 
 
-def first_deliveries(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the micro-batch in which it first arrives.
-
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges the copies
-    inside each task first, and a row is new exactly when its first and last batch are the same.
-    """
-    arrivals = stream.withColumn("_batch_time", F.current_timestamp())
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return arrivals.groupBy(stream.columns).agg(is_new.alias("_new")).where("_new").drop("_new")
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for a while, those of the settings that the session does not make itself."""

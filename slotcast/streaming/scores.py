@@ -17,7 +17,7 @@ from slotcast.settings import MODEL_SPECIALTY
 from slotcast.sources.folders import materialize, output_folder
 from slotcast.sources.tables import KeyedTable, StoredTable
 from slotcast.sources.warehouse import Source, Warehouse
-from slotcast.streaming.runner import CATCH_UP, Pace, first_deliveries
+from slotcast.streaming.runner import CATCH_UP, Pace
 
 _BOOKING_COLUMNS = (
     "changeid",
@@ -58,13 +58,17 @@ def stream_score_bookings(
     schema = StructType.fromDDL(_SCORE_SCHEMA)
     scores = StoredTable(spark, f"{folder}/booking_scores", schema)
 
-    def store(bookings: DataFrame, label: str) -> None:
+    def store(deliveries: DataFrame, label: str) -> None:
+        bookings = deliveries.distinct()
+        if scores.exists():
+            done = scores.matching(deliveries.select("changeid"))
+            bookings = bookings.join(done, "changeid", "left_anti")
         rows = with_provider(bookings, providers, "specialty")
-        rows = with_patient(rows.where(in_segment(specialty=specialty)), charts, like=bookings)
+        rows = with_patient(rows.where(in_segment(specialty=specialty)), charts, like=deliveries)
         scores.append(score(derive_features(rows, rules), weights).select(schema.names), label)
 
     changes = pace.read(warehouse, "appointment_feed").where(has_status(FILLED) & ~is_deletion())
-    pace.run(first_deliveries(changes.select(*_BOOKING_COLUMNS)), folder, store)
+    pace.run(changes.select(*_BOOKING_COLUMNS), folder, store)
     return scores.read()
 
 
@@ -76,21 +80,25 @@ def stream_score_monitor(
     output: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
-    """Keep ``score_spans``: each model's volume, faults and flag rate over sliding weeks."""
-    scores = first_deliveries(pace.read(Warehouse(spark, source), "risk_score"))
+    """Keep ``score_spans``: each model's volume, faults and flag rate over sliding weeks.
+
+    The table ``seen_scores`` holds every score once, which is how a repeated delivery is known.
+    """
+    scores = pace.read(Warehouse(spark, source), "risk_score")
     folder = output_folder(spark, output, "stream_score_monitor")
-    schema = _total_spans(_days_in_spans(scores, span_days)).schema
-    spans = KeyedTable(spark, f"{folder}/score_spans", _SPAN, schema)
+    seen = StoredTable(spark, f"{folder}/seen_scores")
+    spans = KeyedTable(spark, f"{folder}/score_spans", _SPAN, _in_spans(scores, span_days).schema)
 
     def store(rows: DataFrame, label: str) -> None:
-        spans.merge(_total_spans(_days_in_spans(rows, span_days)), _total_spans, label)
+        new = seen.append_new(rows, ["scoreddatetime", "appointmentid", "modelname"], label)
+        spans.merge(_in_spans(new, span_days), _total_spans, label)
 
     pace.run(scores, folder, store)
     return spans.read().drop("probability_sum")
 
 
-def _days_in_spans(scores: DataFrame, span_days: int) -> DataFrame:
-    """Sums per model and day, repeated for each span that the day belongs to."""
+def _in_spans(scores: DataFrame, span_days: int) -> DataFrame:
+    """Figures per model and span. Scores are summed per day before days are repeated for spans."""
     is_valid = is_valid_score()
     is_flagged = is_valid & (logged_prediction() == 1)
     days = scores.groupBy("modelname", F.to_date("scoreddatetime").alias("day")).agg(
@@ -100,7 +108,7 @@ def _days_in_spans(scores: DataFrame, span_days: int) -> DataFrame:
         F.sum(F.when(is_valid, F.col("probability"))).alias("probability_sum"),
     )
     starts = F.sequence(F.date_sub("day", span_days - 1), F.col("day"))
-    return days.withColumn("span_start", F.explode(starts))
+    return _total_spans(days.withColumn("span_start", F.explode(starts)))
 
 
 def _total_spans(parts: DataFrame) -> DataFrame:

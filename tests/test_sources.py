@@ -107,6 +107,17 @@ def test_a_repeated_label_is_stored_once(spark, tmp_path):
     assert sorted(values(load(spark, tmp_path), "value")) == ["first", "second"]
 
 
+def test_only_new_keys_are_added_and_a_retry_returns_the_same_rows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+    deliveries = [("a", [1, 1]), ("b", [1, 2]), ("b", [1, 2]), ("c", [2]), ("d", [None, 1, None])]
+    added = [
+        StoredTable(spark, tmp_path).append_new(pairs(spark, *zip(keys, "xxx")), ["key"], label)
+        for label, keys in deliveries
+    ]
+    assert [values(rows, "key") for rows in added] == [[1], [2], [2], [], [None]]
+    assert values(load(spark, tmp_path).orderBy("key"), "key") == [None, 1, 2]
+
+
 def test_the_slower_of_two_writers_is_told(spark, tmp_path):
     slower = StoredTable(spark, tmp_path)
     save(pairs(spark, (1, "faster")), tmp_path)
@@ -115,7 +126,7 @@ def test_the_slower_of_two_writers_is_told(spark, tmp_path):
     assert load(spark, tmp_path).collect() == [(1, "faster")]
 
 
-@pytest.mark.parametrize(("max_folders", "idle_rows"), [(64, 0), (2, 0), (2, 5000)])
+@pytest.mark.parametrize(("max_folders", "idle_rows"), [(64, 0), (3, 0), (3, 5000)])
 def test_updates_apply_in_order_with_no_full_or_partial_compaction(
     spark, tmp_path, monkeypatch, max_folders, idle_rows
 ):
