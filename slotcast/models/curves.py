@@ -60,7 +60,7 @@ def estimated_roc_areas(
 ) -> DataFrame:
     """``cases``, ``positives`` and a ``roc_auc`` within ``tolerance`` of the truth, per group.
 
-    Scores are counted in equal bands. Only pairs inside one band can be misjudged, which bounds
+    Scores are counted in equal bands. Only pairs inside one band can be misordered, which bounds
     the error. A group whose scores crowd together too much for that is measured exactly instead.
     """
     is_mixed = (F.min("probability") < F.max("probability")).alias("is_mixed")

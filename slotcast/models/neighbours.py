@@ -76,6 +76,10 @@ class PatternCode:
         ]
         return F.array(parts).cast("array<int>")
 
+    def mask_count(self, radius: int) -> int:
+        """How many ways there are to blank up to ``radius`` features."""
+        return sum(math.comb(self.max_distance, count) for count in range(radius + 1))
+
     def masks(self, radius: int) -> Column:
         """Every way to blank up to ``radius`` features, as ``mask`` and ``distance``."""
         ways = [
@@ -113,29 +117,37 @@ def _nearest_to_patterns(coded: DataFrame, code: PatternCode, wanted: int) -> Da
 
     settled, radius = [], 0
     while pending_count or not settled:
-        radius = _next_radius(radius, code.max_distance, pending_count, candidate_count)
-        found = materialize(_search(pending, candidates, code.masks(radius), wanted))
+        radius = _next_radius(radius, code, pending_count, candidate_count)
+        are_few = pending_count * code.mask_count(radius) <= _SEARCHES_PER_PASS
+        found = materialize(_search(pending, candidates, code.masks(radius), wanted, are_few))
         settled.append(found.where(is_settled))
         pending = found.where(~is_settled).select("pattern")
         pending_count = pending.count() if radius < code.max_distance else 0
     return reduce(DataFrame.unionByName, settled)
 
 
-def _next_radius(searched: int, max_distance: int, patterns: int, candidates: int) -> int:
+def _next_radius(searched: int, code: PatternCode, patterns: int, candidates: int) -> int:
     """At least one more than was searched, and further while the pass stays small."""
 
     def is_small(radius: int) -> bool:
-        masks = sum(math.comb(max_distance, count) for count in range(radius + 1))
+        masks = code.mask_count(radius)
         return patterns * masks <= _SEARCHES_PER_PASS and candidates * masks <= _CANDIDATES_PER_PASS
 
-    radius = min(searched + 1, max_distance)
-    while radius < max_distance and is_small(radius + 1):
+    radius = min(searched + 1, code.max_distance)
+    while radius < code.max_distance and is_small(radius + 1):
         radius += 1
     return radius
 
 
-def _search(patterns: DataFrame, candidates: DataFrame, masks: Column, wanted: int) -> DataFrame:
-    """Each pattern's nearest candidates, up to ``wanted``, among those that the masks reach."""
+def _search(
+    patterns: DataFrame, candidates: DataFrame, masks: Column, wanted: int, broadcast: bool
+) -> DataFrame:
+    """Each pattern's nearest candidates, up to ``wanted``, among those that the masks reach.
+
+    Spark's size estimates overlook that masks multiply rows, so the caller, who has counted them,
+    says whether the searches may be broadcast.
+    """
+    strategy = "broadcast" if broadcast else "merge"
     tasks = shuffle_partitions(patterns.sparkSession)
 
     def blanked(rows: DataFrame) -> DataFrame:
@@ -144,10 +156,10 @@ def _search(patterns: DataFrame, candidates: DataFrame, masks: Column, wanted: i
 
     searches = blanked(patterns).select("rest", F.col("pattern").alias("origin"), "distance")
     offers = blanked(candidates).select("rest", "appointmentid", "pattern")
-    asked_for = offers.join(searches.select("rest").distinct(), "rest", "left_semi")
+    asked_for = offers.join(searches.select("rest").distinct().hint(strategy), "rest", "left_semi")
     short_lists = top_rows(asked_for, ["rest"], [_tie_break()], wanted)
     reached = (
-        searches.join(short_lists, "rest")
+        short_lists.join(searches.hint(strategy), "rest")
         .groupBy("origin", "appointmentid", "pattern")
         .agg(F.min("distance").alias("distance"))
     )

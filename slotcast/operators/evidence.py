@@ -24,7 +24,10 @@ def count_in_bins(rows: DataFrame, value: Column, label: str, bins: Bins) -> Dat
 
 
 def evidence_table(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Add rates, odds, ``woe`` and ``iv`` to counts per bin, and a ``Total`` row to each group."""
+    """Add rates, odds, ``woe`` and ``iv`` to counts per bin, and a ``Total`` row to each group.
+
+    Its windows have one row per bin.
+    """
     totals = counts.groupBy(*by).agg(
         (F.max("position") + 1).alias("position"),
         F.lit(TOTAL).alias("bin"),

@@ -13,7 +13,7 @@ from slotcast.functions.dates import days_ahead, lead_days, notice_days
 from slotcast.functions.numbers import flag
 from slotcast.functions.outcomes import CANCELLED, CHARGED, CHECKED_OUT, has_status
 from slotcast.functions.predicates import is_complete
-from slotcast.operators.slots import SLOT, recency
+from slotcast.operators.slots import RECENCY, SLOT
 from slotcast.periods import DateLike, add_days
 from slotcast.settings import CHARGE_ENTRY_DAYS
 
@@ -41,7 +41,7 @@ class FillRule:
     def by_scheduling(
         cls, run_date: DateLike | None = None, awaiting: Sequence[str] = AWAITING_CHARGES
     ) -> FillRule:
-        """Judge by scheduling times. Given a run date, recent visits count before being charged."""
+        """Go by scheduling times. Given a run date, recent visits count before being charged."""
         used = has_status(CHARGED)
         if run_date is not None:
             is_recent = F.col("appointmentdate") > add_days(run_date, -CHARGE_ENTRY_DAYS)
@@ -51,7 +51,7 @@ class FillRule:
 
     @classmethod
     def by_status(cls, booked_statuses: Sequence[str] = (CHARGED,)) -> FillRule:
-        """Judge by status. A booking cancelled on its day or later still stood on its eve."""
+        """Go by status. A booking cancelled on its day or later still stood on its eve."""
         booked = has_status(*booked_statuses) | (has_status(CANCELLED) & (notice_days() <= 0))
         return cls(booked, has_status(CHARGED), has_status(CHARGED) & (lead_days() == 0))
 
@@ -67,8 +67,8 @@ def slot_fill(rows: DataFrame, rule: FillRule, describe: Sequence[str] = ()) ->
 
 def fill_states(rows: DataFrame, rule: FillRule, describe: Sequence[str] = ()) -> DataFrame:
     """What each row says about its slot, as values of which the greatest is the one that holds."""
-    before = F.struct(recency().alias("recency"), flag(rule.booked).alias("filled_before"))
-    final = F.struct(recency().alias("recency"), flag(rule.used).alias("filled_after"), *describe)
+    before = F.struct(*RECENCY, flag(rule.booked).alias("filled_before"))
+    final = F.struct(*RECENCY, flag(rule.used).alias("filled_after"), *describe)
     is_timed = F.isnotnull("appointmentstarttime")
     return rows.select(
         "appointmentdate",
@@ -88,7 +88,7 @@ def merge_fill_states(states: DataFrame) -> DataFrame:
 
 def fill_flags(states: DataFrame) -> DataFrame:
     """The plain columns of merged states."""
-    return states.select(*SLOT, "before.filled_before", "filled_dayof", "final.*").drop("recency")
+    return states.select(*SLOT, "before.filled_before", "filled_dayof", "final.*").drop(*RECENCY)
 
 
 def was_unbooked() -> Column:

@@ -18,20 +18,16 @@ from slotcast.operators.ranking import number_from_greatest, top_rows
 
 SLOT = ("appointmentdate", "schedulingname", "appointmentstarttime")
 
-# What a row must have for its slot to be resolved.
-HISTORY_COLUMNS = (*SLOT, "appointmentid", "appointmentcreateddatetime", "appointmentstatus")
-
-_RECENCY = ("appointmentcreateddatetime", "appointmentid")
+# The columns by which a slot's rows are ordered. A row without a creation time is the oldest.
+RECENCY = ("appointmentcreateddatetime", "appointmentid")
 
-
-def recency() -> Column:
-    """A value that is greatest for a slot's newest row: creation time (null first), then id."""
-    return F.struct(*_RECENCY)
+# What a row must have for its slot to be resolved.
+HISTORY_COLUMNS = (*SLOT, *RECENCY, "appointmentstatus")
 
 
 def newest_first() -> list[Column]:
     """The sort order from a slot's newest row to its oldest."""
-    return [F.desc_nulls_last(name) for name in _RECENCY]
+    return [F.desc_nulls_last(name) for name in RECENCY]
 
 
 def in_slots(appointments: DataFrame, providers: DataFrame, *provider_columns: str) -> DataFrame:
@@ -88,7 +84,7 @@ def number_versions(rows: DataFrame) -> DataFrame:
 
     The newest row shows its own status.
     """
-    numbered = number_from_greatest(rows, SLOT, _RECENCY, "appointmentstatus")
+    numbered = number_from_greatest(rows, SLOT, RECENCY, "appointmentstatus")
     is_newest = F.col("position") == 1
     next_status = F.when(is_newest, F.col("appointmentstatus")).otherwise(F.col("previous"))
     return numbered.select(
@@ -116,6 +112,7 @@ def snapshots(rows: DataFrame) -> DataFrame:
 
 def mark_refills(rows: DataFrame) -> DataFrame:
     """The cancelled rows, with ``refilled`` 1 where a newer row of the slot was charged."""
-    charges = rows.where(has_status(CHARGED)).groupBy(*SLOT).agg(F.max(recency()).alias("_charge"))
+    recency = F.struct(*RECENCY)
+    charges = rows.where(has_status(CHARGED)).groupBy(*SLOT).agg(F.max(recency).alias("_charge"))
     cancellations = lookup(rows.where(has_status(CANCELLED)), charges, SLOT)
-    return cancellations.withColumn("refilled", flag(F.col("_charge") > recency())).drop("_charge")
+    return cancellations.withColumn("refilled", flag(F.col("_charge") > recency)).drop("_charge")

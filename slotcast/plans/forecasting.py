@@ -30,9 +30,9 @@ def daily_accuracy(
 ) -> DataFrame:
     """Each logged model's share of correct predictions per day."""
     cases = logged_cases(Warehouse(spark, source)).where(backtest_days(run_date).covers())
-    judged = cases.withColumn("is_correct", flag(F.col("prediction") == F.col("actual")))
+    marked = cases.withColumn("is_correct", flag(F.col("prediction") == F.col("actual")))
     accuracy = Rate("is_correct", "cases", "correct", "correct_perc")
-    return accuracy.by(judged, "modelname", "appointmentdate")
+    return accuracy.by(marked, "modelname", "appointmentdate")
 
 
 def daily_accuracy_trend_curves(

@@ -79,6 +79,7 @@ def feature_information_value(
 ) -> DataFrame:
     """The model's features ranked by their information value over the last complete year."""
     cohort = _last_years_cohort(Warehouse(spark, source), run_date, clinic, rules)
+    # The window has one row per feature.
     strongest_first = Window.orderBy(F.round("information_value", 9).desc(), "feature")
     values = information_values(cohort, features, "slot_noshow")
     return values.withColumn("position", F.row_number().over(strongest_first))

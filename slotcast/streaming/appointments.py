@@ -13,14 +13,14 @@ from slotcast.operators.fill import (
     merge_fill_states,
 )
 from slotcast.operators.history import booking_totals, labelled_bookings
-from slotcast.operators.slots import SLOT, in_slots, mark_winners
+from slotcast.operators.slots import RECENCY, SLOT, in_slots, mark_winners
 from slotcast.sources.folders import output_folder
 from slotcast.sources.tables import KeyedTable
 from slotcast.sources.warehouse import Source, Warehouse
 from slotcast.streaming.runner import CATCH_UP, Pace
 
 _PLACE = ("appointmentdate", "appointmentstarttime", "schedulingproviderid")
-_ROW = ("appointmentid", "appointmentcreateddatetime", "appointmentstatus")
+_ROW = (*RECENCY, "appointmentstatus")
 _CALENDAR_DAY = ("appointmentdate", "schedulingname")
 
 
