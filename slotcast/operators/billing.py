@@ -24,7 +24,9 @@ def visit_level() -> Column:
 def codes_per_claim(lines: DataFrame, codes: DataFrame) -> DataFrame:
     """One row per claim and listed code billed on it, with the code's columns."""
     pairs = lines.where(F.isnotnull("claimid")).select("claimid", "procedurecode").distinct()
-    described = lookup(pairs, codes, ["procedurecode"], "inner", spread_by="claimid")
+    # Spark moves a broadcast semi-join ahead of the shuffle, which it does not do for an inner one.
+    listed = lookup(pairs, codes, ["procedurecode"], "left_semi", spread_by="claimid")
+    described = lookup(listed, codes, ["procedurecode"], "inner", spread_by="claimid")
     return described.select("claimid", *codes.columns)
 
 

@@ -1,12 +1,14 @@
 """Streams over the appointment change feed."""
 
+from contextlib import closing
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.numbers import flag
 from slotcast.functions.outcomes import CANCELLED, CHARGED, OPEN, has_status, noshow_label, outcome
 from slotcast.operators.changes import change_order, is_deletion
-from slotcast.sources.folders import output_folder
+from slotcast.sources.folders import Scratch, output_folder
 from slotcast.sources.tables import KeyedTable, StoredTable
 from slotcast.sources.warehouse import Source, Warehouse
 from slotcast.streaming.runner import CATCH_UP, Pace
@@ -69,9 +71,10 @@ def stream_daily_outcome_counts(
     def store(changed: DataFrame, label: str) -> None:
         previous = contributions.matching(changed.select("appointmentid"))
         taken_back = previous.withColumns({name: -F.col(name) for name in _COUNTS})
-        corrections = _add_up(changed.unionByName(taken_back))
         # The counts go first: a repeated batch needs the old contributions until they are stored.
-        counts.merge(corrections, _add_up, label, remove=F.col("appointments") == 0)
+        with closing(Scratch(spark)) as scratch:
+            corrections = scratch.hold(_add_up(changed.unionByName(taken_back)))
+            counts.merge(corrections, _add_up, label, remove=F.col("appointments") == 0)
         contributions.upsert(changed, label)
 
     contribution = F.struct(*_contribution(~is_deletion()))
