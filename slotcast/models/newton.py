@@ -1,7 +1,7 @@
 """L1-penalised logistic regression by Newton's method, for many models in the same passes.
 
-A pass is one Spark aggregation of each model's loss, gradient and curvature. About ten suffice,
-whatever the number of rows or models. MLlib's first-order solver reaches the same optimum, but it
+A pass is one Spark aggregation of each model's loss, gradient and curvature. About ten usually
+suffice, however many models there are. MLlib's first-order solver reaches the same optimum, but it
 needs hundreds of passes per model here, because full sets of indicators are collinear and one
 level of the history feature all but separates the classes.
 """

@@ -13,7 +13,7 @@ from slotcast.functions.dates import days_ahead, lead_days, notice_days
 from slotcast.functions.numbers import flag
 from slotcast.functions.outcomes import CANCELLED, CHARGED, CHECKED_OUT, has_status
 from slotcast.functions.predicates import is_complete
-from slotcast.operators.slots import RECENCY, SLOT
+from slotcast.operators.slots import RECENCY, SLOT, snapshots
 from slotcast.periods import DateLike, add_days
 from slotcast.settings import CHARGE_ENTRY_DAYS
 
@@ -134,3 +134,34 @@ def provider_days(slots: DataFrame, *more_totals: Column) -> DataFrame:
             "percent_attended": F.try_divide("attended", "total_slots"),
         }
     )
+
+
+def tied_fill_totals(rows: DataFrame, rule: FillRule, same_day_once: bool = False) -> DataFrame:
+    """Fill totals per provider-day, with a slot counted once per combination of its tied rows.
+
+    A combination is one of the rows tied for newest before the day, one of those tied for newest
+    overall and, unless ``same_day_once``, one booked on the day. They are counted, never listed.
+    """
+    is_final = F.col("snapshot") == "final"
+    tied_rows = snapshots(rows.where(is_complete(SLOT)))
+    ties = tied_rows.groupBy(*PROVIDER_DAY, "appointmentstarttime").agg(
+        F.count_if(is_final).alias("finals"),
+        F.count_if(is_final & rule.used).alias("used"),
+        F.count_if(~is_final).alias("earlier"),
+        F.sum(F.when(~is_final, flag(rule.booked))).alias("booked"),
+    )
+    # By now a slot has one row for each specialty and site among its tied rows.
+    slot = Window.partitionBy(*SLOT)
+    ties = ties.withColumns({name: F.sum(name).over(slot) for name in ("earlier", "booked")})
+    same_day = rows.where(rule.booked_on_day).groupBy(*SLOT).agg(F.count("*").alias("on_day"))
+    slots = ties.where(F.col("finals") > 0).join(same_day, list(SLOT), "left")
+
+    on_day = F.when(F.isnotnull("on_day"), 1) if same_day_once else F.col("on_day")
+    finals, earlier = F.col("finals"), F.greatest("earlier", F.lit(1))
+    bookings = F.coalesce(on_day, F.lit(1))
+    return slots.groupBy(*PROVIDER_DAY).agg(
+        F.sum(earlier * finals * bookings).alias("total_slots"),
+        F.sum(F.col("booked") * finals * bookings).alias("pre_booked"),
+        F.sum(earlier * finals * on_day).alias("scheduled_sameday"),
+        F.sum(earlier * F.col("used") * bookings).alias("attended"),
+    )

@@ -13,6 +13,7 @@ from slotcast.operators.fill import (
     first_opening,
     provider_days,
     slot_fill,
+    tied_fill_totals,
     was_unbooked,
     with_first_opening,
     with_half_days,
@@ -121,6 +122,27 @@ def day_of_fill_report(
     return days.unpivot(PROVIDER_DAY, FILL_SHARES, "variable", "value") if long_form else days
 
 
+def tied_fill_report(
+    spark: SparkSession,
+    source: Source,
+    *,
+    start: DateLike | None = None,
+    end: DateLike | None = None,
+    same_day_once: bool = False,
+    run_date: DateLike = RUN_DATE,
+    clinic: ClinicRules = CLINIC,
+) -> DataFrame:
+    """Fill totals with no ties broken, to reconcile with reports that join on creation time.
+
+    Such reports count a slot again for every row created at the same moment, and for every booking
+    made on the day unless ``same_day_once`` is set. The default dates are those of
+    ``day_of_fill_report``, which counts each slot once.
+    """
+    period = Period.of(start, end, default=Period.complete_years(run_date, LOOKBACK_YEARS))
+    rows = bookable_rows(Warehouse(spark, source), clinic, period.covers())
+    return tied_fill_totals(rows, FillRule.by_status(), same_day_once)
+
+
 def fill_share_trend_curves(
     spark: SparkSession,
     source: Source,

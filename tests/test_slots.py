@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from slotcast.functions.outcomes import CANCELLED, CHARGED, CHECKED_OUT, FILLED, OPEN
-from slotcast.operators.fill import FillRule, slot_fill
+from slotcast.operators.fill import FillRule, slot_fill, tied_fill_totals
 from slotcast.operators.history import with_dated_history
 from slotcast.operators.slots import resolve_keeping_completed, resolve_slots
 from slotcast.sources.small import small_table
@@ -116,6 +116,20 @@ def test_more_statuses_can_count_as_booked(spark):
     assert fill_flags(spark, [(FILLED, 9, 9, None)], FillRule.by_status([CHARGED, FILLED]))[0] == 1
 
 
+@pytest.mark.parametrize(
+    ("same_day_once", "totals"), [(False, (18, 6, 18, 12)), (True, (9, 3, 9, 6))]
+)
+def test_unbroken_ties_multiply(spark, same_day_once, totals):
+    history = [(CHARGED, 9), (OPEN, 9), (OPEN, 9), (CHARGED, 0), (CHARGED, 0), (OPEN, 0)]
+    rows = [
+        {"appointmentstatus": status, "appointmentcreateddatetime": days_before(created)}
+        for status, created in history
+    ]
+    place = {"specialty": F.lit("Cardiology"), "departmentname": F.lit("North")}
+    placed = slot_rows(spark, rows).withColumns(place)
+    assert tied_fill_totals(placed, FillRule.by_status(), same_day_once).first()[4:] == totals
+
+
 def test_prior_history_counts_only_earlier_dates(spark):
     days_and_noshows = [(1, False), (2, True), (3, False), (4, True), (4, True), (None, True)]
     visits = [

@@ -57,6 +57,7 @@ def test_tables_are_found_by_folder_and_by_name(spark, lines, tmp_path):
     ]
     for source in sources:
         assert Warehouse(session, source)["claim_transaction"].collect() == [(1, "{A}")]
+    assert Warehouse(session, "billing").stream("claim_transaction").isStreaming
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
