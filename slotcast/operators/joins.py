@@ -33,7 +33,8 @@ def lookup(
 
     A table within ``spark.sql.autoBroadcastJoinThreshold`` is broadcast. For a larger one, a first
     pass counts the rows' keys into a fixed number of hash buckets. Each crowded bucket is then
-    split into lanes, and only its part of the table is repeated, once per lane.
+    split into lanes, and only its part of the table is repeated, once per lane. A stream cannot be
+    counted and is joined plainly, so look up its micro-batches instead.
 
     Args:
         how: ``left``, ``inner``, ``left_semi`` or ``left_anti``.

@@ -37,6 +37,7 @@ def working_slots(
         origin = stored.schema["appointmentdate"].metadata
         is_covered = period.within(Period.of(origin.get("since"), None)) == period
         if is_covered and origin.get("rules") == _describe(clinic, reason_first):
+            _log.info("starting from the stored working slots")
             return stored.where(period.covers())
         _log.warning("the stored working slots have other dates or rules, so they are not used")
     return _resolve(warehouse, period, clinic, reason_first)

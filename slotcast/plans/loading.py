@@ -40,8 +40,8 @@ def load_warehouse_tables(
 ) -> DataFrame:
     """Store checked copies of the seven warehouse tables, and return counts of what they hold.
 
-    The output folder can then be the source of any batch job. Each table is replaced as a whole,
-    so a repeated load adds no duplicates.
+    Batch jobs can then take the output folder as their source for these tables. Each table is
+    replaced as a whole, so a repeated load adds no duplicates.
 
     Args:
         load_id: A name for this load. Run again under the same name, it skips finished tables.

@@ -40,7 +40,8 @@ def refresh_resolved_slots(
     """Update the stored table ``resolved_slots`` from the feed, and list the slots that changed.
 
     Only slots that a changed appointment was or is in are resolved again. The list compares them
-    with the starting state, so a rerun returns it unchanged.
+    with the starting state, so a rerun returns it unchanged. Every run on one output folder needs
+    the same ``appointment`` table and all of the feed since then, not only its latest changes.
     """
     warehouse = Warehouse(spark, source)
     appointments, feed = warehouse["appointment"], warehouse["appointment_feed"]

@@ -18,6 +18,7 @@ from slotcast.operators.fill import (
     with_first_opening,
     with_half_days,
 )
+from slotcast.operators.slots import HISTORY_COLUMNS
 from slotcast.operators.smoothing import smooth_trend
 from slotcast.periods import DateLike, Period, as_date, year_start
 from slotcast.settings import CLINIC, LOOKBACK_YEARS, RUN_DATE, ClinicRules
@@ -140,7 +141,8 @@ def tied_fill_report(
     """
     period = Period.of(start, end, default=Period.complete_years(run_date, LOOKBACK_YEARS))
     rows = bookable_rows(Warehouse(spark, source), clinic, period.covers())
-    return tied_fill_totals(rows, FillRule.by_status(), same_day_once)
+    narrow = rows.select(*HISTORY_COLUMNS, "appointmentcancelleddatetime", *_PLACE)
+    return tied_fill_totals(materialize(narrow), FillRule.by_status(), same_day_once)
 
 
 def fill_share_trend_curves(
