@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -10,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.operators.rates import stack_segments
-from slotcast.sources.small import collect_small, small_table
+from slotcast.sources.small import collect_small, constant, small_table
 
 # Levels travel with the query plan. More than this means that a feature is not a category.
 MAX_LEVELS = 100_000
@@ -18,11 +17,6 @@ MAX_LEVELS = 100_000
 LEVEL_KEY = ("feature", "featurelevel")
 
 
-def constant(value: Mapping | Sequence, kind: str) -> Column:
-    """A Python map or list as one literal of a Spark type, however many entries it has."""
-    return F.from_json(F.lit(json.dumps(value)), kind)
-
-
 def look_up_levels(tables: Column, features: Iterable[str]) -> Column:
     """The entry for the row's value of each feature, given an array with one map per feature.
 

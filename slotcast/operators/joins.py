@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.session import shuffle_partitions
-from slotcast.sources.small import small_table
+from slotcast.sources.small import constant
 
-_BUCKET, _LANES, _LANE = "_bucket", "_lanes", "_lane"
+_LANE = "_lane"
 _LANES_PER_TASK = 4
 _BUCKETS_PER_LANE = 4
 _MIN_LANES = 64
@@ -54,28 +54,23 @@ def lookup(
     # Equal keys hash alike only if they are of the same type.
     digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     bucket = F.pmod(digest, F.lit(_BUCKETS_PER_LANE * total_lanes))
-    crowded = _crowded_buckets(counted, bucket, total_lanes)
-    if not crowded:
+    lane_counts = _lanes_per_bucket(counted, bucket, total_lanes)
+    if max(lane_counts) == 1:
         return _join(rows, table, keys, how, nulls_match)
 
-    # At most ``total_lanes`` rows, whatever the size of the data.
-    split = F.broadcast(small_table(rows.sparkSession, crowded, f"{_BUCKET} long, {_LANES} long"))
-    lanes = F.coalesce(_LANES, F.lit(1))
-
-    def with_lane(side: DataFrame, lane: Column) -> DataFrame:
-        marked = side.withColumn(_BUCKET, bucket).join(split, _BUCKET, "left")
-        return marked.select(*side.columns, lane.alias(_LANE))
-
-    spread = with_lane(rows, F.pmod(F.xxhash64(spread_by, _BUCKET), lanes))
-    repeated = with_lane(table, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    # The counts travel in the plan. Their number follows the tasks, not the size of the data.
+    lanes = F.get(constant(lane_counts, "array<int>"), bucket.cast("int"))
+    spread = rows.withColumn(_LANE, F.pmod(F.xxhash64(spread_by, bucket), lanes).cast("int"))
+    repeated = table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
     return _join(spread, repeated, [*keys, _LANE], how, nulls_match).drop(_LANE)
 
 
-def _crowded_buckets(rows: DataFrame, bucket: Column, total_lanes: int) -> list[tuple[int, int]]:
-    """The buckets that hold more than one lane's share of the rows, and the lanes each needs."""
-    counts = rows.groupBy(bucket).count().collect()
-    share = sum(count for _, count in counts) / total_lanes
-    return [(number, math.ceil(count / share)) for number, count in counts if count > share]
+def _lanes_per_bucket(rows: DataFrame, bucket: Column, total_lanes: int) -> list[int]:
+    """How many lanes each bucket needs, so that no lane has more than its share of the rows."""
+    counts = dict(rows.groupBy(bucket).count().collect())
+    share = max(sum(counts.values()) / total_lanes, 1)
+    buckets = range(_BUCKETS_PER_LANE * total_lanes)
+    return [math.ceil(counts.get(number, 1) / share) for number in buckets]
 
 
 def _join(

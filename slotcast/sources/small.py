@@ -1,9 +1,11 @@
 """Moving small, bounded tables such as model weights between Python and Spark."""
 
-from collections.abc import Iterable, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -18,6 +20,11 @@ def small_table(
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
+def constant(value: Mapping | Sequence, kind: str) -> Column:
+    """A Python map or list as one literal of a Spark type, however many entries it has."""
+    return F.from_json(F.lit(json.dumps(value)), kind)
+
+
 def collect_small(rows: DataFrame, limit: int, what: str) -> list[Row]:
     """Fetch all rows of a table that has to be small; raise rather than fetch too many."""
     fetched = rows.take(limit + 1)
