@@ -5,6 +5,7 @@ Runs are described by their bounds: run ``i`` is ``values[bounds[i]:bounds[i + 1
 
 import numpy as np
 import pyarrow as pa
+from numpy.typing import DTypeLike
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -75,11 +76,11 @@ def as_binary(values: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
     """Runs as an Arrow column that holds the raw bytes of each."""
     offsets = pa.array(bounds * values.itemsize, pa.int32()).buffers()[1]
     return pa.Array.from_buffers(
-        pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)]
+        pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values.view(np.uint8))]
     )
 
 
-def from_binary(column: pa.Array, dtype: str = "u1") -> tuple[np.ndarray, np.ndarray]:
+def from_binary(column: pa.Array, dtype: DTypeLike = "u1") -> tuple[np.ndarray, np.ndarray]:
     """The values and bounds held by an Arrow column of bytes or text, without copying."""
     column = column.cast(pa.large_binary())
     _, offsets, data = column.buffers()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import as_lists
 from slotcast.llm.components import component_roots
+from slotcast.llm.jaccard_deletions import allocate_with_deletions
 from slotcast.llm.jaccard_filter import PigeonholeFilter
 from slotcast.llm.jaccard_verify import verify
 from slotcast.llm.row_keys import broadcast_if_few, row_key
@@ -67,7 +68,7 @@ def jaccard_groups(
         .drop("doc_id", "row_key")
         .distinct()
     )
-    candidates += pigeonhole.allocate_with_deletions(probing_texts)
+    candidates += allocate_with_deletions(probing_texts, pigeonhole)
     links = verify(candidates, probing_texts, shingle_words, least, tile_shingles)
 
     has_words = F.col("n_shingles") > 0

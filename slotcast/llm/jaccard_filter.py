@@ -18,12 +18,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import as_binary, equal_runs, from_binary, mix, owners
 from slotcast.llm.shingles import Segments, ShingleSets, SizeBands
-from slotcast.llm.tasks import Batches, Columns, map_batches, sorted_groups, text_chunks
+from slotcast.llm.tasks import Batches, Columns, map_batches, map_groups, text_chunks
 from slotcast.operators.joins import lookup
 from slotcast.session import shuffle_partitions
 from slotcast.sources.folders import materialize
@@ -33,8 +33,12 @@ _POSTINGS_PER_BUCKET = 1_000_000
 
 @dataclass(frozen=True)
 class Candidates:
-    """Every set in ``probes`` (set_id, list, length, anchor) is to be compared with the
-    ``members`` (list, set_id) of its lists. A list's anchor is its smallest member."""
+    """Every set is to be compared with the members of the lists that it probes.
+
+    Attributes:
+        probes: Rows (set_id, length, anchor, lists), with the length and a member of the longest.
+        members: Rows (set_id, lists) of the lists that a set is in.
+    """
 
     probes: DataFrame
     members: DataFrame
@@ -52,7 +56,7 @@ class PigeonholeFilter:
     short_list: int
 
     def shared_subsets(self, texts: DataFrame, sets: DataFrame) -> DataFrame:
-        """The postings (set_id, side, spare, list) of subsets that more than one set has.
+        """Rows (set_id, side, spare, lists) of the subsets that a set shares with another.
 
         Similar sets agree on more segments than either can spare, so other sets are left out.
         """
@@ -61,11 +65,7 @@ class PigeonholeFilter:
             math.ceil(postings / _POSTINGS_PER_BUCKET), shuffle_partitions(texts.sparkSession)
         )
         blocks = self._posting_blocks(texts, buckets)
-        shared = map_batches(
-            blocks.repartition("route").sortWithinPartitions("route"),
-            _drop_lone_postings,
-            "set_id long, list long",
-        )
+        shared = map_groups(blocks, "route", _drop_lone_postings, "set_id long, list long")
         side = F.col("list").bitwiseAND(1).cast("int").alias("side")
         return materialize(
             shared.groupBy("set_id", side)
@@ -73,75 +73,32 @@ class PigeonholeFilter:
             .join(sets.select("set_id", "spares"), "set_id")
             .withColumn("spare", F.get("spares", "side"))
             .where(F.size("lists") > F.col("spare"))
-            .select("set_id", "side", "spare", F.explode("lists").alias("list"))
+            .drop("spares")
         )
 
-    def allocate_whole(self, postings: DataFrame) -> tuple[Candidates, DataFrame]:
+    def allocate_whole(self, shared: DataFrame) -> tuple[Candidates, DataFrame]:
         """The short lists among each set's cheapest, and the sets that had to take long ones too.
 
         The second result has a row (set_id, crowded_sides) for every set that probes at all.
         """
+        postings = shared.select("set_id", "side", "spare", F.explode("lists").alias("list"))
         lists = materialize(
             postings.groupBy("list")
             .agg(F.count("*").alias("length"), F.min("set_id").alias("anchor"))
             .where("length > 1")
         )
         priced = lookup(postings, lists, ["list"], "inner", spread_by="set_id")
-        chosen = materialize(_without_dearest(priced, F.desc("length"), F.col("list")))
+        dearest_first = Window.partitionBy("set_id", "side").orderBy(F.desc("length"), "list")
+        ranked = priced.withColumn("rank", F.row_number().over(dearest_first))
+        chosen = materialize(ranked.where("rank > spare").drop("rank", "spare"))
         is_long = F.col("length") > self.short_list
         probing = chosen.groupBy("set_id").agg(
             F.bit_or(F.when(is_long, F.col("side") + 1).otherwise(0)).alias("crowded_sides")
         )
-        probes = chosen.where(~is_long).select("set_id", "list", "length", "anchor")
-        return Candidates(probes, postings.select("list", "set_id")), probing
-
-    def allocate_with_deletions(self, texts: DataFrame) -> Candidates:
-        """The cheapest probes among the crowded sets of ``texts`` (set_id, crowded_sides, text)."""
-        entries = materialize(self._entries(texts.where("crowded_sides > 0")))
-        whole = ~F.col("deletion")
-        keys = materialize(
-            entries.groupBy("key")
-            .agg(
-                F.count_if(whole).alias("wholes"),
-                F.count_if(~whole).alias("deletions"),
-                F.min("set_id").alias("anchor"),
-            )
-            .where("wholes > 0 AND wholes + deletions > 1")
-        )
-        matched = materialize(lookup(entries, keys, ["key"], "inner", spread_by="set_id"))
-
-        def probe(inverted_list: Column, others: Column) -> Column:
-            named = inverted_list.alias("list"), others.alias("length")
-            return F.when(others > 0, F.struct(*named, "anchor"))
-
-        whole_list, deletion_list = F.col("key"), F.bitwise_not("key")
-        equal = probe(whole_list, F.col("wholes") - 1)
-        one_more = probe(deletion_list, F.col("deletions"))
-        one_less = probe(whole_list, F.col("wholes"))
-        segments = (
-            matched.repartition("set_id", "side")
-            .groupBy("set_id", "side", "spare", "segment")
-            .agg(
-                F.collect_list(F.when(whole, equal)).alias("first"),
-                F.collect_list(F.when(whole, one_more).otherwise(one_less)).alias("second"),
-            )
-        )
-        # A second unit is priced together with the first, so it is never kept without it.
-        first_cost, second_cost = _total_length("first"), _total_length("second")
-        units = segments.select(
-            "set_id",
-            "side",
-            "spare",
-            "segment",
-            F.stack(
-                F.lit(2), F.lit(1), first_cost, "first", F.lit(2), first_cost + second_cost, "second"
-            ).alias("unit", "cost", "probes"),
-        )
-        chosen = _without_dearest(units, F.desc("cost"), F.desc("unit"), F.col("segment"))
-        return Candidates(
-            chosen.select("set_id", F.inline("probes")),
-            matched.select(F.when(whole, whole_list).otherwise(deletion_list), "set_id"),
+        probes = chosen.where(~is_long).select(
+            "set_id", "length", "anchor", F.array("list").alias("lists")
         )
+        return Candidates(probes, shared.select("set_id", "lists")), probing
 
     def _posting_blocks(self, texts: DataFrame, buckets: int) -> DataFrame:
         """All whole subsets as (list, set) postings, packed into one row per chunk and bucket.
@@ -187,52 +144,14 @@ class PigeonholeFilter:
         order = np.argsort(np.concatenate(lists))
         return np.concatenate(lists)[order], np.concatenate(members)[order]
 
-    def _entries(self, texts: DataFrame) -> DataFrame:
-        """Every subset and every one-deletion neighbour. ``spare`` counts units, two a segment."""
-
-        def list_entries(batches: Batches) -> Iterator[Columns]:
-            for chunk in text_chunks(batches):
-                sets = ShingleSets.of(chunk["text"], self.width)
-                for side in (0, 1):
-                    crowded = chunk["crowded_sides"].to_numpy() >> side & 1
-                    placement = self.bands.place(sets.sizes * crowded, side)
-                    segments = Segments(sets, placement)
-                    shortened, source = segments.deletion_keys()
-                    subset = np.concatenate([np.arange(len(segments.owner)), source])
-                    owner = segments.owner[subset]
-                    yield (
-                        chunk["set_id"].take(placement.sets[owner]),
-                        np.full(len(subset), side),
-                        (placement.spare + placement.segments)[owner],
-                        segments.number[subset],
-                        np.arange(len(subset)) >= len(segments.owner),
-                        np.concatenate([segments.keys(), shortened]).view(np.int64),
-                    )
-
-        return map_batches(
-            texts.select("set_id", "crowded_sides", "text"),
-            list_entries,
-            "set_id long, side int, spare long, segment long, deletion boolean, key long",
-        )
-
-
-def _drop_lone_postings(batches: Batches) -> Iterator[Columns]:
-    for group in sorted_groups(batches, "route"):
-        lists, set_ids = from_binary(group["lists"], "<u4")[0], from_binary(group["sets"], "<i8")[0]
-        if group["route"][0].as_py() >= 0:
-            order = np.argsort(lists)
-            lists, set_ids = lists[order], set_ids[order]
-            run = owners(equal_runs(lists))
-            mixed = np.zeros(len(lists), bool)
-            mixed[run[1:][(run[1:] == run[:-1]) & (set_ids[1:] != set_ids[:-1])]] = True
-            lists, set_ids = lists[mixed[run]], set_ids[mixed[run]]
-        yield set_ids, lists.astype(np.int64) | group["bucket"][0].as_py() << 32
-
-
-def _without_dearest(units: DataFrame, *dearest_first: Column) -> DataFrame:
-    rank = F.row_number().over(Window.partitionBy("set_id", "side").orderBy(*dearest_first))
-    return units.withColumn("rank", rank).where("rank > spare").drop("rank")
-
 
-def _total_length(probes: str) -> Column:
-    return F.aggregate(f"{probes}.length", F.lit(0).cast("long"), lambda total, one: total + one)
+def _drop_lone_postings(blocks: pa.RecordBatch) -> Iterator[Columns]:
+    lists, set_ids = from_binary(blocks["lists"], "<u4")[0], from_binary(blocks["sets"], "<i8")[0]
+    if blocks["route"][0].as_py() >= 0:
+        order = np.argsort(lists)
+        lists, set_ids = lists[order], set_ids[order]
+        run = owners(equal_runs(lists))
+        mixed = np.zeros(len(lists), bool)
+        mixed[run[1:][(run[1:] == run[:-1]) & (set_ids[1:] != set_ids[:-1])]] = True
+        lists, set_ids = lists[mixed[run]], set_ids[mixed[run]]
+    yield set_ids, lists.astype(np.int64) | blocks["bucket"][0].as_py() << 32

@@ -69,7 +69,7 @@ def _seats(candidates: Candidates, sizes: DataFrame, tile_shingles: int) -> Data
         candidates.probes.groupBy("set_id")
         .agg(
             F.max(F.struct("length", "anchor"))["anchor"].alias("anchor"),
-            F.collect_list("list").alias("lists"),
+            F.flatten(F.collect_list("lists")).alias("lists"),
         )
         .join(sizes, "set_id")
     )
@@ -79,8 +79,9 @@ def _seats(candidates: Candidates, sizes: DataFrame, tile_shingles: int) -> Data
         )
     )
     probed = rows.select("strip", F.explode("lists").alias("list")).distinct()
+    members = candidates.members.select("set_id", F.explode("lists").alias("list"))
     columns = materialize(
-        lookup(candidates.members, probed, ["list"], "inner", spread_by="set_id")
+        lookup(members, probed, ["list"], "inner", spread_by="set_id")
         .select("strip", "set_id")
         .distinct()
         .join(sizes, "set_id")

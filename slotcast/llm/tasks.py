@@ -49,6 +49,19 @@ def map_batches(
     return rows.mapInArrow(run, fields)
 
 
+def map_groups(
+    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
+) -> DataFrame:
+    """Call a function with the rows of each value of an integer key. The caller bounds the groups."""
+
+    def run(batches: Batches) -> Iterator[Columns]:
+        for group in sorted_groups(batches, key):
+            yield from function(group)
+
+    run.__name__ = function.__name__
+    return map_batches(rows.repartition(key).sortWithinPartitions(key), run, schema)
+
+
 def annotate(
     rows: DataFrame,
     name: str,

@@ -8,6 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from slotcast.llm import jaccard_deletions
 from slotcast.llm.components import component_roots, local_roots
 from slotcast.llm.jaccard import drop_near_duplicates, jaccard_groups
 from slotcast.llm.shingles import SizeBands
@@ -63,7 +64,8 @@ def families(seed):
         (2, "0.6", {"short_list": 0}),
     ],
 )
-def test_groups_and_link_counts_are_exact(spark, width, threshold, costs):
+def test_groups_and_link_counts_are_exact(spark, monkeypatch, width, threshold, costs):
+    monkeypatch.setattr(jaccard_deletions, "_BATCH_SHINGLES", 5000)
     rows = families(width)
     docs = documents(spark, rows, ["set_id", "n_shingles", "row_key"])
     found = jaccard_groups(docs, width, float(threshold), **costs)
