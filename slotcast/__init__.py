@@ -5,7 +5,7 @@ read what they store.
 """
 
 from slotcast.models.experiment import Experiment
-from slotcast.models.newton import Solver
+from slotcast.models.newton import ConvergenceError, Solver
 from slotcast.models.resampling import Rebalancing
 from slotcast.models.serving import StoredModel
 from slotcast.session import start_session
@@ -17,6 +17,7 @@ from slotcast.streaming.runner import Pace
 
 __all__ = [
     "ClinicRules",
+    "ConvergenceError",
     "Experiment",
     "FeatureRules",
     "KeyedTable",

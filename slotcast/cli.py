@@ -6,6 +6,7 @@ import json
 import logging
 from collections.abc import Sequence
 from dataclasses import is_dataclass, replace
+from datetime import date
 from functools import partial
 from types import UnionType
 from typing import get_args, get_type_hints
@@ -56,7 +57,10 @@ def _add_job_options(command: argparse.ArgumentParser, job: Job) -> None:
         option = "--" + name.replace("_", "-")
         add = partial(command.add_argument, option, default=argparse.SUPPRESS)
         default = f"default: {parameter.default}".replace("%", "%%")
-        if bool in kinds:
+        if isinstance(parameter.default, date):
+            # The functions default to the sample clinic's dates, which suit no other data.
+            add(required=True, metavar="YYYY-MM-DD")
+        elif bool in kinds:
             add(action="store_true")
         elif plain := [kind for kind in (str, int, float) if kind in kinds]:
             add(type=plain[0], help=default)

@@ -5,18 +5,25 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.operators.rates import stack_segments
+from slotcast.session import setting
 from slotcast.sources.small import collect_small, constant, small_table
 
-# Levels travel with the query plan. More than this means that a feature is not a category.
-MAX_LEVELS = 100_000
-
 LEVEL_KEY = ("feature", "featurelevel")
 
 
+def collect_levels(rows: DataFrame) -> list[Row]:
+    """Fetch a table with a row per level, raising if it exceeds ``spark.slotcast.maxLevels``.
+
+    Levels travel with the query plan, so a feature that is not a category has to be caught here.
+    """
+    limit = int(setting(rows.sparkSession, "maxLevels"))
+    return collect_small(rows, limit, "feature levels (spark.slotcast.maxLevels)")
+
+
 def look_up_levels(tables: Column, features: Iterable[str]) -> Column:
     """The entry for the row's value of each feature, given an array with one map per feature.
 
@@ -48,13 +55,13 @@ class Levels:
     def learn(cls, rows: DataFrame, features: Sequence[str]) -> Levels:
         """The non-null levels that occur in these rows."""
         pairs = stack_segments(rows, features, [], LEVEL_KEY).dropna().distinct()
-        return cls.of(collect_small(pairs, MAX_LEVELS, "feature levels"), features)
+        return cls.of(collect_levels(pairs), features)
 
     @classmethod
     def from_table(cls, table: DataFrame, features: Sequence[str]) -> Levels:
         """Levels as stored by ``to_table``, or as listed in one model's weights."""
         pairs = table.where(F.col("feature").isin(*features)).select(*LEVEL_KEY)
-        return cls.of(collect_small(pairs, MAX_LEVELS, "feature levels"), features)
+        return cls.of(collect_levels(pairs), features)
 
     def to_table(self, spark: SparkSession) -> DataFrame:
         """One row per level, with its position."""
@@ -66,12 +73,17 @@ class Levels:
         """Every ``(feature, value)``, in order of position."""
         return [(feature, value) for feature, values in self.values.items() for value in values]
 
-    def positions(self) -> Column:
-        """The positions of the row's values, one per feature, with null for an unseen value."""
+    def position_tables(self) -> list[dict[str, int]]:
+        """For each feature, the position of each of its values."""
         tables: dict[str, dict[str, int]] = {feature: {} for feature in self.values}
         for position, (feature, value) in enumerate(self.pairs):
             tables[feature][value] = position
-        return look_up_levels(constant([*tables.values()], "array<map<string,int>>"), tables)
+        return [*tables.values()]
+
+    def positions(self) -> Column:
+        """The positions of the row's values, one per feature, with null for an unseen value."""
+        tables = constant(self.position_tables(), "array<map<string,int>>")
+        return look_up_levels(tables, self.values)
 
     def term(self, position: Column) -> Column:
         """The name ``<feature>_<value>`` of a position."""

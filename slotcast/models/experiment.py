@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from slotcast.functions.predicates import in_cohort, is_complete
 from slotcast.models.weights import ModelSpec
@@ -44,9 +46,9 @@ class Experiment:
         """The same, but counting only the no-shows known before each visit."""
         return replace(self, rules=replace(self.rules, history="prior"))
 
-    def model_spec(self, threshold: float) -> ModelSpec:
+    def model_spec(self, threshold: float | None) -> ModelSpec:
         """What to record about a model of this experiment that flags from the given probability."""
-        return ModelSpec(self.features, self.rules, threshold)
+        return ModelSpec(self.features, self.rules, threshold, self.specialty)
 
     def split(self, run_date: DateLike) -> TemporalSplit:
         """The training and test days for a run."""
@@ -62,5 +64,18 @@ class Experiment:
         columns = dict.fromkeys((*_ALWAYS_KEPT, *self.features))
         return slots.where(is_complete(self.features)).select(*columns, split.side().alias("split"))
 
+    def rows_by_specialty(
+        self,
+        warehouse: Warehouse,
+        run_date: DateLike,
+        clinic: ClinicRules,
+        specialties: Sequence[str] | None = None,
+    ) -> DataFrame:
+        """The rows of the given specialties or of all, with the specialty as ``modelname``."""
+        specialty = F.col("specialty")
+        wanted = specialty.isNotNull() if specialties is None else specialty.isin(*specialties)
+        rows = replace(self, specialty=None).rows(warehouse, run_date, clinic)
+        return rows.where(wanted).withColumn("modelname", specialty)
+
 
 DEFAULT_EXPERIMENT = Experiment()

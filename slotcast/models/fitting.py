@@ -6,17 +6,18 @@ fitted as one weighted row, so the solver's passes do not grow with the table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from slotcast.models.encoding import LEVEL_KEY, MAX_LEVELS, Levels, constant
+from slotcast.models.encoding import LEVEL_KEY, Levels, collect_levels, look_up_levels
 from slotcast.models.newton import DEFAULT_SOLVER, Solver
 from slotcast.models.weights import INTERCEPT, INTERCEPT_LEVEL, Weight
 from slotcast.operators.rates import stack_segments
-from slotcast.sources.small import collect_small
+from slotcast.sources.small import constant
 
 
 @dataclass(frozen=True)
@@ -61,43 +62,53 @@ def count_terms(patterns: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_balanced(
-    patterns: DataFrame, features: Sequence[str], solver: Solver = DEFAULT_SOLVER
+    patterns: DataFrame,
+    features: Sequence[str],
+    solver: Solver = DEFAULT_SOLVER,
+    penalties: Mapping[str, float] | None = None,
 ) -> list[Weight]:
     """Fit a class-weighted model per ``modelname`` on counted, complete patterns.
 
-    A name whose patterns hold only one class gets no model.
+    Each model has only the levels of its own patterns. A name whose patterns hold only one class
+    gets no model. ``penalties`` multiplies the penalty of the models that it names.
     """
-    terms = collect_small(count_terms(patterns, features), MAX_LEVELS, "feature levels")
-    classes = {term.modelname: _classes(term) for term in terms if term.feature == INTERCEPT}
+    classes, pairs = {}, defaultdict(list)
+    for term in collect_levels(count_terms(patterns, features)):
+        if term.feature == INTERCEPT:
+            classes[term.modelname] = _classes(term)
+        else:
+            pairs[term.modelname].append((term.feature, term.featurelevel))
     names = sorted(name for name, counts in classes.items() if counts.has_both)
     if not names:
         return []
 
-    pairs = ((term.feature, term.featurelevel) for term in terms if term.feature != INTERCEPT)
-    levels = Levels.of(pairs, features)
+    levels = {name: Levels.of(pairs[name], features) for name in names}
+    tables = [levels[name].position_tables() for name in names]
+    weights = [
+        [weight / (penalties or {}).get(name, 1) for weight in classes[name].balanced_weights]
+        for name in names
+    ]
     number = F.array_position(constant(names, "array<string>"), F.col("modelname")).cast("int") - 1
-    balance = constant([classes[name].balanced_weights for name in names], "array<array<double>>")
-    design = patterns.where(F.col("modelname").isin(names)).select(
-        number.alias("model"),
-        levels.positions().alias("positions"),
+    own_tables = F.get(constant(tables, "array<array<map<string,int>>>"), "model")
+    own_weights = F.get(constant(weights, "array<array<double>>"), "model")
+    numbered = patterns.withColumn("model", number).where(F.col("model") >= 0)
+    design = numbered.select(
+        "model",
+        look_up_levels(own_tables, features).alias("positions"),
         F.array_repeat(F.lit(1.0), len(features)).alias("values"),
         "actual",
-        (F.col("cases") * F.get(F.get(balance, number), "actual")).alias("weight"),
+        (F.col("cases") * F.get(own_weights, "actual")).alias("weight"),
     )
-    seen = {(term.modelname, term.feature, term.featurelevel) for term in terms}
-    return [weight for weight in fit_design(design, names, levels, solver) if weight[:3] in seen]
+    return fit_design(design, levels, solver)
 
 
-def fit_design(
-    design: DataFrame, names: Sequence[str], levels: Levels, solver: Solver
-) -> list[Weight]:
-    """Fit the named models to encoded rows, in the form that ``Solver.minimise`` takes."""
-    terms = [*levels.pairs, (INTERCEPT, INTERCEPT_LEVEL)]
-    solutions = solver.minimise(design, len(names), len(levels.pairs))
+def fit_design(design: DataFrame, levels: Mapping[str, Levels], solver: Solver) -> list[Weight]:
+    """Fit models, given by name and levels, to rows in the form that ``Solver.minimise`` takes."""
+    solutions = solver.minimise(design, [len(own.pairs) for own in levels.values()])
     return [
         Weight(name, *term, coefficient)
-        for name, solution in zip(names, solutions)
-        for term, coefficient in zip(terms, solution.tolist())
+        for (name, own), solution in zip(levels.items(), solutions)
+        for term, coefficient in zip([*own.pairs, (INTERCEPT, INTERCEPT_LEVEL)], solution.tolist())
     ]
 
 

@@ -4,10 +4,12 @@ The distance between two rows is the number of features in which they differ. Tw
 ``r`` of each other exactly if they become equal when some ``r`` features are blanked out. So the
 search blanks features, groups by what is left and keeps a short list per group: its members are
 all near enough, and nobody needs more than ``k`` of them. The radius grows only for rows that are
-still short of neighbours, and equal rows are searched for once.
+still short of neighbours, and equal rows are searched for once. When fewer of those are left than
+there are ways to blank, they are compared with the candidates directly.
 """
 
 import math
+from collections.abc import Sequence
 from functools import reduce
 from itertools import combinations
 from typing import NamedTuple
@@ -15,11 +17,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.models.encoding import Levels, constant
+from slotcast.models.encoding import Levels
 from slotcast.operators.joins import lookup
 from slotcast.operators.ranking import top_rows
 from slotcast.session import shuffle_partitions
 from slotcast.sources.folders import materialize
+from slotcast.sources.small import constant
 
 NEIGHBOURS = 5
 
@@ -27,67 +30,98 @@ NEIGHBOURS = 5
 # the patterns being searched for and for the candidates. They affect speed only.
 _SEARCHES_PER_PASS = 400_000
 _CANDIDATES_PER_PASS = 20_000_000
+# About this many patterns travel with the plan of one direct comparison.
+_PATTERNS_PER_BLOCK = 4096
+_WORD_BITS = 63
 
 
 class _Field(NamedTuple):
-    """One feature's bits: where they start, their greatest value, and the position coded as 0."""
+    """One feature's bits: where they lie, their greatest value, and the position coded as 0."""
 
+    word: int
     shift: int
     ones: int
     first_position: int
 
 
 class PatternCode:
-    """Packs a row's levels into one integer, with a bit field for each feature.
+    """Packs a row's levels into bit fields: one integer, or an array of as many as it takes.
 
     A field of all ones is no level's code, and stands for a blanked feature.
     """
 
     def __init__(self, levels: Levels) -> None:
         self.levels = levels
-        self._fields, shift, position = [], 0, 0
+        self._fields, word, shift, position = [], 0, 0, 0
         for count in map(len, levels.values.values()):
-            self._fields.append(_Field(shift, (1 << count.bit_length()) - 1, position))
+            if shift + count.bit_length() > _WORD_BITS:
+                word, shift = word + 1, 0
+            self._fields.append(_Field(word, shift, (1 << count.bit_length()) - 1, position))
             shift, position = shift + count.bit_length(), position + count
-        if shift > 63:
-            raise ValueError("the features have too many levels to pack into 63 bits")
-        self._blanks = [field.ones << field.shift for field in self._fields if field.ones > 1]
+        self._words = range(word + 1)
+        self._varying = [field for field in self._fields if field.ones > 1]
+        self.kind = "array<long>" if word else "long"
 
     @property
     def max_distance(self) -> int:
         """The number of features that vary at all."""
-        return len(self._blanks)
+        return len(self._varying)
 
     def pack(self) -> Column:
         """The code of the row's features."""
-        by_position = [
-            index << field.shift
-            for field, values in zip(self._fields, self.levels.values.values())
-            for index in range(len(values))
-        ]
-        bits, zero = constant(by_position, "array<long>"), F.lit(0).cast("long")
-        return F.aggregate(self.levels.positions(), zero, lambda code, at: code + F.get(bits, at))
+
+        def packed(word: int) -> Column:
+            by_position = [
+                (index << field.shift) * (field.word == word)
+                for field, values in zip(self._fields, self.levels.values.values())
+                for index in range(len(values))
+            ]
+            bits, zero = constant(by_position, "array<long>"), F.lit(0).cast("long")
+            return F.aggregate(self.levels.positions(), zero, lambda low, at: low + F.get(bits, at))
+
+        return self._join([packed(word) for word in self._words])
 
     def positions(self, code: Column) -> Column:
         """The encoded positions of a code's levels, one per feature."""
-        parts = [
-            F.shiftright(code, field.shift).bitwiseAND(field.ones) + field.first_position
-            for field in self._fields
-        ]
+        parts = [self._read(code, field) + field.first_position for field in self._fields]
         return F.array(parts).cast("array<int>")
 
-    def mask_count(self, radius: int) -> int:
-        """How many ways there are to blank up to ``radius`` features."""
-        return sum(math.comb(self.max_distance, count) for count in range(radius + 1))
+    def distance(self, one: Column, other: Column) -> Column:
+        """The number of features in which two codes differ."""
+        differences = (self._read(one, bits) != self._read(other, bits) for bits in self._varying)
+        return sum((differs.cast("int") for differs in differences), F.lit(0))
+
+    def blank(self, code: Column, mask: Column) -> Column:
+        """A code with a mask's features blanked."""
+        words = (self._word(code, word).bitwiseOR(self._word(mask, word)) for word in self._words)
+        return self._join(list(words))
+
+    def mask_count(self, radii: range) -> int:
+        """How many ways there are to blank so many features."""
+        return sum(math.comb(self.max_distance, radius) for radius in radii)
+
+    def masks(self, radii: range) -> Column:
+        """Every way to blank so many features, as ``mask`` and ``distance``."""
+
+        def mask(fields: Sequence[_Field]) -> int | list[int]:
+            words = [sum(f.ones << f.shift for f in fields if f.word == at) for at in self._words]
+            return words if len(words) > 1 else words[0]
 
-    def masks(self, radius: int) -> Column:
-        """Every way to blank up to ``radius`` features, as ``mask`` and ``distance``."""
         ways = [
-            {"mask": sum(blanked), "distance": count}
-            for count in range(radius + 1)
-            for blanked in combinations(self._blanks, count)
+            {"mask": mask(blanked), "distance": radius}
+            for radius in radii
+            for blanked in combinations(self._varying, radius)
         ]
-        return constant(ways, "array<struct<mask:long,distance:int>>")
+        return constant(ways, f"array<struct<mask:{self.kind},distance:int>>")
+
+    def _read(self, code: Column, field: _Field) -> Column:
+        return F.shiftright(self._word(code, field.word), field.shift).bitwiseAND(field.ones)
+
+    def _word(self, code: Column, word: int) -> Column:
+        return code[word] if len(self._words) > 1 else code
+
+    def _join(self, words: list[Column]) -> Column:
+        return F.array(words) if len(words) > 1 else words[0]
 
 
 def with_neighbours(rows: DataFrame, code: PatternCode, k: int = NEIGHBOURS) -> DataFrame:
@@ -115,34 +149,48 @@ def _nearest_to_patterns(coded: DataFrame, code: PatternCode, wanted: int) -> Da
     pending = candidates.where(is_first).select("pattern")
     is_settled = F.size("nearest") == min(wanted, candidate_count)
 
-    settled, radius = [], 0
+    settled, carried, searched = [], [], -1
     while pending_count or not settled:
-        radius = _next_radius(radius, code, pending_count, candidate_count)
-        are_few = pending_count * code.mask_count(radius) <= _SEARCHES_PER_PASS
-        found = materialize(_search(pending, candidates, code.masks(radius), wanted, are_few))
+        radii = _next_radii(searched, code, pending_count, candidate_count)
+        searches = pending_count * code.mask_count(radii)
+        if 0 < pending_count <= code.mask_count(radii[:1]):
+            reached = _compare_directly(pending, pending_count, candidates, code, wanted)
+            searched = code.max_distance
+        else:
+            are_few = searches <= _SEARCHES_PER_PASS
+            reached = [*carried, _search(pending, candidates, code, radii, wanted, are_few)]
+            searched = radii[-1]
+        found = materialize(_list_nearest(reduce(DataFrame.unionByName, reached), wanted))
         settled.append(found.where(is_settled))
         pending = found.where(~is_settled).select("pattern")
-        pending_count = pending.count() if radius < code.max_distance else 0
+        so_far = found.where(~is_settled).select(F.col("pattern").alias("origin"), "nearest")
+        carried = [so_far.select("origin", F.inline("nearest")).drop("position")]
+        pending_count = pending.count() if searched < code.max_distance else 0
     return reduce(DataFrame.unionByName, settled)
 
 
-def _next_radius(searched: int, code: PatternCode, patterns: int, candidates: int) -> int:
-    """At least one more than was searched, and further while the pass stays small."""
+def _next_radii(searched: int, code: PatternCode, patterns: int, candidates: int) -> range:
+    """The radius after those searched, and further ones while the pass stays small."""
 
-    def is_small(radius: int) -> bool:
-        masks = code.mask_count(radius)
+    def is_small(radii: range) -> bool:
+        masks = code.mask_count(radii)
         return patterns * masks <= _SEARCHES_PER_PASS and candidates * masks <= _CANDIDATES_PER_PASS
 
-    radius = min(searched + 1, code.max_distance)
-    while radius < code.max_distance and is_small(radius + 1):
-        radius += 1
-    return radius
+    radii = range(searched + 1, searched + 2)
+    while radii[-1] < code.max_distance and is_small(wider := range(radii.start, radii.stop + 1)):
+        radii = wider
+    return radii
 
 
 def _search(
-    patterns: DataFrame, candidates: DataFrame, masks: Column, wanted: int, broadcast: bool
+    patterns: DataFrame,
+    candidates: DataFrame,
+    code: PatternCode,
+    radii: range,
+    wanted: int,
+    broadcast: bool,
 ) -> DataFrame:
-    """Each pattern's nearest candidates, up to ``wanted``, among those that the masks reach.
+    """For each pattern as ``origin``, a short list of the candidates that each new mask reaches.
 
     Spark's size estimates overlook that masks multiply rows, so the caller, who has counted them,
     says whether the searches may be broadcast.
@@ -151,19 +199,38 @@ def _search(
     tasks = shuffle_partitions(patterns.sparkSession)
 
     def blanked(rows: DataFrame) -> DataFrame:
-        repeated = rows.repartition(tasks, "pattern").select("*", F.inline(masks))
-        return repeated.withColumn("rest", F.col("pattern").bitwiseOR(F.col("mask")))
+        repeated = rows.repartition(tasks, "pattern").select("*", F.inline(code.masks(radii)))
+        return repeated.withColumn("rest", code.blank(F.col("pattern"), F.col("mask")))
 
     searches = blanked(patterns).select("rest", F.col("pattern").alias("origin"), "distance")
     offers = blanked(candidates).select("rest", "appointmentid", "pattern")
     asked_for = offers.join(searches.select("rest").distinct().hint(strategy), "rest", "left_semi")
     short_lists = top_rows(asked_for, ["rest"], [_tie_break()], wanted)
-    reached = (
-        short_lists.join(searches.hint(strategy), "rest")
-        .groupBy("origin", "appointmentid", "pattern")
-        .agg(F.min("distance").alias("distance"))
+    return short_lists.join(searches.hint(strategy), "rest").drop("rest", "position")
+
+
+def _compare_directly(
+    patterns: DataFrame, count: int, candidates: DataFrame, code: PatternCode, wanted: int
+) -> list[DataFrame]:
+    """The nearest candidates of a few patterns, a block at a time. Each task keeps its best."""
+    blocks = math.ceil(count / _PATTERNS_PER_BLOCK)
+    spread = candidates.repartition(shuffle_partitions(patterns.sparkSession), "appointmentid")
+    nearest = []
+    for block in range(blocks):
+        chosen = patterns.where(F.pmod(F.xxhash64("pattern"), F.lit(blocks)) == block).collect()
+        origins = F.explode(constant([row.pattern for row in chosen], f"array<{code.kind}>"))
+        pairs = spread.select("appointmentid", "pattern", origins.alias("origin"))
+        measured = pairs.withColumn("distance", code.distance(F.col("origin"), F.col("pattern")))
+        best = top_rows(measured, ["origin"], ["distance", _tie_break()], wanted).drop("position")
+        nearest.append(materialize(best) if blocks > 1 else best)
+    return nearest
+
+
+def _list_nearest(reached: DataFrame, wanted: int) -> DataFrame:
+    once = reached.groupBy("origin", "appointmentid", "pattern").agg(
+        F.min("distance").alias("distance")
     )
-    nearest = top_rows(reached, ["origin"], ["distance", _tie_break()], wanted)
+    nearest = top_rows(once, ["origin"], ["distance", _tie_break()], wanted)
     entry = F.struct("position", "distance", "appointmentid", "pattern")
     listed = nearest.groupBy("origin").agg(F.sort_array(F.collect_list(entry)).alias("nearest"))
     return listed.withColumnRenamed("origin", "pattern")

@@ -1,13 +1,12 @@
 """L1-penalised logistic regression by Newton's method, for many models in the same passes.
 
-A pass is one Spark aggregation of each model's loss, gradient and curvature. About ten usually
-suffice, however many models there are. MLlib's first-order solver reaches the same optimum, but it
-needs hundreds of passes per model here, because full sets of indicators are collinear and one
-level of the history feature all but separates the classes.
+A pass is one Spark aggregation of each model's loss, gradient and non-zero curvature cells. About
+ten usually suffice, however many models there are. MLlib's first-order solver reaches the same
+optimum, but it needs hundreds of passes per model here, because full sets of indicators are
+collinear and one level of the history feature all but separates the classes.
 """
 
-import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,50 +16,78 @@ from pyspark.sql import functions as F
 
 from slotcast.sources.folders import materialize
 
-_log = logging.getLogger(__name__)
-
-# A model's curvature is a square matrix of its inputs, which each task holds in memory.
-MAX_INPUTS = 4096
-
+# A step is worked out for this many inputs at a time, with at most so much effort. A rougher step
+# only takes more passes: whether a fit has converged is decided from its gradient.
+_BLOCK_INPUTS = 256
 _ADMM_STEPS = 2000
 _ADMM_TOLERANCE = 1e-7
 
 
+class ConvergenceError(RuntimeError):
+    """A fit did not reach its optimum in the passes allowed."""
+
+
 @dataclass(frozen=True)
 class Solver:
     """The objective is the sum of absolute coefficients plus ``c`` times the weighted log loss.
 
-    A fit ends when another step would lower it by less than the fraction ``tolerance``.
+    A fit ends when neither a Newton step nor its optimality residual promises to lower that by the
+    fraction ``tolerance``. One that has not after ``max_passes`` raises ``ConvergenceError``.
     """
 
     c: float = 1.0
     tolerance: float = 1e-5
-    max_passes: int = 100
+    max_passes: int = 500
 
-    def minimise(self, design: DataFrame, models: int, inputs: int) -> list[np.ndarray]:
+    def minimise(self, design: DataFrame, inputs: Sequence[int]) -> list[np.ndarray]:
         """Each model's coefficients, followed by its unpenalised intercept.
 
-        ``design`` has ``model`` (a number from 0), the ``positions`` and ``values`` of the row's
-        non-zero inputs, the 0/1 label ``actual``, and ``weight``.
+        ``inputs`` says how many inputs each model has. ``design`` has ``model`` (a number from 0),
+        the ``positions`` and ``values`` of the row's non-zero inputs in that model, the 0/1 label
+        ``actual``, and ``weight``.
         """
-        if inputs > MAX_INPUTS:
-            raise ValueError(f"a model takes at most {MAX_INPUTS} feature levels, not {inputs}")
         design = materialize(design.select("model", "positions", "values", "actual", "weight"))
-        fits = [_Fit(inputs, self) for _ in range(models)]
-        for _ in range(self.max_passes):
-            trials = {number: fit.trial for number, fit in enumerate(fits) if not fit.done}
-            if not trials:
-                break
-            for number, measures in _measure(design, trials).items():
-                fits[number].advance(*measures)
-        if not all(fit.done for fit in fits):
-            _log.warning("a model had not converged after %d passes", self.max_passes)
+        fits = [_Fit(count, self) for count in inputs]
+        passes = 0
+        while trials := {number: fit.trial for number, fit in enumerate(fits) if not fit.done}:
+            if passes == self.max_passes:
+                raise ConvergenceError(f"{len(trials)} models had not converged in {passes} passes")
+            for number, expansion in _expand(design, trials).items():
+                fits[number].advance(expansion)
+            passes += 1
         return [fit.best for fit in fits]
 
 
 DEFAULT_SOLVER = Solver()
 
 
+@dataclass(frozen=True)
+class _Expansion:
+    """The loss at a point with its gradient, and its curvature as a list of non-zero cells."""
+
+    loss: float
+    gradient: np.ndarray
+    rows: np.ndarray
+    columns: np.ndarray
+    cells: np.ndarray
+
+    def curve(self, step: np.ndarray) -> np.ndarray:
+        """The curvature times a vector."""
+        return np.bincount(self.rows, self.cells * step[self.columns], len(step))
+
+    def diagonal(self) -> np.ndarray:
+        """The curvature along each input."""
+        return np.bincount(self.rows, self.cells * (self.rows == self.columns), len(self.gradient))
+
+    def among(self, block: np.ndarray) -> np.ndarray:
+        """The curvature between some inputs, as a square matrix."""
+        place = np.full(len(self.gradient), len(block))
+        place[block] = np.arange(len(block))
+        matrix = np.zeros((len(block) + 1, len(block) + 1))
+        np.add.at(matrix, (place[self.rows], place[self.columns]), self.cells)
+        return matrix[:-1, :-1]
+
+
 class _Fit:
     """One model's best coefficients so far, and the ones to try in the next pass."""
 
@@ -68,77 +95,131 @@ class _Fit:
         self.best = self.trial = np.zeros(inputs + 1)
         self.done = False
         self._objective = np.inf
-        self._penalty = np.append(np.full(inputs, 1 / solver.c), 0.0)
+        self._unit = 1 / solver.c
+        self._penalty = np.append(np.full(inputs, self._unit), 0.0)
         self._tolerance = solver.tolerance
 
-    def advance(self, loss: float, gradient: np.ndarray, curvature: np.ndarray) -> None:
+    def advance(self, here: _Expansion) -> None:
         """Step on from the trial point if it is an improvement; otherwise halve the last step."""
-        objective = loss + self._penalty @ np.abs(self.trial)
-        if objective > self._objective:
+        objective = here.loss + self._penalty @ np.abs(self.trial)
+        if not objective <= self._objective:
             self.trial = (self.best + self.trial) / 2
             return
         self.best, self._objective = self.trial, objective
-        self.trial = _penalised_step(self.best, gradient, curvature, self._penalty)
+        self.trial = self._newton_point(here)
         step = self.trial - self.best
-        expected_loss = loss + (gradient + curvature @ step / 2) @ step
-        expected = expected_loss + self._penalty @ np.abs(self.trial)
-        self.done = objective - expected <= self._tolerance * objective
+        expected_loss = here.loss + (here.gradient + here.curve(step) / 2) @ step
+        expected_gain = objective - expected_loss - self._penalty @ np.abs(self.trial)
+        self.done = max(expected_gain, self._residual_gain(here)) <= self._tolerance * objective
+
+    def _residual_gain(self, here: _Expansion) -> float:
+        """What moving single coefficients would gain. It is 0 at the optimum and nowhere else."""
+        pull = np.clip(-here.gradient, -self._penalty, self._penalty)
+        residual = here.gradient + np.where(self.best, self._penalty * np.sign(self.best), pull)
+        return residual**2 @ (0.5 / (here.diagonal() + self._unit))
+
+    def _newton_point(self, here: _Expansion) -> np.ndarray:
+        point, gradient = self.best, here.gradient
+        for block in _blocks(here.diagonal()):
+            moved = point.copy()
+            moved[block] = _penalised_step(
+                point[block], gradient[block], here.among(block), self._penalty[block], self._unit
+            )
+            point, gradient = moved, gradient + here.curve(moved - point)
+        return point
+
+
+def _blocks(curvatures: np.ndarray) -> Iterator[np.ndarray]:
+    """The inputs in blocks. The heaviest are in every block, as all others move against them."""
+    order, half = np.argsort(-curvatures, kind="stable"), _BLOCK_INPUTS // 2
+    for start in range(half, max(len(order), half + 1), half):
+        yield np.concatenate([order[:half], order[start : start + half]])
 
 
 def _penalised_step(
-    start: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, penalty: np.ndarray
+    start: np.ndarray, gradient: np.ndarray, curvature: np.ndarray, penalty: np.ndarray, unit: float
 ) -> np.ndarray:
-    """Minimise the loss's quadratic approximation plus the penalty, by ADMM (Boyd et al., 2011)."""
-    coupling = 10 * penalty.max()
+    """Lower the loss's quadratic approximation plus the penalty, by ADMM (Boyd et al., 2011).
+
+    Should that fall short of a plain proximal gradient step, the latter is taken.
+    """
+    coupling = 10 * unit
     system = curvature + coupling * np.eye(len(start))
     newton_point = start - np.linalg.solve(system, gradient)
     give = coupling * np.linalg.inv(system)
-    sparse, slack = start, np.zeros_like(start)
+    sparse, slack, reach = start, np.zeros_like(start), penalty / coupling
     for _ in range(_ADMM_STEPS):
         smooth = newton_point + give @ (sparse - slack - start)
         target, previous = smooth + slack, sparse
-        slack = np.clip(target, -penalty / coupling, penalty / coupling)
+        slack = np.clip(target, -reach, reach)
         sparse = target - slack
         if np.abs(smooth - previous).max() < _ADMM_TOLERANCE:
             break
-    return sparse
 
+    def approximation(point: np.ndarray) -> float:
+        return (gradient + curvature @ (point - start) / 2) @ (point - start) + penalty @ abs(point)
 
-def _measure(
-    design: DataFrame, points: Mapping[int, np.ndarray]
-) -> dict[int, tuple[float, np.ndarray, np.ndarray]]:
-    """The loss, gradient and curvature of each listed model at its point, in one pass."""
-    size = len(next(iter(points.values())))
+    stiffness = np.abs(system).sum(axis=1)
+    plain = start - gradient / stiffness
+    plain -= np.clip(plain, -penalty / stiffness, penalty / stiffness)
+    return min(sparse, plain, key=approximation)
+
+
+def _expand(design: DataFrame, points: Mapping[int, np.ndarray]) -> dict[int, _Expansion]:
+    """The expansion of each listed model at its point, in one pass.
+
+    All the models' coefficients lie in one vector. Sums are keyed by a ``row`` of it and a
+    ``column``, which is another row for a curvature cell, or else stands for gradient or loss.
+    """
+    vector = np.concatenate(list(points.values()))
+    ends = np.zeros(max(points) + 1, np.int64)
+    ends[list(points)] = [len(point) for point in points.values()]
+    starts = np.cumsum(ends) - ends
+    ends += starts
+    of_gradient, of_loss = -1, -2
 
     # Defined here so that it is sent whole, and executors need not have this package installed.
-    def task_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = {}
-        for batch in batches:
-            positions, models = batch["positions"], batch["model"].to_numpy()
-            matrix, row_numbers = np.zeros((len(batch), size)), positions.value_parent_indices()
-            matrix[row_numbers, positions.flatten()] = batch["values"].flatten()
-            matrix[:, -1] = 1
-            for model in points.keys() & np.unique(models).tolist():
-                own = models == model
-                x, actual = matrix[own], batch["actual"].to_numpy()[own]
-                weight, log_odds = batch["weight"].to_numpy()[own], x @ points[model]
-                normaliser = np.logaddexp(0, log_odds)
-                chance = np.exp(log_odds - normaliser)
-                loss = weight @ (normaliser - actual * log_odds)
-                gradient = (weight * (chance - actual)) @ x
-                curvature = (x.T * (weight * chance * (1 - chance))) @ x
-                sums[model] = sums.get(model, 0) + np.hstack([loss, gradient, curvature.ravel()])
-        for model, cells in sums.items():
-            filled = np.flatnonzero(cells)
-            columns = [np.full(len(filled), model), filled, cells[filled]]
-            yield pa.record_batch(columns, names=["model", "cell", "sum"])
-
-    parts = design.mapInArrow(task_sums, "model long, cell long, sum double")
-    totals = parts.groupBy("model", "cell").agg(F.sum("sum")).toArrow()
-    models, cells, sums = (column.to_numpy() for column in totals.columns)
-    measures = {}
-    for model in points:
-        flat = np.zeros(1 + size + size * size)
-        flat[cells[models == model]] = sums[models == model]
-        measures[model] = flat[0], flat[1 : size + 1], flat[size + 1 :].reshape(size, size)
-    return measures
+    def batch_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            model, actual, weight = (batch[key].to_numpy() for key in ("model", "actual", "weight"))
+            counts = batch["positions"].value_lengths().to_numpy()
+            filled = np.arange(counts.max() + 1) < counts[:, None]
+            # Rows are padded with zeros at the intercept, which itself comes last.
+            at, x = np.tile(ends[model, None] - 1, filled.shape[1]), np.zeros(filled.shape)
+            at[filled] = batch["positions"].flatten().to_numpy() + np.repeat(starts[model], counts)
+            x[filled], x[:, -1] = batch["values"].flatten().to_numpy(), 1
+
+            log_odds = (x * vector[at]).sum(axis=1)
+            normaliser = np.logaddexp(0, log_odds)
+            chance = np.exp(log_odds - normaliser)
+            one, other = np.triu_indices(x.shape[1])
+            for rows, columns, scale, terms in (
+                (at[:, -1:], of_loss, normaliser - actual * log_odds, x[:, -1:]),
+                (at, of_gradient, chance - actual, x),
+                (at[:, one], at[:, other], chance * (1 - chance), x[:, one] * x[:, other]),
+            ):
+                keys = rows * (len(vector) - of_loss) + columns - of_loss
+                cells = pa.array(keys.ravel()).dictionary_encode()
+                sums = np.bincount(cells.indices, ((weight * scale)[:, None] * terms).ravel())
+                yield pa.record_batch([cells.dictionary, sums], ["cell", "sum"]).filter(sums != 0)
+
+    unfinished = design.where(F.col("model").isin(list(points)))
+    parts = unfinished.mapInArrow(batch_sums, "cell long, sum double")
+    totals = parts.groupBy("cell").agg(F.sum("sum")).toArrow().sort_by("cell")
+    rows, columns = np.divmod(totals[0].to_numpy(), len(vector) - of_loss)
+    columns, sums = columns + of_loss, totals[1].to_numpy()
+    expansions = {}
+    for model, point in points.items():
+        own = slice(*np.searchsorted(rows, [starts[model], ends[model]]))
+        row, column, total = rows[own] - starts[model], columns[own], sums[own]
+        gradient = np.bincount(row, total * (column == of_gradient), len(point))
+        one, other, cells = (part[column >= 0] for part in (row, column - starts[model], total))
+        mirrored = one != other
+        expansions[model] = _Expansion(
+            total[column == of_loss].sum(),
+            gradient,
+            np.concatenate([one, other[mirrored]]),
+            np.concatenate([other, one[mirrored]]),
+            np.concatenate([cells, cells[mirrored]]),
+        )
+    return expansions

@@ -4,6 +4,7 @@ Every draw is a hash of a row's key and the seed, so reruns and retried tasks ag
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -12,11 +13,12 @@ from pyspark.sql import functions as F
 
 from slotcast.functions.numbers import uniform
 from slotcast.models.encoding import Levels
-from slotcast.models.fitting import ClassCounts, count_patterns
+from slotcast.models.fitting import ClassCounts, count_patterns, fit_design
 from slotcast.models.neighbours import NEIGHBOURS, PatternCode, with_neighbours
+from slotcast.models.newton import Solver
+from slotcast.models.weights import RESAMPLED, Weight
 from slotcast.operators.joins import lookup
 from slotcast.operators.ranking import number_rows
-from slotcast.session import shuffle_partitions
 from slotcast.settings import SEED
 from slotcast.sources.small import small_table
 
@@ -24,7 +26,7 @@ _SAMPLE_SCHEMA = (
     "sample_id long, source_id long, neighbour_id long, gap double,"
     " source array<int>, neighbour array<int>"
 )
-_SLICES_PER_TASK = 16
+_SLICES = 4096
 
 
 @dataclass(frozen=True)
@@ -104,19 +106,40 @@ def with_blended_inputs(samples: DataFrame) -> DataFrame:
 def sample_exactly(rows: DataFrame, count: int, seed: int, key: str = "appointmentid") -> DataFrame:
     """A simple random sample of exactly ``count`` rows, or all rows if there are no more.
 
-    The rows are hashed into slices and counted. Whole slices are taken by a filter, and only the
-    last, partly taken one is sorted, so the table is never shuffled.
+    Counting the rows' draws in ever finer slices finds that of the first row to leave. The sample
+    is then a filter, so the table is never shuffled or sorted.
     """
-    slices = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
-    draw = uniform(key, seed, "sample")
-    part = F.floor(draw * slices)
-    missing = count
-    for number, size in sorted(rows.groupBy(part).count().collect()):
-        if size > missing:
-            remainder = rows.where(part == number).orderBy(draw, key).limit(missing)
-            return rows.where(part < number).unionByName(remainder)
-        missing -= size
-    return rows
+    draw, low, width, missing = uniform(key, seed, "sample"), 0.0, 1.0, count
+    while True:
+        within = rows.where((draw >= low) & (draw < low + width))
+        width /= _SLICES
+        for number, size in sorted(within.groupBy(F.floor((draw - low) / width)).count().collect()):
+            if size > missing:
+                low += number * width
+                break
+            missing -= size
+        else:
+            return rows
+        if size <= _SLICES:
+            near = rows.where((draw >= low) & (draw < low + width)).select(draw, key)
+            first_draw, first_key = sorted(near.collect())[missing]
+            return rows.where((draw < first_draw) | (draw == first_draw) & (F.col(key) < first_key))
+
+
+def fit_rebalanced(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    classes: ClassCounts,
+    plan: Rebalancing,
+    solver: Solver,
+) -> list[Weight]:
+    """Fit the resampled model to training rows. Rows of only one class give no model."""
+    if not classes.has_both:
+        return []
+    levels = Levels.learn(rows, features)
+    design = rebalanced_design(rows, label, classes, levels, plan)
+    return fit_design(design, {RESAMPLED: levels}, solver)
 
 
 def rebalanced_design(

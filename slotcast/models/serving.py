@@ -6,8 +6,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from slotcast.functions.predicates import is_complete
+from slotcast.functions.predicates import in_segment, is_complete
 from slotcast.models.weights import RESAMPLED, ModelWeights, prediction
+from slotcast.sources.folders import materialize
+from slotcast.sources.tables import save
 from slotcast.sources.warehouse import Source, Warehouse
 
 _log = logging.getLogger(__name__)
@@ -22,23 +24,30 @@ class StoredModel:
         source: Where to find the table ``model_weight``, such as a training job's output folder.
             By default it is among the job's other tables.
         threshold: The probability from which to flag, in place of the model's own.
+        specialty: The specialty whose bookings to score, in place of the model's own.
     """
 
     name: str | None = RESAMPLED
     source: Source | None = None
     threshold: float | None = None
+    specialty: str | None = None
 
     def load(self, spark: SparkSession, default_source: Source) -> ModelWeights:
-        """Read the weights. Nothing is refitted."""
+        """Read the weights. Nothing is refitted.
+
+        A model that was chosen by name or place has to be there. Only the default one may be
+        missing, as in a new warehouse, and then no row is scored.
+        """
         table = Warehouse(spark, self.source or default_source)["model_weight"]
-        if self.name is not None:
-            table = table.where(F.col("modelname") == self.name)
-        models = ModelWeights.from_table(table)
+        models = ModelWeights.from_table(table.where(in_segment(modelname=self.name)))
+        if not models.names and (self.source or self.name not in (RESAMPLED, None)):
+            stored = ModelWeights.from_table(table).names
+            raise LookupError(f"there is no stored model {self.name!r}; those stored are {stored}")
         if not models.names:
             _log.warning("found no stored model %s, so no row is scored", self.name or "at all")
-        if self.threshold is None:
-            return models
-        return replace(models, spec=replace(models.spec, threshold=self.threshold))
+        choices = {"threshold": self.threshold, "specialty": self.specialty}
+        given = {name: value for name, value in choices.items() if value is not None}
+        return replace(models, spec=replace(models.spec, **given))
 
 
 SERVED_MODEL = StoredModel()
@@ -55,17 +64,33 @@ def score(rows: DataFrame, models: ModelWeights) -> DataFrame:
     return scored.withColumns({"threshold": threshold, "prediction": prediction(threshold)})
 
 
-def unscorable(rows: DataFrame, models: ModelWeights) -> DataFrame:
-    """The complete rows that ``score`` leaves out, with the ``unknown_levels`` at fault."""
-    complete = _with_probability(rows.where(is_complete(models.spec.features)), models)
-    left_out = complete.where(F.isnull("probability")).drop("probability")
-    return left_out.withColumn("unknown_levels", models.unknown_levels())
+def score_or_set_aside(rows: DataFrame, models: ModelWeights, folder: str) -> DataFrame:
+    """Add ``probability`` and ``prediction`` to the complete rows, which are scored only once.
+
+    Those with a level that the model lacks go to the table ``set_aside`` instead, with the
+    ``unknown_levels`` at fault.
+    """
+    scored = materialize(_with_probability(rows.where(is_complete(models.spec.features)), models))
+    left_out = scored.where(F.isnull("probability")).drop("probability")
+    explained = left_out.withColumn("unknown_levels", models.unknown_levels())
+    if set_aside := save(explained, f"{folder}/set_aside").count():
+        _log.warning("%d rows have a level that the model lacks: %s/set_aside", set_aside, folder)
+    flagged = prediction(models.spec.flags_from()).alias("prediction")
+    return scored.where(F.isnotnull("probability")).select(*rows.columns, "probability", flagged)
 
 
-def _with_probability(rows: DataFrame, models: ModelWeights) -> DataFrame:
+def with_model_names(rows: DataFrame, models: ModelWeights) -> DataFrame:
+    """Each row once for every model that applies to it, named in ``modelname``."""
     names = models.names
+    if models.spec.per_specialty:
+        own = rows.where(F.col("specialty").isin(names))
+        return own.withColumn("modelname", F.col("specialty"))
     # A constant name lets the optimiser pick the model's weights once, not for every row.
     each = F.lit(names[0]) if len(names) == 1 else F.explode(F.lit(names).cast("array<string>"))
+    return rows.withColumn("modelname", each)
+
+
+def _with_probability(rows: DataFrame, models: ModelWeights) -> DataFrame:
     # As a generated column, the score is not computed again inside filters that test it.
     probability = F.explode(F.array(models.probability()))
-    return rows.withColumn("modelname", each).withColumn("probability", probability)
+    return with_model_names(rows, models).withColumn("probability", probability)

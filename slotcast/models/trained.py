@@ -59,14 +59,14 @@ class TrainedModels:
 
     def holdout_metrics(self) -> DataFrame:
         """Each model's confusion counts, headline measures and curve areas on its test rows."""
-        cases = self._cases(in_test())
+        cases = self.cases(in_test())
         counts = confusion_counts(cases, ["modelname"]).withColumns(summary_measures())
         areas = exact_areas(cases, ["modelname"]).select("modelname", "roc_auc", "pr_auc")
         return counts.join(areas, "modelname")
 
     def best_threshold(self) -> DataFrame:
         """Each model's threshold with the best balanced accuracy on its training rows."""
-        sweep = sweep_thresholds(self._cases(in_training()), ["modelname"])
+        sweep = sweep_thresholds(self.cases(in_training()), ["modelname"])
         return sweep.where(F.col("best_auc") == 1).select(
             "modelname", "threshold", F.col("hard_label_auc").alias("balanced_accuracy")
         )
@@ -81,5 +81,6 @@ class TrainedModels:
 
         run_together(self.patterns.sparkSession, (partial(store, name) for name in reports))
 
-    def _cases(self, split: Column) -> DataFrame:
+    def cases(self, split: Column) -> DataFrame:
+        """The scored patterns of a split, for the names that have a model."""
         return self.score(self.patterns.where(split & F.col("modelname").isin(self.weights.names)))

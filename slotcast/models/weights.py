@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from slotcast.functions.numbers import or_zero
-from slotcast.models.encoding import MAX_LEVELS, constant, look_up_levels
-from slotcast.settings import MODEL_FEATURES, STANDARD_FEATURES, FeatureRules
+from slotcast.models.encoding import collect_levels, look_up_levels
+from slotcast.settings import MODEL_FEATURES, MODEL_SPECIALTY, STANDARD_FEATURES, FeatureRules
 from slotcast.sources.schemas import SCHEMAS, conform
-from slotcast.sources.small import collect_small, small_table
+from slotcast.sources.small import constant, small_table
 
 INTERCEPT, INTERCEPT_LEVEL = "intercept", "1"
 
@@ -70,17 +70,22 @@ class ModelSpec:
         features: The columns that it reads.
         rules: How those columns are built.
         threshold: The probability from which it flags, or ``None`` for the one its name implies.
+        specialty: The specialty whose bookings it scores, or ``None`` for all.
+        per_specialty: Whether each model instead scores the specialty that it is named after.
     """
 
     features: tuple[str, ...] = MODEL_FEATURES
     rules: FeatureRules = STANDARD_FEATURES
     threshold: float | None = None
+    specialty: str | None = MODEL_SPECIALTY
+    per_specialty: bool = False
 
     @classmethod
     def from_json(cls, text: str) -> ModelSpec:
         """Read what ``to_json`` wrote."""
         stored = json.loads(text)
-        return cls(tuple(stored["features"]), FeatureRules(**stored["rules"]), stored["threshold"])
+        features, rules = tuple(stored.pop("features")), FeatureRules(**stored.pop("rules"))
+        return cls(features, rules, **stored)
 
     def to_json(self) -> str:
         """These settings as text."""
@@ -103,7 +108,7 @@ class ModelWeights:
         """The models in a table of weights. One that records no specification gets the default."""
         table = conform(table, "model_weight")
         recorded = table.schema["coefficient"].metadata.get(_SPEC_METADATA)
-        weights = [Weight(*row) for row in collect_small(table, MAX_LEVELS, "model weights")]
+        weights = [Weight(*row) for row in collect_levels(table)]
         return cls(weights, ModelSpec.from_json(recorded) if recorded else ModelSpec())
 
     def to_table(self, spark: SparkSession) -> DataFrame:
@@ -116,6 +121,13 @@ class ModelWeights:
         """The models' names, sorted."""
         return sorted({weight.modelname for weight in self.weights})
 
+    @property
+    def specialty(self) -> str | None:
+        """The one specialty that these models score, or ``None`` if they score several."""
+        if not self.spec.per_specialty:
+            return self.spec.specialty
+        return self.names[0] if len(self.names) == 1 else None
+
     def probability(self, ignore_unseen: bool = False) -> Column:
         """The probability under the model that ``modelname`` names; null if there is none.
 

@@ -16,7 +16,7 @@ def is_deletion() -> Column:
     return F.col("deletedyn").eqNullSafe("Y")
 
 
-def last_changes(changes: DataFrame) -> DataFrame:
-    """Each appointment's last change. A row that no change has touched counts as the oldest."""
+def last_changes(changes: DataFrame, *per: str) -> DataFrame:
+    """Each appointment's last change, overall or for each value of some columns."""
     latest_first = [F.desc_nulls_last("changeddatetime"), F.desc_nulls_last("changeid")]
-    return top_rows(changes, ["appointmentid"], latest_first, 1, "_rank").drop("_rank")
+    return top_rows(changes, ["appointmentid", *per], latest_first, 1, "_rank").drop("_rank")

@@ -34,15 +34,23 @@ def real_calendars(providers: DataFrame) -> DataFrame:
     return people.withColumn("physician_name", physician_name())
 
 
-def with_provider(rows: DataFrame, providers: DataFrame, *columns: str) -> DataFrame:
+def with_provider(
+    rows: DataFrame, providers: DataFrame, *columns: str, spread_by: str = "appointmentid"
+) -> DataFrame:
     """Add columns of each row's provider; they are null where none is found."""
     details = calendars(providers).select("schedulingproviderid", *columns)
-    return lookup(rows, details, ["schedulingproviderid"])
+    return lookup(rows, details, ["schedulingproviderid"], spread_by=spread_by)
 
 
-def with_patient(rows: DataFrame, charts: DataFrame, like: DataFrame | None = None) -> DataFrame:
+def with_patient(
+    rows: DataFrame,
+    charts: DataFrame,
+    like: DataFrame | None = None,
+    spread_by: str = "appointmentid",
+) -> DataFrame:
     """Add the columns of each row's chart. Without one they are null, and so is ``patientid``."""
-    found = lookup(rows, charts.withColumn("_charted", F.lit(True)), ["patientid"], like=like)
+    marked = charts.withColumn("_charted", F.lit(True))
+    found = lookup(rows, marked, ["patientid"], like=like, spread_by=spread_by)
     charted_id = F.when(F.col("_charted"), F.col("patientid"))
     return found.withColumn("patientid", charted_id).drop("_charted")
 

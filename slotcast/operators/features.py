@@ -19,7 +19,7 @@ from slotcast.settings import STANDARD_FEATURES, ClinicRules, FeatureRules
 from slotcast.sources.folders import materialize
 from slotcast.sources.warehouse import Warehouse
 
-_FEATURE_INPUTS = (
+FEATURE_INPUTS = (
     "appointmentid",
     "appointmentdate",
     "appointmentstarttime",
@@ -84,7 +84,7 @@ def featured_slots(
     keep = F.lit(True) if keep is None else keep
     is_noshow = (F.col("appointment_status_cat") == NO_SHOW) & (history_period or period).covers()
     slots = working_slots(warehouse, period, clinic, rules.reason_first)
-    slots = materialize(slots.where(keep | is_noshow).select(*_FEATURE_INPUTS, *carry))
+    slots = materialize(slots.where(keep | is_noshow).select(*FEATURE_INPUTS, *carry))
     charts = feature_charts(warehouse["patient"])
     if rules.history == "all":
         rows = with_patient(slots.where(keep), with_noshow_count(charts, slots.where(is_noshow)))

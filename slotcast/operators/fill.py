@@ -65,6 +65,26 @@ def slot_fill(rows: DataFrame, rule: FillRule, describe: Sequence[str] = ()) ->
     return fill_flags(merge_fill_states(fill_states(rows, rule, describe)))
 
 
+def tied_slot_fill(rows: DataFrame, rule: FillRule, describe: Sequence[str] = ()) -> DataFrame:
+    """Like ``slot_fill``, with a row for every different result that rows tied for newest give."""
+    is_final = F.col("snapshot") == "final"
+    final = F.struct(flag(rule.used).alias("filled_after"), *describe)
+    tied = snapshots(rows.where(is_complete(SLOT))).where(F.col("tied_rows") > 1)
+    others = tied.groupBy(*SLOT).agg(
+        F.collect_set(F.when(~is_final, flag(rule.booked))).alias("befores"),
+        F.collect_set(F.when(is_final, final)).alias("finals"),
+    )
+
+    def with_others(own: Column, tied_values: str) -> Column:
+        return F.array_union(F.array(own), F.coalesce(tied_values, F.array(own)))
+
+    slots = slot_fill(rows, rule, describe).join(others, list(SLOT), "left")
+    each_before = F.explode(with_others(F.col("filled_before"), "befores"))
+    each_final = F.inline(with_others(F.struct("filled_after", *describe), "finals"))
+    spread = slots.withColumn("filled_before", each_before)
+    return spread.select(*SLOT, "filled_before", "filled_dayof", each_final)
+
+
 def fill_states(rows: DataFrame, rule: FillRule, describe: Sequence[str] = ()) -> DataFrame:
     """What each row says about its slot, as values of which the greatest is the one that holds."""
     before = F.struct(*RECENCY, flag(rule.booked).alias("filled_before"))

@@ -46,12 +46,12 @@ def running_sums(
     return _sum_through_blocks(_in_blocks(rows, group, order), group, order, columns)
 
 
-def number_rows(rows: DataFrame, key: str) -> DataFrame:
-    """Add ``position``, from 1 without gaps, in a shuffled order that only the unique key fixes."""
-    draw = uniform(key, 0, "position")
+def number_rows(rows: DataFrame, key: str, group: Sequence[str] = (), seed: int = 0) -> DataFrame:
+    """Add ``position``, from 1 without gaps in each group, shuffled by the unique key and seed."""
+    draw = uniform(key, seed, "position")
     block = F.floor(draw * shuffle_partitions(rows.sparkSession)).cast("int")
     counted = rows.withColumns({_BLOCK: block, _ROWS: F.lit(1)})
-    numbered = _sum_through_blocks(counted, [], [draw, key], [_ROWS])
+    numbered = _sum_through_blocks(counted, group, [draw, key], [_ROWS])
     return numbered.select(*rows.columns, F.col(f"cum_{_ROWS}").alias("position"))
 
 

@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -42,6 +44,71 @@ def smooth_trend(
     return moments.select(*fit, "grid_x", fitted.alias("fitted"))
 
 
+def trend_bands(
+    points: DataFrame,
+    by: Sequence[str],
+    confidence: float = 0.95,
+    span: float = SPAN,
+    grid_points: int = GRID_POINTS,
+) -> DataFrame:
+    """The curves of ``smooth_trend`` with their ``std_error``, ``band_low`` and ``band_high``.
+
+    ``points`` has one ``y`` per group and ``x``, such as a rate per day, so the calendar bounds a
+    curve and one task can hold its smoother matrix. The band is null throughout a curve that has no
+    fit at one of its own points, or that leaves no degree of freedom.
+    """
+    if not 0 < confidence < 1:
+        raise ValueError("confidence must lie between 0 and 1")
+    steps = grid_points - 1
+
+    # Defined here so that they are sent whole, and executors need not have this package installed.
+    def coefficients(offsets: np.ndarray) -> np.ndarray:
+        """The share of each point's y in the fit at offset 0."""
+        reach = np.sort(abs(offsets))[max(int(len(offsets) * span), 1) - 1]
+        near, shares = abs(offsets) < reach, np.zeros(len(offsets))
+        if near.sum() < 3:
+            return shares + np.nan
+        scaled = offsets[near] / reach
+        roots = (1 - abs(scaled) ** 3) ** 1.5
+        shares[near] = np.linalg.pinv(roots[:, None] * np.vander(scaled, 3))[-1] * roots
+        return shares
+
+    def student_quantile(freedom: float) -> float:
+        """With t as the tangent of an angle, the density is a power of the angle's cosine."""
+        angles = np.linspace(0, np.pi / 2, 100_001)
+        mass = np.cumsum(np.cos(angles[1:] - angles[1] / 2) ** (freedom - 1))
+        return np.sqrt(freedom) * np.tan(np.interp(confidence * mass[-1], mass, angles[1:]))
+
+    def band(curve: pa.Table) -> pa.Table:
+        x, y = (curve[name].to_numpy() for name in ("x", "y"))
+        advances = (x.max() - x.min()) * np.arange(grid_points)
+        on_grid = np.array([coefficients((x - x.min()) * steps - ahead) for ahead in advances])
+        leftover = np.eye(len(x)) - np.array([coefficients(x - own) for own in x])
+        residual = leftover @ leftover.T
+        fitted, error, factor = on_grid @ y, np.full(grid_points, np.nan), np.nan
+        if np.trace(residual) >= 1e-9:
+            spread = np.linalg.norm(leftover @ y) / np.sqrt(np.trace(residual))
+            error = spread * np.linalg.norm(on_grid, axis=1)
+            factor = student_quantile(np.trace(residual) ** 2 / np.square(residual).sum())
+        columns = {
+            "grid_index": np.arange(grid_points, dtype=np.int32),
+            "grid_x": x.min() + advances / steps,
+            "fitted": fitted,
+            "std_error": error,
+            "band_low": fitted - factor * error,
+            "band_high": fitted + factor * error,
+        }
+        result = curve.select(list(by)).take([0] * grid_points)
+        for name, values in columns.items():
+            result = result.append_column(name, pa.array(values, from_pandas=True))
+        return result
+
+    known = points.select(*by, F.col("x").cast("double"), F.col("y").cast("double"))
+    figures = "grid_x double, fitted double, std_error double, band_low double, band_high double"
+    schema = f"{points.select(*by).schema.toNullable().toDDL()}, grid_index int, {figures}"
+    return known.dropna(subset=["x", "y"]).groupBy(*by).applyInArrow(band, schema)
+
+
 def _on_grid(columns: DataFrame, fit: Sequence[str], grid_points: int) -> DataFrame:
     """Repeat the values of x for each grid point, with their signed ``offset`` from it.
 

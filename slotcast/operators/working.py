@@ -4,6 +4,7 @@ Resolving them is most of those jobs' work. A source may therefore hold them rea
 table ``working_slot``.
 """
 
+import hashlib
 import logging
 from datetime import date
 
@@ -16,7 +17,7 @@ from slotcast.operators.eligibility import bookable_rows
 from slotcast.operators.slots import resolve_slots
 from slotcast.periods import Period
 from slotcast.settings import ClinicRules
-from slotcast.sources.schemas import SCHEMAS
+from slotcast.sources.schemas import SCHEDULING_TABLES, SCHEMAS
 from slotcast.sources.warehouse import Warehouse
 
 _log = logging.getLogger(__name__)
@@ -30,24 +31,27 @@ def working_slots(
     """The winning row of each slot in working time at a physical site, with outcome and labels.
 
     Rows are filtered first, so a frozen row or an inactive patient's row never wins its slot.
-    Stored slots are used if they were made by the same rules and reach back far enough.
+    Stored slots are used if they were made by the same rules and reach back far enough, and if
+    none of the source's tables has other files than they were made from.
     """
     if "working_slot" in warehouse:
         stored = warehouse["working_slot"]
         origin = stored.schema["appointmentdate"].metadata
         is_covered = period.within(Period.of(origin.get("since"), None)) == period
-        if is_covered and origin.get("rules") == _describe(clinic, reason_first):
+        is_current = _input_digests(warehouse).items() <= origin.get("inputs", {}).items()
+        if is_covered and is_current and origin.get("rules") == _describe(clinic, reason_first):
             _log.info("starting from the stored working slots")
             return stored.where(period.covers())
-        _log.warning("the stored working slots have other dates or rules, so they are not used")
+        _log.warning("the stored working slots have other dates, rules or inputs, and are not used")
     return _resolve(warehouse, period, clinic, reason_first)
 
 
 def storable_working_slots(
     warehouse: Warehouse, since: date, clinic: ClinicRules, reason_first: bool = False
 ) -> DataFrame:
-    """All working slots from a day on, with that day and the rules recorded as column metadata."""
+    """All working slots from a day on, with that day, rules and inputs as column metadata."""
     origin = {"since": since.isoformat(), "rules": _describe(clinic, reason_first)}
+    origin["inputs"] = _input_digests(warehouse)
     slots = _resolve(warehouse, Period.since(since), clinic, reason_first)
     return slots.withMetadata("appointmentdate", origin)
 
@@ -73,3 +77,12 @@ def _resolve(
 
 def _describe(clinic: ClinicRules, reason_first: bool) -> str:
     return f"{clinic}, {reason_first=}"
+
+
+def _input_digests(warehouse: Warehouse) -> dict[str, str]:
+    """A digest of the file names of each scheduling table that the source has."""
+    return {
+        table: hashlib.sha256("\n".join(sorted(warehouse[table].inputFiles())).encode()).hexdigest()
+        for table in SCHEDULING_TABLES
+        if table in warehouse
+    }

@@ -95,7 +95,7 @@ def store_working_slots(
     """Resolve the past and future working slots once, and store them as ``working_slot``.
 
     A feature, rate or model job whose source is ``[output, source]`` then starts from this table
-    and does not read the appointments. Store it again whenever they have changed.
+    and does not read the appointments. Once their files have changed, it is passed over.
     """
     since = year_start(run_date, LOOKBACK_YEARS)
     slots = storable_working_slots(Warehouse(spark, source), since, clinic, reason_first)
@@ -168,6 +168,7 @@ def noshow_extract_for_dates(
     end: DateLike | None = None,
     *,
     run_date: DateLike = RUN_DATE,
+    specialty: str | None = MODEL_SPECIALTY,
     clinic: ClinicRules = CLINIC,
     rules: FeatureRules = STANDARD_FEATURES,
 ) -> DataFrame:
@@ -179,6 +180,6 @@ def noshow_extract_for_dates(
     lookback = Period.since(year_start(run_date, LOOKBACK_YEARS))
     wanted = Period.of(start, end, default=Period.month_of(run_date, months_back=1))
     counted = lookback.within(wanted if rules.history == "all" else Period(end=wanted.end))
-    cohort = in_cohort() & wanted.covers()
+    cohort = in_cohort(specialty) & wanted.covers()
     slots = featured_slots(Warehouse(spark, source), counted, clinic, rules, cohort)
     return slots.select(*DATASET_COLUMNS)

@@ -40,7 +40,13 @@ def daily_accuracy_trend_curves(
 ) -> DataFrame:
     """The smoothed trend of each logged model's daily accuracy, to show whether it is ageing."""
     days = daily_accuracy(spark, source, run_date=run_date)
-    return smooth_trend(days, F.unix_date("appointmentdate"), "correct_perc", ["modelname"])
+    return smooth_trend(accuracy_points(days), "x", "y", ["modelname"])
+
+
+def accuracy_points(days: DataFrame) -> DataFrame:
+    """The rows of ``daily_accuracy`` as each model's accuracy ``y`` on day ``x`` from 1970."""
+    day, accuracy = F.unix_date("appointmentdate"), F.col("correct_perc")
+    return days.select("modelname", day.alias("x"), accuracy.alias("y"))
 
 
 def daily_actual_vs_predicted(

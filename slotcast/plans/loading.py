@@ -12,6 +12,7 @@ from slotcast.periods import DateLike, Period, as_date
 from slotcast.session import run_together
 from slotcast.settings import RUN_DATE
 from slotcast.sources.folders import output_folder
+from slotcast.sources.partitions import by_date
 from slotcast.sources.schemas import WAREHOUSE_TABLES
 from slotcast.sources.tables import StoredTable, save
 from slotcast.sources.warehouse import Source, Warehouse
@@ -91,13 +92,15 @@ def _load_month(table: str) -> Column:
 
 
 def _store(warehouse: Warehouse, table: str, folder: str, load_id: str | None) -> None:
-    by_month = F.coalesce(month_start().cast("string"), F.lit("undated"))
-    copy = StoredTable(warehouse.spark, f"{folder}/{table}")
-    copy.replace(warehouse[table], load_id, partition=by_month if table == "appointment" else None)
+    partitioning = by_date(warehouse.spark) if table == "appointment" else None
+    copy = StoredTable(warehouse.spark, f"{folder}/{table}", partitioning=partitioning)
+    copy.replace(warehouse[table], load_id)
 
 
 def _replace_month(appointments: DataFrame, folder: str, month: Period) -> None:
     copy = StoredTable(appointments.sparkSession, f"{folder}/appointment")
-    if not copy.exists():
+    if not copy.partitioning:
         raise FileNotFoundError(f"{folder} holds no full load in which to replace a month")
-    copy.replace_partition(appointments.where(month.covers()), month.start.isoformat())
+    days = F.explode(F.sequence(F.lit(month.start), F.lit(month.end))).alias("appointmentdate")
+    partitions = copy.partitions_of(appointments.sparkSession.range(1).select(days))
+    copy.replace_partitions(appointments.where(month.covers()), partitions)

@@ -22,7 +22,14 @@ from slotcast.operators.rates import (
 from slotcast.operators.smoothing import smooth_trend
 from slotcast.operators.working import SITE_COLUMNS, working_slots
 from slotcast.periods import DateLike, Period
-from slotcast.settings import CLINIC, RUN_DATE, STANDARD_FEATURES, ClinicRules, FeatureRules
+from slotcast.settings import (
+    CLINIC,
+    MODEL_SPECIALTY,
+    RUN_DATE,
+    STANDARD_FEATURES,
+    ClinicRules,
+    FeatureRules,
+)
 from slotcast.sources.warehouse import Source, Warehouse
 
 RATE_DIMENSIONS = (
@@ -51,13 +58,14 @@ def noshow_rate_by_weekday(
     source: Source,
     *,
     run_date: DateLike = RUN_DATE,
+    specialty: str | None = MODEL_SPECIALTY,
     clinic: ClinicRules = CLINIC,
 ) -> DataFrame:
     """The model cohort's no-show rate on each weekday, with Monday in ``position`` 1."""
     slots = working_slots(Warehouse(spark, source), Period.lookback(run_date), clinic)
     position = (F.weekday("appointmentdate") + 1).alias("position")
     name = F.dayname("appointmentdate").alias("dayofweek")
-    return SLOT_NOSHOW_RATE.by(slots.where(in_cohort()), position, name)
+    return SLOT_NOSHOW_RATE.by(slots.where(in_cohort(specialty)), position, name)
 
 
 def noshow_rate_report(
@@ -65,6 +73,7 @@ def noshow_rate_report(
     source: Source,
     *,
     run_date: DateLike = RUN_DATE,
+    specialty: str | None = MODEL_SPECIALTY,
     clinic: ClinicRules = CLINIC,
     rules: FeatureRules = STANDARD_FEATURES,
 ) -> DataFrame:
@@ -74,7 +83,7 @@ def noshow_rate_report(
     days are in their natural order; all other levels are ranked by rising rate.
     """
     period = Period.lookback(run_date)
-    cohort = featured_slots(Warehouse(spark, source), period, clinic, rules, in_cohort())
+    cohort = featured_slots(Warehouse(spark, source), period, clinic, rules, in_cohort(specialty))
     scopes = {
         "in_year": Period.complete_years(run_date).covers(),
         "is_charted": F.col("date_diff").between(0, MAX_CHARTED_LEAD_DAYS),
@@ -99,14 +108,15 @@ def noshow_rate_by_distance_band(
     source: Source,
     *,
     run_date: DateLike = RUN_DATE,
+    specialty: str | None = MODEL_SPECIALTY,
     clinic: ClinicRules = CLINIC,
 ) -> DataFrame:
     """The model cohort's no-show rate last year, by how far the patient lives from the clinic."""
     warehouse, miles = Warehouse(spark, source), F.col("distance_miles")
     slots = featured_slots(warehouse, Period.lookback(run_date), clinic, carry=SITE_COLUMNS)
-    nearby = with_travel_distance(slots, warehouse["zip_centroid"]).where(
-        in_cohort() & Period.complete_years(run_date).covers() & (miles <= DISTANCE_BANDS.edges[-1])
-    )
+    cohort = in_cohort(specialty) & Period.complete_years(run_date).covers()
+    measured = with_travel_distance(slots, warehouse["zip_centroid"])
+    nearby = measured.where(cohort & (miles <= DISTANCE_BANDS.edges[-1]))
     return SLOT_NOSHOW_RATE.by(nearby, DISTANCE_BANDS.label(miles).alias("distance_band"))
 
 
@@ -121,8 +131,12 @@ def noshow_rate_by_age_band(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def same_day_noshow_undercount(spark: SparkSession, source: Source) -> DataFrame:
-    """The no-shows that the label misses for being recorded on the day, per site and month."""
-    bookings = labelled_bookings(Warehouse(spark, source)["appointment"])
+    """The no-shows that the label misses for being recorded on the day, per site and month.
+
+    Undated bookings belong to no month and are ignored.
+    """
+    dated = Warehouse(spark, source)["appointment"].where(F.isnotnull("appointmentdate"))
+    bookings = labelled_bookings(dated)
     recorded_on_day = has_status(CANCELLED) & (notice_days() == 0) & has_noshow_reason()
     total, noshows, missed = F.count("*"), F.sum("slot_noshow"), F.count_if(recorded_on_day)
     return bookings.groupBy("departmentid", month_start().alias("month_start")).agg(
@@ -139,20 +153,31 @@ def noshow_hour_curve(
     source: Source,
     *,
     run_date: DateLike = RUN_DATE,
+    specialty: str | None = MODEL_SPECIALTY,
     clinic: ClinicRules = CLINIC,
 ) -> DataFrame:
     """The model cohort's smoothed no-show rate against the hour at which a slot starts."""
     slots = working_slots(Warehouse(spark, source), Period.lookback(run_date), clinic)
-    hour = hour_of_day(F.col("appointmentstarttime")).alias("hour")
-    return smooth_trend(SLOT_NOSHOW_RATE.by(slots.where(in_cohort()), hour), "hour", "noshow_rate")
+    return smooth_trend(hour_points(slots, specialty), "x", "y")
+
+
+def hour_points(slots: DataFrame, specialty: str | None) -> DataFrame:
+    """The cohort's no-show rate ``y`` at each starting hour ``x`` of some working slots."""
+    hour = hour_of_day(F.col("appointmentstarttime")).alias("x")
+    rates = SLOT_NOSHOW_RATE.by(slots.where(in_cohort(specialty)), hour)
+    return rates.select("x", F.col("noshow_rate").alias("y"))
 
 
 def noshow_lead_time_curve(spark: SparkSession, source: Source) -> DataFrame:
     """The smoothed no-show rate against the days between a booking's creation and its date."""
-    bookings = labelled_bookings(Warehouse(spark, source)["appointment"])
-    charted = bookings.where(lead_days().between(0, MAX_CHARTED_LEAD_DAYS))
-    rates = BOOKING_NOSHOW_RATE.by(charted, lead_days().alias("lead_days"))
-    return smooth_trend(rates, "lead_days", "noshow_rate")
+    return smooth_trend(lead_time_points(Warehouse(spark, source)["appointment"]), "x", "y")
+
+
+def lead_time_points(appointments: DataFrame) -> DataFrame:
+    """The no-show rate ``y`` of the bookings made ``x`` days ahead, up to a year."""
+    charted = labelled_bookings(appointments).where(lead_days().between(0, MAX_CHARTED_LEAD_DAYS))
+    rates = BOOKING_NOSHOW_RATE.by(charted, lead_days().alias("x"))
+    return rates.select("x", F.col("noshow_rate").alias("y"))
 
 
 def approx_lead_time_quantiles(

@@ -19,6 +19,9 @@ from slotcast.sources.warehouse import Source, Warehouse
 
 REPORT_YEARS = 2
 
+# The outcome of a row that was neither cancelled nor attended.
+UNFILLED_SLOT = "Unfilled Slot"
+
 REPORT_COLUMNS = (
     "claimid",
     "appointmentdate",
@@ -79,6 +82,7 @@ def slot_outcome_report(
     spark: SparkSession,
     source: Source,
     *,
+    reason_first: bool = False,
     run_date: DateLike = RUN_DATE,
     clinic: ClinicRules = CLINIC,
 ) -> DataFrame:
@@ -86,11 +90,12 @@ def slot_outcome_report(
 
     It covers the last two calendar years and this one through the run date. Every completed visit
     is listed, once per visit code; a slot's other rows are reduced to the one that tells its fate.
+    With ``reason_first``, a no-show reason makes a no-show whenever it was recorded.
     """
     warehouse = Warehouse(spark, source)
     period = Period(year_start(run_date, REPORT_YEARS), as_date(run_date))
     rows = resolve_keeping_completed(_report_rows(warehouse, clinic, period.covers()))
-    return _describe(rows, warehouse, period).select(*REPORT_COLUMNS)
+    return _describe(rows, warehouse, period, reason_first).select(*REPORT_COLUMNS)
 
 
 def completed_visits_for_month(
@@ -122,7 +127,9 @@ def _report_rows(warehouse: Warehouse, clinic: ClinicRules, where: Column) -> Da
     return eligible_rows(warehouse, clinic, where, ("enterpriseid", "dob", "sex", "zip"))
 
 
-def _describe(rows: DataFrame, warehouse: Warehouse, period: Period) -> DataFrame:
+def _describe(
+    rows: DataFrame, warehouse: Warehouse, period: Period, reason_first: bool = False
+) -> DataFrame:
     """Add the report's derived columns, and repeat each row for its claim's visit codes."""
     codes = codes_per_claim(warehouse["claim_transaction"], visit_codes(warehouse["procedurecode"]))
     start = F.col("appointmentstarttime")
@@ -139,6 +146,6 @@ def _describe(rows: DataFrame, warehouse: Warehouse, period: Period) -> DataFram
             "appointmentstarttime_military": military_time(start),
             "appointmentstarttime_hour": hour,
             "ampmflag": half_day(hour),
-            "appointment_status_cat": outcome(fallback="Unfilled Slot"),
+            "appointment_status_cat": outcome(UNFILLED_SLOT, reason_first),
         }
     )

@@ -1,17 +1,22 @@
 """Jobs that apply stored models.
 
-None of them refits one, and each builds its input by the rules that the model was trained with.
+None of them refits one, and each builds its input for the specialty and by the rules that the
+model was trained with.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from slotcast.functions.outcomes import FILLED
 from slotcast.functions.predicates import in_cohort
 from slotcast.models.metrics import as_cases, confusion_counts, report_measures, summary_measures
-from slotcast.models.serving import EVERY_MODEL, SERVED_MODEL, StoredModel, score, unscorable
+from slotcast.models.serving import (
+    EVERY_MODEL,
+    SERVED_MODEL,
+    StoredModel,
+    score,
+    score_or_set_aside,
+)
 from slotcast.models.volume import (
     backtest_days,
     calibrate_at,
@@ -23,13 +28,11 @@ from slotcast.models.weights import ModelWeights, term_name
 from slotcast.operators.features import featured_slots
 from slotcast.periods import DateLike, Period, TemporalSplit
 from slotcast.plans.features import noshow_dataset, noshow_extract_for_dates
-from slotcast.settings import CLINIC, MODEL_SPECIALTY, RUN_DATE, ClinicRules
+from slotcast.settings import CLINIC, RUN_DATE, ClinicRules
 from slotcast.sources.folders import output_folder
 from slotcast.sources.tables import save
 from slotcast.sources.warehouse import Source, Warehouse
 
-_log = logging.getLogger(__name__)
-
 _BOOKING_COLUMNS = (
     "appointmentid",
     "appointmentdate",
@@ -56,9 +59,9 @@ def score_noshow_slots(
     """
     weights = model.load(spark, source)
     if rows is None:
-        rules = weights.spec.rules
-        rows = noshow_dataset(spark, source, run_date=run_date, clinic=clinic, rules=rules)
-    return _score_or_set_aside(rows, weights, output_folder(spark, output, "score_noshow_slots"))
+        own = {"rules": weights.spec.rules, "specialty": weights.specialty}
+        rows = noshow_dataset(spark, source, run_date=run_date, clinic=clinic, **own)
+    return score_or_set_aside(rows, weights, output_folder(spark, output, "score_noshow_slots"))
 
 
 def score_upcoming_bookings(
@@ -67,7 +70,6 @@ def score_upcoming_bookings(
     *,
     run_date: DateLike = RUN_DATE,
     model: StoredModel = SERVED_MODEL,
-    specialty: str | None = MODEL_SPECIALTY,
     output: str | None = None,
     clinic: ClinicRules = CLINIC,
 ) -> DataFrame:
@@ -81,13 +83,13 @@ def score_upcoming_bookings(
         Period.since(past.start),
         clinic,
         weights.spec.rules,
-        keep=in_cohort(specialty, [FILLED]) & Period.since(run_date).covers(),
+        keep=in_cohort(weights.specialty, [FILLED]) & Period.since(run_date).covers(),
         history_period=past,
         carry=["schedulingname"],
     )
-    bookings = slots.select(*dict.fromkeys((*_BOOKING_COLUMNS, *weights.spec.features)))
+    columns = dict.fromkeys((*_BOOKING_COLUMNS, "specialty", *weights.spec.features))
     folder = output_folder(spark, output, "score_upcoming_bookings")
-    scored = _score_or_set_aside(bookings, weights, folder)
+    scored = score_or_set_aside(slots.select(*columns), weights, folder)
     # A provider-day holds at most one booking per start time.
     provider_day = Window.partitionBy("schedulingname", "appointmentdate")
     riskiest_first = provider_day.orderBy(F.round("probability", 9).desc(), "appointmentid")
@@ -107,8 +109,9 @@ def scored_month_confusion_report(
 ) -> DataFrame:
     """Extract and score a date range, by default last month, and give the full confusion report."""
     weights = model.load(spark, source)
+    own = {"rules": weights.spec.rules, "specialty": weights.specialty}
     rows = noshow_extract_for_dates(
-        spark, source, start, end, run_date=run_date, clinic=clinic, rules=weights.spec.rules
+        spark, source, start, end, run_date=run_date, clinic=clinic, **own
     )
     cases = as_cases(score(rows, weights), "slot_noshow")
     return confusion_counts(cases).withColumns(report_measures())
@@ -165,13 +168,6 @@ def _scored_cohort(
     run_date: DateLike,
     clinic: ClinicRules,
 ) -> DataFrame:
-    cohort = in_cohort() & days.covers()
+    cohort = in_cohort(weights.specialty) & days.covers()
     rows = featured_slots(warehouse, Period.lookback(run_date), clinic, weights.spec.rules, cohort)
     return as_cases(score(rows, weights), "slot_noshow")
-
-
-def _score_or_set_aside(rows: DataFrame, weights: ModelWeights, folder: str) -> DataFrame:
-    set_aside = save(unscorable(rows, weights), f"{folder}/set_aside").count()
-    if set_aside:
-        _log.warning("%d rows have a level that the model lacks: %s/set_aside", set_aside, folder)
-    return score(rows, weights).select(*rows.columns, "probability", "prediction")

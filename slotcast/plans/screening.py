@@ -16,6 +16,7 @@ from slotcast.periods import DateLike, Period
 from slotcast.settings import (
     CLINIC,
     MODEL_FEATURES,
+    MODEL_SPECIALTY,
     RUN_DATE,
     STANDARD_FEATURES,
     ClinicRules,
@@ -33,11 +34,12 @@ def supervised_bins(
     variables: Sequence[str] = NUMERIC_VARIABLES,
     min_share: float = MIN_BIN_SHARE,
     run_date: DateLike = RUN_DATE,
+    specialty: str | None = MODEL_SPECIALTY,
     clinic: ClinicRules = CLINIC,
     rules: FeatureRules = STANDARD_FEATURES,
 ) -> DataFrame:
     """Bins of age, lead time, no-show count and hour that best separate last year's no-shows."""
-    cohort = _last_years_cohort(Warehouse(spark, source), run_date, clinic, rules)
+    cohort = _last_years_cohort(Warehouse(spark, source), run_date, specialty, clinic, rules)
     bins = find_bins(cohort.where(is_complete(variables)), variables, "slot_noshow", min_share)
     return _in_noshow_terms(bins, "slots")
 
@@ -49,11 +51,12 @@ def supervised_bin_evidence(
     variables: Sequence[str] = NUMERIC_VARIABLES,
     min_share: float = MIN_BIN_SHARE,
     run_date: DateLike = RUN_DATE,
+    specialty: str | None = MODEL_SPECIALTY,
     clinic: ClinicRules = CLINIC,
     rules: FeatureRules = STANDARD_FEATURES,
 ) -> DataFrame:
     """The weight of evidence and information value of the bins that ``supervised_bins`` finds."""
-    cohort = _last_years_cohort(Warehouse(spark, source), run_date, clinic, rules)
+    cohort = _last_years_cohort(Warehouse(spark, source), run_date, specialty, clinic, rules)
     bins = find_bins(cohort.where(is_complete(variables)), variables, "slot_noshow", min_share)
     named = bins.withColumns(
         {"position": F.col("bin"), "bin": F.concat_ws(" to ", "min_value", "max_value")}
@@ -74,11 +77,12 @@ def feature_information_value(
     *,
     features: Sequence[str] = MODEL_FEATURES,
     run_date: DateLike = RUN_DATE,
+    specialty: str | None = MODEL_SPECIALTY,
     clinic: ClinicRules = CLINIC,
     rules: FeatureRules = STANDARD_FEATURES,
 ) -> DataFrame:
     """The model's features ranked by their information value over the last complete year."""
-    cohort = _last_years_cohort(Warehouse(spark, source), run_date, clinic, rules)
+    cohort = _last_years_cohort(Warehouse(spark, source), run_date, specialty, clinic, rules)
     # The window has one row per feature.
     strongest_first = Window.orderBy(F.round("information_value", 9).desc(), "feature")
     values = information_values(cohort, features, "slot_noshow")
@@ -91,7 +95,11 @@ def _in_noshow_terms(table: DataFrame, rows: str) -> DataFrame:
 
 
 def _last_years_cohort(
-    warehouse: Warehouse, run_date: DateLike, clinic: ClinicRules, rules: FeatureRules
+    warehouse: Warehouse,
+    run_date: DateLike,
+    specialty: str | None,
+    clinic: ClinicRules,
+    rules: FeatureRules,
 ) -> DataFrame:
-    cohort = in_cohort() & Period.complete_years(run_date).covers()
+    cohort = in_cohort(specialty) & Period.complete_years(run_date).covers()
     return featured_slots(warehouse, Period.lookback(run_date), clinic, rules, cohort)

@@ -8,4 +8,5 @@ SELECT departmentid, month_start, count(*) AS bookings, sum(noshow)::BIGINT AS n
        noshows / count(*) AS noshow_rate,
        (noshows + same_day_noshows) / count(*) AS corrected_rate
 FROM bookings
+WHERE appointmentdate IS NOT NULL
 GROUP BY departmentid, month_start

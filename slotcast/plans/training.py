@@ -6,6 +6,7 @@ and returns its training and test rows as scored by the stored models.
 
 import math
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ from slotcast.functions.clock import hour_of_day
 from slotcast.functions.dates import calendar_parts
 from slotcast.functions.numbers import or_zero
 from slotcast.functions.predicates import is_complete
-from slotcast.models.encoding import LEVEL_KEY, Levels
+from slotcast.models.encoding import LEVEL_KEY
 from slotcast.models.experiment import DEFAULT_EXPERIMENT, Experiment
-from slotcast.models.fitting import ClassCounts, count_terms, fit_balanced, fit_design
+from slotcast.models.fitting import ClassCounts, count_terms, fit_balanced
 from slotcast.models.newton import DEFAULT_SOLVER, Solver
-from slotcast.models.resampling import DEFAULT_REBALANCING, Rebalancing, rebalanced_design
+from slotcast.models.resampling import DEFAULT_REBALANCING, Rebalancing, fit_rebalanced
 from slotcast.models.trained import TrainedModels, split_patterns
 from slotcast.models.weights import (
     INTERCEPT,
@@ -32,7 +33,8 @@ from slotcast.models.weights import (
     term_name,
 )
 from slotcast.operators.working import working_slots
-from slotcast.periods import DateLike, Period, TemporalSplit, in_training
+from slotcast.periods import DateLike, Period, TemporalSplit, in_test, in_training
+from slotcast.session import run_together
 from slotcast.settings import CLINIC, RUN_DATE, ClinicRules
 from slotcast.sources.folders import materialize, output_folder
 from slotcast.sources.schemas import SCHEMAS
@@ -44,6 +46,7 @@ from slotcast.sources.warehouse import Source, Warehouse
 UNFILLED_MODEL = ModelSpec(
     features=("month", "dayofweek", "appointmentstarttime_hour", "specialty", "departmentname"),
     threshold=math.nextafter(0.5, 1),
+    specialty=None,
 )
 
 _SCORES = ("probability", "prediction")
@@ -63,15 +66,18 @@ def train_weighted_model(
 ) -> DataFrame:
     """Train the class-weighted no-show model.
 
-    Also stores ``training_rows``, ``test_metrics`` and the ``best_threshold`` on the training rows.
+    Also stores ``training_rows``, ``test_rows``, ``test_metrics`` and the ``best_threshold`` on the
+    training rows.
     """
     rows = experiment.rows(Warehouse(spark, source), run_date, clinic)
-    rows = materialize(rows).withColumn("modelname", F.lit(WEIGHTED))
     folder = output_folder(spark, output, "train_weighted_model")
+    sides = {"training_rows": in_training(), "test_rows": in_test()}
+    steps = (partial(save, rows.where(side), f"{folder}/{name}") for name, side in sides.items())
+    training, test = run_together(spark, steps)
+    rows = training.unionByName(test).withColumn("modelname", F.lit(WEIGHTED))
     model = TrainedModels.fit_balanced(
         rows, "slot_noshow", experiment.model_spec(threshold), folder, solver
     )
-    save(rows.where(in_training()).drop("modelname", "split"), f"{folder}/training_rows")
     model.store_reports(test_metrics=model.holdout_metrics, best_threshold=model.best_threshold)
     return model.score(rows).select("appointmentid", "split", "slot_noshow", *_SCORES)
 
@@ -98,12 +104,7 @@ def train_resampled_model(
     training = rows.where(in_training())
     before = ClassCounts.of(training, label)
     after = rebalancing.result(before)
-    weights = []
-    if before.has_both:
-        levels = Levels.learn(training, features)
-        design = rebalanced_design(training, label, before, levels, rebalancing)
-        weights = fit_design(design, [RESAMPLED], levels, solver)
-
+    weights = fit_rebalanced(training, features, label, before, rebalancing, solver)
     fitted = ModelWeights(weights, experiment.model_spec(threshold))
     folder = output_folder(spark, output, "train_resampled_model")
     model = TrainedModels.store(fitted, split_patterns(rows, features, label), folder)
@@ -130,7 +131,8 @@ def train_prior_history_model(
 
     No row's own outcome enters its features, so ``test_metrics`` is an honest measure of skill.
     """
-    rows = experiment.with_prior_history().rows(Warehouse(spark, source), run_date, clinic)
+    experiment = experiment.with_prior_history()
+    rows = experiment.rows(Warehouse(spark, source), run_date, clinic)
     rows = materialize(rows).withColumn("modelname", F.lit(WEIGHTED))
     folder = output_folder(spark, output, "train_prior_history_model")
     model = TrainedModels.fit_balanced(
@@ -153,12 +155,10 @@ def train_specialty_models(
     solver: Solver = DEFAULT_SOLVER,
 ) -> DataFrame:
     """Train a class-weighted no-show model for every specialty, stored under its name."""
-    rows = replace(experiment, specialty=None).rows(Warehouse(spark, source), run_date, clinic)
-    rows = materialize(rows.dropna(subset="specialty")).withColumn("modelname", F.col("specialty"))
+    rows = materialize(experiment.rows_by_specialty(Warehouse(spark, source), run_date, clinic))
     folder = output_folder(spark, output, "train_specialty_models")
-    models = TrainedModels.fit_balanced(
-        rows, "slot_noshow", experiment.model_spec(threshold), folder, solver
-    )
+    spec = replace(experiment.model_spec(threshold), per_specialty=True)
+    models = TrainedModels.fit_balanced(rows, "slot_noshow", spec, folder, solver)
     return models.score(rows).select("appointmentid", "specialty", "split", "slot_noshow", *_SCORES)
 
 
@@ -183,7 +183,8 @@ def rolling_retrain_backtest(
         F.struct(F.lit(fold.test.start).alias("fold_month"), fold.side().alias("split"))
         for fold in folds
     )
-    rows = experiment.with_prior_history().rows(Warehouse(spark, source), run_date, clinic)
+    experiment = experiment.with_prior_history()
+    rows = experiment.rows(Warehouse(spark, source), run_date, clinic)
     rows = (
         materialize(rows.drop("split"))
         .select("*", F.inline(F.array(*roles)))

@@ -58,8 +58,13 @@ def unfilled_trend_curve(
 ) -> DataFrame:
     """The smoothed trend of the daily unfilled share. Each day counts equally."""
     slots = working_slots(Warehouse(spark, source), Period.lookback(run_date), clinic)
-    days = UNFILLED_RATE.by(slots, "appointmentdate")
-    return smooth_trend(days, F.unix_date("appointmentdate"), "open_percentage")
+    return smooth_trend(unfilled_points(slots), "x", "y")
+
+
+def unfilled_points(slots: DataFrame) -> DataFrame:
+    """The unfilled share ``y`` of some working slots on each day ``x``, counted from 1970."""
+    days = UNFILLED_RATE.by(slots, F.unix_date("appointmentdate").alias("x"))
+    return days.select("x", F.col("open_percentage").alias("y"))
 
 
 def unfilled_seasonal_curve(

@@ -1,37 +1,51 @@
-"""Keeping stored tables current from the change feed, writing only the rows that it affects.
+"""Jobs on the change feed.
 
-The first run in an output folder stores the starting state. Later runs on that folder only merge
-the feed, and may be given the same changes again.
+The first run in an output folder stores the starting state, unless a load already has. Later runs
+on that folder take any delivery of changes, new or repeated, and rewrite only the partitions that
+it affects.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from slotcast.functions.outcomes import (
+    CANCELLED,
+    CHARGED,
+    FILLED,
+    OPEN,
+    has_status,
+    noshow_label,
+    outcome,
+)
+from slotcast.functions.predicates import in_cohort, is_unfrozen
+from slotcast.models.metrics import as_cases
+from slotcast.models.serving import SERVED_MODEL, StoredModel, score_or_set_aside
+from slotcast.models.volume import CALIBRATION_MONTHS, daily_counts
 from slotcast.operators.changes import is_deletion, last_changes
-from slotcast.operators.joins import lookup
-from slotcast.operators.slots import SLOT, in_slots, resolve_slots
-from slotcast.sources.folders import materialize, output_folder
-from slotcast.sources.schemas import APPOINTMENT_COLUMNS
-from slotcast.sources.tables import KeyedTable
+from slotcast.operators.current import CurrentAppointments
+from slotcast.operators.features import featured_slots
+from slotcast.operators.slots import SLOT, in_slots, newest_rows, resolve_slots
+from slotcast.periods import DateLike, Period, add_days
+from slotcast.settings import CLINIC, FEED_RUN_DATE, RUN_DATE, ClinicRules
+from slotcast.sources.folders import output_folder
+from slotcast.sources.partitions import by_date
+from slotcast.sources.schemas import SCHEDULING_TABLES
+from slotcast.sources.tables import StoredTable, save
 from slotcast.sources.warehouse import Source, Warehouse
 
+BOOKING_FATES = ("deleted", "moved", "attended", "noshows", "cancelled", "pending")
+
 
 def upsert_appointment_feed(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
-    """Merge new, changed and deleted appointments into a stored copy, and return its rows.
+    """Merge new, changed and deleted appointments into the stored table, and return its rows.
 
-    The table ``appointment_state`` remembers each row's last change, deletions included, so that
-    an older change arriving in a later run cannot undo a newer one.
+    The table is ``appointment`` in the output folder, where ``load_warehouse_tables`` also puts it,
+    so every report can take that folder as its source.
     """
-    warehouse = Warehouse(spark, source)
-    feed = warehouse["appointment_feed"]
     folder = output_folder(spark, output, "upsert_appointment_feed")
-    state = KeyedTable(spark, f"{folder}/appointment_state", ["appointmentid"])
-    if not state.exists():
-        state.replace(feed.limit(0).unionByName(warehouse["appointment"], allowMissingColumns=True))
-    state.merge(feed, last_changes)
-    return state.read().where(~is_deletion()).select(*APPOINTMENT_COLUMNS, "changeid")
+    return _merge_feed(Warehouse(spark, source), CurrentAppointments(spark, folder)).read()
 
 
 def refresh_resolved_slots(
@@ -39,46 +53,149 @@ def refresh_resolved_slots(
 ) -> DataFrame:
     """Update the stored table ``resolved_slots`` from the feed, and list the slots that changed.
 
-    Only slots that a changed appointment was or is in are resolved again. The list compares them
-    with the starting state, so a rerun returns it unchanged. Every run on one output folder needs
-    the same ``appointment`` table and all of the feed since then, not only its latest changes.
+    The feed is merged into the stored appointments, and the dates that it touches are resolved
+    again from those. The list compares with the starting state, so a rerun returns it unchanged.
     """
     warehouse = Warehouse(spark, source)
-    appointments, feed = warehouse["appointment"], warehouse["appointment_feed"]
-    providers = warehouse["provider"]
+    warehouse.check("appointment_feed", "provider")
     folder = output_folder(spark, output, "refresh_resolved_slots")
-    table = KeyedTable(spark, f"{folder}/resolved_slots", SLOT)
-    if not table.exists():
-        table.replace(_winners(in_slots(appointments, providers)))
-
-    changed_ids = feed.select("appointmentid").distinct()
-    replaced = appointments.join(changed_ids, "appointmentid", "left_semi")
-    every_version = replaced.unionByName(feed.select(appointments.columns))
-    touched = materialize(in_slots(every_version, providers).select(*SLOT).distinct())
-
-    old_rows = lookup(in_slots(appointments, providers), touched, SLOT, "left_semi")
-    staying = old_rows.join(changed_ids, "appointmentid", "left_anti")
-    arriving = in_slots(last_changes(feed).where(~is_deletion()), providers)
-    winners = _winners(staying.unionByName(arriving.select(staying.columns)))
-    refreshed = materialize(touched.join(winners, list(SLOT), "left"))
-    table.upsert(refreshed, remove=F.isnull("appointmentid"))
-    return _differences(table.read(version=1), refreshed)
-
-
-def _winners(rows: DataFrame) -> DataFrame:
-    return resolve_slots(rows).select(*SLOT, "appointmentid", "appointmentstatus")
-
-
-def _differences(before: DataFrame, refreshed: DataFrame) -> DataFrame:
-    """The refreshed slots whose winner is not what it was; an emptied slot has a null winner."""
-    old_columns = ("old_appointmentid", "old_status")
-    new_columns = ("new_appointmentid", "new_status")
-    old = before.join(refreshed, list(SLOT), "left_semi").toDF(*SLOT, *old_columns)
-    compared = refreshed.toDF(*SLOT, *new_columns).join(old, list(SLOT), "left")
+    current = CurrentAppointments(spark, folder)
+    slots = StoredTable(spark, f"{folder}/resolved_slots", partitioning=by_date(spark))
+
+    def winners(appointments: DataFrame) -> DataFrame:
+        rows = in_slots(appointments, warehouse["provider"])
+        return resolve_slots(rows).select(*SLOT, "appointmentid", "appointmentstatus")
+
+    # The slots' label is the version of the stored appointments that they reflect.
+    if not slots.exists():
+        starting = current.table.read() if current.table.exists() else warehouse["appointment"]
+        slots.replace(winners(starting), str(current.table.version))
+    appointments = _merge_feed(warehouse, current)
+    reflected, label = int(slots.label), str(appointments.version)
+    if reflected and slots.partitioning == appointments.partitioning:
+        touched = appointments.partitions_changed_since(reflected)
+        slots.replace_partitions(winners(appointments.read(partitions=touched)), touched, label)
+    else:
+        slots.replace(winners(appointments.read()), label)
+    changed = slots.partitions_changed_since(1)
+    return _differences(slots.read(1, changed), slots.read(partitions=changed))
+
+
+def nightly_noshow_forecast(
+    spark: SparkSession,
+    source: Source,
+    *,
+    run_date: DateLike = FEED_RUN_DATE,
+    model: StoredModel = SERVED_MODEL,
+    output: str | None = None,
+    clinic: ClinicRules = CLINIC,
+) -> DataFrame:
+    """Merge a delivery of changes, score the bookings to come, and forecast each site's no-shows.
+
+    The delivery is the source's ``appointment_feed``. Predicted counts are divided by how far the
+    model overshot in the last four settled months. Stores ``appointment``, ``scored_bookings``,
+    ``forecast``, and as ``set_aside`` the rows with a level that the model lacks.
+    """
+    warehouse, weights = Warehouse(spark, source), model.load(spark, source)
+    warehouse.check(*SCHEDULING_TABLES, "appointment_feed")
+    folder = output_folder(spark, output, "nightly_noshow_forecast")
+    merged = _merge_feed(warehouse, CurrentAppointments(spark, folder)).read()
+
+    past = Period.lookback(run_date)
+    settled = Period.months_before(add_days(Period.settled(run_date).end, 1), CALIBRATION_MONTHS)
+    is_upcoming = in_cohort(weights.specialty, [FILLED]) & Period.since(run_date).covers()
+    is_settled = in_cohort(weights.specialty) & settled.covers()
+    slots = featured_slots(
+        warehouse.with_tables(appointment=merged),
+        Period.since(past.start),
+        clinic,
+        weights.spec.rules,
+        keep=is_upcoming | is_settled,
+        history_period=past,
+        carry=["schedulingname", "departmentname"],
+    )
+    booking = ("appointmentid", "appointmentdate", "schedulingname", "departmentname", "patientid")
+    columns = dict.fromkeys((*booking, "specialty", "slot_noshow", *weights.spec.features))
+    scored = score_or_set_aside(slots.select(*columns), weights, folder)
+
+    days = daily_counts(as_cases(scored.where(settled.covers()), "slot_noshow"))
+    (factor,) = days.agg(F.avg(F.try_divide("number_predicted", "total_noshows"))).first()
+    upcoming = scored.select(*booking, "probability", "prediction").where(~settled.covers())
+    bookings = save(upcoming, f"{folder}/scored_bookings")
+    forecast = bookings.groupBy("departmentname", "appointmentdate").agg(
+        F.count("*").alias("bookings"),
+        F.sum("prediction").alias("number_predicted"),
+        F.lit(factor).cast("double").alias("calibration_factor"),
+    )
+    suggested = F.try_divide("number_predicted", "calibration_factor")
+    return save(forecast.withColumn("suggested", suggested), f"{folder}/forecast")
+
+
+def point_in_time_fill_report(
+    spark: SparkSession,
+    source: Source,
+    first_day: DateLike = add_days(RUN_DATE, 1),
+    last_day: DateLike = add_days(FEED_RUN_DATE, -1),
+) -> DataFrame:
+    """Each provider's calendar as it really stood going into the day, and its bookings' fates.
+
+    A day's calendar has only the changes made before its midnight. Its bookings are then looked up
+    after all changes, and count under the first of ``BOOKING_FATES`` that applies.
+    """
+    warehouse, period = Warehouse(spark, source), Period.of(first_day, last_day)
+    warehouse.check("appointment", "appointment_feed", "provider")
+    # Only a day's last change can stand at a midnight, so the period bounds an id's versions.
+    eve, last = F.lit(add_days(period.start, -1)), F.lit(period.end)
+    changed_on = F.greatest(F.least(F.to_date("changeddatetime"), last), eve)
+    changes = last_changes(warehouse["appointment_feed"].withColumn("since", changed_on), "since")
+    starting = warehouse["appointment"].where(period.covers())
+
+    history = Window.partitionBy("appointmentid").orderBy(F.desc_nulls_last("since"))
+    place = F.struct("appointmentdate", "appointmentstarttime", "schedulingproviderid")
+    state = (
+        F.when(is_deletion(), "deleted")
+        .when(has_status(CHARGED), "attended")
+        .when(noshow_label(outcome()) == 1, "noshows")
+        .when(has_status(CANCELLED), "cancelled")
+        .otherwise("pending")
+    )
+    final_state, final_place = F.first(state).over(history), F.first(place).over(history)
+    has_moved = (final_state != "deleted") & (final_place != place)
+    versions = changes.unionByName(starting, allowMissingColumns=True).withColumns(
+        {
+            "until": F.lag("since").over(history),
+            "fate": F.when(has_moved, "moved").otherwise(final_state),
+        }
+    )
+    day = F.col("appointmentdate")
+    stood = (F.coalesce("since", eve) < day) & (day <= F.coalesce("until", last))
+    calendar = versions.where(stood & ~is_deletion() & is_unfrozen())
+    slots = newest_rows(in_slots(calendar, warehouse["provider"]))
+    is_booked = has_status(FILLED)
+    return slots.groupBy("schedulingname", "appointmentdate").agg(
+        F.count("*").alias("total_slots"),
+        F.count_if(has_status(OPEN)).alias("open_slots"),
+        F.count_if(is_booked).alias("pre_booked"),
+        *(F.count_if(is_booked & (F.col("fate") == fate)).alias(fate) for fate in BOOKING_FATES),
+    )
+
+
+def _merge_feed(warehouse: Warehouse, current: CurrentAppointments) -> StoredTable:
+    if current.table.exists():
+        current.merge(warehouse["appointment_feed"])
+    else:
+        current.start(warehouse["appointment"], warehouse["appointment_feed"])
+    return current.table
+
+
+def _differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The slots whose winner is not what it was."""
+    old, new = ("old_appointmentid", "old_status"), ("new_appointmentid", "new_status")
+    compared = before.toDF(*SLOT, *old).join(after.toDF(*SLOT, *new), list(SLOT), "full")
     kind = (
         F.when(F.isnull("old_appointmentid"), "added")
         .when(F.isnull("new_appointmentid"), "removed")
         .otherwise("changed")
     )
-    changed = compared.where(F.struct(*old_columns) != F.struct(*new_columns))
-    return changed.select(*SLOT, kind.alias("change_kind"), *old_columns, *new_columns)
+    changed = compared.where(F.struct(*old) != F.struct(*new))
+    return changed.select(*SLOT, kind.alias("change_kind"), *old, *new)

@@ -1,5 +1,7 @@
 """How well the providers' calendars were filled."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -8,12 +10,14 @@ from slotcast.functions.numbers import flag
 from slotcast.functions.predicates import in_segment, is_unfrozen
 from slotcast.operators.eligibility import bookable_rows
 from slotcast.operators.fill import (
+    AWAITING_CHARGES,
     PROVIDER_DAY,
     FillRule,
     first_opening,
     provider_days,
     slot_fill,
     tied_fill_totals,
+    tied_slot_fill,
     was_unbooked,
     with_first_opening,
     with_half_days,
@@ -34,14 +38,25 @@ def slot_availability_report(
     spark: SparkSession,
     source: Source,
     *,
+    awaiting: Sequence[str] = AWAITING_CHARGES,
+    keep_ties: bool = False,
     run_date: DateLike = RUN_DATE,
     clinic: ClinicRules = CLINIC,
 ) -> DataFrame:
     """Per slot: booked going into the day, booked on the day, used, and the day's first opening.
 
     It covers unfrozen slots of the last three calendar years, this one and the future.
+
+    Args:
+        awaiting: The statuses with which a recent visit counts as used before it is charged.
+        keep_ties: Give a slot one row for each different result of the rows that tie on creation
+            time, in place of letting the highest id decide.
     """
-    slots = _available_slots(Warehouse(spark, source), run_date, clinic)
+    rows = offered_rows(Warehouse(spark, source), run_date, clinic)
+    rule = FillRule.by_scheduling(run_date, awaiting)
+    if keep_ties:
+        rows = materialize(rows.select(*HISTORY_COLUMNS, "appointmentscheduleddatetime", *_PLACE))
+    slots = with_half_days((tied_slot_fill if keep_ties else slot_fill)(rows, rule, _PLACE))
     return with_first_opening(slots).select(
         slot_label().alias("slot_id"),
         "appointmentstarttime",
@@ -66,7 +81,8 @@ def half_day_capacity_report(
     clinic: ClinicRules = CLINIC,
 ) -> DataFrame:
     """Per provider-day: capacity, free morning and afternoon slots, and the same-day fill rate."""
-    slots = _available_slots(Warehouse(spark, source), run_date, clinic)
+    rows = offered_rows(Warehouse(spark, source), run_date, clinic)
+    slots = with_half_days(slot_fill(rows, FillRule.by_scheduling(run_date), _PLACE))
     halves, is_free = ("am", "pm"), flag(was_unbooked())
     days = provider_days(
         slots,
@@ -158,7 +174,7 @@ def fill_share_trend_curves(
     return smooth_trend(shares, F.unix_date("appointmentdate"), "value", ["specialty", "variable"])
 
 
-def _available_slots(warehouse: Warehouse, run_date: DateLike, clinic: ClinicRules) -> DataFrame:
+def offered_rows(warehouse: Warehouse, run_date: DateLike, clinic: ClinicRules) -> DataFrame:
+    """The unfrozen rows of the last three calendar years, this one and the future."""
     wanted = Period.since(year_start(run_date, LOOKBACK_YEARS)).covers() & is_unfrozen()
-    rows = bookable_rows(warehouse, clinic, wanted)
-    return with_half_days(slot_fill(rows, FillRule.by_scheduling(run_date), _PLACE))
+    return bookable_rows(warehouse, clinic, wanted)

@@ -17,6 +17,17 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The library's own session settings, each under ``spark.slotcast.``, with their defaults.
+LIBRARY_SETTINGS = {
+    # The most feature levels or model weights fetched at once. A job that meets more raises.
+    "maxLevels": "100000",
+    # What a partition of a stored table spans: a ``month`` or a ``day``, or so many ids.
+    "partitionPeriod": "month",
+    "partitionIds": "10000000",
+    # Whether a running job removes the files that it wrote itself and has since replaced.
+    "removeSuperseded": "false",
+}
+
 _MAX_CONCURRENT_JOBS = 8
 
 
@@ -26,6 +37,11 @@ def start_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
     return SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
 
 
+def setting(spark: SparkSession, name: str) -> str:
+    """One of ``LIBRARY_SETTINGS``, as the session has it."""
+    return spark.conf.get(f"spark.slotcast.{name}", LIBRARY_SETTINGS[name]).lower()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -6,6 +6,8 @@ from typing import Literal
 
 # The morning on which the sample clinic's tables were extracted.
 RUN_DATE = date(2022, 7, 1)
+# The morning after the last change in its feed.
+FEED_RUN_DATE = date(2022, 8, 16)
 
 # Days that staff have after a visit to enter its charges or record a no-show.
 CHARGE_ENTRY_DAYS = 14

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -31,10 +32,6 @@ class Location:
         """Whether this is a single file rather than a folder."""
         return self._files.isFile(self._hadoop_path)
 
-    def size(self) -> int:
-        """The bytes stored here, in all subfolders."""
-        return self._files.getContentSummary(self._hadoop_path).getLength()
-
     def names(self, pattern: str = "*") -> list[str]:
         """The sorted names in this folder that match a glob pattern."""
         matches = self._files.globStatus((self / pattern)._hadoop_path) or []
@@ -48,17 +45,25 @@ class Location:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
-        """Create a small text file that readers see either whole or not at all."""
-        draft = Location(self._spark, f"{self.path}.{unique_name('draft')}")
-        stream = self._files.create(draft._hadoop_path, False)
+    def write_bytes(self, contents: bytes) -> None:
+        """Create a small file."""
+        stream = self._files.create(self._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(contents)
         finally:
             stream.close()
+
+    def publish_text(self, text: str) -> None:
+        """Create a small text file that readers see either whole or not at all."""
+        draft = Location(self._spark, f"{self.path}.{unique_name('draft')}")
+        draft.write_bytes(text.encode())
         if self.exists() or not self._files.rename(draft._hadoop_path, self._hadoop_path):
             raise FileExistsError(f"{self.path} was written by another job")
 
+    def remove(self) -> None:
+        """Remove this folder, which the running job must have made itself."""
+        self._files.delete(self._hadoop_path, True)
+
 
 class Scratch(Location):
     """A new folder in the shared folder, removed when closed or when the application ends."""
@@ -76,7 +81,7 @@ class Scratch(Location):
 
     def close(self) -> None:
         """Remove the folder. Rows that it held can no longer be read."""
-        self._files.delete(self._hadoop_path, True)
+        self.remove()
         self._files.cancelDeleteOnExit(self._hadoop_path)
 
 
@@ -88,7 +93,8 @@ def unique_name(prefix: str) -> str:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 
-    A session on a single machine may leave it unset and gets a temporary folder.
+    A session on a single machine may leave it unset and gets a temporary folder. Its own settings
+    are not changed.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -96,8 +102,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="slotcast-"))
-    return context.getCheckpointDir()
+    return _temporary_folder()
 
 
 def output_folder(spark: SparkSession, output: str | None, job: str) -> str:
@@ -114,3 +119,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     planned from the rows' real size.
     """
     return Scratch(rows.sparkSession).hold(rows)
+
+
+@cache
+def _temporary_folder() -> str:
+    folder = tempfile.mkdtemp(prefix="slotcast-")
+    _log.warning("spark.checkpoint.dir is not set, so intermediates go to %s", folder)
+    return folder

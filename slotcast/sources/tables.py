@@ -1,163 +1,158 @@
 """Parquet tables whose every change is all-or-nothing.
 
-A change is written to a new folder and takes effect when a short version file lists that folder.
-A job that stops half way therefore leaves the table as it was, and can simply be run again.
-Nothing is overwritten or deleted. Each table expects one writer at a time.
+A change is written to new folders, one per partition, and takes effect when a short version file
+lists them. A job that stops half way therefore leaves the table as it was, and can simply be run
+again. Each table expects one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from slotcast.session import setting
 from slotcast.sources.folders import Location, unique_name
+from slotcast.sources.partitions import by_key
 from slotcast.sources.small import small_table
 
-# A table that has gathered this many folders through small writes is compacted before the next.
-MAX_FOLDERS = 64
-
-_PARTITION, _COMMIT, _REMOVED = "part", "_commit", "_removed"
+_PARTITION = "part"
 
 
 @dataclass(frozen=True)
 class _Version:
-    """What a version file says. With a ``key``, the folders after the first hold changes."""
+    """What a version file says. The last ``added`` folders are those of its own write."""
 
     number: int = 0
     label: str | None = None
-    key: Sequence[str] = ()
+    partitioning: str | None = None
     schema: dict = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
+    added: int = 0
 
 
 class StoredTable:
-    """A table that can be replaced, appended to, or replaced one partition at a time.
+    """A table that is replaced as a whole or by partition, or appended to.
 
-    A write may carry a ``label``, such as a micro-batch number. Repeating the latest label does
-    nothing, which makes a retried step harmless. Given a ``schema``, the table reads as empty until
-    its first write.
+    ``partitioning`` is a SQL expression that names a row's partition; a stored table keeps the one
+    it has until it is replaced. A write may carry a ``label``, such as a micro-batch number.
+    Repeating the latest label does nothing, which makes a retried step harmless. Given a
+    ``schema``, the table reads as empty until its first write.
     """
 
-    key: Sequence[str] = ()
-
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | None = None) -> None:
-        self.spark = spark
-        self.path = str(path)
-        self._schema = schema
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | None = None,
+        partitioning: str | None = None,
+    ) -> None:
+        self.spark, self.path = spark, str(path)
+        self._schema, self._partitioning = schema, partitioning
         self._root = Location(spark, self.path)
+        self._own_folders: set[str] = set()
         names = (self._root / "versions").names("*.json")
         self._current = self._load(int(names[-1].removesuffix(".json"))) if names else _Version()
 
+    @property
+    def version(self) -> int:
+        """How many writes have finished."""
+        return self._current.number
+
+    @property
+    def label(self) -> str | None:
+        """The label of the latest write."""
+        return self._current.label
+
+    @property
+    def partitioning(self) -> str | None:
+        """The expression by which the stored rows are partitioned."""
+        return self._current.partitioning
+
     def exists(self) -> bool:
         """Whether a write to the table has ever finished."""
-        return self._current.number > 0
+        return self.version > 0
 
     def holds(self, label: str | None) -> bool:
         """Whether the latest write carried this label."""
-        return label is not None and label == self._current.label
+        return label is not None and label == self.label
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """The table's rows, now or as an earlier write left them. Versions count from 1."""
-        if self.exists():
-            return self._rows(self._load(version) if version else self._current)
-        if self._schema is None:
+    def read(
+        self, version: int | None = None, partitions: Collection[str] | None = None
+    ) -> DataFrame:
+        """The rows of all or some partitions, now or as an earlier write left them."""
+        if not self.exists() and self._schema is None:
             raise FileNotFoundError(f"no table is stored in {self.path}")
-        return small_table(self.spark, [], self._schema)
-
-    def replace(
-        self, rows: DataFrame, label: str | None = None, partition: Column | None = None
+        state = self._load(version) if version else self._current
+        wanted = [one for one in state.folders if partitions is None or _value(one) in partitions]
+        schema = StructType.fromJson(state.schema) if self.exists() else self._schema
+        return self._scan(schema, wanted)
+
+    def partitions_of(self, rows: DataFrame) -> set[str]:
+        """The partitions into which these rows fall."""
+        if not self.partitioning:
+            return {""}
+        return {name for (name,) in rows.selectExpr(self.partitioning).distinct().collect()}
+
+    def partitions_changed_since(self, version: int) -> set[str]:
+        """The partitions that later writes have touched."""
+        return set(map(_value, set(self._load(version).folders) ^ set(self._current.folders)))
+
+    def replace(self, rows: DataFrame, label: str | None = None) -> None:
+        """Make these rows the whole table."""
+        self._write(rows, [], label, self._partitioning_for(rows))
+
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Collection[str], label: str | None = None
     ) -> None:
-        """Make these rows the whole table, stored by the text value of ``partition`` if given."""
-        if not self.holds(label):
-            self._publish(rows.schema, self._write(rows, partition), label)
-
-    def replace_partition(self, rows: DataFrame, value: str) -> None:
-        """Make these rows one partition, and leave the files of the others alone."""
-        name = f"{_PARTITION}={value}"
-        kept = [folder for folder in self._current.folders if not folder.endswith(f"/{name}")]
-        self._publish(rows.schema, kept + self._write(rows, F.lit(value)), None)
+        """Make these rows the given partitions, and leave the files of the others alone."""
+        kept = [folder for folder in self._current.folders if _value(folder) not in partitions]
+        self._write(rows, kept, label, self.partitioning)
 
     def append(self, rows: DataFrame, label: str | None = None) -> DataFrame:
         """Add rows to those already stored, and return the added ones as stored."""
-        if not self.holds(label):
-            self._extend(rows.schema, rows, label)
-        return self._scan(rows.schema, self._current.folders[-1:])
-
-    def append_new(
-        self, rows: DataFrame, key: Sequence[str], label: str | None = None
-    ) -> DataFrame:
-        """Add, once each, the rows whose key is not stored yet, and return those.
-
-        Rows with the same key are taken to be copies. The more closely the key's first column
-        follows the order of arrival, the less of the table is read.
-        """
-        new = rows.distinct()
         if self.exists():
-            new = _filter_by_keys(new, self.matching(rows.select(*key)).select(*key), "left_anti")
-        return self.append(new, label)
-
-    def matching(self, keys: DataFrame) -> DataFrame:
-        """The stored rows that agree with a row of ``keys`` in all of its columns."""
-        nearby = self._rows(self._current, within_range_of(keys, keys.columns[0]))
-        return _filter_by_keys(nearby, keys, "left_semi")
-
-    def _rows(self, version: _Version, key_filter: Column | None = None) -> DataFrame:
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if key_filter is None else rows.where(key_filter)
-
-        schema = StructType.fromJson(version.schema)
-        if not version.key or len(version.folders) == 1:
-            return wanted(self._scan(schema, version.folders))
-        full_copy = self._scan(schema, version.folders[:1])
-        return _overlay(wanted(full_copy), wanted(self._later_rows(version)), version.key)
+            self.replace_partitions(rows, (), label)
+        else:
+            self.replace(rows, label)
+        folders = self._current.folders
+        return self._scan(rows.schema, folders[len(folders) - self._current.added :])
 
-    def _later_rows(self, version: _Version) -> DataFrame:
-        schema = StructType.fromJson(version.schema)
-        if version.key:
-            schema.add(_COMMIT, "integer").add(_REMOVED, "boolean")
-        return self._scan(schema, version.folders[1:])
+    def _partitioning_for(self, rows: DataFrame) -> str | None:
+        return self._partitioning
 
     def _scan(self, schema: StructType, folders: Sequence[str]) -> DataFrame:
-        paths = (f"{self.path}/{folder}" for folder in folders)
-        return self.spark.read.schema(schema).parquet(*paths)
+        if not folders:
+            return small_table(self.spark, [], schema)
+        return self.spark.read.schema(schema).parquet(*(f"{self.path}/{one}" for one in folders))
 
-    def _write(self, rows: DataFrame, partition: Column | None = None) -> list[str]:
-        folder = unique_name("rows")
+    def _write(
+        self, rows: DataFrame, kept: list[str], label: str | None, partitioning: str | None
+    ) -> None:
+        if self.holds(label):
+            return
+        added = [folder := unique_name("rows")]
         target = self._root / folder
-        if partition is None:
-            rows.write.parquet(target.path)
-            return [folder]
-        # Rebalancing gathers small partitions into few files and splits large ones over tasks.
-        balanced = rows.withColumn(_PARTITION, partition).hint("rebalance", _PARTITION)
-        balanced.write.partitionBy(_PARTITION).parquet(target.path)
-        return [f"{folder}/{name}" for name in target.names(f"{_PARTITION}=*")]
-
-    def _extend(self, schema: StructType, rows: DataFrame, label: str | None) -> None:
-        if len(self._current.folders) >= MAX_FOLDERS:
-            self._compact()
-        self._publish(schema, self._current.folders + self._write(rows), label)
-
-    def _compact(self) -> None:
-        """Merge the table's folders. The first is left alone while it is larger than the rest."""
-        version, whole = self._current, self.read()
-        first_size, *later_sizes = ((self._root / folder).size() for folder in version.folders)
-        if first_size > sum(later_sizes):
-            kept, rows = version.folders[:1], self._later_rows(version)
+        if partitioning:
+            # Rebalancing gathers small partitions into few files and splits large ones over tasks.
+            dealt = rows.withColumn(_PARTITION, F.expr(partitioning)).hint("rebalance", _PARTITION)
+            dealt.write.partitionBy(_PARTITION).parquet(target.path)
+            added = [f"{folder}/{name}" for name in target.names(f"{_PARTITION}=*")]
         else:
-            kept, rows = [], whole
-        order = self.key or whole.columns[:1]
-        merged = self._write(rows.repartitionByRange(*order).sortWithinPartitions(*order))
-        self._publish(whole.schema, kept + merged, version.label)
-
-    def _publish(self, schema: StructType, folders: list[str], label: str | None) -> None:
-        version = _Version(self._current.number + 1, label, self.key, schema.jsonValue(), folders)
-        self._version_file(version.number).publish_text(json.dumps(asdict(version)))
-        self._current = version
+            rows.write.parquet(target.path)
+        schema = rows.schema.jsonValue()
+        new = _Version(self.version + 1, label, partitioning, schema, kept + added, len(added))
+        self._version_file(new.number).publish_text(json.dumps(asdict(new)))
+        previous, self._current = self._current, new
+        if setting(self.spark, "removeSuperseded") == "true":
+            # Only what this very object wrote, and not while the version before still lists it.
+            for superseded in self._own_folders.difference(previous.folders):
+                (self._root / superseded).remove()
+            self._own_folders = self._own_folders.intersection(previous.folders).union(added)
 
     def _load(self, number: int) -> _Version:
         return _Version(**json.loads(self._version_file(number).read_text()))
@@ -167,10 +162,7 @@ class StoredTable:
 
 
 class KeyedTable(StoredTable):
-    """A table with one row per key, where an update writes only the rows that changed.
-
-    Its first folder is a full copy, and the later ones hold changes that reading lays over it.
-    """
+    """A table partitioned by its key, so that a batch reads and writes only where its keys lie."""
 
     def __init__(
         self, spark: SparkSession, path: str, key: Sequence[str], schema: StructType | None = None
@@ -178,28 +170,49 @@ class KeyedTable(StoredTable):
         super().__init__(spark, path, schema)
         self.key = list(key)
 
-    def upsert(
-        self, rows: DataFrame, label: str | None = None, remove: Column | None = None
+    def near(self, keys: DataFrame) -> DataFrame:
+        """The stored rows of the partitions in which these keys lie."""
+        return self.read(partitions=self.partitions_of(keys))
+
+    def matching(self, keys: DataFrame) -> DataFrame:
+        """The stored rows that agree with a row of ``keys`` in all of its columns."""
+        return _filter_by_keys(self.near(keys), keys, "left_semi")
+
+    def append_new(self, rows: DataFrame, label: str | None = None) -> DataFrame:
+        """Add, once each, the rows whose key is not stored yet, and return those.
+
+        Rows with the same key are taken to be copies.
+        """
+        new = rows.distinct()
+        if self.exists():
+            known = self.matching(rows.select(self.key)).select(self.key)
+            new = _filter_by_keys(new, known, "left_anti")
+        return self.append(new, label)
+
+    def upsert(self, rows: DataFrame, label: str | None = None) -> None:
+        """Store each row under its key, in place of the row that was there."""
+        self._rewrite(rows, lambda _: rows, label)
+
+    def merge(
+        self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str | None = None
+    ) -> None:
+        """Fold new rows into the stored ones. ``combine`` reduces rows to one or none per key."""
+        self._rewrite(rows, lambda stored: combine(rows.unionByName(stored)), label)
+
+    def _rewrite(
+        self, rows: DataFrame, renew: Callable[[DataFrame], DataFrame], label: str | None
     ) -> None:
-        """Store each row under its key; where ``remove`` holds, take the key out instead."""
-        removed = F.lit(False) if remove is None else F.coalesce(remove, F.lit(False))
         if not self.exists():
-            self.replace(rows.where(~removed), label)
+            self.replace(renew(rows.limit(0)), label)
         elif not self.holds(label):
-            marks = {_COMMIT: F.lit(self._current.number), _REMOVED: removed}
-            self._extend(rows.schema, rows.withColumns(marks), label)
+            keys, touched = rows.select(self.key), self.partitions_of(rows)
+            stored = self.read(partitions=touched)
+            renewed = renew(_filter_by_keys(stored, keys, "left_semi"))
+            others = _filter_by_keys(stored, keys, "left_anti")
+            self.replace_partitions(others.unionByName(renewed), touched, label)
 
-    def merge(
-        self,
-        rows: DataFrame,
-        combine: Callable[[DataFrame], DataFrame],
-        label: str | None = None,
-        remove: Column | None = None,
-    ) -> None:
-        """Fold new rows into the stored ones. ``combine`` reduces rows to one per key."""
-        if self.exists():
-            rows = rows.unionByName(self.matching(rows.select(self.key)))
-        self.upsert(combine(rows), label, remove)
+    def _partitioning_for(self, rows: DataFrame) -> str:
+        return by_key(rows.select(self.key))
 
 
 def save(rows: DataFrame, path: str) -> DataFrame:
@@ -214,18 +227,8 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     return StoredTable(spark, path).read()
 
 
-def within_range_of(rows: DataFrame, column: str) -> Column:
-    """A filter on the span of values in these rows, with which a scan can skip whole files."""
-    # The ends travel as text: as Python values, local timestamps would come back shifted.
-    ends = rows.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    low, high = (F.lit(end).cast(rows.schema[column].dataType) for end in ends)
-    return F.col(column).between(low, high) | F.isnull(column)
-
-
-def _overlay(full_copy: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    latest = changes.groupBy(*key).agg(F.max_by(F.struct("*"), _COMMIT).alias("row"))
-    changed = latest.select("row.*").where(~F.col(_REMOVED)).select(full_copy.columns)
-    return _filter_by_keys(full_copy, changes.select(*key), "left_anti").unionByName(changed)
+def _value(folder: str) -> str:
+    return folder.partition("=")[2]
 
 
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:

@@ -48,6 +48,10 @@ class Warehouse:
     def __contains__(self, table: str) -> bool:
         return any(self._find(source, table) is not None for source in self._sources)
 
+    def with_tables(self, **tables: DataFrame) -> Warehouse:
+        """The same tables, but for those given."""
+        return Warehouse(self.spark, [tables, self._tables, *self._sources])
+
     def check(self, *tables: str) -> None:
         """Open and check tables now, side by side, so that a fault shows before any work starts."""
         unopened = [table for table in tables if table not in self._tables]

@@ -7,12 +7,13 @@ from slotcast.functions.outcomes import is_completed
 from slotcast.operators.billing import visit_codes
 from slotcast.operators.joins import lookup
 from slotcast.sources.folders import output_folder
-from slotcast.sources.tables import StoredTable, within_range_of
+from slotcast.sources.tables import KeyedTable, StoredTable
 from slotcast.sources.warehouse import Source, Warehouse
 from slotcast.streaming.runner import CATCH_UP, Pace
 
 _VISIT = ("claimid", "appointmentid", "appointmentdate")
-_CODE = ("claimid", "procedurecode", "procedurecodedescription")
+_LINE = ("claimid", "procedurecode")
+_CODE = (*_LINE, "procedurecodedescription")
 _MATCH = (
     "appointmentid",
     "procedurecode",
@@ -34,22 +35,23 @@ def stream_visit_code_match(
     warehouse, has_claim = Warehouse(spark, source), F.isnotnull("claimid")
     visits = pace.read(warehouse, "appointment").where(is_completed() & has_claim).select(*_VISIT)
     lines = pace.read(warehouse, "claim_transaction").where(has_claim)
-    codes = lines.join(visit_codes(warehouse["procedurecode"]), "procedurecode").select(*_CODE)
-    arrivals = visits.unionByName(codes, allowMissingColumns=True)
+    arrivals = visits.unionByName(lines, allowMissingColumns=True)
+    known_codes = visit_codes(warehouse["procedurecode"])
+    described = arrivals.join(known_codes, "procedurecode")
 
     folder = output_folder(spark, output, "stream_visit_code_match")
-    earlier_visits = StoredTable(spark, f"{folder}/visits", visits.schema)
-    all_codes = StoredTable(spark, f"{folder}/claim_codes", codes.schema)
-    matches = StoredTable(spark, f"{folder}/matches", arrivals.select(*_MATCH).schema)
+    earlier_visits = KeyedTable(spark, f"{folder}/visits", ["claimid"], visits.schema)
+    all_codes = KeyedTable(spark, f"{folder}/claim_codes", _LINE, described.select(*_CODE).schema)
+    matches = StoredTable(spark, f"{folder}/matches", described.select(*_MATCH).schema)
 
     def store(rows: DataFrame, label: str) -> None:
         new_visits = rows.where(F.isnotnull("appointmentid")).select(*_VISIT)
-        billed = rows.where(F.isnotnull("procedurecode")).select(*_CODE)
-        nearby = within_range_of(rows, "claimid")
+        billed = rows.where(F.isnotnull("procedurecode")).select(*_LINE).distinct()
+        coded = lookup(billed, known_codes, ["procedurecode"], "inner", spread_by="claimid")
         # In this order, each write finds the other tables the same when a batch is repeated.
-        new_codes = all_codes.append_new(billed, ["claimid", "procedurecode"], label)
-        of_new_visits = _match(new_visits, all_codes.read().where(nearby))
-        of_earlier_visits = _match(earlier_visits.read().where(nearby), new_codes)
+        new_codes = all_codes.append_new(coded.select(*_CODE), label)
+        of_new_visits = _match(new_visits, all_codes.near(new_visits))
+        of_earlier_visits = _match(earlier_visits.near(new_codes), new_codes)
         matches.append(of_new_visits.unionByName(of_earlier_visits), label)
         earlier_visits.append(new_visits, label)
 

@@ -9,7 +9,7 @@ from slotcast.functions.numbers import flag
 from slotcast.functions.outcomes import CANCELLED, CHARGED, OPEN, has_status, noshow_label, outcome
 from slotcast.operators.changes import change_order, is_deletion
 from slotcast.sources.folders import Scratch, output_folder
-from slotcast.sources.tables import KeyedTable, StoredTable
+from slotcast.sources.tables import KeyedTable
 from slotcast.sources.warehouse import Source, Warehouse
 from slotcast.streaming.runner import CATCH_UP, Pace
 
@@ -40,11 +40,11 @@ def stream_feed_upsert(
     changes = marked.select("appointmentid", *_CHANGE_COLUMNS, one)
 
     folder = output_folder(spark, output, "stream_feed_upsert")
-    log = StoredTable(spark, f"{folder}/change_log")
+    log = KeyedTable(spark, f"{folder}/change_log", ["changeid"])
     current = KeyedTable(spark, f"{folder}/current_changes", ["appointmentid"], changes.schema)
 
     def store(rows: DataFrame, label: str) -> None:
-        current.merge(log.append_new(rows, ["changeid"], label), _merge_changes, label)
+        current.merge(log.append_new(rows, label), _merge_changes, label)
 
     pace.run(changes, folder, store)
     return current.read()
@@ -56,7 +56,7 @@ def stream_daily_outcome_counts(
     """Keep ``daily_counts``: each department's open, attended, cancelled and missed appointments.
 
     The table ``contributions`` remembers where each appointment is counted. A change takes that
-    back and adds its own, so only the days that it touches are rewritten.
+    back and adds its own, so only the partitions that it touches are rewritten.
     """
     warehouse = Warehouse(spark, source)
     folder = output_folder(spark, output, "stream_daily_outcome_counts")
@@ -74,7 +74,7 @@ def stream_daily_outcome_counts(
         # The counts go first: a repeated batch needs the old contributions until they are stored.
         with closing(Scratch(spark)) as scratch:
             corrections = scratch.hold(_add_up(changed.unionByName(taken_back)))
-            counts.merge(corrections, _add_up, label, remove=F.col("appointments") == 0)
+            counts.merge(corrections, lambda days: _add_up(days).where("appointments > 0"), label)
         contributions.upsert(changed, label)
 
     contribution = F.struct(*_contribution(~is_deletion()))

@@ -9,13 +9,13 @@ from slotcast.functions.outcomes import FILLED, NO_SHOW, has_status, outcome
 from slotcast.functions.predicates import in_segment
 from slotcast.models.score_log import is_valid_score, logged_prediction
 from slotcast.models.serving import SERVED_MODEL, StoredModel, score
+from slotcast.models.weights import ModelWeights
 from slotcast.operators.changes import is_deletion
 from slotcast.operators.eligibility import with_patient, with_provider
 from slotcast.operators.features import derive_features, feature_charts
 from slotcast.operators.history import with_noshow_count
-from slotcast.settings import MODEL_SPECIALTY
 from slotcast.sources.folders import materialize, output_folder
-from slotcast.sources.tables import KeyedTable, StoredTable
+from slotcast.sources.tables import KeyedTable
 from slotcast.sources.warehouse import Source, Warehouse
 from slotcast.streaming.runner import CATCH_UP, Pace
 
@@ -31,6 +31,7 @@ _BOOKING_COLUMNS = (
 _SCORE_SCHEMA = (
     "changeid long, appointmentid long, previous_noshow string, probability double, prediction int"
 )
+_SCORE_KEY = ("scoreddatetime", "appointmentid", "modelname")
 _SPAN = ("modelname", "span_start")
 _SPAN_SUMS = ("scores", "bad_scores", "flagged", "probability_sum")
 
@@ -40,7 +41,6 @@ def stream_score_bookings(
     source: Source,
     *,
     model: StoredModel = SERVED_MODEL,
-    specialty: str | None = MODEL_SPECIALTY,
     output: str | None = None,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
@@ -56,22 +56,31 @@ def stream_score_bookings(
 
     folder = output_folder(spark, output, "stream_score_bookings")
     schema = StructType.fromDDL(_SCORE_SCHEMA)
-    scores = StoredTable(spark, f"{folder}/booking_scores", schema)
+    scores = KeyedTable(spark, f"{folder}/booking_scores", ["changeid"], schema)
 
     def store(deliveries: DataFrame, label: str) -> None:
         bookings = deliveries.distinct()
         if scores.exists():
             done = scores.matching(deliveries.select("changeid"))
             bookings = bookings.join(done, "changeid", "left_anti")
-        rows = with_provider(bookings, providers, "specialty")
-        rows = with_patient(rows.where(in_segment(specialty=specialty)), charts, like=deliveries)
-        scores.append(score(derive_features(rows, rules), weights).select(schema.names), label)
+        scored = score_changes(bookings, providers, charts, weights)
+        scores.append(scored.select(schema.names), label)
 
     changes = pace.read(warehouse, "appointment_feed").where(has_status(FILLED) & ~is_deletion())
     pace.run(changes.select(*_BOOKING_COLUMNS), folder, store)
     return scores.read()
 
 
+def score_changes(
+    changes: DataFrame, providers: DataFrame, charts: DataFrame, weights: ModelWeights
+) -> DataFrame:
+    """Score bookings from the feed. One id may change very often, so joins spread by change."""
+    rows = with_provider(changes, providers, "specialty", spread_by="changeid")
+    own = rows.where(in_segment(specialty=weights.specialty))
+    charted = with_patient(own, charts, like=changes, spread_by="changeid")
+    return score(derive_features(charted, weights.spec.rules), weights)
+
+
 def stream_score_monitor(
     spark: SparkSession,
     source: Source,
@@ -86,11 +95,11 @@ def stream_score_monitor(
     """
     scores = pace.read(Warehouse(spark, source), "risk_score")
     folder = output_folder(spark, output, "stream_score_monitor")
-    seen = StoredTable(spark, f"{folder}/seen_scores")
+    seen = KeyedTable(spark, f"{folder}/seen_scores", _SCORE_KEY)
     spans = KeyedTable(spark, f"{folder}/score_spans", _SPAN, _in_spans(scores, span_days).schema)
 
     def store(rows: DataFrame, label: str) -> None:
-        new = seen.append_new(rows, ["scoreddatetime", "appointmentid", "modelname"], label)
+        new = seen.append_new(rows, label)
         spans.merge(_in_spans(new, span_days), _total_spans, label)
 
     pace.run(scores, folder, store)

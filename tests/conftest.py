@@ -42,6 +42,8 @@ def at_scale(spark):
 @pytest.fixture(scope="session")
 def sample():
     """The folder of the sample clinic's tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01")
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 

@@ -131,6 +131,17 @@ def test_command_line_names_an_unknown_setting(messy, capsys):
     assert "histry" in capsys.readouterr().err
 
 
+def test_command_line_asks_for_the_run_date(messy, capsys):
+    with pytest.raises(SystemExit):
+        main(["slot_features", messy])
+    assert "required: --run-date" in capsys.readouterr().err
+
+
+def test_a_misspelt_model_is_refused(spark, messy):
+    with pytest.raises(LookupError, match="'weigted'.*'weighted'"):
+        scoring.score_noshow_slots(spark, messy, model=StoredModel("weigted"))
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

@@ -45,12 +45,13 @@ def random_patterns(count):
 
 
 def assert_search_is_exact(rows):
-    found = with_neighbours(rows, PatternCode(Levels.learn(rows, list(LETTERS)))).collect()
+    features = rows.columns[1:]
+    found = with_neighbours(rows, PatternCode(Levels.learn(rows, features))).collect()
     lists = {
         row.appointmentid: [(near.appointmentid, near.distance) for near in row.neighbours]
         for row in found
     }
-    assert_nearest(lists, records(rows), LETTERS)
+    assert_nearest(lists, records(rows), features)
 
 
 @pytest.fixture(scope="module")
@@ -72,6 +73,24 @@ def test_search_one_radius_at_a_time_with_a_crowd_and_an_outlier(at_scale, monke
     assert_search_is_exact(lettered(at_scale, [*random_patterns(200), *["xxxxxx"] * 100, "zzzzzz"]))
 
 
+def test_features_of_over_a_hundred_bits_and_no_radius_searched_twice(spark, monkeypatch):
+    draw, names = np.random.default_rng(0), [f"f{number}" for number in range(30)]
+    centres = draw.integers(20, size=(12, 30))
+    cells = np.where(draw.random((120, 30)) < 0.02, 20, np.repeat(centres, 10, axis=0))
+    cells = [(number, *map(str, row)) for number, row in enumerate([*cells, [21] * 30])]
+    schema = ", ".join(["appointmentid long", *(f"{name} string" for name in names)])
+    rows, searched, search = small_table(spark, cells, schema), [], neighbours._search
+
+    def watched(patterns, candidates, code, radii, *rest):
+        searched.extend(radii)
+        return search(patterns, candidates, code, radii, *rest)
+
+    monkeypatch.setattr(neighbours, "_search", watched)
+    monkeypatch.setattr(neighbours, "_SEARCHES_PER_PASS", 0)
+    assert_search_is_exact(rows)
+    assert searched == [0, 1]
+
+
 def test_minority_neighbours(spark, sample, training_rows):
     lists = defaultdict(list)
     for row in sorted(preparation.minority_neighbours(spark, sample).collect()):

@@ -4,10 +4,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from slotcast import StoredModel, Warehouse
+from slotcast.operators.features import feature_charts
 from slotcast.operators.joins import lookup
 from slotcast.operators.ranking import number_from_greatest, number_rows, running_sums
 from slotcast.plans.noshows import noshow_rate_by_weekday
+from slotcast.plans.scoring import score_upcoming_bookings
 from slotcast.sources.folders import materialize
+from slotcast.streaming.scores import score_changes
 from tests.support import assert_same_records, physical_plan, records, values
 
 ROWS = 12_000
@@ -48,6 +52,16 @@ def test_lookup_spreads_a_crowded_key(crowded, table):
     assert largest_task_share(lookup(crowded, table, ["key"])) < 0.25
 
 
+def test_one_appointment_that_fills_the_feed_is_scored_by_many_tasks(at_scale, messy):
+    warehouse = Warehouse(at_scale, messy)
+    weights = StoredModel().load(at_scale, messy)
+    bookings = score_upcoming_bookings(at_scale, messy).select("appointmentid").limit(1)
+    booking = warehouse["appointment"].join(bookings, "appointmentid")
+    feed = materialize(booking.withColumn("changeid", F.explode(F.sequence(F.lit(1), F.lit(ROWS)))))
+    charts = feature_charts(warehouse["patient"]).withColumn("noshow_count", F.lit(0))
+    assert largest_task_share(score_changes(feed, warehouse["provider"], charts, weights)) < 0.25
+
+
 def test_lookup_finds_a_crowded_key_stored_as_another_type(crowded, table):
     narrower = table.withColumn("key", F.col("key").cast("int"))
     assert lookup(crowded, narrower, ["key"], "inner").count() == crowded.join(table, "key").count()

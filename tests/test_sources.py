@@ -8,7 +8,6 @@ from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import functions as F
 
 from slotcast import KeyedTable, StoredTable, Warehouse
-from slotcast.sources import tables
 from slotcast.sources.folders import materialize, shared_folder
 from slotcast.sources.schemas import SCHEMAS, SchemaError, conform
 from slotcast.sources.small import collect_small, small_table
@@ -108,11 +107,10 @@ def test_a_repeated_label_is_stored_once(spark, tmp_path):
     assert sorted(values(load(spark, tmp_path), "value")) == ["first", "second"]
 
 
-def test_only_new_keys_are_added_and_a_retry_returns_the_same_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", 3)
+def test_only_new_keys_are_added_and_a_retry_returns_the_same_rows(spark, tmp_path):
     deliveries = [("a", [1, 1]), ("b", [1, 2]), ("b", [1, 2]), ("c", [2]), ("d", [None, 1, None])]
     added = [
-        StoredTable(spark, tmp_path).append_new(pairs(spark, *zip(keys, "xxx")), ["key"], label)
+        KeyedTable(spark, tmp_path, ["key"]).append_new(pairs(spark, *zip(keys, "xxx")), label)
         for label, keys in deliveries
     ]
     assert [values(rows, "key") for rows in added] == [[1], [2], [2], [], [None]]
@@ -127,26 +125,46 @@ def test_the_slower_of_two_writers_is_told(spark, tmp_path):
     assert load(spark, tmp_path).collect() == [(1, "faster")]
 
 
-@pytest.mark.parametrize(("max_folders", "idle_rows"), [(64, 0), (3, 0), (3, 5000)])
-def test_updates_apply_in_order_with_no_full_or_partial_compaction(
-    spark, tmp_path, monkeypatch, max_folders, idle_rows
-):
-    monkeypatch.setattr(tables, "MAX_FOLDERS", max_folders)
-    idle = [(10 + number, str(number)) for number in range(idle_rows)]
-    updates = [
-        [(1, "a"), (2, "b"), (None, "c"), (5, "gone"), *idle],
-        [(1, "gone"), (None, "d"), (3, None)],
-        [(1, "back"), (2, "gone")],
-        [(4, "e")],
-    ]
-    for update in updates:
-        table = KeyedTable(spark, tmp_path, ["key"])
-        table.upsert(pairs(spark, *update), remove=F.col("value") == "gone")
-    stored = load(spark, tmp_path)
-    assert stored.orderBy("key").collect() == [(None, "d"), (1, "back"), (3, None), (4, "e"), *idle]
-    assert len({Path(file).parent for file in stored.inputFiles()}) <= max_folders
-    wanted = pairs(spark, (None, ""), (3, ""), (3, ""), (2, "")).select("key")
-    assert table.matching(wanted).orderBy("key").collect() == [(None, "d"), (3, None)]
+@pytest.fixture
+def narrow(spark):
+    """A session whose tables have a hundred ids in a partition."""
+    session = spark.newSession()
+    session.conf.set("spark.slotcast.partitionIds", 100)
+    return session
+
+
+def test_updates_apply_in_order_and_a_merge_can_empty_a_partition(narrow, tmp_path):
+    table = KeyedTable(narrow, tmp_path, ["key"])
+    table.upsert(pairs(narrow, (1, "a"), (200, "b"), (None, "c"), (-300, "d")))
+    table.upsert(pairs(narrow, (None, "e"), (3, None)))
+    table.merge(pairs(narrow, (1, "f"), (200, "g")), lambda rows: rows.where("value = 'f'"))
+    stored = load(narrow, tmp_path).orderBy("key")
+    assert stored.collect() == [(None, "e"), (-300, "d"), (1, "f"), (3, None)]
+    wanted = pairs(narrow, (None, ""), (3, ""), (3, ""), (200, "")).select("key")
+    assert table.matching(wanted).orderBy("key").collect() == [(None, "e"), (3, None)]
+
+
+def test_a_small_batch_with_one_very_late_row_opens_only_its_partitions(narrow, tmp_path):
+    table = KeyedTable(narrow, tmp_path, ["key"])
+    table.upsert(pairs(narrow, *((key, "old") for key in range(1000))))
+    # The other partitions are damaged on purpose, so that reading any of them would fail.
+    others = list(tmp_path.glob("*/part=[1-8]/*.parquet"))
+    for file in others:
+        file.write_bytes(b"damaged")
+    table.upsert(pairs(narrow, *((key, "new") for key in [3, *range(981, 1000)])))
+    assert len(others) == 8 and table.partitions_changed_since(1) == {"0", "9"}
+    touched = values(table.read(partitions={"0", "9"}), "value")
+    assert (touched.count("new"), touched.count("old")) == (20, 180)
+
+
+def test_a_job_may_remove_what_it_wrote_and_replaced_but_nothing_else(narrow, tmp_path):
+    save(pairs(narrow, (1, "earlier job")), tmp_path)
+    narrow.conf.set("spark.slotcast.removeSuperseded", "true")
+    table = StoredTable(narrow, tmp_path)
+    for value in "abcd":
+        table.replace(pairs(narrow, (1, value)))
+    left = narrow.read.parquet(*map(str, tmp_path.glob("rows-*")))
+    assert sorted(values(left, "value")) == ["c", "d", "earlier job"]
 
 
 def test_intermediates_go_to_the_shared_folder(spark):

@@ -1,6 +1,7 @@
 """Jobs that store tables: what they store, and that they can be stopped and run again."""
 
 from datetime import date
+from statistics import fmean
 
 import pytest
 from pyspark.sql import functions as F
@@ -76,32 +77,66 @@ def test_validation_stores_each_row_in_exactly_one_table(spark, messy, tmp_path)
     assert_same_records(records(together), duck_records(messy, "FROM appointment"))
 
 
+def delivery(tables, changes):
+    return {**tables, "appointment_feed": tables["appointment_feed"].where(changes)}
+
+
+@pytest.mark.parametrize("table", ["appointment", "appointment_index"])
 def test_the_feed_can_be_merged_newest_first_stopped_and_repeated(
-    spark, messy, tables, tmp_path, stop_before
+    spark, messy, tables, tmp_path, stop_before, table
 ):
     def merge(changes):
-        source = {**tables, "appointment_feed": tables["appointment_feed"].where(changes)}
+        source = delivery(tables, changes)
         return records(updates.upsert_appointment_feed(spark, source, output=tmp_path))
 
-    merge("changeddatetime >= '2022-07-03'")
-    stored = records(load(spark, tmp_path / "appointment_state"))
-    stop_before("/appointment_state/")
+    before = merge("changeddatetime >= '2022-07-03'")
+    expected = defined_records(messy, "upsert_appointment_feed")
+    stop_before(f"/{table}/")
     with pytest.raises(InterruptedError):
         merge("changeddatetime < '2022-07-03'")
-    assert_same_records(records(load(spark, tmp_path / "appointment_state")), stored)
-
-    expected = defined_records(messy, "upsert_appointment_feed")
-    assert_same_records(merge("changeddatetime < '2022-07-03'"), expected)
-    assert_same_records(merge("true"), expected)
-
-
-def test_refreshed_slots_equal_a_full_rebuild(spark, messy, tables, tmp_path, stop_before):
-    early = {**tables, "appointment_feed": tables["appointment_feed"].where("changeid < 300")}
-    updates.refresh_resolved_slots(spark, early, output=tmp_path)
+    whole = before if table == "appointment" else expected
+    assert_same_records(records(load(spark, tmp_path / "appointment")), whole)
+    assert_same_records(merge("changeid % 2 = 0"), expected)
+
+
+def test_load_merge_and_report_form_a_chain(spark, messy, tables, tmp_path):
+    loading.load_warehouse_tables(spark, tables, output=tmp_path)
+    feed = {"appointment_feed": tables["appointment_feed"]}
+    merged = updates.upsert_appointment_feed(spark, feed, output=tmp_path)
+    assert_same_records(records(merged), defined_records(messy, "upsert_appointment_feed"))
+    on_rows = slots.resolved_slots(spark, {**tables, "appointment": merged})
+    assert_same_records(records(slots.resolved_slots(spark, tmp_path)), records(on_rows))
+
+
+def test_the_nightly_forecast_is_that_of_the_merged_tables(spark, sample, tmp_path):
+    feed = Warehouse(spark, sample)["appointment_feed"]
+    for part in ("changeid % 2 = 0", "changeid % 2 = 1"):
+        source = [{"appointment_feed": feed.where(part)}, sample]
+        forecast = records(updates.nightly_noshow_forecast(spark, source, output=tmp_path))
+    merged = [{"appointment": updates.upsert_appointment_feed(spark, sample)}, sample]
+    upcoming = scoring.score_upcoming_bookings(spark, merged, run_date="2022-08-16")
+    stored = load(spark, tmp_path / "scored_bookings").drop("departmentname")
+    assert_same_records(records(stored), records(upcoming.select(stored.columns)))
+
+    past = scoring.score_noshow_slots(spark, merged, run_date="2022-08-16")
+    settled = past.where("appointmentdate BETWEEN '2022-04-03' AND '2022-08-02'")
+    days = settled.groupBy("appointmentdate").sum("prediction", "slot_noshow").collect()
+    factor = fmean(predicted / missed for _, predicted, missed in days if missed)
+    assert sum(day["bookings"] for day in forecast) == stored.count() > 0
+    for day in forecast:
+        assert day["calibration_factor"] == pytest.approx(factor)
+        assert day["suggested"] == pytest.approx(day["number_predicted"] / factor)
+
+
+def test_slots_refreshed_from_disjoint_deliveries_equal_a_full_rebuild(
+    spark, messy, tables, tmp_path, stop_before
+):
+    updates.refresh_resolved_slots(spark, delivery(tables, "changeid < 300"), output=tmp_path)
+    later = delivery(tables, "changeid >= 300")
     stop_before("/resolved_slots/")
     with pytest.raises(InterruptedError):
-        updates.refresh_resolved_slots(spark, tables, output=tmp_path)
-    changed = updates.refresh_resolved_slots(spark, tables, output=tmp_path)
+        updates.refresh_resolved_slots(spark, later, output=tmp_path)
+    changed = updates.refresh_resolved_slots(spark, later, output=tmp_path)
     assert_same_records(records(changed), defined_records(messy, "refresh_resolved_slots"))
 
     stored = load(spark, tmp_path / "resolved_slots")
@@ -166,3 +201,7 @@ def test_stored_working_slots_stand_in_for_the_appointments(spark, messy, stored
 def test_stored_working_slots_that_do_not_fit_are_passed_over(spark, messy, stored_slots, options):
     found = features.slot_features(spark, [stored_slots, messy], **options)
     assert_same_records(records(found), records(features.slot_features(spark, messy, **options)))
+
+
+def test_stored_working_slots_of_other_appointments_are_passed_over(spark, empty, stored_slots):
+    assert features.slot_features(spark, [stored_slots, empty]).count() == 0

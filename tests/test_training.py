@@ -9,7 +9,8 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from slotcast import Experiment, FeatureRules, Solver, StoredModel
+from slotcast import ConvergenceError, Experiment, FeatureRules, Solver, StoredModel
+from slotcast.models import newton
 from slotcast.models.fitting import fit_balanced
 from slotcast.models.weights import ModelSpec, ModelWeights
 from slotcast.plans import preparation, scoring, training
@@ -88,7 +89,7 @@ def solve(spark, x, labels, weights, solver):
         (0, list(range(inputs)), row[:-1], label, weight)
         for row, label, weight in zip(x.tolist(), labels.tolist(), weights.tolist())
     ]
-    return solver.minimise(small_table(spark, rows, DESIGN), 1, inputs)[0]
+    return solver.minimise(small_table(spark, rows, DESIGN), [inputs])[0]
 
 
 def test_the_solver_agrees_with_mllib(spark, planted):
@@ -127,6 +128,64 @@ def test_each_model_knows_only_its_own_levels_and_one_class_gives_no_model(spark
     assert known > 0.9 and 0 < unseen < 1 and no_model is None
 
 
+def test_a_fit_that_has_not_converged_is_not_stored(spark, messy, tmp_path):
+    hasty = Solver(max_passes=1)
+    with pytest.raises(ConvergenceError):
+        training.train_unfilled_slot_model(spark, messy, output=tmp_path, solver=hasty)
+    assert not (tmp_path / "model_weight").exists()
+
+
+def test_an_inner_solve_that_is_cut_short_does_not_end_the_fit(spark, planted, monkeypatch):
+    monkeypatch.setattr(newton, "_ADMM_STEPS", 0)
+    with pytest.raises(ConvergenceError):
+        solve(spark, *planted, Solver(max_passes=3))
+
+
+def test_three_hundred_models_and_one_of_five_thousand_levels(spark):
+    draw, sizes = np.random.default_rng(0), {"wide": 5000, **{f"m{n}": 2 for n in range(300)}}
+    counted = [
+        (name, f"{name}-{level}", sex, actual, int(draw.integers(1, 60)))
+        for name, levels in sizes.items()
+        for level in range(levels)
+        for sex in "FM"
+        for actual in (0, 1)
+    ]
+    schema = "modelname string, site string, sex string, actual int, cases long"
+    patterns = small_table(spark, counted, schema)
+    fitted = fit_balanced(patterns, ["site", "sex"], Solver(tolerance=1e-9))
+    weights = {weight[:3]: weight.coefficient for weight in fitted}
+    assert len(weights) == sum(levels + 3 for levels in sizes.values())
+
+    totals, gradient = defaultdict(float), defaultdict(float)
+    for name, _, _, actual, cases in counted:
+        totals[name, actual] += cases
+    for name, site, sex, actual, cases in counted:
+        terms = [(name, "site", site), (name, "sex", sex), (name, "intercept", "1")]
+        chance = 1 / (1 + np.exp(-sum(weights[term] for term in terms)))
+        balance = (totals[name, 0] + totals[name, 1]) / (2 * totals[name, actual])
+        for term in terms:
+            gradient[term] += cases * balance * (chance - actual)
+    for term, coefficient in weights.items():
+        penalty = term[1] != "intercept"
+        slack = 0.05 if coefficient else 0.05 + penalty
+        assert gradient[term] == pytest.approx(-penalty * np.sign(coefficient), abs=slack)
+
+
+def test_the_limit_on_levels_is_a_setting_and_raises(spark):
+    session = spark.newSession()
+    session.conf.set("spark.slotcast.maxLevels", 2)
+    schema = "modelname string, sex string, actual int, cases long"
+    with pytest.raises(ValueError, match="maxLevels"):
+        fit_balanced(small_table(session, [("a", "F", 1, 1), ("a", "M", 0, 1)], schema), ["sex"])
+
+
+def assert_served_as_trained(spark, source, model, found):
+    served = scoring.score_noshow_slots(spark, source, model=model)
+    rescored = dict(served.select("appointmentid", "probability").collect())
+    train = by_value(found, "split")["train"]
+    assert train and all(rescored[row["appointmentid"]] == row["probability"] for row in train)
+
+
 def test_weighted_model_with_its_reports(spark, sample, tmp_path):
     found = records(training.train_weighted_model(spark, sample, output=tmp_path))
     assert_optimal(found, defined_records(sample, "model_rows"))
@@ -140,9 +199,7 @@ def test_weighted_model_with_its_reports(spark, sample, tmp_path):
     ]
     assert load(spark, tmp_path / "best_threshold").first().threshold == np.argmax(accuracies) / 20
 
-    served = scoring.score_noshow_slots(spark, sample, model=StoredModel("weighted", tmp_path))
-    rescored = dict(served.select("appointmentid", "probability").collect())
-    assert all(rescored[row["appointmentid"]] == row["probability"] for row in train)
+    assert_served_as_trained(spark, sample, StoredModel("weighted", tmp_path), found)
 
 
 def rebalanced_optimum(spark, folder, train, terms):
@@ -183,6 +240,7 @@ def test_prior_history_model(at_scale, messy, tmp_path):
     found = records(training.train_prior_history_model(at_scale, messy, output=tmp_path))
     assert_optimal(found, defined_records(messy, "prior_history_rows"))
     assert_reports_test_rows(load(at_scale, tmp_path / "test_metrics").first(), found)
+    assert_served_as_trained(at_scale, messy, StoredModel("weighted", tmp_path), found)
 
 
 def test_a_model_is_served_with_the_features_rules_and_threshold_it_was_trained_with(
@@ -232,14 +290,18 @@ def test_rolling_folds(at_scale, messy, tmp_path):
         ]
         assert_optimal(scored, own)
         assert_reports_test_rows(reports[first.isoformat()][0], scored)
+    assert_served_as_trained(at_scale, messy, StoredModel(first.isoformat(), tmp_path), scored)
 
 
-def test_coefficients_of_a_model_without_protected_attributes(spark, sample):
-    features = ("month", "dayofweek", "date_diff_category", "smsoptin", "previous_noshow")
+@pytest.mark.parametrize(
+    "features",
+    [MODEL_FEATURES, ("month", "dayofweek", "date_diff_category", "smsoptin", "previous_noshow")],
+)
+def test_coefficients_with_and_without_protected_attributes(spark, sample, features):
     listed = training.model_coefficients(spark, sample, experiment=Experiment(features))
     found = {row.term: row for row in listed.collect()}
     train = by_value(defined_records(sample, "past_slots"), "year")[2021]
-    train = [row for row in train if row["in_cohort"] and row["date_diff_category"]]
+    train = [row for row in train if row["in_cohort"] and None not in map(row.get, features)]
     terms, problem = training_problem(train, features, "slot_noshow")
     ordered = [found.pop(f"{name}_{level}") for name, level in terms] + [found.pop("intercept")]
     assert not found
