@@ -81,7 +81,8 @@ class Bm25Index:
             promising = there[bound[own[there]] >= threshold - _SLACK]
             scores = self._score_blocks(own[promising], cursor[promising], len(pivot))
             hit, place = np.nonzero(scores >= threshold)
-            found.append((query[bounds[hit]], pivot[hit] * _BLOCK_ITEMS + place, scores[hit, place]))
+            items = pivot[hit] * _BLOCK_ITEMS + place
+            found.append((query[bounds[hit]], items, scores[hit, place]))
 
             cursor[there] += 1
             going = (target < self._end) & (self._block[cursor] < self._end)

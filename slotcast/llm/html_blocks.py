@@ -12,7 +12,8 @@ from typing import NamedTuple
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body br button caption center dd details dialog div dl dt "
     "fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 head header hgroup hr html legend li "
-    "main menu nav ol option p pre section select summary table tbody td tfoot th thead tr ul".split()
+    "main menu nav ol option p pre section select summary table tbody td tfoot th thead tr "
+    "ul".split()
 )
 # HTML elements that have no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())

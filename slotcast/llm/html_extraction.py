@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from slotcast.functions.numbers import uniform
 from slotcast.llm.arrays import as_lists, bounds_of, run_sums
 from slotcast.llm.bilstm import BiLstm
 from slotcast.llm.html_blocks import ARTICLE, CONTENT, FURNITURE, PATH_BITS, Leaf, leaves_of
@@ -24,6 +25,8 @@ _WORD_BUCKETS = 32
 _PATH_BYTES = -(-PATH_BITS // 8)
 # A longer sample page is trained on in stretches, which keeps every step of training cheap.
 _TRAINING_STRETCH = 64
+# The scan keeps this many times the sample, since some pages are copies or too large.
+_OVERDRAW = 4
 
 
 @dataclass(frozen=True)
@@ -48,15 +51,14 @@ class BlockLabeller:
     ) -> BlockLabeller:
         """Train on a bounded sample of ``pages.html``, which needs no labels.
 
-        The sample is the ``sample_pages`` pages with the lowest hash among those of at most
-        ``sample_page_bytes``. Those that mark their article label themselves, and their paragraphs
-        fill ``layouts`` random pages. Without any such page, the layouts get placeholder text.
+        The sample is up to ``sample_pages`` different pages of at most ``sample_page_bytes``, drawn
+        by their hash. Those that mark their article label themselves, and their paragraphs fill
+        ``layouts`` random pages. Without any such page, the layouts get placeholder text.
         """
-        small = pages.select(text_or_empty("html")).where(
-            F.octet_length("html").between(1, sample_page_bytes)
-        )
-        drawn = small.withColumn("draw", F.xxhash64("html", F.lit(seed))).orderBy("draw")
-        sample = dict.fromkeys(row.html for row in drawn.limit(sample_pages).repartition(1).collect())
+        draw, share = uniform("html", seed, "page"), _OVERDRAW * sample_pages / (pages.count() + 1)
+        is_drawn = F.octet_length("html").between(1, sample_page_bytes) & (draw < share)
+        drawn = pages.select(text_or_empty("html")).where(is_drawn).distinct()
+        sample = [row.html for row in drawn.orderBy(draw).take(sample_pages)]
         examples = list(filter(None, map(self_labelled, sample)))
         paragraphs = [
             leaf.text

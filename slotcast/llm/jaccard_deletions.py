@@ -103,8 +103,8 @@ class _Side:
         one_apart = one_more + np.bincount(self._source, one_less, len(whole))
         first, second = self._cheapest_units(np.maximum(equal, 0), one_apart)
 
-        source_owner = self._owner[self._source]
-        lengths = np.concatenate([equal * first, one_more * second, one_less * second[self._source]])
+        source_owner, deleting = self._owner[self._source], second[self._source]
+        lengths = np.concatenate([equal * first, one_more * second, one_less * deleting])
         lists = np.concatenate([self._wholes, ~self._wholes, self._shortened]).view(np.int64)
         anchors = np.concatenate([whole["anchor"], whole["anchor"], shortened["anchor"]])
         probed, bounds = self._by_set([self._owner, self._owner, source_owner], lengths)

@@ -125,9 +125,8 @@ class PigeonholeFilter:
                         as_binary(set_ids[chosen], bounds),
                     )
 
-        return map_batches(
-            texts.select("text"), pack_postings, "route long, bucket long, lists binary, sets binary"
-        )
+        schema = "route long, bucket long, lists binary, sets binary"
+        return map_batches(texts.select("text"), pack_postings, schema)
 
     def _whole_postings(self, texts: pa.Array, buckets: int) -> tuple[np.ndarray, np.ndarray]:
         """The sorted lists of the subsets of some texts, and the set that each belongs to."""

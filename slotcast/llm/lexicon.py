@@ -104,7 +104,9 @@ class Lexicon:
     different_tokens: int
 
     @classmethod
-    def of(cls, counts: DataFrame, held_words: int, input_words: int, outcome_words: int) -> Lexicon:
+    def of(
+        cls, counts: DataFrame, held_words: int, input_words: int, outcome_words: int
+    ) -> Lexicon:
         """Fetch at most ``held_words`` rows of a table of ``count_tokens``, and its totals."""
         by_class = counts.groupBy("class").agg(F.sum("count"), F.count("*")).collect()
         head = counts.where(F.col("count") > _highest_count_left_out(counts, held_words)).toArrow()

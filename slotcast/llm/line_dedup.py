@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import as_lists, equal_runs, from_binary, owners
@@ -46,11 +46,7 @@ def remove_copied_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataFra
     joined = docs.withColumn(key, row_key()).join(blocks.hint("shuffle_hash"), key, "left")
 
     removed = F.coalesce(F.col(found), F.array().cast(f"array<{_BLOCK}>"))
-    gone = F.flatten(
-        F.transform(
-            removed, lambda block: F.sequence(block.first_line, block.first_line + block.n_lines - 1)
-        )
-    )
+    gone = F.flatten(F.transform(removed, _line_numbers))
     held, numbers = unique_name("lines"), unique_name("numbers")
     edited = joined.withColumn(
         held, F.when(F.col(found).isNotNull(), F.split(F.col("text").cast("string"), "\n"))
@@ -64,6 +60,10 @@ def remove_copied_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataFra
     return edited.withColumns(results).drop(key, found, held, numbers)
 
 
+def _line_numbers(block: Column) -> Column:
+    return F.sequence(block.first_line, block.first_line + block.n_lines - 1)
+
+
 def _hash_lines(docs: DataFrame) -> DataFrame:
     """Per distinct row, the number, hash and characters of each line that is not blank."""
 
@@ -114,11 +114,8 @@ def _find_partners(lines: DataFrame, min_block_chars: int) -> DataFrame:
 
     def nominate(batches: Batches) -> Iterator[Columns]:
         for batch in batches:
-            partners = [
-                _rarest_sources(*(part.to_pylist() for part in row.values.flatten()), min_block_chars)
-                for row in batch["lines"]
-            ]
-            yield batch["row_key"], partners
+            fields = ([part.to_pylist() for part in row.values.flatten()] for row in batch["lines"])
+            yield batch["row_key"], [_rarest_sources(*row, min_block_chars) for row in fields]
 
     nominated = map_batches(seen_before, nominate, "row_key long, sources array<long>")
     return nominated.select("row_key", F.explode("sources").alias("source_id"))

@@ -106,4 +106,5 @@ def read_archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def _record_id(*identity: Column) -> Column:
     """A UUID that follows from a capture's identity, so that a rerun task writes the same one."""
     digest = F.md5(F.to_json(F.array(*(part.cast("string") for part in identity))))
-    return F.regexp_replace(digest, "(.{8})(.{4}).(...).(...)(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(...).(...)(.{12})"
+    return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from slotcast.llm import files
 from slotcast.llm.arrays import equal_runs
 from slotcast.sources.folders import Scratch, unique_name
 
@@ -52,7 +51,7 @@ def map_batches(
 def map_groups(
     rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Iterable[Columns]], schema: str
 ) -> DataFrame:
-    """Call a function with the rows of each value of an integer key. The caller bounds the groups."""
+    """Call a function with the rows of each value of an integer key, which must be few enough."""
 
     def run(batches: Batches) -> Iterator[Columns]:
         for group in sorted_groups(batches, key):
@@ -124,10 +123,9 @@ def ship_library(spark: SparkSession) -> None:
     with zipfile.ZipFile(archive, "w") as zipped:
         for module in package.rglob("*.py"):
             zipped.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    target = f"{Scratch(spark).path}/{unique_name(package.name)}.zip"
-    with files.create(target) as stream:
-        stream.write(archive.getvalue())
-    context.addPyFile(target)
+    target = Scratch(spark) / f"{unique_name(package.name)}.zip"
+    target.write_bytes(archive.getvalue())
+    context.addPyFile(target.path)
     _shipped_to.add(context.applicationId)
 
 

@@ -32,7 +32,8 @@ def record_bytes(headers: Mapping[str, str | None], block: bytes, compress: bool
     record = "\r\n".join(["WARC/1.1", *lines]).encode() + _RECORD_END + block + _RECORD_END
     if not compress:
         return record
-    body = zlib.compress(record, 4, -zlib.MAX_WBITS) + _LENGTHS.pack(zlib.crc32(record), len(record))
+    trailer = _LENGTHS.pack(zlib.crc32(record), len(record))
+    body = zlib.compress(record, 4, -zlib.MAX_WBITS) + trailer
     return _MEMBER_START + _LENGTHS.pack(_MEMBER_HEADER + len(body), len(record)) + body
 
 

@@ -89,4 +89,5 @@ def test_only_the_rows_that_hold_an_item_are_dropped(spark):
 def test_plain_items_are_split_into_question_and_answer(spark):
     rows = [(1, "Why so? ANSWER: Because."), (2, "a b c\nd e f g h"), (3, "a"), (4, None)]
     items = split_items(small_table(spark, rows, "item_id long, text string")).collect()
-    assert items == [(1, "Why so? ", " Because."), (2, "a b c d e f", "g h"), (3, "a", ""), (4, "", "")]
+    assert items[:2] == [(1, "Why so? ", " Because."), (2, "a b c d e f", "g h")]
+    assert items[2:] == [(3, "a", ""), (4, "", "")]

@@ -42,7 +42,7 @@ def test_leaves(page, texts):
     assert [leaf.text for leaf in leaves_of(page)] == texts
 
 
-@given(st.lists(st.sampled_from(["<p>", "</p>", "<b>", "</b>", "<li>", "<tr>", "<td>", "</td>", "x"])))
+@given(st.lists(st.sampled_from("<p> </p> <b> </b> <li> <tr> <td> </td> x".split())))
 def test_no_text_is_lost_however_tags_nest(parts):
     assert "".join(leaf.text for leaf in leaves_of("".join(parts))) == "x" * parts.count("x")
 
@@ -80,10 +80,12 @@ def labeller(spark):
 def test_articles_are_found_in_unseen_layouts(labeller, layout, least):
     rng, pages, expected = random.Random(1), [], []
     for _ in range(40):
-        blocks = [prose(rng, 5), *(prose(rng, rng.randint(8, 60)) for _ in range(rng.randint(1, 9)))]
+        blocks = [prose(rng, 5)]
+        blocks += [prose(rng, rng.randint(8, 60)) for _ in range(rng.randint(1, 9))]
         links = "".join(f'<li><a href="/">{prose(rng, 1)}</a>' for _ in range(4))
         article = f"<h1>{blocks[0]}</h1><p>{'</p><p>'.join(blocks[1:])}</p>"
-        pages.append(layout.format(article=article, links=f"<ul>{links}</ul>", other=prose(rng, 30)))
+        other = prose(rng, 30)
+        pages.append(layout.format(article=article, links=f"<ul>{links}</ul>", other=other))
         expected.append("\n".join(blocks))
     found = labeller.main_texts(pages).to_pylist()
     assert sum(ours == theirs for ours, theirs in zip(found, expected, strict=True)) >= least

@@ -11,7 +11,8 @@ def plain_counts(text):
     words, lines = WORD.findall(text), [line for line in text.split("\n") if WORD.search(line)]
     windows = [tuple(words[start : start + 5]) for start in range(len(words) - 4)]
     seen = Counter(windows)
-    repeats = {n + step for n, window in enumerate(windows) if seen[window] > 1 for step in range(5)}
+    starts = [start for start, window in enumerate(windows) if seen[window] > 1]
+    repeats = {start + step for start in starts for step in range(5)}
     return (
         len(words),
         sum(map(len, words)),
@@ -44,7 +45,8 @@ def test_failing_lines_go_and_too_much_loss_rejects(spark):
     junk = punctuation + navigation + boilerplate
     rows = [(1, "\n".join(good + junk)), (2, "\n".join([prose(rng, 12), *junk])), (3, good[0])]
     long, short, clean = clean_lines(documents(spark, rows)).collect()
-    assert (long.n_punctuation_lines, long.n_navigation_lines, long.n_boilerplate_lines) == (3, 2, 2)
+    failures = long.n_punctuation_lines, long.n_navigation_lines, long.n_boilerplate_lines
+    assert failures == (3, 2, 2)
     assert long.kept and long.clean_text == "\n".join(good)
     assert not short.kept and not short.base_failed and short.removed_share > 0.3
     assert clean.kept and clean.clean_text == clean.text and clean.removed_share == 0

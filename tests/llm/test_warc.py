@@ -49,7 +49,8 @@ def test_a_skipped_block_is_never_inflated():
 
 
 def test_only_header_filters_are_pushed_and_files_are_balanced(tmp_path):
-    for name, size in {"a.warc": 90, "b.warc": 50, "c.warc.gz": 40, "d.warc": 9, "e.txt": 5}.items():
+    sizes = {"a.warc": 90, "b.warc": 50, "c.warc.gz": 40, "d.warc": 9, "e.txt": 5}
+    for name, size in sizes.items():
         (tmp_path / name).write_bytes(bytes(size))
     reader = WarcReader(str(tmp_path), SCHEMA, partition_bytes=95, tasks=1)
     on_payload = ds.IsNotNull(("payload",))
@@ -101,7 +102,8 @@ def test_equal_large_payloads_are_stored_once(at_scale, tmp_path):
     expected = Counter()
     for page_id, _, page, original in cases:
         payload, kind = (page or "").encode(), "response" if original is None else "revisit"
-        expected[page_id, payload, len(payload), hashlib.sha1(payload).hexdigest(), kind, original] += 1
+        digest = hashlib.sha1(payload).hexdigest()
+        expected[page_id, payload, len(payload), digest, kind, original] += 1
     assert Counter(map(tuple, found.collect())) == expected
     stored = b"".join(gzip.decompress(file.read_bytes()) for file in tmp_path.iterdir())
     assert stored.count(large.encode()) == 2
