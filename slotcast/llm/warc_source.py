@@ -218,6 +218,8 @@ class WarcWriter(ds.DataSourceArrowWriter):
 def _register(spark: SparkSession) -> None:
     ship_library(spark)
     spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    # Spark looks for Python sources in the calling thread's active session, which may be unset.
+    spark._jvm.org.apache.spark.sql.SparkSession.setActiveSession(spark._jsparkSession)
     spark.dataSource.register(WarcDataSource)
 
 

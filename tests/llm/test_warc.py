@@ -5,6 +5,7 @@ import hashlib
 import io
 import random
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import datasource as ds
@@ -109,6 +110,7 @@ def test_equal_large_payloads_are_stored_once(at_scale, tmp_path):
     assert stored.count(large.encode()) == 2
 
 
-def test_no_pages_give_no_records(spark, tmp_path):
-    archive_pages(small_table(spark, [], PAGES), str(tmp_path / "new"))
+def test_no_pages_give_no_records_also_from_a_new_thread(spark, tmp_path):
+    with ThreadPoolExecutor(1) as pool:
+        pool.submit(archive_pages, small_table(spark, [], PAGES), str(tmp_path / "new")).result()
     assert read_archived_pages(spark, str(tmp_path / "new")).count() == 0
