@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import as_lists, equal_runs, from_binary, owners
-from slotcast.llm.patience import common_blocks
+from slotcast.llm.patience import common_blocks, moved_blocks
 from slotcast.llm.row_keys import row_key
 from slotcast.llm.tasks import Batches, Columns, annotate, map_batches, text_or_empty
 from slotcast.operators.joins import lookup
@@ -28,7 +28,8 @@ def remove_copied_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataFra
     that were all seen before, the rarest of them names a partner: the first document that holds it.
     So pairs grow with the lines, never with the square of a group of copies, and no line is too
     common to be followed. Each pair is aligned by patience diff, and common blocks of at least
-    ``min_block_chars`` go from the later document. A short stock line on its own therefore stays.
+    ``min_block_chars`` go from the later document, also those that it has moved or repeats. A short
+    stock line on its own therefore stays.
 
     Returns all rows and columns, with ``text`` cleaned, ``n_removed_lines``, and ``removed_blocks``
     as (first_line, n_lines, source_id), lines counted from 0. Input columns with those names are
@@ -186,7 +187,8 @@ class _LaterDocument:
 
     def take_blocks(self, theirs: list[int], min_chars: int) -> Iterator[tuple[int, int]]:
         """The first line and the number of lines of what is newly found to be in common."""
-        for block in common_blocks(self._hashes, theirs):
+        aligned = common_blocks(self._hashes, theirs)
+        for block in aligned + moved_blocks(self._hashes, theirs, aligned):
             if self._chars[block.start : block.stop].sum() < min_chars:
                 continue
             runs = equal_runs(self._free[block.start : block.stop]) + block.start

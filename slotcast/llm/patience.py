@@ -48,6 +48,29 @@ def common_blocks(ours: Sequence[Hashable], theirs: Sequence[Hashable]) -> list[
     return blocks
 
 
+def moved_blocks(
+    ours: Sequence[Hashable], theirs: Sequence[Hashable], aligned: Sequence[range]
+) -> list[range]:
+    """The runs of ``ours`` that ``theirs`` has too, around items outside the ``aligned`` blocks.
+
+    An alignment ascends and uses each item once, so it passes over blocks that changed places or
+    are repeated. Each is grown both ways from where ``theirs`` first has one of its items.
+    """
+    first_places = {item: place for place, item in reversed(list(enumerate(theirs)))}
+    matched = {position for block in aligned for position in block}
+    blocks, end = [], 0
+    for position, item in enumerate(ours):
+        if position < end or position in matched or item not in first_places:
+            continue
+        start, end, shift = position, position + 1, first_places[item] - position
+        while min(start, start + shift) > 0 and ours[start - 1] == theirs[start + shift - 1]:
+            start -= 1
+        while end < min(len(ours), len(theirs) - shift) and ours[end] == theirs[end + shift]:
+            end += 1
+        blocks.append(range(start, end))
+    return blocks
+
+
 def _unique_chain(
     ours: Sequence[Hashable], span: range, theirs: Sequence[Hashable], their_span: range
 ) -> list[Match]:

@@ -8,7 +8,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from slotcast.llm.line_dedup import remove_copied_blocks
-from slotcast.llm.patience import align, common_blocks
+from slotcast.llm.patience import align, common_blocks, moved_blocks
 from tests.llm.samples import ODD_TEXTS, documents, prose
 
 
@@ -26,6 +26,28 @@ def test_unique_items_anchor_and_repeated_ones_follow():
     assert common_blocks("xyxy", "qyxyxq") == []
 
 
+@given(st.text("abcdef", max_size=14), st.text("abcdef", max_size=14))
+def test_aligned_and_moved_blocks_cover_exactly_the_shared_items(ours, theirs):
+    aligned = common_blocks(ours, theirs)
+    blocks = aligned + moved_blocks(ours, theirs, aligned)
+    assert all(ours[block.start : block.stop] in theirs for block in blocks)
+    shared = {position for position, item in enumerate(ours) if item in theirs}
+    assert {position for block in blocks for position in block} == shared
+
+
+def test_no_long_line_outlives_its_first_document_in_any_order_or_number(spark):
+    rng = random.Random(1)
+    passages = [prose(rng, 60) for _ in range(40)]
+    texts = [rng.choices(passages, k=8) + [prose(rng, 60) for _ in range(3)] for _ in range(30)]
+    expected, seen = {}, set()
+    for doc_id, lines in enumerate(texts):
+        rng.shuffle(lines)
+        expected[doc_id] = "\n".join(line for line in lines if line not in seen)
+        seen.update(lines)
+    docs = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in enumerate(texts)])
+    assert dict(remove_copied_blocks(docs).select("doc_id", "text").collect()) == expected
+
+
 def test_copied_blocks_go_from_later_documents_only(at_scale):
     rng = random.Random(0)
     a, b, c, d, e, f = (prose(rng, 30) for _ in range(6))
