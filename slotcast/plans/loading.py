@@ -41,8 +41,9 @@ def load_warehouse_tables(
 ) -> DataFrame:
     """Store checked copies of the seven warehouse tables, and return counts of what they hold.
 
-    Batch jobs can then take the output folder as their source for these tables. Each table is
-    replaced as a whole, so a repeated load adds no duplicates.
+    Other jobs can then take the output folder as their source for these tables. Each table is
+    replaced as a whole, so a repeated load adds no duplicates. Streams cannot take rows back, so
+    they read a copy only until some of it is replaced.
 
     Args:
         load_id: A name for this load. Run again under the same name, it skips finished tables.

@@ -92,6 +92,19 @@ class StoredTable:
         schema = StructType.fromJson(state.schema) if self.exists() else self._schema
         return self._scan(schema, wanted)
 
+    def stream(self, **options: object) -> DataFrame:
+        """The rows stored so far as a stream. Started again, it goes on with those appended since.
+
+        A stream cannot take rows back, so a table in which any were replaced is refused.
+        """
+        folders = self._current.folders
+        if sum(self._load(number + 1).added for number in range(self.version)) > len(folders):
+            raise ValueError(f"rows of {self.path} were replaced; stream the files that feed it")
+        writes = sorted({one.partition("/")[0] for one in folders}) or [unique_name("no-rows")]
+        reader = self.spark.readStream.schema(StructType.fromJson(self._current.schema))
+        pattern = f"{self.path}/{{{','.join(writes)}}}"
+        return reader.options(**options).parquet(pattern, recursiveFileLookup=True)
+
     def partitions_of(self, rows: DataFrame) -> set[str]:
         """The partitions into which these rows fall."""
         if not self.partitioning:

@@ -79,8 +79,8 @@ class Warehouse:
             return conform(place, table)
         if isinstance(place, str):
             return conform(reader.table(place), table)
-        if StoredTable(self.spark, place.path).exists():
-            raise ValueError(f"{place.path} is a stored table; stream the files that feed it")
+        if (stored := StoredTable(self.spark, place.path)).exists():
+            return conform(stored.stream(**options), table)
         # The files' own columns are checked: imposing the schema would read missing ones as null.
         try:
             found = self.spark.read.parquet(place.path).schema

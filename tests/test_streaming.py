@@ -10,9 +10,17 @@ from pyspark.errors import StreamingQueryException
 
 from slotcast.catalog import jobs
 from slotcast.sources.folders import Location
+from slotcast.sources.tables import StoredTable
 from slotcast.streaming.runner import Pace
 from tests.messy import messy_warehouse
-from tests.support import add_file, assert_same_records, defined_records, records, running_ahead
+from tests.support import (
+    add_file,
+    assert_same_records,
+    defined_records,
+    frame,
+    records,
+    running_ahead,
+)
 
 STREAMED_TABLES = {
     "stream_daily_outcome_counts": ["appointment_feed"],
@@ -102,6 +110,28 @@ def test_late_shuffled_files_and_a_stop_after_every_write(job, interrupted, mess
     assert_same_records(final, defined_records(messy, job))
 
 
+def test_a_stream_follows_a_loaded_table_until_rows_are_replaced(spark, messy, tmp_path):
+    job, rows, copies = "stream_resolved_slots", messy_warehouse()["appointment"], tmp_path / "in"
+
+    def catch_up():
+        return records(jobs()[job](spark, copies, output=tmp_path / "out"))
+
+    nothing_yet = {"appointment": frame(spark, "appointment", [])}
+    jobs()["load_warehouse_tables"](spark, [nothing_yet, messy], output=copies)
+    assert catch_up() == []
+
+    table = StoredTable(spark, copies / "appointment")
+    frame(spark, "appointment", rows).write.parquet(f"{table.path}/rows-of-an-unfinished-write")
+    for half in (rows[::2], rows[1::2]):
+        table.append(frame(spark, "appointment", half))
+        found = catch_up()
+    assert_same_records(found, defined_records(messy, job))
+
+    table.replace(frame(spark, "appointment", rows))
+    with pytest.raises(ValueError, match="were replaced"):
+        catch_up()
+
+
 def test_a_stream_can_keep_running_until_it_is_stopped(spark, messy, tmp_path):
     job, session = "stream_patient_noshow_counts", spark.newSession()
     arrivals = Arrivals(tmp_path, STREAMED_TABLES[job])
