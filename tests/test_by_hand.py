@@ -121,3 +121,185 @@ def test_each_correction_is_listed_alone_and_untimed_rows_give_no_flags(run):
     tied = run("slot_availability_report", {"keep_ties": True}, appointment=rows[:2])
     flags = [(slot.filled_before, slot.filled_after) for slot in tied]
     assert flags == [(0, 0), (0, 1), (1, 0), (1, 1)]
+
+
+def test_a_version_shows_the_next_status_even_if_that_is_null(run):
+    rows = [row(1, OPEN), row(2, None), row(3, FILLED, appointmentcreateddatetime=None)]
+    label = "2022-06-28Ash09:00 AM"
+    assert run("slot_history_versions", appointment=rows + WITHOUT_A_SLOT) == [
+        (1, label, 2, OPEN, None),
+        (2, label, 1, None, None),
+        (3, label, 3, FILLED, OPEN),
+    ]
+
+
+def test_snapshots_keep_ties_and_a_slot_made_on_its_day_has_only_a_final_one(run):
+    rows = [
+        row(1, OPEN),
+        row(2, FILLED),
+        row(3, CHARGED, appointmentcreateddatetime=MORNING),
+        row(4, OPEN, appointmentstarttime="9:00 AM", appointmentcreateddatetime=MORNING),
+        row(5, OPEN, appointmentstarttime="10:00 AM", appointmentcreateddatetime=None),
+    ]
+    assert run("slot_snapshots", appointment=rows + WITHOUT_A_SLOT) == [
+        ("before_day", 1, DAY, "Ash", NINE, OPEN, 2),
+        ("before_day", 2, DAY, "Ash", NINE, FILLED, 2),
+        ("final", 3, DAY, "Ash", NINE, CHARGED, 1),
+        ("final", 4, DAY, "Ash", "9:00 AM", OPEN, 1),
+    ]
+
+
+def test_double_bookings_count_only_completed_rows_and_no_null_ids(run):
+    rows = [
+        row(1, CHARGED, patientid=7),
+        row(2, CHARGED, patientid=7, departmentid=8),
+        row(3, CHARGED, departmentid=None),
+        row(4, CHECKED_IN, patientid=9, claimid=1),
+        row(5, CHARGED, appointmentstarttime="10:00 AM"),
+    ]
+    assert run("double_booked_slots", appointment=rows + WITHOUT_A_SLOT) == [
+        (DAY, "Ash", NINE, 3, 1, 0, 2)
+    ]
+
+
+def test_only_a_newer_visit_refills_and_cancellations_from_the_run_date_on_are_left_out(run):
+    rows = [
+        row(1, CANCELLED, appointmentcancelleddatetime=EVE),
+        row(2, CANCELLED, departmentid=None),
+        row(3, CHARGED, departmentid=8),
+        row(4, CANCELLED, appointmentcancelleddatetime=EVE),
+        row(5, CANCELLED, appointmentdate=date(2022, 7, 1)),
+        *(one | {"appointmentstatus": CANCELLED} for one in WITHOUT_A_SLOT),
+    ]
+    assert run("cancellation_refill_rate", appointment=rows) == [
+        (1, "1", 2, 1, 0.5),
+        (None, "unknown", 1, 1, 1.0),
+    ]
+
+
+def test_openings_leave_out_past_frozen_taken_and_unreadable_slots(run):
+    day = date(2022, 7, 3)
+
+    def opening(number, start, status=OPEN, **changes):
+        return row(number, status, appointmentdate=day, appointmentstarttime=start, **changes)
+
+    rows = [
+        row(1, OPEN),
+        opening(2, "7:00 AM", frozenyn="Y"),
+        opening(3, "8:00AM"),
+        opening(4, NINE),
+        opening(5, NINE, FILLED),
+        opening(6, "01:00 PM"),
+        opening(7, "11:00 am"),
+        opening(8, "6:00 AM", schedulingproviderid=2),
+    ]
+    assert run("next_open_slots", appointment=rows) == [
+        (None, 1, 1, 7, "Ash", day, "11:00:00", 2),
+        (None, 1, 2, 6, "Ash", day, "13:00:00", 2),
+    ]
+
+
+def test_the_booking_curve_takes_a_null_time_as_never_before_the_cutoff(run):
+    booked = {"appointmentscheduleddatetime": EVE}
+    rows = [
+        row(1, CANCELLED, appointmentcancelleddatetime=datetime(2022, 6, 28), **booked),
+        row(2, FILLED, appointmentstarttime="2"),
+        row(3, FILLED, appointmentstarttime="3", appointmentcreateddatetime=None, **booked),
+        row(4, CANCELLED, appointmentstarttime="4", appointmentcancelleddatetime=EVE, **booked),
+    ]
+    assert sorted(run("booking_curve", appointment=rows + WITHOUT_A_SLOT)) == [
+        (date(2022, 6, 1), 0, 4, 3, 1, 0.25),
+        *((date(2022, 6, 1), days, 4, 0, 0, 0.0) for days in (1, 7, 14, 30, 90)),
+    ]
+
+
+BILLING = {
+    "procedurecode": [
+        {"procedurecode": "A", "procedurecodedescription": "Office/outpatient visit"},
+        {"procedurecode": "B", "procedurecodedescription": " OFFICE/OUTPATIENT VISIT"},
+    ],
+    "claim_transaction": [
+        {"claimid": claim, "procedurecode": code}
+        for claim, code in [(1, "A"), (1, "A"), (None, "A"), (2, "a"), (2, "B"), (2, None)]
+    ],
+}
+
+
+def test_null_claims_and_null_or_unlisted_codes_give_no_visit_code(run):
+    assert run("claim_visit_codes", **BILLING) == [(1, "A", "Office/outpatient visit", None)]
+
+
+def test_a_null_claim_matches_no_line_and_recent_visits_are_not_yet_unbilled(run):
+    due = date(2022, 6, 17)
+    visits = [(CHARGED, 1), (CHARGED, 2), (CHARGED, 3), (CHARGED, None), (CHECKED_IN, None)]
+    rows = [
+        row(number, status, claimid=claim, appointmentdate=due)
+        for number, (status, claim) in enumerate([*visits, (CANCELLED, None), (None, None)], 1)
+    ]
+    rows += [row(8, CHARGED, appointmentdate=date(2022, 6, 18)), *WITHOUT_A_SLOT]
+    assert run("unbilled_completed_visits", appointment=rows, **BILLING) == [
+        (2, 1, due, 2, 3, "no_visit_code", 14),
+        (3, 1, due, 3, 0, "no_lines", 14),
+        (4, 1, due, None, 0, "no_claim", 14),
+        (5, 1, due, None, 0, "not_charged", 14),
+    ]
+
+
+def no_show(number, **changes):
+    return row(number, CANCELLED, appointmentcancelreason="Patient No Show", **changes)
+
+
+def test_undated_rows_neither_have_nor_give_prior_no_shows_and_a_null_patient_has_none(run):
+    rows = [
+        no_show(1, patientid=7),
+        no_show(2, patientid=7),
+        no_show(3, patientid=7, appointmentdate=None),
+        row(4, CHARGED, patientid=7, appointmentdate=date(2022, 6, 29)),
+        no_show(5),
+    ]
+    assert run("patient_noshow_history", appointment=rows) == [
+        (1, 7, 3, 0, "0", "None"),
+        (2, 7, 3, 0, "0", "None"),
+        (3, 7, 3, 0, "0", "None"),
+        (4, 7, 3, 2, "2", "Some"),
+        (5, None, 0, 0, "0", "None"),
+    ]
+
+
+MONDAY, TUESDAY = date(2022, 6, 6), date(2022, 6, 7)
+USABLE_SCORES = [(1, 0.1), (1, 0.1), (2, 0.1), (3, 0.5), (4, 1.0)]
+UNUSABLE_SCORES = [(5, 0.9), (6, None), (7, float("nan")), (8, 1.1), (9, -0.1), (99, 0.9)]
+LOGGED = {
+    "appointment": [
+        no_show(1, appointmentdate=MONDAY),
+        row(2, CHARGED, appointmentdate=MONDAY),
+        row(3, CHARGED, appointmentdate=TUESDAY),
+        no_show(4, appointmentdate=None),
+        row(5, FILLED, appointmentdate=MONDAY),
+        *(no_show(number, appointmentdate=TUESDAY) for number in range(6, 10)),
+    ],
+    "risk_score": [
+        {"modelname": "m", "appointmentid": number, "probability": probability}
+        for number, probability in USABLE_SCORES + UNUSABLE_SCORES
+    ],
+}
+FROM_THE_LOG = {
+    "prediction_breakdown": [
+        ("m", 1, MONDAY, 0.1, 0, 0, 1),
+        ("m", 2, MONDAY, 0.1, 0, 0, 0),
+        ("m", 3, TUESDAY, 0.5, 1, 0, 0),
+        ("m", 4, None, 1.0, 1, 1, 1),
+    ],
+    "roc_curve": [
+        ("m", 0.1, 2, 2, 1.0, 1.0),
+        ("m", 0.5, 1, 1, 0.5, 0.5),
+        ("m", 1.0, 1, 0, 0.5, 0.0),
+    ],
+    "daily_accuracy": [("m", MONDAY, 2, 1, 0.5), ("m", TUESDAY, 1, 0, 0.0)],
+    "daily_actual_vs_predicted": [("m", MONDAY, 1, None)],
+}
+
+
+@pytest.mark.parametrize("job", FROM_THE_LOG)
+def test_faulty_scores_and_unsettled_appointments_are_left_out_and_repeats_count_once(run, job):
+    assert run(job, **LOGGED) == FROM_THE_LOG[job]
