@@ -8,10 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import as_lists
-from slotcast.llm.components import component_roots
 from slotcast.llm.jaccard_deletions import allocate_with_deletions
 from slotcast.llm.jaccard_filter import PigeonholeFilter
-from slotcast.llm.jaccard_verify import verify
+from slotcast.llm.jaccard_verify import Verifier, linked_roots
 from slotcast.llm.row_keys import broadcast_if_few, row_key
 from slotcast.llm.shingles import ShingleSets, SizeBands
 from slotcast.llm.tasks import Columns, annotate, text_or_empty
@@ -25,6 +24,7 @@ def jaccard_groups(
     threshold: float = 0.8,
     short_list: int = 64,
     tile_shingles: int = 1_000_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link all documents of ``docs`` (doc_id, text) that are at least ``threshold`` similar.
 
@@ -34,8 +34,9 @@ def jaccard_groups(
     apart by 64-bit hashes. ``docs`` is read three times, so pass a stored table.
 
     Returns per row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id reachable by
-    links), ``n_links`` (the other rows linked directly, copies included), ``group_key``, which is
-    equal within a component, and the ``row_key`` that finds the row again.
+    links), ``n_links`` (the other rows linked directly, copies included), ``group_rows`` (the rows
+    of its component), ``group_key``, which is equal within a component, and the ``row_key`` that
+    finds the row again.
 
     A null or wordless text has no shingles, no links and no group key. Long texts are taken whole.
     Repeated rows are copies of each other. A row with a null id links like any other but never
@@ -45,6 +46,8 @@ def jaccard_groups(
         short_list: A set that would have to probe a longer inverted list gets the one-deletion
             index too. Like ``tile_shingles``, it changes the cost and never the result.
         tile_shingles: About how many shingles one side of a verification tile holds.
+        count_links: If false, ``n_links`` is left out. The groups are the same, but the time for
+            a large group of near copies then grows with its size, not with the square of it.
     """
     if shingle_words < 1 or not 0 < threshold <= 1:
         raise ValueError("shingle_words must be at least 1, and threshold above 0 and at most 1")
@@ -69,17 +72,20 @@ def jaccard_groups(
         .distinct()
     )
     candidates += allocate_with_deletions(probing_texts, pigeonhole)
-    links = verify(candidates, probing_texts, shingle_words, least, tile_shingles)
+    verifier = Verifier(probing_texts, shingle_words, least, tile_shingles)
+    links = verifier.all_links(candidates) if count_links else verifier.connecting_links(candidates)
 
     has_words = F.col("n_shingles") > 0
-    return lookup(rows, _label(sets, links), ["set_id"], spread_by="row_key").select(
+    groups = lookup(rows, _label(sets, links), ["set_id"], spread_by="row_key").select(
         "doc_id",
         "n_shingles",
         F.when(has_words, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.coalesce("group_rows", F.lit(1)).alias("group_rows"),
         "group_key",
         "row_key",
     )
+    return groups if count_links else groups.drop("n_links")
 
 
 def drop_near_duplicates(
@@ -90,7 +96,8 @@ def drop_near_duplicates(
     All columns stay. A null id ranks last, rows with the same id rank by a hash of their text, and
     of repeated rows one stays. Rows without words belong to no group and all stay.
     """
-    grouped = materialize(jaccard_groups(docs, shingle_words, threshold).where("n_links > 0"))
+    groups = jaccard_groups(docs, shingle_words, threshold, count_links=False)
+    grouped = materialize(groups.where("group_rows > 1"))
     keys = grouped.groupBy("group_key", "row_key", "doc_id").count()
     rank = F.struct(F.isnull("doc_id"), "doc_id", "row_key")
     keepers = keys.groupBy("group_key").agg(F.min(rank)["row_key"].alias("keeper"))
@@ -127,20 +134,21 @@ def _describe(texts: DataFrame, pigeonhole: PigeonholeFilter) -> DataFrame:
 
 
 def _label(sets: DataFrame, links: DataFrame) -> DataFrame:
-    """Every set with its ``group_key``, ``component_id`` and ``n_links``."""
-    edges = links.where("root < set_id").select(F.col("set_id").alias("node"), "root")
-    roots = component_roots(edges).withColumnRenamed("node", "set_id")
+    """Every set with its ``group_key``, ``component_id``, ``group_rows`` and ``n_links``."""
     facts = (
-        sets.select("set_id", "first_id", (F.col("copies") - 1).alias("links"))
+        sets.select("set_id", "first_id", "copies", (F.col("copies") - 1).alias("links"))
         .unionByName(links.drop("root"), allowMissingColumns=True)
-        .unionByName(roots, allowMissingColumns=True)
+        .unionByName(linked_roots(links), allowMissingColumns=True)
     )
     grouped = materialize(
         facts.groupBy("set_id").agg(
             F.coalesce(F.min("root"), F.col("set_id")).alias("group_key"),
             F.min("first_id").alias("first_id"),
+            F.sum("copies").alias("copies"),
             F.sum("links").alias("n_links"),
         )
     )
-    names = grouped.groupBy("group_key").agg(F.min("first_id").alias("component_id"))
-    return lookup(grouped, names, ["group_key"], spread_by="set_id").drop("first_id")
+    names = grouped.groupBy("group_key").agg(
+        F.min("first_id").alias("component_id"), F.sum("copies").alias("group_rows")
+    )
+    return lookup(grouped, names, ["group_key"], spread_by="set_id").drop("first_id", "copies")

@@ -46,6 +46,29 @@ class Candidates:
     def __add__(self, other: "Candidates") -> "Candidates":
         return Candidates(self.probes.union(other.probes), self.members.union(other.members))
 
+    def not_within(self, crowds: DataFrame) -> "Candidates":
+        """Without the pairs that lie within one of ``crowds`` (set_id, crowd).
+
+        A set outside all crowds probes as before, and so finds its partners inside them too. A set
+        inside probes only the parts of its lists that belong to later crowds.
+        """
+        listed = self.members.join(crowds, "set_id").withColumn("list", F.explode("lists"))
+        parts = listed.select("set_id", F.array(F.xxhash64("list", "crowd")).alias("lists"))
+        present = materialize(listed.select("list", F.col("crowd").alias("other")).distinct())
+        inside = self.probes.join(crowds, "set_id").withColumn("list", F.explode("lists"))
+        across = (
+            lookup(inside.drop("lists"), present, ["list"], "inner", spread_by="set_id")
+            .where("crowd < other")
+            .select(
+                "set_id",
+                "length",
+                F.xxhash64("anchor", "crowd").alias("anchor"),
+                F.array(F.xxhash64("list", "other")).alias("lists"),
+            )
+        )
+        outside = self.probes.join(crowds, "set_id", "left_anti")
+        return Candidates(outside, self.members) + Candidates(across, parts)
+
 
 @dataclass(frozen=True)
 class PigeonholeFilter:

@@ -3,9 +3,14 @@
 Candidates are never spelt out as pairs. Sets that probe around the same anchor form the rows of a
 tile, and the members of their lists its columns. A large group is cut into many tiles, each of
 which gets its intersection sizes from matrix products and reports only a spanning forest.
+
+Counting a group's links takes tiles in the square of its size, but finding the group does not. A
+first pass over few tiles gathers *crowds*, large bodies of sets that are proven connected. No link
+within a crowd can change a component, so only the other candidates remain to be verified.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
+from dataclasses import dataclass
 from fractions import Fraction
 
 import numpy as np
@@ -14,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.llm.arrays import as_binary, equal_runs, from_binary, owners
-from slotcast.llm.components import local_roots
+from slotcast.llm.components import component_roots, local_roots
 from slotcast.llm.jaccard_filter import Candidates
 from slotcast.llm.shingles import ShingleSets
 from slotcast.llm.tasks import Batches, Columns, map_batches, sorted_groups, text_chunks
@@ -25,79 +30,140 @@ from slotcast.sources.folders import materialize
 # A set counts as at least this many shingles towards a tile's side, which bounds its sets too.
 _LEAST_WEIGHT = 1000
 _MATRIX_CELLS = 1 << 22
+# Looking for crowds pays once a probed list fills more than this many sides of a tile.
+_LONG_LIST_LANES = 4
 
 
-def verify(
-    candidates: Candidates, texts: DataFrame, width: int, threshold: Fraction, tile_shingles: int
-) -> DataFrame:
-    """Compare the candidates, given their ``texts`` (set_id, n_shingles, copies, text).
+@dataclass(frozen=True)
+class Verifier:
+    """Compares candidates, given their ``texts`` (set_id, n_shingles, copies, text).
 
-    Returns (set_id, root, links) per set and tile: the smallest set connected with it there, and
-    how many documents with other sets it links with. Every pair is counted in one tile only.
+    Results have a row (set_id, root, links) per set and tile: the smallest set connected with it
+    there, and how many documents with other sets it links with.
     """
 
-    def with_sets(batches: Batches) -> Batches:
-        for chunk in text_chunks(batches):
-            sets = ShingleSets.of(chunk["text"], width)
-            shingles = as_binary(sets.shingles, sets.bounds)
-            yield chunk.drop_columns("text").append_column("shingles", shingles)
-
-    def compare(batches: Batches) -> Iterator[Columns]:
-        for tile in sorted_groups(with_sets(batches), "tile"):
-            yield _link(tile, threshold)
-
-    seats = _seats(candidates, texts.select("set_id", "n_shingles"), tile_shingles)
-    tiles = (
-        seats.join(texts.select("set_id", "copies", "text"), "set_id")
-        .repartition(shuffle_partitions(texts.sparkSession), "tile")
-        .sortWithinPartitions("tile", "set_id")
-    )
-    return materialize(map_batches(tiles, compare, "set_id long, root long, links long"))
-
+    texts: DataFrame
+    width: int
+    threshold: Fraction
+    tile_shingles: int
 
-def _seats(candidates: Candidates, sizes: DataFrame, tile_shingles: int) -> DataFrame:
-    """One row (tile, set_id, is_row, is_column) for every set of every tile."""
+    def all_links(self, candidates: Candidates) -> DataFrame:
+        """Verify every candidate. Each of a set's links is counted in one tile only."""
+        return self._compare(self._strips(candidates.probes), candidates.members)
 
-    def lanes_needed(sets: DataFrame, keys: Sequence[str]) -> DataFrame:
-        weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-        return sets.groupBy(*keys).agg(F.ceil(weight / tile_shingles).alias("lanes"))
+    def connecting_links(self, candidates: Candidates) -> DataFrame:
+        """Enough links to give the components of ``all_links``. Their counts mean nothing."""
+        long_probes = candidates.probes.join(self._weights(), "set_id").where(
+            F.col("length") * F.col("weight") > _LONG_LIST_LANES * self.tile_shingles
+        )
+        if long_probes.isEmpty():
+            return self.all_links(candidates)
+        # Each strip meets itself, and the strips of a list are tied together through its pivots.
+        strips = self._strips(long_probes.drop("weight"))
+        first = self._compare(
+            strips.withColumn("lists", F.array_append("lists", F.col("strip"))),
+            self._pivots(candidates.members).union(strips.select("set_id", F.array("strip"))),
+        )
+        return first.union(self.all_links(candidates.not_within(self._crowds(first))))
+
+    def _pivots(self, members: DataFrame) -> DataFrame:
+        """The first and the last member of every list that is too long for one tile."""
+        return (
+            members.join(self._weights(), "set_id")
+            .withColumn("list", F.explode("lists"))
+            .groupBy("list")
+            .agg(self._lanes(), F.array(F.min("set_id"), F.max("set_id")).alias("ends"))
+            .where("lanes > 1")
+            .select(F.explode("ends").alias("set_id"), F.array("list").alias("lists"))
+        )
 
-    def own_lane(within: str) -> Column:
-        return F.pmod(F.xxhash64("set_id", within), F.col("lanes"))
+    def _crowds(self, links: DataFrame) -> DataFrame:
+        """Rows (set_id, crowd) of the components of ``links`` that are too large for one tile."""
+        roots = linked_roots(links).toDF("set_id", "crowd")
+        sets = materialize(roots.union(roots.select("crowd", "crowd")).distinct())
+        sizes = sets.join(self._weights(), "set_id").groupBy("crowd").agg(self._lanes())
+        large = sizes.where("lanes > 1")
+        return materialize(lookup(sets, large, ["crowd"], "left_semi", spread_by="set_id"))
+
+    def _compare(self, strips: DataFrame, members: DataFrame) -> DataFrame:
+        width, threshold = self.width, self.threshold
+
+        def with_sets(batches: Batches) -> Batches:
+            for chunk in text_chunks(batches):
+                sets = ShingleSets.of(chunk["text"], width)
+                shingles = as_binary(sets.shingles, sets.bounds)
+                yield chunk.drop_columns("text").append_column("shingles", shingles)
+
+        def compare(batches: Batches) -> Iterator[Columns]:
+            for tile in sorted_groups(with_sets(batches), "tile"):
+                yield _link(tile, threshold)
+
+        tiles = (
+            self._seats(strips, members)
+            .join(self.texts.select("set_id", "copies", "text"), "set_id")
+            .repartition(shuffle_partitions(self.texts.sparkSession), "tile")
+            .sortWithinPartitions("tile", "set_id")
+        )
+        return materialize(map_batches(tiles, compare, "set_id long, root long, links long"))
+
+    def _strips(self, probes: DataFrame) -> DataFrame:
+        """Rows (strip, set_id, lists): the sets around each anchor, a tile's side at a time."""
+        sets = materialize(
+            probes.groupBy("set_id")
+            .agg(
+                F.max(F.struct("length", "anchor"))["anchor"].alias("anchor"),
+                F.flatten(F.collect_list("lists")).alias("lists"),
+            )
+            .join(self._weights(), "set_id")
+        )
+        lanes = sets.groupBy("anchor").agg(self._lanes())
+        return materialize(
+            lookup(sets, lanes, ["anchor"], spread_by="set_id").select(
+                F.xxhash64("anchor", _own_lane("anchor")).alias("strip"), "set_id", "lists"
+            )
+        )
 
-    probes = materialize(
-        candidates.probes.groupBy("set_id")
-        .agg(
-            F.max(F.struct("length", "anchor"))["anchor"].alias("anchor"),
-            F.flatten(F.collect_list("lists")).alias("lists"),
+    def _seats(self, strips: DataFrame, members: DataFrame) -> DataFrame:
+        """One row (tile, set_id, is_row, is_column) for every set of every tile."""
+        probed = strips.select("strip", F.explode("lists").alias("list")).distinct()
+        listed = members.select("set_id", F.explode("lists").alias("list"))
+        columns = materialize(
+            lookup(listed, probed, ["list"], "inner", spread_by="set_id")
+            .select("strip", "set_id")
+            .distinct()
+            .join(self._weights(), "set_id")
         )
-        .join(sizes, "set_id")
-    )
-    rows = materialize(
-        lookup(probes, lanes_needed(probes, ["anchor"]), ["anchor"], spread_by="set_id").select(
-            F.xxhash64("anchor", own_lane("anchor")).alias("strip"), "set_id", "lists"
+        seated = strips.select("strip", "set_id", F.lit(True).alias("is_row")).union(
+            columns.select("strip", "set_id", F.lit(False))
         )
-    )
-    probed = rows.select("strip", F.explode("lists").alias("list")).distinct()
-    members = candidates.members.select("set_id", F.explode("lists").alias("list"))
-    columns = materialize(
-        lookup(members, probed, ["list"], "inner", spread_by="set_id")
-        .select("strip", "set_id")
-        .distinct()
-        .join(sizes, "set_id")
-    )
-    seated = rows.select("strip", "set_id", F.lit(True).alias("is_row")).union(
-        columns.select("strip", "set_id", F.lit(False))
-    )
-    every_lane = F.sequence(F.lit(0), F.col("lanes") - 1)
-    lane = F.explode(F.when(F.col("is_row"), every_lane).otherwise(F.array(own_lane("strip"))))
-    return (
-        lookup(seated, lanes_needed(columns, ["strip"]), ["strip"], "inner", spread_by="set_id")
-        .withColumn("lane", lane)
-        .repartition("set_id")
-        .groupBy(F.xxhash64("strip", "lane").alias("tile"), "set_id")
-        .agg(F.max("is_row").alias("is_row"), F.max(~F.col("is_row")).alias("is_column"))
-    )
+        lanes = columns.groupBy("strip").agg(self._lanes())
+        every_lane = F.sequence(F.lit(0), F.col("lanes") - 1)
+        lane = F.explode(F.when(F.col("is_row"), every_lane).otherwise(F.array(_own_lane("strip"))))
+        return (
+            lookup(seated, lanes, ["strip"], "inner", spread_by="set_id")
+            .withColumn("lane", lane)
+            .repartition("set_id")
+            .groupBy(F.xxhash64("strip", "lane").alias("tile"), "set_id")
+            .agg(F.max("is_row").alias("is_row"), F.max(~F.col("is_row")).alias("is_column"))
+        )
+
+    def _weights(self) -> DataFrame:
+        weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
+        return self.texts.select("set_id", weight.alias("weight"))
+
+    def _lanes(self) -> Column:
+        """How many sides of a tile the sets of a group fill."""
+        return F.ceil(F.sum("weight") / self.tile_shingles).alias("lanes")
+
+
+def linked_roots(links: DataFrame) -> DataFrame:
+    """Rows (set_id, root) that lead from the other sets of each component to its smallest."""
+    edges = links.where("root < set_id").select(F.col("set_id").alias("node"), "root")
+    return component_roots(edges).withColumnRenamed("node", "set_id")
+
+
+def _own_lane(within: str) -> Column:
+    return F.pmod(F.xxhash64("set_id", within), F.col("lanes"))
 
 
 def _link(tile: pa.RecordBatch, threshold: Fraction) -> Columns:

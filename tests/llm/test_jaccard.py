@@ -11,6 +11,8 @@ import pytest
 from slotcast.llm import jaccard_deletions
 from slotcast.llm.components import component_roots, local_roots
 from slotcast.llm.jaccard import drop_near_duplicates, jaccard_groups
+from slotcast.llm.jaccard_filter import Candidates
+from slotcast.llm.jaccard_verify import Verifier
 from slotcast.llm.shingles import SizeBands
 from slotcast.sources.small import small_table
 from tests.llm.samples import ODD_TEXTS, documents, lower_words, prose
@@ -73,6 +75,49 @@ def test_groups_and_link_counts_are_exact(spark, monkeypatch, width, threshold,
     assert Counter(map(tuple, found)) == all_pairs(rows, width, Fraction(threshold))
 
 
+def test_groups_are_the_same_when_links_are_not_counted(spark):
+    rows = families(3)
+    found = jaccard_groups(documents(spark, rows), 3, 0.8, 8, tile_shingles=3000, count_links=False)
+    assert "n_links" not in found.columns
+    expected = list(all_pairs(rows, 3, Fraction("0.8")).elements())
+    found = found.select("doc_id", "n_shingles", "component_id").collect()
+    assert Counter(map(tuple, found)) == Counter(row[:3] for row in expected)
+
+
+def test_a_crowd_of_near_copies_is_grouped_in_few_tiles(spark, monkeypatch):
+    words, copies = prose(random.Random(0), 150).split(), 1500
+    rows = [(n, " ".join([*words[: n % 150], f"new{n}", *words[n % 150 :]])) for n in range(copies)]
+    seats, seats_of = [], Verifier._seats
+
+    def counted(*arguments):
+        seated = seats_of(*arguments)
+        seats.append(seated.count())
+        return seated
+
+    monkeypatch.setattr(Verifier, "_seats", counted)
+    found = jaccard_groups(documents(spark, rows), tile_shingles=50_000, count_links=False)
+    assert found.select("component_id", "group_rows").collect() == [(0, copies)] * copies
+    # Comparing all with all would seat every set some sixty times.
+    assert sum(seats) < 8 * copies
+
+
+def test_only_pairs_within_one_crowd_are_left_out(spark):
+    crowd_of = {1: 1, 2: 1, 3: 3, 4: 3}
+    sets = spark.range(1, 7).toDF("set_id")
+    candidates = Candidates(
+        sets.selectExpr("set_id", "6L AS length", "1L AS anchor", "array(9L) AS lists"),
+        sets.selectExpr("set_id", "array(9L) AS lists"),
+    ).not_within(small_table(spark, list(crowd_of.items()), "set_id long, crowd long"))
+    members = candidates.members.collect()
+    pairs = {
+        tuple(sorted([probe.set_id, member.set_id]))
+        for probe in candidates.probes.collect()
+        for member in members
+        if probe.set_id != member.set_id and set(probe.lists) & set(member.lists)
+    }
+    assert pairs == set(combinations(range(1, 7), 2)) - {(1, 2), (3, 4)}
+
+
 @pytest.mark.parametrize("threshold", [Fraction(17, 20), Fraction(4, 5), Fraction(1, 3)])
 def test_any_two_sizes_that_can_link_meet_with_enough_units(threshold):
     bands, sizes = SizeBands(threshold), np.arange(400)
