@@ -53,7 +53,7 @@ class LanguageIdentifier:
         pieces: Pieces,
         texts_per_language: int = 2000,
         words_per_language: int = 100_000,
-        rounds: int = 5,
+        iterations: int = 5,
     ) -> LanguageIdentifier:
         """Learn from the ``text`` and non-null ``lang`` of ``docs``, one task per language.
 
@@ -69,7 +69,7 @@ class LanguageIdentifier:
 
         def fit_languages(batches: Batches) -> Iterator[Columns]:
             for group in sorted_groups(batches, "lang_key"):
-                fitted = shared.value.fit(group["word"], group["count"].to_numpy(), rounds)
+                fitted = shared.value.fit(group["word"], group["count"].to_numpy(), iterations)
                 yield group["lang"][:1], [fitted.astype(np.float32).tobytes()]
 
         by_language = (

@@ -54,13 +54,13 @@ class Pieces:
             scores[lattice.members] = np.log(totals / _GAIN_PER_BYTE ** lattice.sizes[:, None])
         return run_sums(scores, bounds)
 
-    def fit(self, words: pa.Array, counts: np.ndarray, rounds: int) -> np.ndarray:
+    def fit(self, words: pa.Array, counts: np.ndarray, iterations: int) -> np.ndarray:
         """Piece probabilities for words seen so often, by expectation maximisation."""
         data, cuts, bounds = _stretches(words)
         lattices = list(self._lattices(data, cuts, _BLOCK_CELLS))
         counts = np.repeat(counts, np.diff(bounds))
         probabilities = np.full(len(self.spellings), 1 / len(self.spellings))
-        for _ in range(rounds):
+        for _ in range(iterations):
             expected = np.full(len(self.spellings), _PSEUDO_COUNT)
             for lattice in lattices:
                 lattice.add_uses(expected, probabilities * self._gains, counts[lattice.members])

@@ -42,7 +42,7 @@ def test_one_round_of_fitting_gives_the_expected_uses():
         weights = np.array([len(uses) ** -len(way) for way in ways])
         for way, share in zip(ways, weights / weights.sum(), strict=True):
             np.add.at(uses, way, count * share)
-    assert PIECES.fit(pa.array(WORDS), counts, rounds=1) == pytest.approx(uses / uses.sum())
+    assert PIECES.fit(pa.array(WORDS), counts, iterations=1) == pytest.approx(uses / uses.sum())
 
 
 def test_held_out_texts_and_odd_rows(spark):
