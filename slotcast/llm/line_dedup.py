@@ -1,6 +1,6 @@
 """Removing blocks of lines that a document shares with an earlier one, by pairwise alignment."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from itertools import pairwise
 
 import numpy as np
@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.arrays import as_lists, equal_runs, from_binary, owners
+from slotcast.llm.arrays import as_lists, bounds_of, equal_runs, from_binary, owners, ranges
 from slotcast.llm.patience import common_blocks, moved_blocks
 from slotcast.llm.row_keys import row_key
 from slotcast.llm.tasks import Batches, Columns, annotate, map_batches, text_or_empty
@@ -24,12 +24,12 @@ def remove_copied_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataFra
     """Delete from each of ``docs`` (doc_id, text) the blocks of lines that an earlier one has.
 
     Earlier means a smaller id. Lines are compared without surrounding white space, and blank lines
-    neither count nor break a block. Wherever a document has ``min_block_chars`` of lines in a row
-    that were all seen before, the rarest of them names a partner: the first document that holds it.
-    So pairs grow with the lines, never with the square of a group of copies, and no line is too
-    common to be followed. Each pair is aligned by patience diff, and common blocks of at least
-    ``min_block_chars`` go from the later document, also those that it has moved or repeats. A short
-    stock line on its own therefore stays.
+    neither count nor break a block. Every shortest run of lines that reaches ``min_block_chars``
+    names a partner: the first document that holds that run. A shorter document names the first one
+    equal to it. So pairs grow with the lines, never with the square of a group of copies, and no
+    line is too common to be followed. Each pair is aligned by patience diff, and common blocks of
+    at least ``min_block_chars`` go from the later document, also those that it has moved or
+    repeats. A short stock line among other text therefore stays.
 
     Returns all rows and columns, with ``text`` cleaned, ``n_removed_lines``, and ``removed_blocks``
     as (first_line, n_lines, source_id), lines counted from 0. Input columns with those names are
@@ -40,8 +40,8 @@ def remove_copied_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataFra
     Rows with the same id, repeated ones included, take nothing from each other. An empty table
     gives no rows.
     """
-    lines = materialize(_hash_lines(docs))
-    pairs = materialize(_find_partners(lines, min_block_chars))
+    lines = materialize(_hash_lines(docs, min_block_chars))
+    pairs = materialize(_find_partners(lines))
     key, found = unique_name("key"), unique_name("blocks")
     blocks = materialize(_align_pairs(pairs, lines, min_block_chars)).toDF(key, found)
     joined = docs.withColumn(key, row_key()).join(blocks.hint("shuffle_hash"), key, "left")
@@ -65,8 +65,8 @@ def _line_numbers(block: Column) -> Column:
     return F.sequence(block.first_line, block.first_line + block.n_lines - 1)
 
 
-def _hash_lines(docs: DataFrame) -> DataFrame:
-    """Per distinct row, the number, hash and characters of each line that is not blank."""
+def _hash_lines(docs: DataFrame, min_block_chars: int) -> DataFrame:
+    """Per distinct row, each filled line's number, hash and characters, and each run's hash."""
 
     def hash_lines(texts: pa.Array) -> Columns:
         split = pc.split_pattern(texts, "\n")
@@ -78,78 +78,59 @@ def _hash_lines(docs: DataFrame) -> DataFrame:
         hashes = np.uint64([xxhash.xxh3_64_intdigest(view[a:b]) for a, b in pairwise(ends)])
         numbers = filled - firsts[owners(firsts)[filled]]
         bounds = np.searchsorted(filled, firsts)
-        return [as_lists(part, bounds) for part in (numbers, hashes.view(np.int64), chars[filled])]
+        starts, stops = _shortest_runs(chars[filled], bounds, min_block_chars)
+        spans = zip(starts.tolist(), stops.tolist(), strict=True)
+        runs = np.uint64([xxhash.xxh3_64_intdigest(hashes[a:b]) for a, b in spans])
+        return [
+            *(as_lists(part, bounds) for part in (numbers, hashes.view(np.int64), chars[filled])),
+            as_lists(runs.view(np.int64), np.searchsorted(starts, bounds)),
+        ]
 
     keyed = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), text_or_empty())
-    schema = "numbers array<int>, hashes array<long>, chars array<int>"
+    schema = "numbers array<int>, hashes array<long>, chars array<int>, runs array<long>"
     hashed = annotate(keyed.dropna(subset="doc_id"), "text", hash_lines, schema)
     return hashed.drop("text").distinct()
 
 
-def _find_partners(lines: DataFrame, min_block_chars: int) -> DataFrame:
-    """The pairs (row_key, source_id) that are worth aligning."""
-    places = lines.select(
-        "doc_id", "row_key", F.posexplode(F.arrays_zip("hashes", "chars")).alias("position", "line")
-    ).select("doc_id", "row_key", "position", F.col("line.hashes").alias("hash"), "line.chars")
+def _shortest_runs(
+    chars: np.ndarray, bounds: np.ndarray, min_chars: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and stops of the shortest runs of ``min_chars`` from each line and up to each.
+
+    Any block of that size is covered by the runs within it. A shorter document is one run.
+    """
+    line, own, before = np.arange(len(chars)), owners(bounds), bounds_of(chars)
+    first, after = bounds[own], bounds[own + 1]
+    ahead = np.searchsorted(before, before[:-1] + max(min_chars, 1))
+    behind = np.searchsorted(before, before[1:] - max(min_chars, 1), "right") - 1
+    spans = [
+        (line << 32 | ahead)[ahead <= after],
+        (behind << 32 | line + 1)[behind >= first],
+        (first << 32 | after)[before[after] - before[first] < min_chars],
+    ]
+    return np.divmod(np.unique(np.concatenate(spans)), 1 << 32)
+
+
+def _find_partners(lines: DataFrame) -> DataFrame:
+    """The pairs (row_key, source_id) in which the source is the first to hold a run of the row."""
+    places = lines.select("doc_id", "row_key", F.explode("runs").alias("run"))
     shared = materialize(
-        places.groupBy("hash")
-        .agg(
-            F.count("*").alias("uses"),
-            F.min("doc_id").alias("source_id"),
-            F.max("doc_id").alias("last_id"),
-        )
+        places.groupBy("run")
+        .agg(F.min("doc_id").alias("source_id"), F.max("doc_id").alias("last_id"))
         .where("source_id < last_id")
         .drop("last_id")
     )
-    seen_before = (
-        lookup(places, shared, ["hash"], "inner", spread_by="row_key")
+    return (
+        lookup(places, shared, ["run"], "inner", spread_by="row_key")
         .where("source_id < doc_id")
-        .groupBy("row_key")
-        .agg(
-            F.sum("chars").alias("chars"),
-            F.collect_list(F.struct("position", "chars", "uses", "source_id")).alias("lines"),
-        )
-        .where(F.col("chars") >= min_block_chars)
-        .select("row_key", F.sort_array("lines").alias("lines"))
+        .select("row_key", "source_id")
+        .distinct()
     )
 
-    def nominate(batches: Batches) -> Iterator[Columns]:
-        for batch in batches:
-            fields = ([part.to_pylist() for part in row.values.flatten()] for row in batch["lines"])
-            yield batch["row_key"], [_rarest_sources(*row, min_block_chars) for row in fields]
-
-    nominated = map_batches(seen_before, nominate, "row_key long, sources array<long>")
-    return nominated.select("row_key", F.explode("sources").alias("source_id"))
-
-
-def _rarest_sources(
-    positions: Sequence[int],
-    chars: Sequence[int],
-    uses: Sequence[int],
-    sources: Sequence[int],
-    min_block_chars: int,
-) -> list[int]:
-    """The source of the rarest line in every shortest run of lines that could be a block.
-
-    Of equally rare lines the one first seen latest decides, as no document before it has them all.
-    """
-    found, start, size = set(), 0, 0
-    for end, position in enumerate(positions):
-        if position - positions[start] != end - start:
-            start, size = end, 0
-        size += chars[end]
-        while start < end and size - chars[start] >= min_block_chars:
-            size -= chars[start]
-            start += 1
-        if size >= min_block_chars:
-            rarest = min(range(start, end + 1), key=lambda line: (uses[line], -sources[line]))
-            found.add(sources[rarest])
-    return sorted(found)
-
 
 def _align_pairs(pairs: DataFrame, lines: DataFrame, min_block_chars: int) -> DataFrame:
     """The blocks to delete, per ``row_key``. A document is shuffled once, its partners after it."""
-    sources = lines.select(F.col("doc_id").alias("source_id"), "hashes")
+    sources = lines.select(F.col("doc_id").alias("source_id"), "hashes", "runs")
     partners = lookup(pairs, sources, ["source_id"], "inner", spread_by="row_key")
     queue = (
         lines.join(pairs.select("row_key").distinct(), "row_key")
@@ -165,11 +146,13 @@ def _align_pairs(pairs: DataFrame, lines: DataFrame, min_block_chars: int) -> Da
             keys, blocks = [], []
             for row, source_id in enumerate(batch["source_id"].to_pylist()):
                 hashes = batch["hashes"][row].values.to_numpy().tolist()
+                runs = batch["runs"][row].values.to_numpy()
                 if source_id is None:
-                    numbers, chars = (batch[name][row].values for name in ("numbers", "chars"))
-                    later = _LaterDocument(hashes, numbers.to_numpy(), chars.to_numpy())
+                    numbers = batch["numbers"][row].values.to_numpy()
+                    chars = batch["chars"][row].values.to_numpy()
+                    later = _LaterDocument(hashes, runs, numbers, chars, min_block_chars)
                     continue
-                for first_line, n_lines in later.take_blocks(hashes, min_block_chars):
+                for first_line, n_lines in later.take_blocks(hashes, runs):
                     keys.append(batch["row_key"][row].as_py())
                     blocks.append((first_line, n_lines, source_id))
             yield keys, blocks
@@ -181,18 +164,29 @@ def _align_pairs(pairs: DataFrame, lines: DataFrame, min_block_chars: int) -> Da
 class _LaterDocument:
     """A document's filled lines, and which of them no partner has claimed yet."""
 
-    def __init__(self, hashes: list[int], numbers: np.ndarray, chars: np.ndarray) -> None:
+    def __init__(
+        self, hashes: list[int], runs: np.ndarray, numbers: np.ndarray, chars: np.ndarray, size: int
+    ) -> None:
         self._hashes, self._numbers, self._chars = hashes, numbers.tolist(), chars
+        self._runs, self._min_chars = runs, size
+        self._starts, self._stops = _shortest_runs(chars, bounds_of([len(chars)]), size)
         self._free = np.ones(len(hashes), bool)
 
-    def take_blocks(self, theirs: list[int], min_chars: int) -> Iterator[tuple[int, int]]:
+    def take_blocks(self, theirs: list[int], their_runs: np.ndarray) -> Iterator[tuple[int, int]]:
         """The first line and the number of lines of what is newly found to be in common."""
-        aligned = common_blocks(self._hashes, theirs)
-        for block in aligned + moved_blocks(self._hashes, theirs, aligned):
-            if self._chars[block.start : block.stop].sum() < min_chars:
-                continue
+        for block in self._common(theirs, their_runs):
             runs = equal_runs(self._free[block.start : block.stop]) + block.start
             for start, end in pairwise(runs):
                 if self._free[start]:
                     yield self._numbers[start], self._numbers[end - 1] - self._numbers[start] + 1
             self._free[block.start : block.stop] = False
+
+    def _common(self, theirs: list[int], their_runs: np.ndarray) -> Iterator[range]:
+        aligned = common_blocks(self._hashes, theirs)
+        for block in aligned + moved_blocks(self._hashes, theirs, aligned):
+            if self._chars[block.start : block.stop].sum() >= self._min_chars:
+                yield block
+        # The alignment can break a block up if the partner also has its lines elsewhere.
+        held, covered = np.isin(self._runs, their_runs), np.zeros(len(self._hashes), bool)
+        covered[ranges(self._starts[held], (self._stops - self._starts)[held])] = True
+        yield from (range(a, b) for a, b in pairwise(equal_runs(covered)) if covered[a])

@@ -83,5 +83,42 @@ def test_copied_blocks_go_from_later_documents_only(at_scale):
     assert removed[6] == (2, [(0, 1, 2), (2, 1, 3)])
 
 
+def cleaned_lines(spark, texts):
+    docs = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in enumerate(texts)])
+    found = sorted(remove_copied_blocks(docs).select("doc_id", "text").collect())
+    return [text.splitlines() for _, text in found]
+
+
+def test_a_block_goes_from_every_copy_though_its_lines_first_stood_apart(spark):
+    verse = [f"Line {number} of a short verse." for number in range(6)]
+    firsts = [[line, f"Apart {number}."] for number, line in enumerate(verse)]
+    firsts += [verse[::-1], verse]
+    own = [[f"Own {number}."] for number in range(200)]
+    copies = [verse, *(lines + verse for lines in own)]
+    assert cleaned_lines(spark, firsts + copies) == [*firsts, [], *own]
+
+
+def test_a_full_copy_becomes_empty_however_short(spark):
+    texts = [["Home", "News", "Help"], ["Home", "News"], ["Home", "News"]]
+    assert cleaned_lines(spark, texts) == [*texts[:2], []]
+
+
+def test_every_long_block_of_an_earlier_document_goes_and_no_new_line(spark):
+    rng = random.Random(2)
+    stock = [letter * size for letter, size in zip("abcde", (5, 20, 35, 60, 110), strict=True)]
+    texts = [rng.choices([*stock, f"Own {number}."], k=rng.randint(1, 14)) for number in range(150)]
+    docs = documents(spark, [(doc_id, "\n".join(lines)) for doc_id, lines in enumerate(texts)])
+    removed = dict(remove_copied_blocks(docs).select("doc_id", "removed_blocks").collect())
+    seen = set()
+    for doc_id, lines in enumerate(texts):
+        gone = {n: source for at, size, source in removed[doc_id] for n in range(at, at + size)}
+        assert all(source < doc_id and lines[n] in texts[source] for n, source in gone.items())
+        blocks = {range(a, b): tuple(lines[a:b]) for b in range(len(lines) + 1) for a in range(b)}
+        for span, block in blocks.items():
+            if block in seen and len("".join(block)) >= 100:
+                assert gone.keys() >= set(span)
+        seen.update(blocks.values())
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_copied_blocks(documents(spark, [])).count() == 0
