@@ -20,16 +20,19 @@ from slotcast.sources.folders import materialize, unique_name
 _BLOCK = "struct<first_line: int, n_lines: int, source_id: long>"
 
 
-def remove_copied_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataFrame:
+def remove_copied_blocks(
+    docs: DataFrame, min_block_chars: int = 100, min_line_words: int = 8
+) -> DataFrame:
     """Delete from each of ``docs`` (doc_id, text) the blocks of lines that an earlier one has.
 
     Earlier means a smaller id. Lines are compared without surrounding white space, and blank lines
-    neither count nor break a block. Every shortest run of lines that reaches ``min_block_chars``
-    names a partner: the first document that holds that run. A shorter document names the first one
-    equal to it. So pairs grow with the lines, never with the square of a group of copies, and no
-    line is too common to be followed. Each pair is aligned by patience diff, and common blocks of
-    at least ``min_block_chars`` go from the later document, also those that it has moved or
-    repeats. A short stock line among other text therefore stays.
+    neither count nor break a block. Three kinds of run prove that two documents overlap: lines in a
+    row that reach ``min_block_chars``, one line of ``min_line_words``, and the whole of both texts.
+    Every shortest such run names a partner: the first document that holds it. So pairs grow with
+    the lines, never with the square of a group of copies, and no line is too common to be followed.
+    Each pair is aligned by patience diff, and all common blocks go from the later document, however
+    short, also those that it has moved or repeats. A line of a few words, such as a heading, proves
+    nothing by itself, so it stays unless a partner has it.
 
     Returns all rows and columns, with ``text`` cleaned, ``n_removed_lines``, and ``removed_blocks``
     as (first_line, n_lines, source_id), lines counted from 0. Input columns with those names are
@@ -40,10 +43,10 @@ def remove_copied_blocks(docs: DataFrame, min_block_chars: int = 100) -> DataFra
     Rows with the same id, repeated ones included, take nothing from each other. An empty table
     gives no rows.
     """
-    lines = materialize(_hash_lines(docs, min_block_chars))
+    lines = materialize(_hash_lines(docs, min_block_chars, min_line_words))
     pairs = materialize(_find_partners(lines))
     key, found = unique_name("key"), unique_name("blocks")
-    blocks = materialize(_align_pairs(pairs, lines, min_block_chars)).toDF(key, found)
+    blocks = materialize(_align_pairs(pairs, lines)).toDF(key, found)
     joined = docs.withColumn(key, row_key()).join(blocks.hint("shuffle_hash"), key, "left")
 
     removed = F.coalesce(F.col(found), F.array().cast(f"array<{_BLOCK}>"))
@@ -65,8 +68,8 @@ def _line_numbers(block: Column) -> Column:
     return F.sequence(block.first_line, block.first_line + block.n_lines - 1)
 
 
-def _hash_lines(docs: DataFrame, min_block_chars: int) -> DataFrame:
-    """Per distinct row, each filled line's number, hash and characters, and each run's hash."""
+def _hash_lines(docs: DataFrame, min_block_chars: int, min_line_words: int) -> DataFrame:
+    """Per distinct row, the number and hash of each line that is not blank, and each run's hash."""
 
     def hash_lines(texts: pa.Array) -> Columns:
         split = pc.split_pattern(texts, "\n")
@@ -78,16 +81,21 @@ def _hash_lines(docs: DataFrame, min_block_chars: int) -> DataFrame:
         hashes = np.uint64([xxhash.xxh3_64_intdigest(view[a:b]) for a, b in pairwise(ends)])
         numbers = filled - firsts[owners(firsts)[filled]]
         bounds = np.searchsorted(filled, firsts)
-        starts, stops = _shortest_runs(chars[filled], bounds, min_block_chars)
+        sizes = chars[filled].astype(np.int64)
+        short = np.flatnonzero(sizes < min_block_chars)
+        words = pc.list_value_length(pc.utf8_split_whitespace(lines.take(filled[short])))
+        # A line of enough words counts as a full block.
+        sizes[short[words.to_numpy() >= min_line_words]] = min_block_chars
+        starts, stops = _shortest_runs(sizes, bounds, min_block_chars)
         spans = zip(starts.tolist(), stops.tolist(), strict=True)
         runs = np.uint64([xxhash.xxh3_64_intdigest(hashes[a:b]) for a, b in spans])
         return [
-            *(as_lists(part, bounds) for part in (numbers, hashes.view(np.int64), chars[filled])),
+            *(as_lists(part, bounds) for part in (numbers, hashes.view(np.int64))),
             as_lists(runs.view(np.int64), np.searchsorted(starts, bounds)),
         ]
 
     keyed = docs.select(F.col("doc_id").cast("long"), row_key().alias("row_key"), text_or_empty())
-    schema = "numbers array<int>, hashes array<long>, chars array<int>, runs array<long>"
+    schema = "numbers array<int>, hashes array<long>, runs array<long>"
     hashed = annotate(keyed.dropna(subset="doc_id"), "text", hash_lines, schema)
     return hashed.drop("text").distinct()
 
@@ -128,7 +136,7 @@ def _find_partners(lines: DataFrame) -> DataFrame:
     )
 
 
-def _align_pairs(pairs: DataFrame, lines: DataFrame, min_block_chars: int) -> DataFrame:
+def _align_pairs(pairs: DataFrame, lines: DataFrame) -> DataFrame:
     """The blocks to delete, per ``row_key``. A document is shuffled once, its partners after it."""
     sources = lines.select(F.col("doc_id").alias("source_id"), "hashes", "runs")
     partners = lookup(pairs, sources, ["source_id"], "inner", spread_by="row_key")
@@ -148,9 +156,7 @@ def _align_pairs(pairs: DataFrame, lines: DataFrame, min_block_chars: int) -> Da
                 hashes = batch["hashes"][row].values.to_numpy().tolist()
                 runs = batch["runs"][row].values.to_numpy()
                 if source_id is None:
-                    numbers = batch["numbers"][row].values.to_numpy()
-                    chars = batch["chars"][row].values.to_numpy()
-                    later = _LaterDocument(hashes, runs, numbers, chars, min_block_chars)
+                    later = _LaterDocument(hashes, runs, batch["numbers"][row].values.to_numpy())
                     continue
                 for first_line, n_lines in later.take_blocks(hashes, runs):
                     keys.append(batch["row_key"][row].as_py())
@@ -164,29 +170,19 @@ def _align_pairs(pairs: DataFrame, lines: DataFrame, min_block_chars: int) -> Da
 class _LaterDocument:
     """A document's filled lines, and which of them no partner has claimed yet."""
 
-    def __init__(
-        self, hashes: list[int], runs: np.ndarray, numbers: np.ndarray, chars: np.ndarray, size: int
-    ) -> None:
-        self._hashes, self._numbers, self._chars = hashes, numbers.tolist(), chars
-        self._runs, self._min_chars = runs, size
-        self._starts, self._stops = _shortest_runs(chars, bounds_of([len(chars)]), size)
+    def __init__(self, hashes: list[int], runs: np.ndarray, numbers: np.ndarray) -> None:
+        self._hashes, self._runs, self._numbers = hashes, set(runs.tolist()), numbers.tolist()
         self._free = np.ones(len(hashes), bool)
 
     def take_blocks(self, theirs: list[int], their_runs: np.ndarray) -> Iterator[tuple[int, int]]:
         """The first line and the number of lines of what is newly found to be in common."""
-        for block in self._common(theirs, their_runs):
+        # A row that merely has a partner's id is not proven to overlap.
+        if self._runs.isdisjoint(their_runs.tolist()):
+            return
+        aligned = common_blocks(self._hashes, theirs)
+        for block in aligned + moved_blocks(self._hashes, theirs, aligned):
             runs = equal_runs(self._free[block.start : block.stop]) + block.start
             for start, end in pairwise(runs):
                 if self._free[start]:
                     yield self._numbers[start], self._numbers[end - 1] - self._numbers[start] + 1
             self._free[block.start : block.stop] = False
-
-    def _common(self, theirs: list[int], their_runs: np.ndarray) -> Iterator[range]:
-        aligned = common_blocks(self._hashes, theirs)
-        for block in aligned + moved_blocks(self._hashes, theirs, aligned):
-            if self._chars[block.start : block.stop].sum() >= self._min_chars:
-                yield block
-        # The alignment can break a block up if the partner also has its lines elsewhere.
-        held, covered = np.isin(self._runs, their_runs), np.zeros(len(self._hashes), bool)
-        covered[ranges(self._starts[held], (self._stops - self._starts)[held])] = True
-        yield from (range(a, b) for a, b in pairwise(equal_runs(covered)) if covered[a])

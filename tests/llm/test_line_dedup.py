@@ -120,5 +120,25 @@ def test_every_long_block_of_an_earlier_document_goes_and_no_new_line(spark):
         seen.update(blocks.values())
 
 
+def test_short_blocks_go_between_documents_that_overlap(spark):
+    passage = prose(random.Random(3), 30)
+    texts = [
+        ["Title", "First.", passage, "More.", "The end."],
+        ["Title", "Second.", passage, "Other.", "The end."],
+        ["The end.", "Third.", passage, "Else.", "Title"],
+        ["Title", "Unrelated.", "The end."],
+    ]
+    expected = [texts[0], ["Second.", "Other."], ["Third.", "Else."], texts[3]]
+    assert cleaned_lines(spark, texts) == expected
+
+
+def test_a_copied_sentence_goes_on_its_own_whether_rare_or_common(spark):
+    rare = "The old mill by the river burned down."
+    common = "Write to us if you have any questions."
+    own = [[f"Own {number}."] for number in range(30)]
+    texts = [[rare, "First.", common], ["Second.", rare], *([*lines, common] for lines in own)]
+    assert cleaned_lines(spark, texts) == [texts[0], ["Second."], *own]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert remove_copied_blocks(documents(spark, [])).count() == 0
