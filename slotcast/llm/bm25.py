@@ -26,6 +26,7 @@ class Bm25Index:
         postings, posting, uses = np.unique(
             term * items + owners(bounds), return_inverse=True, return_counts=True
         )
+        self._pairs, self._items = postings, items
         term, self._item = np.divmod(postings, items)
         holders = np.bincount(term)[term]
         rarity = np.log1p((items - holders + 0.5) / (holders + 0.5))
@@ -52,6 +53,11 @@ class Bm25Index:
         different, uses = distinct(words)
         return find(self._terms, different)[uses]
 
+    def score(self, terms: np.ndarray, item: int) -> float:
+        """One item's score for one query's terms, however low it is."""
+        postings = find(self._pairs, np.unique(terms[terms >= 0]) * self._items + item)
+        return float(self._weight[postings[postings >= 0]].sum())
+
     def search(
         self, queries: np.ndarray, terms: np.ndarray, threshold: float
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.arrays import bounds_of, find, ranges
+from slotcast.llm.arrays import bounds_of, equal_runs, find, owners, ranges
 from slotcast.llm.bm25 import Bm25Index
 from slotcast.llm.row_keys import broadcast_if_few, row_key
 from slotcast.llm.tasks import Batches, Columns, map_batches, text_chunks, text_or_empty
@@ -32,12 +32,16 @@ class LeakRules:
     item's word overlaps if it lies in a run of ``run_words`` that the passage has too; a shorter
     question or answer must be there whole. The item has leaked if ``min_words`` overlap, and they
     make ``min_overlap`` of the question, or of question and answer together.
+
+    Whatever its score and share, a passage also holds an item if it has ``long_run_words`` of it in
+    a row. That run may go on from the question into the answer.
     """
 
     min_score: float = 0.5
     run_words: int = 5
     min_words: int = 8
     min_overlap: float = 0.6
+    long_run_words: int = 13
 
 
 def split_items(benchmark: DataFrame) -> DataFrame:
@@ -113,6 +117,7 @@ class _ItemIndex:
         self._overlap = max(sizes.sum(axis=1).max(), _LEAST_OVERLAP_WORDS)
         reference = np.stack([sizes[:, 0] > 0, sizes[:, 0] == 0], axis=1)
         self._bm25 = Bm25Index(words, self._parts[::2], np.repeat(reference, sizes.ravel()))
+        self._long_runs = _RunIndex(words, self._parts[::2], rules.long_run_words)
 
     @classmethod
     def of(cls, items: pa.Table, rules: LeakRules) -> "_ItemIndex | None":
@@ -143,20 +148,25 @@ class _ItemIndex:
             terms[known][ranges(first, after - first)],
             self._rules.min_score,
         )
+        retrieved = set(zip(hits[0].tolist(), hits[1].tolist(), strict=True))
+        quoted = self._long_runs.search(words.hashes, starts, ends)
         best: dict[tuple[int, int], tuple] = {}
-        for passage, item, score in zip(*(part.tolist() for part in hits), strict=True):
-            if found := self._verify(words.hashes[starts[passage] : ends[passage]], item):
+        for passage, item in sorted(retrieved | quoted):
+            span = slice(starts[passage], ends[passage])
+            if found := self._verify(words.hashes[span], item, (passage, item) in quoted):
+                score = self._bm25.score(terms[span], item)
                 pair, evidence = (text[passage], item), (found[0], score, *found[1:])
                 best[pair] = max(best.get(pair, evidence), evidence)
         return [(*pair, *evidence[1:]) for pair, evidence in best.items()]
 
-    def _verify(self, passage: np.ndarray, item: int) -> tuple | None:
+    def _verify(self, passage: np.ndarray, item: int, has_long_run: bool) -> tuple | None:
         """The overlapping words and the share of each part that overlaps, if the item leaked."""
         start, middle, end = self._parts[2 * item : 2 * item + 3]
         question, answer = self._words[start:middle], self._words[middle:end]
         asked, answered = self._overlapping(question, passage), self._overlapping(answer, passage)
         share = max(asked / max(len(question), 1), (asked + answered) / (end - start))
-        if asked + answered < self._rules.min_words or share < self._rules.min_overlap:
+        covered = asked + answered >= self._rules.min_words and share >= self._rules.min_overlap
+        if not (covered or has_long_run):
             return None
         return (
             asked + answered,
@@ -172,6 +182,29 @@ class _ItemIndex:
         return np.count_nonzero(np.convolve(present, np.ones(width)))
 
 
+class _RunIndex:
+    """The items that hold each run of ``width`` words."""
+
+    def __init__(self, words: np.ndarray, bounds: np.ndarray, width: int) -> None:
+        runs, item = window_hashes(words, width), owners(bounds)
+        within = np.flatnonzero(item[: len(runs)] == item[width - 1 :])
+        self._runs, run = np.unique(runs[within], return_inverse=True)
+        run, self._item = np.divmod(np.unique(run << 32 | item[within]), 1 << 32)
+        self._bounds, self._width = equal_runs(run), width
+
+    def search(self, words: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> set[tuple]:
+        """Every (passage, item) with a run in common, for passages ``words[start:end]``."""
+        run = find(self._runs, window_hashes(words, self._width))
+        known = np.flatnonzero(run >= 0)
+        first, after = np.searchsorted(known, [starts, ends - self._width + 1])
+        return {
+            (passage, item)
+            for passage in np.flatnonzero(first < after).tolist()
+            for one in np.unique(run[known[first[passage] : after[passage]]])
+            for item in self._item[self._bounds[one] : self._bounds[one + 1]].tolist()
+        }
+
+
 def _search(texts: DataFrame, index: _ItemIndex, schema: str) -> DataFrame:
     shared = texts.sparkSession.sparkContext.broadcast(index)
 

@@ -76,6 +76,26 @@ def test_planted_items_are_found_and_nothing_else(spark, index_chars):
     assert Counter(map(tuple, found)) == Counter(expected)
 
 
+def test_a_long_verbatim_run_is_a_leak_whatever_its_share(spark):
+    words = [f"word{number}" for number in range(59)]
+    items = [(1, " ".join(words[:45]), " ".join(words[45:]))]
+    items += [(2, prose(random.Random(2), 90), " ".join(words[:13]))]
+    cases = [
+        (words[24:], [1]),
+        (words[39:52], [1]),
+        (words[:13], [1, 2]),
+        (words[20:32], []),
+        (words[32:44], []),
+        *((["filler"] * before + words[5:18] + ["filler"] * 9, [1]) for before in range(0, 700, 5)),
+    ]
+    docs = documents(spark, [(number, " ".join(text)) for number, (text, _) in enumerate(cases)])
+    found = sorted(find_leaks(docs, small_table(spark, items, ITEMS)).drop("row_key").collect())
+    expected = [(number, item) for number, (_, held) in enumerate(cases) for item in held]
+    assert [row[:2] for row in found] == expected
+    assert found[0][3:] == (21 / 45, 1)
+    assert 0 < found[1].score < 0.5
+
+
 def test_only_the_rows_that_hold_an_item_are_dropped(spark):
     item = prose(random.Random(1), 20)
     items = small_table(spark, [(1, item, None)] * 2, ITEMS)
