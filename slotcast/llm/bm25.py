@@ -1,5 +1,7 @@
 """A BM25 inverted index, searched with block-max WAND (Ding and Suel, 2011)."""
 
+from dataclasses import dataclass
+
 import numpy as np
 
 from slotcast.llm.arrays import distinct, equal_runs, find, owners, ranges
@@ -12,6 +14,16 @@ _BLOCK_ITEMS = 16
 _SLACK = 1e-6
 
 
+@dataclass(frozen=True)
+class Statistics:
+    """A collection's size and mean length, and how many of its items hold some sorted words."""
+
+    items: int
+    mean_length: float
+    words: np.ndarray
+    holders: np.ndarray
+
+
 class Bm25Index:
     """Posting lists over items, cut into blocks of neighbouring items with their highest weight.
 
@@ -19,8 +31,17 @@ class Bm25Index:
     One threshold therefore suits long and short items alike.
     """
 
-    def __init__(self, words: np.ndarray, bounds: np.ndarray, reference: np.ndarray) -> None:
-        """Index the word hashes of some items, none of them empty."""
+    def __init__(
+        self,
+        words: np.ndarray,
+        bounds: np.ndarray,
+        reference: np.ndarray,
+        whole: Statistics | None = None,
+    ) -> None:
+        """Index the word hashes of some items, none of them empty.
+
+        If they are part of a larger collection, ``whole`` describes it and covers all their words.
+        """
         items, lengths = len(bounds) - 1, np.diff(bounds)
         self._terms, term = np.unique(words, return_inverse=True)
         postings, posting, uses = np.unique(
@@ -28,9 +49,10 @@ class Bm25Index:
         )
         self._pairs, self._items = postings, items
         term, self._item = np.divmod(postings, items)
-        holders = np.bincount(term)[term]
-        rarity = np.log1p((items - holders + 0.5) / (holders + 0.5))
-        damping = K1 * (1 - B + B * lengths / lengths.mean())
+        whole = whole or Statistics(items, lengths.mean(), self._terms, np.bincount(term))
+        holders = whole.holders[find(whole.words, self._terms)][term]
+        rarity = np.log1p((whole.items - holders + 0.5) / (holders + 0.5))
+        damping = K1 * (1 - B + B * lengths / whole.mean_length)
         weight = rarity * uses * (K1 + 1) / (uses + damping[self._item])
         counted = np.unique(posting[reference])
         self._weight = weight / np.bincount(self._item[counted], weight[counted])[self._item]

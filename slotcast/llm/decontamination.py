@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from slotcast.llm.arrays import bounds_of, equal_runs, find, owners, ranges
-from slotcast.llm.bm25 import Bm25Index
+from slotcast.llm.arrays import as_lists, bounds_of, equal_runs, find, owners, ranges
+from slotcast.llm.bm25 import Bm25Index, Statistics
 from slotcast.llm.row_keys import broadcast_if_few, row_key
 from slotcast.llm.tasks import Batches, Columns, map_batches, text_chunks, text_or_empty
 from slotcast.llm.words import WHITE_SPACE, Words, window_hashes
@@ -22,6 +22,8 @@ from slotcast.sources.small import small_table
 
 _SEPARATORS = WHITE_SPACE + string.punctuation.encode()
 _LEAST_OVERLAP_WORDS = 32
+# Lets a score that equals the threshold pass in whatever order an index adds it up.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,8 @@ def find_leaks(
     Words are runs of letters and digits, in any case. Each whole text is cut into passages that
     overlap by the longest item's length, and each passage is a query against the items' index. The
     index is broadcast and no text is shuffled. Items of more than about ``index_chars`` in all are
-    split over several indexes, each with its own BM25 statistics and its own pass over ``docs``.
+    split over several indexes, each with its own pass over ``docs``. BM25 statistics and passage
+    length are taken over all items, so the split does not change the result.
 
     Returns ``doc_id``, the ``row_key`` that finds the row again, ``item_id``, and the ``score``,
     ``question_overlap`` and ``answer_overlap`` of the best passage. An overlap is null if that part
@@ -92,10 +95,8 @@ def find_leaks(
     chars = items.agg(F.sum(F.length("question") + F.length("answer") + 1)).first()[0] or 0
     indexes = math.ceil(chars / index_chars)
     found = [small_table(docs.sparkSession, [], schema)]
-    for number in range(indexes):
-        some = items.where(F.pmod(F.xxhash64(*items.columns), F.lit(indexes)) == number).toArrow()
-        if index := _ItemIndex.of(some, rules):
-            found.append(_search(texts, index, schema))
+    if indexes:
+        found += (_search(texts, index, schema) for index in _build_indexes(items, indexes, rules))
     return reduce(DataFrame.union, found)
 
 
@@ -108,29 +109,55 @@ def drop_contaminated(
     return docs.withColumn(key, row_key()).join(broadcast_if_few(leaking), key, "anti").drop(key)
 
 
+def _build_indexes(items: DataFrame, shards: int, rules: LeakRules) -> Iterator["_ItemIndex"]:
+    """The index of one shard after another, all with the statistics of the whole benchmark."""
+
+    def split_words(batches: Batches) -> Iterator[Columns]:
+        for batch in batches:
+            usable, words, sizes = _item_words(pa.Table.from_batches([batch]), rules)
+            bounds = bounds_of(sizes.sum(axis=1))
+            yield batch["shard"].filter(usable), as_lists(words.view(np.int64), bounds)
+
+    items = items.withColumn("shard", F.pmod(F.xxhash64(*items.columns), F.lit(shards)))
+    split = map_batches(items.drop("item_id"), split_words, "shard long, words array<long>")
+    split, length = materialize(split), F.size("words")
+    count, total, longest, filled = split.agg(
+        F.count("*"), F.sum(length), F.max(length), F.collect_set("shard")
+    ).first()
+    vocabulary = materialize(
+        split.select("shard", F.explode(F.array_distinct("words")).alias("word"))
+        .groupBy("word")
+        .agg(F.count("*").alias("holders"), F.collect_set("shard").alias("shards"))
+    )
+    for shard in sorted(filled):
+        used = vocabulary.where(F.array_contains("shards", shard)).drop("shards").toArrow()
+        words, order = np.unique(used["word"].to_numpy().view(np.uint64), return_index=True)
+        whole = Statistics(count, total / count, words, used["holders"].to_numpy()[order])
+        yield _ItemIndex(items.where(F.col("shard") == shard).toArrow(), rules, whole, longest)
+
+
+def _item_words(items: pa.Table, rules: LeakRules) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Which items are long enough, their word hashes, and the sizes of their two parts."""
+    both = pa.concat_arrays([items[part].combine_chunks() for part in ("question", "answer")])
+    parts = _words(both.take(np.arange(len(both)).reshape(2, -1).T.ravel()))
+    sizes = parts.counts.reshape(-1, 2)
+    usable = sizes.sum(axis=1) >= max(rules.min_words, 1)
+    return usable, parts.hashes[np.repeat(usable, sizes.sum(axis=1))], sizes[usable]
+
+
 class _ItemIndex:
     """Some items with their index. Item ``i`` has the word runs ``2 * i`` and ``2 * i + 1``."""
 
-    def __init__(self, ids: pa.Array, words: np.ndarray, sizes: np.ndarray, rules: LeakRules):
-        self.ids, self._words, self._rules = ids, words, rules
+    def __init__(self, items: pa.Table, rules: LeakRules, whole: Statistics, longest: int) -> None:
+        usable, words, sizes = _item_words(items, rules)
+        self.ids = items["item_id"].combine_chunks().filter(usable)
+        self._words, self._rules = words, rules
         self._parts = bounds_of(sizes.ravel())
-        self._overlap = max(sizes.sum(axis=1).max(), _LEAST_OVERLAP_WORDS)
+        self._overlap = max(longest, _LEAST_OVERLAP_WORDS)
         reference = np.stack([sizes[:, 0] > 0, sizes[:, 0] == 0], axis=1)
-        self._bm25 = Bm25Index(words, self._parts[::2], np.repeat(reference, sizes.ravel()))
+        self._bm25 = Bm25Index(words, self._parts[::2], np.repeat(reference, sizes.ravel()), whole)
         self._long_runs = _RunIndex(words, self._parts[::2], rules.long_run_words)
 
-    @classmethod
-    def of(cls, items: pa.Table, rules: LeakRules) -> "_ItemIndex | None":
-        """The index of those items that are long enough, if there are any."""
-        both = pa.concat_arrays([items[part].combine_chunks() for part in ("question", "answer")])
-        parts = _words(both.take(np.arange(len(both)).reshape(2, -1).T.ravel()))
-        sizes = parts.counts.reshape(-1, 2)
-        usable = sizes.sum(axis=1) >= max(rules.min_words, 1)
-        if not usable.any():
-            return None
-        words = parts.hashes[np.repeat(usable, sizes.sum(axis=1))]
-        return cls(items["item_id"].combine_chunks().filter(usable), words, sizes[usable], rules)
-
     def leaks(self, texts: pa.Array) -> list[tuple]:
         """(text, item, score, question overlap, answer overlap) of every item found."""
         words = _words(texts)
@@ -146,7 +173,7 @@ class _ItemIndex:
         hits = self._bm25.search(
             np.repeat(np.arange(len(text)), after - first),
             terms[known][ranges(first, after - first)],
-            self._rules.min_score,
+            self._rules.min_score * (1 - _ROUNDING),
         )
         retrieved = set(zip(hits[0].tolist(), hits[1].tolist(), strict=True))
         quoted = self._long_runs.search(words.hashes, starts, ends)

@@ -96,6 +96,21 @@ def test_a_long_verbatim_run_is_a_leak_whatever_its_share(spark):
     assert 0 < found[1].score < 0.5
 
 
+def test_splitting_the_items_over_indexes_changes_no_pair_and_no_figure(spark):
+    rng = random.Random(3)
+    items = [(number, prose(rng, 15 + 2 * number), prose(rng, 4)) for number in range(30)]
+    rows = []
+    for number, question, _ in items:
+        # Made up for the test: every ninth word of the question is replaced.
+        edited = [word if place % 9 else "edited" for place, word in enumerate(question.split())]
+        rows.append((number, " ".join([prose(rng, 150), *edited, prose(rng, 150)])))
+    docs, table = documents(spark, rows), small_table(spark, [*items, (30, "one", None)], ITEMS)
+    whole = sorted(find_leaks(docs, table).collect())
+    assert len(whole) == len(items)
+    assert sorted(find_leaks(docs, table, index_chars=4000).collect()) == whole
+    assert find_leaks(docs, table.where("item_id = 30")).count() == 0
+
+
 def test_only_the_rows_that_hold_an_item_are_dropped(spark):
     item = prose(random.Random(1), 20)
     items = small_table(spark, [(1, item, None)] * 2, ITEMS)
