@@ -1,12 +1,15 @@
 """The first stage of every report: the clinic's own sites, real providers and valid patients."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from slotcast.functions.names import physician_name, site_name
 from slotcast.functions.predicates import is_own_site, is_real_provider, is_valid_patient
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import fits_broadcast, lookup
 from slotcast.settings import ClinicRules
+from slotcast.sources.folders import materialize
 from slotcast.sources.schemas import SCHEDULING_TABLES
 from slotcast.sources.warehouse import Warehouse
 
@@ -82,17 +85,52 @@ def bookable_rows(
     warehouse.check(*SCHEDULING_TABLES)
     appointments = warehouse["appointment"].where(where).withColumns(derived)
     invalid = warehouse["patient"].where(~is_valid_patient()).select("patientid")
+    if not fits_broadcast(invalid):
+        # Spark judges these few charts by the size of all, and would shuffle every appointment.
+        invalid = materialize(invalid)
     valid = lookup(appointments, invalid, ["patientid"], "left_anti")
     return _with_dimensions(valid, warehouse, clinic, "inner", like=appointments)
 
 
+def while_narrow(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    clinic: ClinicRules,
+    step: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Run a step that shuffles eligible rows without their provider, site and type details.
+
+    The step sees their ids and ``schedulingname``, and must keep the columns that it is given.
+    Only details that a broadcast can bring back are left out. A hash of them travels along, so that
+    a row gets its own again even if a table repeats an id.
+    """
+    tables = {key: table.distinct() for key, table in _dimensions(warehouse, clinic).items()}
+    small = {key: table for key, table in tables.items() if fits_broadcast(table)}
+    details = [name for key, table in small.items() for name in table.columns if name != key]
+    if not details:
+        return step(rows)
+    digest = F.hash(*details, *map(F.isnull, details))
+    left_out = [name for name in details if name != "schedulingname"]
+    result = step(rows.withColumn("_details", digest).drop(*left_out)).drop(*details)
+    for key, table in small.items():
+        result = lookup(result, table, [key])
+    return result.where(F.col("_details") == digest).drop("_details")
+
+
+def _dimensions(warehouse: Warehouse, clinic: ClinicRules) -> dict[str, DataFrame]:
+    """Providers, sites and types, each under the column by which appointments name them."""
+    return {
+        "schedulingproviderid": real_calendars(warehouse["provider"]),
+        "departmentid": own_sites(warehouse["department"], clinic),
+        "appointmenttypeid": warehouse["appointmenttype"].withColumn("type_known", F.lit(1)),
+    }
+
+
 def _with_dimensions(
     rows: DataFrame, warehouse: Warehouse, clinic: ClinicRules, type_join: str, like: DataFrame
 ) -> DataFrame:
     """Providers may need a shuffle, so they join before sites and types widen the rows."""
-    people = real_calendars(warehouse["provider"])
-    sites = own_sites(warehouse["department"], clinic)
-    types = warehouse["appointmenttype"].withColumn("type_known", F.lit(1))
+    people, sites, types = _dimensions(warehouse, clinic).values()
     rows = lookup(rows, people, ["schedulingproviderid"], "inner", like=like)
     rows = lookup(rows, sites, ["departmentid"], "inner", like=like)
     return lookup(rows, types, ["appointmenttypeid"], type_join, like=like)

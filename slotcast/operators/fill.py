@@ -13,7 +13,7 @@ from slotcast.functions.dates import days_ahead, lead_days, notice_days
 from slotcast.functions.numbers import flag
 from slotcast.functions.outcomes import CANCELLED, CHARGED, CHECKED_OUT, has_status
 from slotcast.functions.predicates import is_complete
-from slotcast.operators.slots import RECENCY, SLOT, snapshots
+from slotcast.operators.slots import CREATED, RECENCY, SLOT, snapshots
 from slotcast.periods import DateLike, add_days
 from slotcast.settings import CHARGE_ENTRY_DAYS
 
@@ -44,8 +44,7 @@ class FillRule:
         """Go by scheduling times. Given a run date, recent visits count before being charged."""
         used = has_status(CHARGED)
         if run_date is not None:
-            is_recent = F.col("appointmentdate") > add_days(run_date, -CHARGE_ENTRY_DAYS)
-            used |= is_recent & has_status(*awaiting)
+            used |= may_await_charges(run_date) & has_status(*awaiting)
         scheduled = F.col("appointmentscheduleddatetime")
         return cls(scheduled.isNotNull(), used, days_ahead(scheduled) == 0)
 
@@ -56,6 +55,11 @@ class FillRule:
         return cls(booked, has_status(CHARGED), has_status(CHARGED) & (lead_days() == 0))
 
 
+def may_await_charges(run_date: DateLike) -> Column:
+    """Whether the slot's day is so recent that its charges need not have been entered yet."""
+    return F.col("appointmentdate") > add_days(run_date, -CHARGE_ENTRY_DAYS)
+
+
 def slot_fill(rows: DataFrame, rule: FillRule, describe: Sequence[str] = ()) -> DataFrame:
     """One row per slot, with three flags and the ``describe`` columns of its newest row.
 
@@ -66,23 +70,39 @@ def slot_fill(rows: DataFrame, rule: FillRule, describe: Sequence[str] = ()) ->
 
 
 def tied_slot_fill(rows: DataFrame, rule: FillRule, describe: Sequence[str] = ()) -> DataFrame:
-    """Like ``slot_fill``, with a row for every different result that rows tied for newest give."""
-    is_final = F.col("snapshot") == "final"
-    final = F.struct(flag(rule.used).alias("filled_after"), *describe)
-    tied = snapshots(rows.where(is_complete(SLOT))).where(F.col("tied_rows") > 1)
-    others = tied.groupBy(*SLOT).agg(
-        F.collect_set(F.when(~is_final, flag(rule.booked))).alias("befores"),
-        F.collect_set(F.when(is_final, final)).alias("finals"),
-    )
+    """Like ``slot_fill``, with a row for every different result that rows tied for newest give.
 
-    def with_others(own: Column, tied_values: str) -> Column:
-        return F.array_union(F.array(own), F.coalesce(tied_values, F.array(own)))
+    Each task first reduces a slot to its different results and when each was last given, so a
+    crowded slot stays small. The rows come back gathered by date and calendar.
+    """
+    result = ["filled_after", *describe]
+    states = fill_states(rows, rule, describe)
+    said = states.select(*SLOT, "before.filled_before", "filled_dayof", "final.*")
+    # Rows without a creation time or a whole slot never tie: the highest id decides among them.
+    tie_break = F.when(~is_complete([*SLOT, CREATED]), F.struct("appointmentid", *result))
+    moment = F.struct(CREATED, tie_break.alias("tie_break"))
+    greatest = {
+        "_given": moment,
+        "_free": F.when(F.col("filled_before") == 0, moment),
+        "_booked": F.when(F.col("filled_before") == 1, moment),
+        "filled_dayof": F.col("filled_dayof"),
+    }
+    results = said.groupBy(*SLOT, *result).agg(
+        *(F.max(value).alias(name) for name, value in greatest.items())
+    )
+    slots = results.repartition("appointmentdate", "schedulingname").select(
+        *SLOT,
+        *result,
+        F.col("_given").alias("_own"),
+        *(F.max(name).over(Window.partitionBy(*SLOT)).alias(name) for name in greatest),
+    )
 
-    slots = slot_fill(rows, rule, describe).join(others, list(SLOT), "left")
-    each_before = F.explode(with_others(F.col("filled_before"), "befores"))
-    each_final = F.inline(with_others(F.struct("filled_after", *describe), "finals"))
-    spread = slots.withColumn("filled_before", each_before)
-    return spread.select(*SLOT, "filled_before", "filled_dayof", each_final)
+    free, booked = F.col("_free"), F.col("_booked")
+    later = F.when(booked == F.greatest(free, booked), 1).when(free.isNotNull(), 0)
+    befores = F.when(free == booked, F.lit([0, 1])).otherwise(F.array(later))
+    return slots.where(F.col("_own") == F.col("_given")).select(
+        *SLOT, F.explode(befores).alias("filled_before"), "filled_dayof", *result
+    )
 
 
 def fill_states(rows: DataFrame, rule: FillRule, describe: Sequence[str] = ()) -> DataFrame:

@@ -47,22 +47,46 @@ def lookup(
         raise ValueError(f"a lookup cannot be a {how} join")
     keys = list(on)
     counted = rows if like is None else like
-    if rows.isStreaming or _fits_broadcast(table) or _reads_little(counted):
+    if rows.isStreaming or fits_broadcast(table) or not (split := _crowding(rows, counted, keys)):
         return _join(rows, table, keys, how, nulls_match)
 
+    bucket, lanes = split
+    spread = rows.withColumn(_LANE, F.pmod(F.xxhash64(spread_by, bucket), lanes).cast("int"))
+    repeated = table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
+    return _join(spread, repeated, [*keys, _LANE], how, nulls_match).drop(_LANE)
+
+
+def split_crowded(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is rare enough to be gathered in one task, and all the others.
+
+    The keys are counted as for ``lookup``. All rows of a key fall on the same side.
+    """
+    split = _crowding(rows, rows, keys)
+    is_crowded = split[1] > 1 if split else F.lit(False)
+    return rows.where(~is_crowded), rows.where(is_crowded)
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether Spark will broadcast this side by its own size check, without a hint."""
+    plan = table._jdf.queryExecution().optimizedPlan()
+    return plan.stats().sizeInBytes() <= _broadcast_limit(table)
+
+
+def _crowding(
+    rows: DataFrame, counted: DataFrame, keys: Sequence[str]
+) -> tuple[Column, Column] | None:
+    """A key's hash bucket and that bucket's number of lanes, unless no bucket is crowded."""
+    if _reads_little(counted):
+        return None
     total_lanes = max(_LANES_PER_TASK * shuffle_partitions(rows.sparkSession), _MIN_LANES)
     # Equal keys hash alike only if they are of the same type.
     digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
     bucket = F.pmod(digest, F.lit(_BUCKETS_PER_LANE * total_lanes))
     lane_counts = _lanes_per_bucket(counted, bucket, total_lanes)
     if max(lane_counts) == 1:
-        return _join(rows, table, keys, how, nulls_match)
-
+        return None
     # The counts travel in the plan. Their number follows the tasks, not the size of the data.
-    lanes = F.get(constant(lane_counts, "array<int>"), bucket.cast("int"))
-    spread = rows.withColumn(_LANE, F.pmod(F.xxhash64(spread_by, bucket), lanes).cast("int"))
-    repeated = table.withColumn(_LANE, F.explode(F.sequence(F.lit(0), lanes - 1)))
-    return _join(spread, repeated, [*keys, _LANE], how, nulls_match).drop(_LANE)
+    return bucket, F.get(constant(lane_counts, "array<int>"), bucket.cast("int"))
 
 
 def _lanes_per_bucket(rows: DataFrame, bucket: Column, total_lanes: int) -> list[int]:
@@ -83,12 +107,6 @@ def _join(
     return rows.join(table.withColumnsRenamed(theirs), same, how).drop(*theirs.values())
 
 
-def _fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark will broadcast this side by its own size check, without a hint."""
-    plan = table._jdf.queryExecution().optimizedPlan()
-    return plan.stats().sizeInBytes() <= _broadcast_limit(table)
-
-
 def _reads_little(rows: DataFrame) -> bool:
     """Whether all the input behind these rows is too small for any key to overload a task."""
     scans = rows._jdf.queryExecution().withCachedData().collectLeaves()

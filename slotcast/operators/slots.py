@@ -2,7 +2,7 @@
 
 A slot is a date, a calendar name and a start time as written. Every opening, booking and
 reopening adds a row to it, and a walk-in slot can hold any number, so nothing here gathers a
-whole slot in one task.
+crowded slot in one task.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -13,13 +13,15 @@ from slotcast.functions.numbers import flag
 from slotcast.functions.outcomes import CANCELLED, CHARGED, OPEN, has_status, is_completed
 from slotcast.functions.predicates import is_complete
 from slotcast.operators.eligibility import with_provider
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import lookup, split_crowded
 from slotcast.operators.ranking import number_from_greatest, top_rows
 
 SLOT = ("appointmentdate", "schedulingname", "appointmentstarttime")
 
+CREATED = "appointmentcreateddatetime"
+
 # The columns by which a slot's rows are ordered. A row without a creation time is the oldest.
-RECENCY = ("appointmentcreateddatetime", "appointmentid")
+RECENCY = (CREATED, "appointmentid")
 
 # What a row must have for its slot to be resolved.
 HISTORY_COLUMNS = (*SLOT, *RECENCY, "appointmentstatus")
@@ -97,17 +99,11 @@ def number_versions(rows: DataFrame) -> DataFrame:
 def snapshots(rows: DataFrame) -> DataFrame:
     """The rows created last in their slot, overall (``final``) and before its day (``before_day``).
 
-    All rows tied on creation time stay; ``tied_rows`` says how many there are.
+    All rows tied on creation time stay; ``tied_rows`` says how many there are. Ordinary slots are
+    shuffled once. Only crowded ones take the longer way that spreads them over tasks.
     """
-    created = "appointmentcreateddatetime"
-    dated = rows.where(F.isnotnull(created))
-    moments = dated.groupBy(*SLOT, created).agg(F.count("*").alias("tied_rows"))
-    moment = F.struct(created, "tied_rows")
-    latest = moments.groupBy(*SLOT).agg(
-        F.max(F.when(lead_days() > 0, moment)).alias("before_day"), F.max(moment).alias("final")
-    )
-    wanted = latest.unpivot(list(SLOT), ["before_day", "final"], "snapshot", "moment")
-    return lookup(dated, wanted.select(*SLOT, "snapshot", "moment.*"), [*SLOT, created], "inner")
+    ordinary, crowded = split_crowded(rows.where(is_complete([*SLOT, CREATED])), SLOT)
+    return _spread_snapshots(crowded).unionByName(_gathered_snapshots(ordinary))
 
 
 def mark_refills(rows: DataFrame) -> DataFrame:
@@ -116,3 +112,28 @@ def mark_refills(rows: DataFrame) -> DataFrame:
     charges = rows.where(has_status(CHARGED)).groupBy(*SLOT).agg(F.max(recency).alias("_charge"))
     cancellations = lookup(rows.where(has_status(CANCELLED)), charges, SLOT)
     return cancellations.withColumn("refilled", flag(F.col("_charge") > recency)).drop("_charge")
+
+
+def _gathered_snapshots(rows: DataFrame) -> DataFrame:
+    created, slot = F.col(CREATED), Window.partitionBy(*SLOT)
+    names = F.array(
+        F.when(created == F.max(F.when(lead_days() > 0, created)).over(slot), "before_day"),
+        F.when(created == F.max(created).over(slot), "final"),
+    )
+    # The wider window comes first, so that its shuffle also serves the narrower one.
+    return (
+        rows.withColumn("snapshot", names)
+        .withColumn("tied_rows", F.count("*").over(Window.partitionBy(*SLOT, CREATED)))
+        .withColumn("snapshot", F.explode("snapshot"))
+        .where(F.isnotnull("snapshot"))
+    )
+
+
+def _spread_snapshots(rows: DataFrame) -> DataFrame:
+    moments = rows.groupBy(*SLOT, CREATED).agg(F.count("*").alias("tied_rows"))
+    moment = F.struct(CREATED, "tied_rows")
+    latest = moments.groupBy(*SLOT).agg(
+        F.max(F.when(lead_days() > 0, moment)).alias("before_day"), F.max(moment).alias("final")
+    )
+    wanted = latest.unpivot(list(SLOT), ["before_day", "final"], "snapshot", "moment")
+    return lookup(rows, wanted.select(*SLOT, "snapshot", "moment.*"), [*SLOT, CREATED], "inner")

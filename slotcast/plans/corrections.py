@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from slotcast.functions.numbers import flag
 from slotcast.functions.outcomes import CHECKED_IN, CHECKED_OUT, outcome
 from slotcast.functions.predicates import is_complete
-from slotcast.operators.fill import FillRule
+from slotcast.operators.fill import FillRule, may_await_charges
 from slotcast.operators.joins import lookup
 from slotcast.operators.slots import HISTORY_COLUMNS, SLOT, newest_rows, snapshots
 from slotcast.periods import DateLike
@@ -55,11 +55,13 @@ def report_correction_audit(
     rule = FillRule.by_scheduling(run_date)
     used = flag(FillRule.by_scheduling(run_date, CORRECT_AWAITING).used)
     reported = outcomes.withColumnRenamed("aptcancelleddate", "appointmentcancelleddatetime")
+    # On earlier days only a charge counts as used, whichever statuses may await one.
+    recent = newest_rows(rows.where(may_await_charges(run_date)))
     parts = (
         _changes(
             reported, F.lit("reason_first"), outcome(UNFILLED_SLOT), F.col("appointment_status_cat")
         ).distinct(),
-        _changes(newest_rows(rows), F.lit("checked_in"), flag(rule.used), used),
+        _changes(recent, F.lit("checked_in"), flag(rule.used), used),
         _tie_changes(rows, rule),
     )
     return reduce(DataFrame.unionByName, parts)

@@ -9,7 +9,7 @@ from slotcast.functions.names import zip_first_five
 from slotcast.functions.outcomes import COMPLETED_PREFIX, outcome
 from slotcast.functions.predicates import in_segment
 from slotcast.operators.billing import codes_per_claim, visit_codes
-from slotcast.operators.eligibility import eligible_rows
+from slotcast.operators.eligibility import eligible_rows, while_narrow
 from slotcast.operators.joins import lookup
 from slotcast.operators.slots import keep_flag, resolve_keeping_completed
 from slotcast.periods import DateLike, Period, as_date, year_start
@@ -94,8 +94,13 @@ def slot_outcome_report(
     """
     warehouse = Warehouse(spark, source)
     period = Period(year_start(run_date, REPORT_YEARS), as_date(run_date))
-    rows = resolve_keeping_completed(_report_rows(warehouse, clinic, period.covers()))
-    return _describe(rows, warehouse, period, reason_first).select(*REPORT_COLUMNS)
+    rows = while_narrow(
+        _report_rows(warehouse, clinic, period.covers()),
+        warehouse,
+        clinic,
+        lambda narrow: _with_visit_codes(resolve_keeping_completed(narrow), warehouse, period),
+    )
+    return _describe(rows, reason_first).select(*REPORT_COLUMNS)
 
 
 def completed_visits_for_month(
@@ -119,7 +124,7 @@ def completed_visits_for_month(
     rows = _report_rows(warehouse, clinic, wanted).where(in_segment(schedulingname=provider))
     if not status_prefix.startswith(COMPLETED_PREFIX):
         rows = resolve_keeping_completed(rows)
-    return _describe(rows, warehouse, period).select(*VISIT_COLUMNS)
+    return _describe(_with_visit_codes(rows, warehouse, period)).select(*VISIT_COLUMNS)
 
 
 def _report_rows(warehouse: Warehouse, clinic: ClinicRules, where: Column) -> DataFrame:
@@ -127,15 +132,20 @@ def _report_rows(warehouse: Warehouse, clinic: ClinicRules, where: Column) -> Da
     return eligible_rows(warehouse, clinic, where, ("enterpriseid", "dob", "sex", "zip"))
 
 
-def _describe(
-    rows: DataFrame, warehouse: Warehouse, period: Period, reason_first: bool = False
-) -> DataFrame:
-    """Add the report's derived columns, and repeat each row for its claim's visit codes."""
+def _with_visit_codes(rows: DataFrame, warehouse: Warehouse, period: Period) -> DataFrame:
+    """Repeat each row for its claim's visit codes. Rows without a claim skip that shuffle."""
     codes = codes_per_claim(warehouse["claim_transaction"], visit_codes(warehouse["procedurecode"]))
+    has_claim = F.isnotnull("claimid")
+    claimed = warehouse["appointment"].where(period.covers() & has_claim)
+    coded = lookup(rows.where(has_claim), codes, ["claimid"], like=claimed)
+    return coded.unionByName(rows.where(~has_claim), allowMissingColumns=True)
+
+
+def _describe(rows: DataFrame, reason_first: bool = False) -> DataFrame:
+    """Add the report's derived columns."""
     start = F.col("appointmentstarttime")
     hour = hour_of_day(start)
-    in_period = warehouse["appointment"].where(period.covers())
-    return lookup(rows, codes, ["claimid"], like=in_period).withColumns(
+    return rows.withColumns(
         {
             "departmentname": F.coalesce("departmentname", "raw_departmentname"),
             "age": age_years(),

@@ -54,8 +54,6 @@ def slot_availability_report(
     """
     rows = offered_rows(Warehouse(spark, source), run_date, clinic)
     rule = FillRule.by_scheduling(run_date, awaiting)
-    if keep_ties:
-        rows = materialize(rows.select(*HISTORY_COLUMNS, "appointmentscheduleddatetime", *_PLACE))
     slots = with_half_days((tied_slot_fill if keep_ties else slot_fill)(rows, rule, _PLACE))
     return with_first_opening(slots).select(
         slot_label().alias("slot_id"),
