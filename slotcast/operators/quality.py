@@ -1,6 +1,8 @@
 """Checks for rows and links that would silently distort the reports."""
 
+import math
 from collections.abc import Mapping
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +11,8 @@ from slotcast.functions.clock import is_readable
 from slotcast.functions.numbers import or_zero
 from slotcast.functions.outcomes import CANCELLED, CHARGED, KNOWN_STATUSES, has_status
 from slotcast.functions.predicates import any_of
-from slotcast.operators.joins import lookup
+from slotcast.operators.joins import lookup, split_crowded
+from slotcast.session import run_together
 from slotcast.sources.folders import materialize
 from slotcast.sources.small import small_table
 
@@ -48,27 +51,31 @@ def rule_breakers(appointments: DataFrame) -> DataFrame:
     )
 
 
-def audit_links(links: Mapping[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+def audit_links(
+    links: Mapping[str, tuple[DataFrame, DataFrame]], rows_per_task: int = 2_000_000
+) -> DataFrame:
     """Count null and dangling values for named pairs of a referring column and its target column.
 
     Both sides are reduced to counts per value in one grouping. There is no join, so a repeated
-    value neither multiplies rows nor crowds a task.
+    value does not multiply rows, and crowded values are counted before they meet in a task.
+
+    The grouping gets a task for every ``rows_per_task`` rows. Spark would size its tasks by
+    shuffled bytes, and ids compress so well that each would have to hold many millions.
     """
-    sides = [
-        _link_values(side, number, is_target)
-        for number, pair in enumerate(links.values())
-        for side, is_target in zip(pair, (False, True))
+    pairs = [
+        _stack(_link_values(source, number, False), _link_values(target, number, True))
+        for number, (source, target) in enumerate(links.values())
     ]
+    spark = pairs[0].sparkSession
+    steps = [_stack(*pairs).count, *(partial(_count_crowded, pair) for pair in pairs)]
+    total, *parts = run_together(spark, steps)
+    tasks = max(math.ceil(total / rows_per_task), spark.sparkContext.defaultParallelism)
+
     # A null target for every link keeps the links of empty tables in the result.
-    placeholders = [(number, True) for number in range(len(links))]
-    stacked = small_table(sides[0].sparkSession, placeholders, "link int, is_target boolean")
-    for side in sides:
-        stacked = stacked.unionByName(side, allowMissingColumns=True)
-
-    value = [name for name in stacked.columns if name not in ("link", "is_target")]
-    counts = stacked.groupBy("link", *value).agg(
-        F.count_if(~F.col("is_target")).alias("rows"), F.bool_or("is_target").alias("found")
-    )
+    placeholders = [(number, 0, True) for number in range(len(links))]
+    stacked = _stack(small_table(spark, placeholders, "link int, rows long, found boolean"), *parts)
+    value = _value_columns(stacked)
+    counts = _count_values(stacked.repartition(tasks, "link", *value))
     rows, has_value = F.col("rows"), any_of(map(F.isnotnull, value))
     is_orphan = has_value & ~F.col("found")
     return counts.groupBy(F.get(F.lit(list(links)), "link").alias("relation")).agg(
@@ -102,4 +109,26 @@ def profile(rows: DataFrame, by: Mapping[str, Column]) -> DataFrame:
 def _link_values(side: DataFrame, link: int, is_target: bool) -> DataFrame:
     """A side's one column, named after its type so that ids are not turned into text."""
     name = f"{side.schema[0].dataType.typeName()}_value"
-    return side.toDF(name).withColumns({"link": F.lit(link), "is_target": F.lit(is_target)})
+    marks = {"link": link, "rows": 0 if is_target else 1, "found": is_target}
+    return side.toDF(name).withColumns({mark: F.lit(value) for mark, value in marks.items()})
+
+
+def _stack(*parts: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+
+
+def _value_columns(values: DataFrame) -> list[str]:
+    return [name for name in values.columns if name.endswith("_value")]
+
+
+def _count_values(values: DataFrame) -> DataFrame:
+    """Per link and value, its referring ``rows`` and whether it was ``found`` in the target."""
+    return values.groupBy("link", *_value_columns(values)).agg(
+        F.sum("rows").alias("rows"), F.bool_or("found").alias("found")
+    )
+
+
+def _count_crowded(values: DataFrame) -> DataFrame:
+    """Merge the rows of crowded values. Merging rare ones would hold a whole scan in memory."""
+    rare, crowded = split_crowded(values, _value_columns(values))
+    return rare.unionByName(_count_values(crowded))
